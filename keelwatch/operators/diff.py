@@ -46,6 +46,11 @@ def align(
     return sides.groupBy(*quoted(keys)).agg(*exprs("max(old) AS old", "max(new) AS new"))
 
 
+def key_membership(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys of both sides, each with its ``membership``: added, removed or common."""
+    return align(old, new, keys).selectExpr(*quoted(keys), f"{MEMBERSHIP} AS membership")
+
+
 def compare(aligned: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``change_type`` and ``changes`` to aligned rows.
 

@@ -18,6 +18,7 @@ from keelwatch.schemas import MOVEMENTS
 from keelwatch.session import run_together
 from keelwatch.sources.file_store import FileStore
 from keelwatch.sources.scratch import fresh_folder
+from keelwatch.sources.store import Store
 from keelwatch.sources.tables import read_sources, read_tables
 
 CONFIRMATIONS_BY_CODE = """
@@ -36,7 +37,7 @@ def state_store(spark: SparkSession, work_dir: str | None) -> FileStore:
     return FileStore(spark, f"{work_dir or fresh_folder(spark, 'monitor')}/state")
 
 
-def import_archive(store: FileStore, data_dir: str) -> None:
+def import_archive(store: Store, data_dir: str) -> None:
     """Start a store from the last archived poll and the log, unless it has been started."""
     if not store.has(state.LOG):
         polls, log = read_tables(store.spark, data_dir, "shipment_snapshots", "change_log")
