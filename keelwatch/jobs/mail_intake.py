@@ -13,7 +13,6 @@ from keelwatch.plans.mail import (
     pdf_listings,
 )
 from keelwatch.schemas import BYTES, LONG, MAIL_MESSAGES, TEXT, TIME, schema_of
-from keelwatch.session import run_together
 from keelwatch.sources.dated_table import DatedTable
 from keelwatch.sources.file_store import FileStore
 from keelwatch.sources.scratch import materialize
@@ -29,7 +28,6 @@ class PdfArchive:
     """The stored PDFs, and beside them a record of those whose content is missing."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
         layout = {
             "keys": (*MESSAGE_KEY, "position"),
             "date_column": "received_week",
@@ -40,12 +38,12 @@ class PdfArchive:
 
     def add(self, messages: DataFrame) -> None:
         """Store the PDFs of these messages, except those that are stored already."""
-        pdfs = pdf_listings(messages)
-        run_together(
-            self._spark,
-            lambda: self.documents.insert_new(pdfs.where("content IS NOT NULL")),
-            lambda: self.missing.insert_new(pdfs.where("content IS NULL")),
-        )
+        pdfs = pdf_listings(messages).persist()
+        try:
+            self.documents.insert_new(pdfs.where("size IS NOT NULL"))
+            self.missing.insert_new(pdfs.where("size IS NULL"))
+        finally:
+            pdfs.unpersist()
 
 
 def land_messages(store: FileStore, messages: DataFrame) -> None:

@@ -101,6 +101,29 @@ def run_cycle(
     return record
 
 
+def run_next_polls(
+    store: Store,
+    polls: DataFrame,
+    movements: DataFrame,
+    limit: int = POLLS_PER_COMMIT,
+    policy: GatePolicy = GatePolicy.AS_WRITTEN,
+) -> list[CycleRecord]:
+    """Run the cycles of the next ``limit`` archived polls after the last finished one.
+
+    The state ends up as if each poll had had a run of its own. But the polls are compared in a
+    single pass and committed together, and only the last of them is written as the snapshot.
+    """
+    with store.transaction() as change:
+        last = last_cycle(change.notes)
+        backlog = polls_between(polls, last.cycle_id if last else None, None)
+        times = backlog.groupBy("cycle_id").agg(F.max("polled_at"))
+        batch = dict(times.orderBy("cycle_id").take(limit))
+        records = _run_batch(change, backlog, batch, movements, policy) if batch else []
+    for record in records:
+        logger.info("Finished %s", record)
+    return records
+
+
 def catch_up(
     store: Store,
     polls: DataFrame,
@@ -110,23 +133,14 @@ def catch_up(
     policy: GatePolicy = GatePolicy.AS_WRITTEN,
     polls_per_commit: int = POLLS_PER_COMMIT,
 ) -> list[CycleRecord]:
-    """Run the cycles of archived polls after the last finished one, up to ``through`` if given.
-
-    The state ends up as if each poll had had a run of its own. But ``polls_per_commit`` polls are
-    compared in a single pass and committed together, and only the last of them is written as the
-    snapshot. After a stop, the next call goes on from the last commit.
-    """
-    records: list[CycleRecord] = []
+    """Work off all archived polls, or those up to ``through``, going on from the last commit."""
+    if polls_per_commit < 1:
+        raise ValueError("polls_per_commit must be at least 1")
+    due, records = polls_between(polls, None, through), []
     while True:
-        with store.transaction() as change:
-            last = last_cycle(change.notes)
-            backlog = polls_between(polls, last.cycle_id if last else None, through)
-            times = backlog.groupBy("cycle_id").agg(F.max("polled_at"))
-            batch = dict(times.orderBy("cycle_id").take(polls_per_commit))
-            if batch:
-                records += _run_batch(change, backlog, batch, movements, GatePolicy(policy))
+        batch = run_next_polls(store, due, movements, polls_per_commit, policy)
+        records += batch
         if len(batch) < polls_per_commit:
-            logger.info("Caught up on %d polls", len(records))
             return records
 
 

@@ -67,15 +67,18 @@ def import_state(store: Store, poll: DataFrame, log: DataFrame) -> None:
     with store.transaction() as change:
         if last_cycle(change.notes) or not change.read(LOG).isEmpty():
             raise ValueError("The store already holds monitor state")
-        latest = "max(cycle_id) AS cycle_id", "max(polled_at) AS polled_at"
-        taken, _ = run_together(
+        cycle_id, stored_log = run_together(
             store.spark,
-            lambda: change.replace(SNAPSHOT, poll).selectExpr(*latest).first(),
+            lambda: _highest_cycle(change.replace(SNAPSHOT, poll)),
             lambda: change.replace(LOG, log),
         )
-        if taken.cycle_id is not None:
-            record = CycleRecord(taken.cycle_id, "imported", taken.polled_at.isoformat())
-            record_cycles(change.notes, [record])
+        if cycle_id is None:
+            cycle_id = _highest_cycle(stored_log) or 0
+        record_cycles(change.notes, [CycleRecord(cycle_id, "imported")])
+
+
+def _highest_cycle(rows: DataFrame) -> int | None:
+    return rows.selectExpr("max(cycle_id)").first()[0]
 
 
 def clear_snapshot(store: Store) -> None:

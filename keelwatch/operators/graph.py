@@ -1,10 +1,10 @@
 """Graph algorithms as repeated joins and aggregations over an edge table ``(src, dst)``.
 
-Each round's result is written to the shared scratch folder. That keeps plans short, and the loss
-of an executor costs at most the current round.
+Intermediate results are written to the shared scratch folder. That keeps plans short, and the loss
+of an executor costs at most the work since the last write. Nodes must not be null.
 """
 
-from itertools import count
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,17 +13,17 @@ from keelwatch.functions.sql import exprs
 from keelwatch.operators.joins import join_on
 from keelwatch.sources.scratch import materialize
 
-_STEPS_PER_ROUND = 8
+_STEPS_PER_WRITE = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` with an edge to another one the ``component`` that it belongs to.
 
-    A component is named after one of its nodes. In every round each node picks a leader among
+    A component is named after one of its nodes. In every iteration each node picks a leader among
     itself and its neighbours, and nodes with the same leader merge. With leaders picked by a fresh
-    hash the graph shrinks by a constant factor each round, so even a long chain takes a logarithmic
-    number of rounds (randomised contraction; Boegeholz, Brand and Todor, ICDE 2020). Preferring
-    leaders of much higher degree lets a hub take in all its neighbours at once.
+    hash the graph shrinks by a constant factor each time, so even a long chain needs only
+    logarithmically many (randomised contraction; Boegeholz, Brand and Todor, ICDE 2020).
+    Preferring leaders of much higher degree lets a hub take in all its neighbours at once.
     """
     both_ways = edges.where("src != dst").selectExpr(
         "inline(array(struct(src, dst), struct(dst AS src, src AS dst)))"
@@ -58,10 +58,10 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
     """The fewest ``hops`` from ``src`` to ``dst``, for all different nodes that a path connects.
 
     Once all distances up to ``reach`` are known, a longer shortest path starts with exactly
-    ``reach`` hops and goes on along a known one. The reach thus doubles in every round.
+    ``reach`` hops and goes on along a known one. The reach thus doubles in every iteration.
     """
-    known = materialize(edges.where("src != dst").selectExpr("src", "dst", "1L AS hops").distinct(), "hops")
-    reach = 1
+    direct = edges.where("src != dst").selectExpr("src", "dst", "1L AS hops")
+    known, reach = materialize(direct.distinct(), "hops"), 1
     while not (farthest := known.where(f"hops = {reach}")).isEmpty():
         onward = known.selectExpr("src AS via", "dst", f"hops + {reach} AS hops")
         longer = join_on(farthest.selectExpr("src", "dst AS via"), onward, ["via"])
@@ -77,43 +77,70 @@ def longest_chains(edges: DataFrame, label: str) -> DataFrame:
     ``depth`` is the most edges in a chain that ends at the node. ``label`` is SQL over ``node``,
     and ``lowest`` is its minimum over the node and all that have a chain to it.
     """
-    ends = "struct(src, dst, 1L AS length), struct(src, src AS dst, 0L AS length), struct(dst AS src, dst, 0L AS length)"
-    links = materialize(edges.selectExpr(f"inline(array({ends}))").distinct(), "links")
-    state = links.where("length = 0").selectExpr("src AS node").selectExpr(
-        "node", "0L AS depth", f"{label} AS lowest"
-    )
-    nodes = None
-    for steps_taken in count(_STEPS_PER_ROUND, _STEPS_PER_ROUND):
-        for _ in range(_STEPS_PER_ROUND):
-            state = _pass_along(state, links, "max(depth + length) AS depth", "min(lowest) AS lowest")
-        state = materialize(state, "chains")
-        deepest, nodes = state.selectExpr("coalesce(max(depth), 0)", "count(*)").first()
-        if deepest >= nodes > 0:
-            raise ValueError("The graph has a cycle")
-        if deepest < steps_taken:
+    # Every node also links to itself at no length, and so keeps what it has.
+    with_loops = "stack(3, src, dst, 1L, src, src, 0L, dst, dst, 0L) AS (src, dst, length)"
+    links = materialize(edges.selectExpr(with_loops).distinct(), "links")
+    nodes = links.where("length = 0").selectExpr("src AS node")
+    state, steps = nodes.selectExpr("node", "0L AS depth", f"{label} AS lowest"), 0
+    while True:
+        for _ in range(_STEPS_PER_WRITE):
+            state = _pass_along(state, links, depth="max(depth + length)", lowest="min(lowest)")
+        state, steps = materialize(state, "chains"), steps + _STEPS_PER_WRITE
+        deepest, size = state.selectExpr("coalesce(max(depth), 0)", "count(*)").first()
+        if deepest < steps:
             return state
+        if deepest >= size:
+            raise ValueError("The graph has a cycle")
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """PageRank"""
+def page_rank(
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-9,
+    max_paths: int = 2_000_000,
+) -> DataFrame:
+    """The PageRank ``score`` of each ``node``, following edges in proportion to their ``weight``.
+
+    Restarts and the score of dead ends both spread evenly, so the scores are proportional to the
+    solution of ``score = 1 + damping * inflow``, and no step needs a sum over all nodes. The 1
+    comes from an extra null node that keeps a score of 1 and links to every node.
+
+    Convergence takes over a hundred steps. As long as the graph has at most ``max_paths`` two-link
+    paths, its links are replaced by those paths, which halves the steps that remain.
+    """
     outgoing = edges.groupBy("src").agg(F.expr("sum(weight) AS outgoing"))
-    shares = join_on(edges, outgoing, ["src"]).selectExpr(
-        "src", "dst", f"{damping}D * weight / outgoing AS share"
+    followed = join_on(edges, outgoing, ["src"]).selectExpr(
+        "src", "dst", f"{float(damping)}D * weight / outgoing AS share"
     )
-    nodes = edges.selectExpr("explode(array(src, dst)) AS src").distinct()
-    links = materialize(shares.union(nodes.selectExpr("src", "src AS dst", "0D")), "links")
-    state = links.where("share = 0").selectExpr("src AS node", "1D AS score")
-    total = 0.0
-    while True:
-        for _ in range(_STEPS_PER_ROUND):
-            state = _pass_along(state, links, "1 + sum(share * score) AS score")
-        state = materialize(state, "ranks")
-        earlier, total = total, state.selectExpr("coalesce(sum(score), 0)").first()[0]
-        if total - earlier <= tolerance * total:
-            return state.selectExpr("node", f"score / {total!r}D AS score")
+    restarts = edges.selectExpr("explode(array(src, dst, NULL)) AS dst", "1D AS share").distinct()
+    links = materialize(followed.unionByName(restarts, allowMissingColumns=True), "links")
+
+    steps = math.ceil(math.log(tolerance, damping))
+    while steps > _STEPS_PER_WRITE and _count_two_link_paths(links) <= max_paths:
+        links, steps = materialize(_two_link_paths(links), "links"), math.ceil(steps / 2)
+
+    state = links.where("src IS NULL").selectExpr("dst AS node", "share AS score")
+    for remaining in reversed(range(steps - 1)):
+        state = _pass_along(state, links, score="sum(share * score)")
+        if remaining % _STEPS_PER_WRITE == 0:
+            state = materialize(state, "ranks")
+    scores = state.where("node IS NOT NULL")
+    return scores.withColumn("score", F.col("score") / scores.selectExpr("sum(score)").scalar())
+
+
+def _count_two_link_paths(links: DataFrame) -> float:
+    ends = links.selectExpr("stack(2, dst, 1D, 0D, src, 0D, 1D) AS (node, entering, leaving)")
+    through = ends.groupBy("node").agg(F.expr("sum(entering) * sum(leaving) AS paths"))
+    return through.selectExpr("coalesce(sum(paths), 0D)").first()[0]
+
+
+def _two_link_paths(links: DataFrame) -> DataFrame:
+    paths = join_on(links.toDF("src", "via", "first"), links.toDF("via", "dst", "second"), ["via"])
+    return paths.groupBy("src", "dst").agg(F.expr("sum(first * second) AS share"))
 
 
-def _pass_along(state: DataFrame, links: DataFrame, *aggregates: str) -> DataFrame:
+def _pass_along(state: DataFrame, links: DataFrame, **aggregates: str) -> DataFrame:
     """Send every node's state over its outgoing links, and aggregate what each node receives."""
     received = join_on(links, state.withColumnRenamed("node", "src"), ["src"])
-    return received.groupBy(F.expr("dst AS node")).agg(*exprs(*aggregates))
+    named = (f"{aggregate} AS {name}" for name, aggregate in aggregates.items())
+    return received.groupBy(F.expr("dst AS node")).agg(*exprs(*named))

@@ -88,7 +88,7 @@ def sightings(
     at most one per poll.
     """
     if columns:
-        greatest = greatest_per_key(polls, ["cycle_id", *keys], columns)
+        greatest = greatest_per_key(polls, [*keys, "cycle_id"], columns)
         rows = greatest.selectExpr("cycle_id", *quoted(keys), f"{struct_of(columns)} AS new")
     else:
         rows = polls.select("cycle_id", *quoted(keys)).distinct().selectExpr("*", "true AS new")

@@ -10,7 +10,7 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.functions.sql import exprs, is_one_of, text_literal
+from keelwatch.functions.sql import exprs, is_one_of
 from keelwatch.functions.text import non_blank
 from keelwatch.operators.diff import compare, differs
 from keelwatch.operators.history import steps
@@ -67,39 +67,51 @@ def apply_confirmation_gate(
     return checked.where(f"NOT {fails_confirmation_gate(policy)}").select(*changes.columns)
 
 
-def gate_audit(polls: DataFrame, movements: DataFrame) -> DataFrame:
-    """For each policy and field: the changes detected, those lost at each gate and those logged."""
+def change_fates(polls: DataFrame, movements: DataFrame) -> DataFrame:
+    """Every change between consecutive polls under every ``policy``, and its ``fate`` there.
+
+    The fate is logged, lost_to_reason or lost_to_confirmation.
+    """
     stepped = steps(polls, ["process_code"], [*TRACKED_FIELDS, "transfer_reason"])
     changes = (
         compare(stepped, TRACKED_FIELDS)
         .where("change_type = 'changed'")
         .selectExpr(
+            "cycle_id",
             "process_code",
-            "explode(changes.field) AS field",
+            "inline(changes)",
             *(f"{fails_reason_gate(policy)} AS no_reason_{policy}" for policy in GatePolicy),
         )
     )
-    verdicts = (
-        f"struct('{policy}' AS policy, CASE WHEN no_reason_{policy} THEN 'reason'"
-        f" WHEN {fails_confirmation_gate(policy)} THEN 'confirmation' ELSE 'none' END AS gate)"
+    fates = (
+        f"struct('{policy}' AS policy, CASE WHEN no_reason_{policy} THEN 'lost_to_reason'"
+        f" WHEN {fails_confirmation_gate(policy)} THEN 'lost_to_confirmation'"
+        " ELSE 'logged' END AS fate)"
         for policy in GatePolicy
     )
-    judged = with_confirmation(changes, movements).selectExpr(
-        "field", f"inline(array({', '.join(verdicts)}))"
+    change = "cycle_id", "process_code", "field", "old_value", "new_value"
+    checked = with_confirmation(changes, movements)
+    return checked.selectExpr(*change, f"inline(array({', '.join(fates)}))")
+
+
+def lost_changes(polls: DataFrame, movements: DataFrame, policy: GatePolicy) -> DataFrame:
+    """The real changes that a policy keeps out of the log. No later cycle finds them again."""
+    fates = change_fates(polls, movements)
+    return fates.where(f"policy = '{GatePolicy(policy)}' AND fate != 'logged'").drop("policy")
+
+
+def gate_audit(polls: DataFrame, movements: DataFrame) -> DataFrame:
+    """For each policy and field: the changes detected, those lost at each gate and those logged."""
+    # A row without a fate for every combination keeps those that never occur in the result.
+    pairs = ", ".join(f"('{policy}', '{name}')" for policy in GatePolicy for name in TRACKED_FIELDS)
+    combinations = polls.sparkSession.sql(f"VALUES {pairs} AS combinations (policy, field)")
+    counts = (
+        f"count_if(fate = '{fate}') AS {fate}"
+        for fate in ("lost_to_reason", "lost_to_confirmation", "logged")
     )
-    # A row without a verdict for every combination keeps those that never occur in the result.
-    combinations = polls.sparkSession.sql(
-        f"SELECT explode(array({', '.join(map(text_literal, GatePolicy))})) AS policy"
-    ).selectExpr("*", f"explode(array({', '.join(map(text_literal, TRACKED_FIELDS))})) AS field")
     return (
-        judged.unionByName(combinations, allowMissingColumns=True)
+        change_fates(polls, movements)
+        .unionByName(combinations, allowMissingColumns=True)
         .groupBy("policy", "field")
-        .agg(
-            *exprs(
-                "count(gate) AS detected",
-                "count_if(gate = 'reason') AS lost_to_reason",
-                "count_if(gate = 'confirmation') AS lost_to_confirmation",
-                "count_if(gate = 'none') AS logged",
-            )
-        )
+        .agg(*exprs("count(fate) AS detected", *counts))
     )

@@ -93,7 +93,7 @@ def merged_rows(known: DataFrame, polls: DataFrame, newest_cycle: int) -> DataFr
     stored = known.selectExpr(
         "process_code", values, "first_cycle", "updated_cycle", "updates", "is_open AS was_open"
     )
-    polled = greatest_per_key(polls, ["cycle_id", "process_code"], SHIPMENT_VALUES)
+    polled = greatest_per_key(polls, ["process_code", "cycle_id"], SHIPMENT_VALUES)
     # The stored row has no cycle_id and so comes first, like a poll before all others.
     course = stored.unionByName(
         polled.selectExpr("process_code", "cycle_id", values), allowMissingColumns=True

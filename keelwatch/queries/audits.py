@@ -44,6 +44,14 @@ def gate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return gates.gate_audit(*read_tables(spark, data_dir, "shipment_snapshots", "movements"))
 
 
+def lost_changes(
+    spark: SparkSession, data_dir: str, policy: gates.GatePolicy = gates.GatePolicy.AS_WRITTEN
+) -> DataFrame:
+    """Each real change that the gates kept out of the log, so that the desks can still act on it."""
+    polls, movements = read_tables(spark, data_dir, "shipment_snapshots", "movements")
+    return gates.lost_changes(polls, movements, policy)
+
+
 def log_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places where a change never reached the log."""
     return log_history.chain_breaks(read_table(spark, data_dir, "change_log"))

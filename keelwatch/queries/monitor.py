@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from keelwatch.jobs import state
-from keelwatch.jobs.monitor import OnEmpty, catch_up, run_cycle
+from keelwatch.jobs.monitor import OnEmpty, catch_up, run_cycle, run_next_polls
 from keelwatch.jobs.statement import run_statement
 from keelwatch.operators.frames import empty_frame
 from keelwatch.operators.history import align_history, first_poll, last_poll
@@ -93,17 +93,21 @@ def monitor_first_run(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def monitor_catch_up(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, polls_per_commit: int = 8
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, stop_after: int = 8
 ) -> DataFrame:
-    """The stored log after working off all archived polls, resuming from each commit in turn."""
-    store = state_store(spark, work_dir)
+    """The stored log after working off all archived polls, with a stop after the first few."""
+    work_dir = work_dir or fresh_folder(spark, "monitor")
     polls, log, movements = read_tables(
         spark, data_dir, "shipment_snapshots", "change_log", "movements"
     )
+    store = state_store(spark, work_dir)
     if not store.has(state.LOG):
         state.import_state(store, first_poll(polls), log)
-    catch_up(store, polls, movements, polls_per_commit=polls_per_commit)
-    return store.read(state.LOG)
+    run_next_polls(store, polls, movements, limit=stop_after)
+
+    resumed = state_store(spark, work_dir)
+    catch_up(resumed, polls, movements)
+    return resumed.read(state.LOG)
 
 
 def snapshot_reset(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every poll with one row per shipment, and the number of rows that it stands for."""
-    keys = ["cycle_id", "process_code"]
+    keys = ["process_code", "cycle_id"]
     return greatest_per_key(_polls(spark, data_dir), keys, count_as="source_rows")
 
 
@@ -86,6 +86,13 @@ def snapshot_change_feed(
     return write_table(timeline.change_feed(_polls(spark, data_dir)), path)
 
 
+def snapshot_from_feed(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, through: int | None = None
+) -> DataFrame:
+    """The last poll, or that of cycle ``through``, rebuilt from the written change feed alone."""
+    return timeline.replay_feed(snapshot_change_feed(spark, data_dir, work_dir), through)
+
+
 def snapshot_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open shipments as they were known at each weekday's report time."""
     return timeline.as_of_reports(_polls(spark, data_dir))

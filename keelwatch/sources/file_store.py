@@ -97,21 +97,22 @@ class FileStore:
 
     def read(self, table: Table, as_of: Commit | None = None) -> DataFrame:
         """The rows of a table; empty, with all columns, if it was never written."""
-        folders = (as_of or self.latest()).folders
-        deletions = folders.get(_deletions_of(table))
-        if not deletions:
-            return self.scan(folders.get(table.name), table.schema)
-        rows = self.scan(folders.get(table.name), schema_of(*table.schema, _commit=LONG))
-        keys = self.scan(deletions, schema_of(*(table.schema[k] for k in table.keys), _commit=LONG))
-        deleted = keys.groupBy(*table.keys).agg(F.expr("max(_commit) AS _deleted_by"))
-        live = join_on(rows, deleted, table.keys, "left_anti", "_commit < _deleted_by")
-        return live.drop("_commit")
+        return self.read_stamped(table, as_of or self.latest()).drop("_commit")
 
     def read_last_written(self, table: Table) -> DataFrame:
         """The rows that the latest commit wrote to a table."""
-        commit = self.latest()
-        own = [f for f in commit.folders.get(table.name, []) if _written_by(f) == commit.number]
-        return self.scan(own, table.schema)
+        latest = self.latest()
+        return self.read_stamped(table, latest).where(f"_commit = {latest.number}").drop("_commit")
+
+    def read_stamped(self, table: Table, as_of: Commit) -> DataFrame:
+        """The rows of a table, each with the number of the commit that wrote it as ``_commit``."""
+        rows = self.scan(as_of.folders.get(table.name), schema_of(*table.schema, _commit=LONG))
+        deletions = as_of.folders.get(_deletions_of(table))
+        if not deletions:
+            return rows
+        keys = self.scan(deletions, schema_of(*table.key_schema, _commit=LONG))
+        deleted = keys.groupBy(*table.keys).agg(F.expr("max(_commit) AS _deleted_by"))
+        return join_on(rows, deleted, table.keys, "left_anti", "_commit < _deleted_by")
 
     def scan(self, folders: Sequence[str] | None, schema: StructType) -> DataFrame:
         """Read some of the store's folders as they are, without subtracting deleted keys."""
@@ -171,21 +172,20 @@ class FileTransaction:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Put ``rows`` in the place of all rows, and return them as written."""
-        folder = self._write(table.name, rows, table.schema)
-        self.folders[table.name] = [folder]
-        self.folders.pop(_deletions_of(table), None)
+        folder = self._write(table.name, self._stamp(rows, table.schema))
+        self._start_over(table, folder)
         return self._store.scan([folder], table.schema)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as written."""
-        folder = self._write(table.name, rows, table.schema)
+        folder = self._write(table.name, self._stamp(rows, table.schema))
         self._add(table, table.name, folder)
         return self._store.scan([folder], table.schema)
 
     def delete(self, table: Table, keys: DataFrame) -> None:
         """Delete the rows with these keys that earlier transactions stored."""
-        key_schema = schema_of(*(table.schema[key] for key in table.keys))
-        self._add(table, _deletions_of(table), self._write(_deletions_of(table), keys, key_schema))
+        name = _deletions_of(table)
+        self._add(table, name, self._write(name, self._stamp(keys, table.key_schema)))
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Put ``rows`` in the place of earlier rows with their keys, and return them as written."""
@@ -207,7 +207,8 @@ class FileTransaction:
 
     def compact(self, table: Table) -> None:
         """Rewrite a table into one folder, leaving its deleted rows behind."""
-        self.replace(table, self._store.read(table, self.draft()))
+        live = self._store.read_stamped(table, self.draft())
+        self._start_over(table, self._write(table.name, live))
 
     def compact_crowded_tables(self) -> None:
         """Compact the changed tables that have outgrown the store's folder limit."""
@@ -228,9 +229,15 @@ class FileTransaction:
     def _new_folder(self, name: str) -> str:
         return f"{name}/commit-{self.draft().number}-{uuid4().hex[:12]}"
 
-    def _write(self, name: str, rows: DataFrame, schema: StructType) -> str:
-        require_columns(rows, schema.names, f"What is written to {name}")
+    def _start_over(self, table: Table, folder: str) -> None:
+        self.folders[table.name] = [folder]
+        self.folders.pop(_deletions_of(table), None)
+
+    def _stamp(self, rows: DataFrame, schema: StructType) -> DataFrame:
+        require_columns(rows, schema.names, "What is to be stored")
+        return rows.to(schema).selectExpr("*", f"{self.draft().number}L AS _commit")
+
+    def _write(self, name: str, rows: DataFrame) -> str:
         folder = self._new_folder(name)
-        stamped = rows.to(schema).selectExpr("*", f"{self.draft().number}L AS _commit")
-        stamped.write.parquet(f"{self._store.root.path}/{folder}")
+        rows.write.parquet(f"{self._store.root.path}/{folder}")
         return folder

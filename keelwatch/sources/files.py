@@ -34,6 +34,10 @@ class Folder:
         entries = self._files.listStatus(self._locate(name)) if self.exists(name) else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def remove_on_exit(self) -> None:
+        """Have this folder removed when the application ends."""
+        self._files.deleteOnExit(self._locate(""))
+
     def read_text(self, name: str) -> str:
         """Read a small text file."""
         stream = self._files.open(self._locate(name))

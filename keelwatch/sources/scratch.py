@@ -6,6 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keelwatch.sources.files import Folder
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -35,6 +37,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once and cut their lineage, in a way that outlives any executor.
 
     A written table is used rather than ``checkpoint()`` because it tells the planner its true
-    size, so that later joins broadcast it exactly when it is small.
+    size, so that later joins broadcast it exactly when it is small. The folder made for it is
+    removed when the application ends.
     """
-    return write_table(rows, fresh_folder(rows.sparkSession, label))
+    path = fresh_folder(rows.sparkSession, label)
+    written = write_table(rows, path)
+    Folder(rows.sparkSession, path).remove_on_exit()
+    return written

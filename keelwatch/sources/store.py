@@ -23,6 +23,11 @@ class Table:
     schema: StructType
     keys: tuple[str, ...] = ()
 
+    @property
+    def key_schema(self) -> StructType:
+        """The schema of the key columns alone."""
+        return StructType([self.schema[key] for key in self.keys])
+
 
 class Transaction(Protocol):
     """Changes that become visible together. ``notes`` is JSON that is committed with them."""

@@ -48,6 +48,5 @@ def start_mail_intake(
 ) -> StreamingQuery:
     """Add the PDFs of matching messages to the :class:`PdfArchive` in ``folder``."""
     archive = PdfArchive(messages.sparkSession, folder)
-    return start_stream(
-        messages, folder, lambda batch, _: archive.add(matching(batch, term)), every
-    )
+    selected = matching(messages, term)
+    return start_stream(selected, folder, lambda batch, _: archive.add(batch), every)
