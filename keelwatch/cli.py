@@ -52,6 +52,7 @@ def _monitor(spark: SparkSession, arguments: argparse.Namespace) -> None:
         cycle_id=arguments.cycle_id,
         policy=arguments.policy,
         on_empty=arguments.on_empty,
+        documents_dir=arguments.documents,
     )
 
 
@@ -63,6 +64,7 @@ def _send_report(spark: SparkSession, arguments: argparse.Namespace) -> None:
         arguments.exports,
         arguments.at,
         title=arguments.title,
+        recipients=arguments.to,
         file_format=arguments.format,
     )
     print(export.path)
@@ -76,6 +78,7 @@ def _parser() -> argparse.ArgumentParser:
     monitor.set_defaults(run=_monitor)
     add_cycle_arguments(monitor)
     monitor.add_argument("--cycle-id", type=int, help="default: the last cycle's id plus 1")
+    monitor.add_argument("--documents", help="folder that receives the change sets as JSON")
     monitor.add_argument(
         "--on-empty",
         type=OnEmpty,
@@ -88,6 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     report.set_defaults(run=_send_report)
     report.add_argument("--exports", required=True, help="folder that receives the exports")
     report.add_argument("--title", default=REPORT_TITLE)
+    report.add_argument("--to", nargs="+", default=[], help="recipients to name in the label")
     report.add_argument("--format", choices=["csv", "parquet"], default="csv")
 
     for command in (monitor, report):

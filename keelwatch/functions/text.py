@@ -17,6 +17,11 @@ def value_to_text(value: str, data_type: DataType) -> str:
     return f"IF(contains({text}, '.'), rpad({text}, instr({text}, '.') + 6, '0'), {text})"
 
 
+def json_with_nulls(value: str) -> str:
+    """Render a struct as one line of JSON, writing nulls out instead of leaving them away."""
+    return f"to_json({value}, map('ignoreNullFields', 'false'))"
+
+
 def non_blank(text: str) -> str:
     """True if the text has a character besides white space and the separators U+001C-U+001F."""
     return rf"coalesce({text} RLIKE r'[^{_WHITE_SPACE}\x1c-\x1f]', false)"

@@ -6,7 +6,8 @@ a cycle that stops halfway is never seen and a finished one is never repeated.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 from enum import StrEnum
 
@@ -20,6 +21,7 @@ from keelwatch.operators.history import align_history, calendar_of, polls_betwee
 from keelwatch.operators.joins import join_on
 from keelwatch.plans.findings import (
     COLUMNS_FOR_LOGGING,
+    change_documents,
     findings,
     last_removals,
     log_entries,
@@ -28,6 +30,7 @@ from keelwatch.plans.findings import (
 from keelwatch.plans.gates import GatePolicy
 from keelwatch.schemas import POLL, SHIPMENT
 from keelwatch.session import run_together
+from keelwatch.sources.exports import publish
 from keelwatch.sources.store import Store, Transaction
 
 logger = logging.getLogger(__name__)
@@ -64,12 +67,15 @@ def run_cycle(
     cycle_id: int | None = None,
     policy: GatePolicy = GatePolicy.AS_WRITTEN,
     on_empty: OnEmpty = OnEmpty.SKIP,
+    documents_dir: str | None = None,
 ) -> CycleRecord:
     """Run one cycle over the current ``view``; ``movements`` tells which departures are confirmed.
 
     The cycle takes the next id unless ``cycle_id`` is given. If that id is already finished, or if
     none is given and the last cycle had the same ``polled_at``, this is a retry: nothing changes
     and the last record is returned. A missing or empty snapshot is seeded from the view.
+
+    With ``documents_dir``, the cycle's change sets are also published there as JSON lines.
     """
     policy, on_empty = GatePolicy(policy), OnEmpty(on_empty)
     with store.transaction() as change:
@@ -92,7 +98,11 @@ def run_cycle(
         if not no_snapshot and (not no_view or on_empty == OnEmpty.PURGE):
             aligned = align(previous, current, ["process_code"], COLUMNS_FOR_LOGGING)
             aligned = aligned.selectExpr("*", f"{cycle_id:d}L AS cycle_id")
-            counts = _update_log(change, aligned, movements, policy).get(cycle_id, {})
+            with _noteworthy(aligned, policy) as found:
+                counts = _update_log(change, found, movements, policy).get(cycle_id, {})
+                if documents_dir:
+                    documents = change_documents(found).select("document").hint("rebalance")
+                    publish(documents, documents_dir, f"cycle-{cycle_id}", "text")
 
         outcome = "empty_view" if no_view else "seeded" if no_snapshot else "compared"
         record = CycleRecord(cycle_id, outcome, polled_at.isoformat(), **counts)
@@ -167,11 +177,12 @@ def _run_batch(
         ids = [ids[0] - 1, *ids]
         polls = polls.union(previous.withColumn("cycle_id", F.lit(ids[0])))
     aligned = align_history(polls, ["process_code"], COLUMNS_FOR_LOGGING, calendar_of(spark, ids))
-    counts, _ = run_together(
-        spark,
-        lambda: _update_log(change, aligned.where("previous_cycle IS NOT NULL"), movements, policy),
-        lambda: change.replace(SNAPSHOT, newest),
-    )
+    with _noteworthy(aligned.where("previous_cycle IS NOT NULL"), policy) as found:
+        counts, _ = run_together(
+            spark,
+            lambda: _update_log(change, found, movements, policy),
+            lambda: change.replace(SNAPSHOT, newest),
+        )
 
     records = [
         CycleRecord(
@@ -186,28 +197,33 @@ def _run_batch(
     return records
 
 
-def _update_log(
-    change: Transaction, aligned: DataFrame, movements: DataFrame, policy: GatePolicy
-) -> dict[int, Counts]:
-    """Append and purge what aligned polls call for, and return the counts of each cycle."""
+@contextmanager
+def _noteworthy(aligned: DataFrame, policy: GatePolicy) -> Iterator[DataFrame]:
+    """The findings other than unchanged. They are few and used several times, so are cached."""
     found = findings(aligned, policy).where("change_type != 'unchanged'").drop("old").persist()
     try:
-        summary = summarize(found).drop("unchanged", "has_changes").toArrow().to_pylist()
-        counts = {cycle.pop("cycle_id"): cycle for cycle in summary}
-
-        removals = last_removals(found)
-        entries = log_entries(found, movements, policy)
-        if len(counts) > 1:
-            # A removal also takes the entries of earlier cycles in the same transaction.
-            purged = "cycle_id < removed_in"
-            entries = join_on(entries, removals, ["process_code"], "left_anti", purged)
-
-        writes = []
-        if any(cycle["changed"] for cycle in counts.values()):
-            writes.append(lambda: change.append(LOG, entries.hint("rebalance")))
-        if any(cycle["removed"] for cycle in counts.values()):
-            writes.append(lambda: change.delete(LOG, removals.hint("rebalance")))
-        run_together(aligned.sparkSession, *writes)
-        return counts
+        yield found
     finally:
         found.unpersist()
+
+
+def _update_log(
+    change: Transaction, found: DataFrame, movements: DataFrame, policy: GatePolicy
+) -> dict[int, Counts]:
+    """Append and purge what the findings call for, and return the counts of each cycle."""
+    summary = summarize(found).drop("unchanged", "has_changes").toArrow().to_pylist()
+    counts = {cycle.pop("cycle_id"): cycle for cycle in summary}
+
+    removals = last_removals(found)
+    entries = log_entries(found, movements, policy)
+    if len(counts) > 1:
+        # A removal also takes the entries of earlier cycles in the same transaction.
+        entries = join_on(entries, removals, ["process_code"], "left_anti", "cycle_id < removed_in")
+
+    writes = []
+    if any(cycle["changed"] for cycle in counts.values()):
+        writes.append(lambda: change.append(LOG, entries.hint("rebalance")))
+    if any(cycle["removed"] for cycle in counts.values()):
+        writes.append(lambda: change.delete(LOG, removals.hint("rebalance")))
+    run_together(found.sparkSession, *writes)
+    return counts

@@ -69,7 +69,8 @@ def _fit(points: DataFrame, segments: int) -> KMeansModel:
     """Cluster distinct weighted points, starting afresh in the rare case that a cluster empties."""
     for seed in range(_ATTEMPTS):
         start = "k-means||" if seed == 0 else "random"
-        model = KMeans(k=segments, weightCol="weight", initMode=start, seed=seed, tol=0.01).fit(points)
+        k_means = KMeans(k=segments, weightCol="weight", initMode=start, seed=seed, tol=0.01)
+        model = k_means.fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == segments:
             return model
     raise RuntimeError(f"k-means left a segment empty in each of {_ATTEMPTS} attempts")

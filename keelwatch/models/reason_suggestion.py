@@ -7,11 +7,11 @@ reliable clue. Rules are rows of a table, so even a clue per shipment needs no c
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelwatch.functions.sql import exprs
-from keelwatch.functions.text import strip_white_space
+from keelwatch.functions.sql import exprs, struct_of
+from keelwatch.functions.text import json_with_nulls, strip_white_space
 from keelwatch.functions.times import time_literal
 from keelwatch.models.quality import record_quality
 from keelwatch.operators.joins import join_on
@@ -28,8 +28,7 @@ _ASSUMED_MISSES = 1.5
 
 def _clues() -> list[str]:
     """SQL for each clue of a change, as JSON that names its columns and values."""
-    options = "map('ignoreNullFields', 'false')"
-    return [f"to_json(struct({', '.join(columns)}), {options})" for columns in _CLUES]
+    return [json_with_nulls(struct_of(columns)) for columns in _CLUES]
 
 
 def changes_of(log: DataFrame) -> DataFrame:
@@ -63,7 +62,7 @@ def train(changes: DataFrame) -> DataFrame:
     )
 
 
-def _commonest_reason(model: DataFrame):
+def _commonest_reason(model: DataFrame) -> Column:
     return model.where(f"clue = '{_ANY_CHANGE}'").select("reason").scalar()
 
 

@@ -7,7 +7,6 @@ where a port has few shipments, and on everyone's where a carrier has few.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from keelwatch.functions.sql import exprs
 from keelwatch.operators.diff import compare

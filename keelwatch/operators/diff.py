@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from keelwatch.functions.sql import exprs, quote, quoted, struct_of, text_literal
-from keelwatch.functions.text import value_to_text
+from keelwatch.functions.text import json_with_nulls, value_to_text
 from keelwatch.operators.dedup import deciding_columns
 from keelwatch.operators.frames import require_columns
 
@@ -97,6 +97,6 @@ def diff_tables(
 
 def with_document(compared: DataFrame, key: str) -> DataFrame:
     """Add ``document``: ``{"key": ..., "diff": {field: {"old": ..., "new": ...}}}`` as JSON."""
-    values = "transform(changes, change -> struct(change.old_value AS old, change.new_value AS new))"
+    values = "transform(changes, each -> struct(each.old_value AS old, each.new_value AS new))"
     body = f"struct({quote(key)} AS key, map_from_arrays(changes.field, {values}) AS diff)"
-    return compared.selectExpr("*", f"to_json({body}, map('ignoreNullFields', 'false')) AS document")
+    return compared.selectExpr("*", f"{json_with_nulls(body)} AS document")

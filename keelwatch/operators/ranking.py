@@ -49,8 +49,9 @@ def distribution(
 
     A percentile is the smallest value that at least that percentage of the values doesn't exceed.
     """
+    up_to_here = "(before + frequency) * 100"
     picks = (
-        f"min(IF((before + frequency) * 100 >= overall * {percent:d}, value, NULL)) AS {quote(name)}"
+        f"min(IF({up_to_here} >= overall * {percent:d}, value, NULL)) AS {quote(name)}"
         for name, percent in percentiles.items()
     )
     return (

@@ -55,7 +55,9 @@ def poll_similarity(summaries: DataFrame) -> DataFrame:
     """
     sketches = summaries.join(poll_calendar(summaries), "cycle_id")
     later = sketches.where("position > 0").selectExpr(
-        "cycle_id AS later_cycle", "sketch AS later", "explode(sequence(0, position - 1)) AS position"
+        "cycle_id AS later_cycle",
+        "sketch AS later",
+        "explode(sequence(0, position - 1)) AS position",
     )
     earlier = sketches.selectExpr("position", "cycle_id AS earlier_cycle", "sketch AS earlier")
     # Intersecting with the union puts both estimates on the same sample of hashes.
@@ -77,11 +79,12 @@ def delay_quantiles(movements: DataFrame, percents: Sequence[int] = (50, 90, 99)
     shares = ", ".join(f"{percent:d} / 100" for percent in percents)
     quantiles = f"percentile_approx({delay}, array({shares}), {QUANTILE_ACCURACY})"
     labels = ", ".join(f"{percent:d}L" for percent in percents)
+    by_percent = f"map_from_arrays(array({labels}), delays)"
     return (
         movements.where("etd IS NOT NULL AND confirmed_at IS NOT NULL")
         .groupBy("origin_id")
         .agg(*exprs("count(*) AS departures", f"{quantiles} AS delays"))
-        .selectExpr("*", f"explode(map_from_arrays(array({labels}), delays)) AS (percent, delay_hours)")
+        .selectExpr("*", f"explode({by_percent}) AS (percent, delay_hours)")
         .select("origin_id", "percent", "departures", "delay_hours")
     )
 

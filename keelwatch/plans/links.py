@@ -57,7 +57,7 @@ def port_links(movements: DataFrame, legs: DataFrame, ports: DataFrame) -> DataF
 
 def _moves(polls: DataFrame) -> DataFrame:
     """The steps in which a shipment went from one named sailing to another."""
-    named = (f"{side}.{name} IS NOT NULL" for side in ("old", "new") for name in ("vessel", "voyage"))
+    named = (f"{side}.vessel IS NOT NULL AND {side}.voyage IS NOT NULL" for side in ("old", "new"))
     stepped = steps(polls, ["process_code"], ["etd", "vessel", "voyage"])
     return stepped.where(" AND ".join([*named, differs("vessel", "voyage")]))
 

@@ -68,14 +68,14 @@ def daily_change_trend(log: DataFrame) -> DataFrame:
     )
     dates = dated.select("log_date").distinct().selectExpr("collect_list(log_date)").scalar()
     week_before = (
-        "OVER (PARTITION BY carrier ORDER BY unix_date(log_date)"
+        "sum(shipments) OVER (PARTITION BY carrier ORDER BY unix_date(log_date)"
         f" RANGE BETWEEN {TREND_DAYS} PRECEDING AND 1 PRECEDING)"
     )
     return (
         series.select("carrier", "by_date", dates.alias("dates"))
         .selectExpr("carrier", "by_date", "explode(dates) AS log_date")
         .selectExpr("carrier", "log_date", "coalesce(by_date[log_date], 0) AS shipments")
-        .selectExpr("*", f"coalesce(sum(shipments) {week_before}, 0) / {TREND_DAYS} AS previous_mean")
+        .selectExpr("*", f"coalesce({week_before}, 0) / {TREND_DAYS} AS previous_mean")
         .selectExpr(
             "*",
             f"shipments >= {SPIKE_SHIPMENTS} AND shipments > {SPIKE_FACTOR} * previous_mean"

@@ -119,7 +119,7 @@ def shipment_view(sources: Sources) -> DataFrame:
     """Open ocean exports with names, legs and containers: one row per freight service.
 
     Outer joins run in the order written. Services come late because they can multiply a movement,
-    and the small dimensions come last so that their text is never shuffled.
+    and ports and contacts come last so that their text is never shuffled.
     """
     rows = with_rollups(open_exports(sources.movements), sources)
     rows = with_carriers(with_booking_names(rows, sources), sources)

@@ -47,7 +47,7 @@ def gate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def lost_changes(
     spark: SparkSession, data_dir: str, policy: gates.GatePolicy = gates.GatePolicy.AS_WRITTEN
 ) -> DataFrame:
-    """Each real change that the gates kept out of the log, so that the desks can still act on it."""
+    """Each real change that the gates kept out of the log, for the desks to act on by hand."""
     polls, movements = read_tables(spark, data_dir, "shipment_snapshots", "movements")
     return gates.lost_changes(polls, movements, policy)
 

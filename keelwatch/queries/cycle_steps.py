@@ -112,7 +112,8 @@ def past_reason_gate(
 
 def past_confirmation_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes that the confirmation gate alone lets through."""
-    changes, movements = changes_in_context(spark, data_dir), read_table(spark, data_dir, "movements")
+    changes = changes_in_context(spark, data_dir)
+    movements = read_table(spark, data_dir, "movements")
     return gates.apply_confirmation_gate(changes, movements, GatePolicy.AS_WRITTEN)
 
 

@@ -37,7 +37,8 @@ def outlined_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def widened_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change with its values moved into the old and new columns of its field."""
-    return report.widen(_log(spark, data_dir)).select("process_code", "field", *report.VALUE_COLUMNS)
+    widened = report.widen(_log(spark, data_dir))
+    return widened.select("process_code", "field", *report.VALUE_COLUMNS)
 
 
 def report_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ WITH referring (table_name, column_name, target, ids) AS (VALUES
     ('movements', 'cs_staff_id', 'staff', (SELECT list(cs_staff_id) FROM movements)),
     ('movement_services', 'movement_id', 'movement',
      (SELECT list(movement_id) FROM movement_services)),
-    ('movement_services', 'supplier_id', 'party', (SELECT list(supplier_id) FROM movement_services)),
+    ('movement_services', 'supplier_id', 'party',
+     (SELECT list(supplier_id) FROM movement_services)),
     ('movement_equipment', 'movement_id', 'movement',
      (SELECT list(movement_id) FROM movement_equipment)),
     ('movement_equipment', 'equipment_type_id', 'list equipment_type',
@@ -19,13 +20,16 @@ WITH referring (table_name, column_name, target, ids) AS (VALUES
     ('movement_legs', 'location_id', 'port', (SELECT list(location_id) FROM movement_legs)),
     ('movement_legs', 'vessel_id', 'list vessel', (SELECT list(vessel_id) FROM movement_legs))
 ), known (target, id) AS (
-    SELECT 'movement', movement_id FROM movements UNION ALL SELECT 'party', party_id FROM parties
-    UNION ALL SELECT 'voyage', voyage_id FROM voyages UNION ALL SELECT 'port', location_id FROM ports
+    SELECT 'movement', movement_id FROM movements
+    UNION ALL SELECT 'party', party_id FROM parties
+    UNION ALL SELECT 'voyage', voyage_id FROM voyages
+    UNION ALL SELECT 'port', location_id FROM ports
     UNION ALL SELECT 'staff', staff_id FROM staff
     UNION ALL SELECT 'list ' || kind, code_id FROM code_lists
 ), dangling AS (
     SELECT table_name, column_name, count(id) AS found, count(DISTINCT id) AS different
-    FROM (SELECT * EXCLUDE (ids), unnest(ids) AS id FROM referring) ANTI JOIN known USING (target, id)
+    FROM (SELECT * EXCLUDE (ids), unnest(ids) AS id FROM referring)
+    ANTI JOIN known USING (target, id)
     GROUP BY ALL
 )
 SELECT table_name, column_name, coalesce(len(ids), 0) AS row_count,

@@ -1,6 +1,7 @@
 -- uses: field_changes
 WITH combinations AS (
-    SELECT policy, unnest(['vessel', 'etd', 'transship_vessels', 'transship_etd', 'voyage']) AS field
+    SELECT policy,
+           unnest(['vessel', 'etd', 'transship_vessels', 'transship_etd', 'voyage']) AS field
     FROM (SELECT unnest(['as_written', 'reason_aware', 'ungated']) AS policy)
 ), judged AS (
     SELECT policy, field,

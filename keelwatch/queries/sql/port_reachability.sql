@@ -1,7 +1,8 @@
 WITH RECURSIVE routes AS (
     SELECT list_concat([origin_id], stops, [destination_id]) AS route
     FROM movements LEFT JOIN (
-        SELECT movement_id, list(location_id ORDER BY etd NULLS LAST, location_id NULLS LAST) AS stops
+        SELECT movement_id,
+               list(location_id ORDER BY etd NULLS LAST, location_id NULLS LAST) AS stops
         FROM movement_legs GROUP BY movement_id
     ) USING (movement_id)
 ), links AS (

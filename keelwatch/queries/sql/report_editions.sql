@@ -6,7 +6,8 @@ WITH filed AS (
     FROM change_log
 ), counted AS (
     SELECT edition_at, process_code, count(*) AS new_changes,
-           sum(count(*)) OVER (PARTITION BY process_code ORDER BY edition_at)::BIGINT AS change_count
+           sum(count(*)) OVER (PARTITION BY process_code ORDER BY edition_at)::BIGINT
+               AS change_count
     FROM filed GROUP BY edition_at, process_code
 ), tiers AS (SELECT *, [1, 1, 2, 3][least(change_count, 4)] AS tier FROM counted)
 SELECT * EXCLUDE (tier), ['low', 'medium', 'high'][tier] AS severity,

@@ -15,7 +15,8 @@ SELECT process_code, carrier, client, change_count, field,
        row_number() OVER (
            PARTITION BY process_code
            ORDER BY cycle_id,
-               list_position(['vessel', 'etd', 'transship_vessels', 'transship_etd', 'voyage'], field),
+               list_position(
+                   ['vessel', 'etd', 'transship_vessels', 'transship_etd', 'voyage'], field),
                logged_at, carrier NULLS FIRST, client NULLS FIRST, field, old_value NULLS FIRST,
                new_value NULLS FIRST, owner_email NULLS FIRST, booking_email NULLS FIRST,
                cs_email NULLS FIRST, transfer_reason NULLS FIRST, booking NULLS FIRST,

@@ -9,7 +9,8 @@ WITH islands AS (
            min(cycle_id) AS from_cycle, last(next_cycle ORDER BY cycle_id) AS to_cycle
     FROM islands GROUP BY ALL
 )
-SELECT r.process_code, row_number() OVER (PARTITION BY r.process_code ORDER BY from_cycle) AS version,
+SELECT r.process_code,
+       row_number() OVER (PARTITION BY r.process_code ORDER BY from_cycle) AS version,
        from_cycle, to_cycle,
        CASE WHEN p.cycle_id IS NOT NULL THEN 'changed' WHEN to_cycle IS NOT NULL THEN 'removed' END
            AS ended_by,

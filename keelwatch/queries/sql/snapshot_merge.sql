@@ -4,7 +4,8 @@ WITH valued AS (
     FROM polled
 ), written AS (
     SELECT * FROM valued
-    QUALIFY shipment IS DISTINCT FROM lag(shipment) OVER (PARTITION BY process_code ORDER BY cycle_id)
+    QUALIFY shipment
+        IS DISTINCT FROM lag(shipment) OVER (PARTITION BY process_code ORDER BY cycle_id)
 ), totals AS (
     SELECT process_code, min(cycle_id) AS first_cycle, max(cycle_id) AS updated_cycle,
            count(*) - 1 AS updates

@@ -1,7 +1,7 @@
 """Exports for people and other systems: files that lose nothing and appear only when complete.
 
-An export folder is a :class:`FileStore` with one entry per export. Publishing under the same name
-again replaces that export and no other.
+Each export is a :class:`FileStore` of its own in ``<export_dir>/<name>``, whose latest commit names
+the valid files. Publishing under the same name again thus replaces that export and no other.
 """
 
 import json
@@ -37,12 +37,12 @@ def publish(
     name: str,
     file_format: ExportFormat = "csv",
     partition_by: Sequence[str] = (),
-    label: Mapping[str, str] | None = None,
+    label: Mapping[str, object] | None = None,
 ) -> str:
     """Write an export and return its folder. Sorted rows stay sorted across the numbered files."""
     spark = rows.sparkSession
-    with FileStore(spark, export_dir).transaction() as change:
-        path = change.claim(name)
+    with FileStore(spark, f"{export_dir}/{name}").transaction() as change:
+        path = change.claim("files")
         options = _CSV_OPTIONS if file_format == "csv" else {}
         rows.write.save(path, file_format, partitionBy=list(partition_by), **options)
         if label:
@@ -50,6 +50,11 @@ def publish(
     return path
 
 
+def find_export(spark: SparkSession, export_dir: str, name: str) -> str:
+    """The folder that was last published under a name."""
+    return FileStore(spark, f"{export_dir}/{name}").path_of("files")
+
+
 def read_export(
     spark: SparkSession, path: str, schema: StructType, file_format: ExportFormat = "csv"
 ) -> DataFrame:

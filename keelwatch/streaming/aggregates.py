@@ -1,7 +1,8 @@
 """Running aggregates that Spark keeps in its state store and mirrors into a table.
 
 Both are aggregated within each task before the shuffle, so a hot carrier or code costs one row per
-task. For more keys than fit on the executors' heaps, choose the RocksDB state store provider.
+task. The state has one row per result row, which is why the recommended session keeps it in RocksDB
+rather than on the heap.
 """
 
 from pyspark.sql import DataFrame

@@ -44,10 +44,12 @@ def _update(batch: DataFrame, change: FileTransaction) -> None:
     first_times = first_rows.groupBy("process_code").agg(
         F.expr("collect_list(logged_at) AS new_earliest")
     )
+    # A left join alone would shuffle the whole stored table, however small the batch is.
+    stored = change.read(_SEVERITY).join(totals.select("process_code"), "process_code", "left_semi")
     all_times = "sort_array(concat(coalesce(earliest, array()), new_earliest))"
     merged = (
         totals.join(first_times, "process_code")
-        .join(change.read(_SEVERITY), "process_code", "left")
+        .join(stored, "process_code", "left")
         .selectExpr(
             "process_code",
             "coalesce(change_count, 0) AS previous_count",

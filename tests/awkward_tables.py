@@ -1,6 +1,6 @@
 """Small random tables full of what real data has only now and then.
 
-Every value is made up for the tests, including the addresses, mail subjects and garbled text. Values
+Every value is made up for the tests, including the addresses, mail subjects and garbled text. They
 come from short lists, so that keys collide, rows repeat and times fall exactly on boundaries.
 """
 
@@ -13,7 +13,8 @@ from tests.helpers import land
 
 CODES = ["EM-DRAFT"] * 12 + ["em1", "Em1", "eM1", "EM1 ", 'EM"\\é'] + [f"EM{n}" for n in range(19)]
 OTHER_CODES = [None, "", " EM1", "XEM1", "IM1"]
-NAMES = [None, "", " ", "ALFA", "Alfa", "AL\u00a0FA", "A / B", "Ôlv", "\uffee", "😀", "007", 'a,"b"\\\r\n']
+NAMES = [None, "", " ", "ALFA", "Alfa", "AL\u00a0FA", "A / B"]
+NAMES += ["Ôlv", "\uffee", "😀", "007", 'a,"b"\\\r\n']
 REASONS = [None, "", "\t", "\u00a0", "\x1c", "\u2003\x85", "\u200b", "Storm", " storm\n", "Strike"]
 EMAILS = [None, "", " ", "ana@desk.example", " ANA@desk.example ", "bo@desk.example", "../é =%"]
 CARRIERS = [None, "", "North Line", "north line"]
@@ -119,8 +120,8 @@ class _Builder:
             {"id": "1", "name": self.pick(FILE_NAMES), "content": self.pick([None, b"", b"\0\xff"])}
             for _ in range(3)
         ]
-        one, other = self.pick(CODES), self.pick(CODES)
-        subjects = [None, "", f"{one}/{other} NONE", f"nonetheless ({one}) {one}", f"é{one}_{other}x"]
+        a, b = self.pick(CODES), self.pick(CODES)
+        subjects = [None, "", f"{a}/{b} NONE", f"nonetheless ({a}) {a}", f"é{a}_{b}x"]
         return {
             "mailbox": ["desk", "desk", "Desk"][number % 3],
             "message_id": f"m{number if number % 3 < 2 else number - 1}",

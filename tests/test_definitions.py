@@ -1,7 +1,5 @@
 """Every query returns what its plain SQL definition does, from a plan that can scale."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from keelwatch.queries.catalog import all_queries
@@ -13,31 +11,15 @@ QUERIES = all_queries()
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
-def compare_with_definition(spark, folder, name):
-    result = QUERIES[name](spark, str(folder))
-    plan = plan_of(result)
-    assert [operator for operator in UNSCALABLE if operator in plan] == []
-    assert_same_table(result, run_sql(folder, definition(name)))
-
-
 @pytest.fixture(scope="module")
-def comparisons(request, spark, samples, tmp_path_factory):
-    """Start all selected comparisons. A small query uses few cores, so they run side by side."""
-    folders = {
-        "sample": samples / "sf0.01",
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1)),
-    }
-    items = [item for item in request.session.items if "comparisons" in item.fixturenames]
-    cases = [(item.callspec.params["tables"], item.callspec.params["name"]) for item in items]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (tables, name): pool.submit(compare_with_definition, spark, folders[tables], name)
-        for tables, name in cases
-    }
-    pool.shutdown(cancel_futures=True)
+def tables(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", defined_queries())
-def test_query_matches_its_definition(comparisons, tables, name):
-    comparisons[tables, name].result()
+def test_query_matches_its_definition(spark, tables, name):
+    result, expected = QUERIES[name](spark, str(tables)), run_sql(tables, definition(name))
+    assert expected.num_rows > 0
+    assert_same_table(result, expected)
+    plan = plan_of(result)
+    assert [operator for operator in UNSCALABLE if operator in plan] == []

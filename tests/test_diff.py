@@ -34,7 +34,8 @@ def random_version(seed: int) -> list[tuple]:
 
 
 def diff_of(spark, old, new):
-    return diff.diff_tables(frame(spark, SCHEMA, old), frame(spark, SCHEMA, new), ["id"], ["name", "size"])
+    versions = frame(spark, SCHEMA, old), frame(spark, SCHEMA, new)
+    return diff.diff_tables(*versions, ["id"], ["name", "size"])
 
 
 @pytest.mark.parametrize("seed", range(3))
@@ -115,4 +116,5 @@ def test_the_greatest_row_is_chosen_whole_and_by_code_point(spark):
 def test_top_n_is_exact_for_small_and_large_n(spark, n):
     rows = spark.range(4000).selectExpr("IF(id < 2, NULL, 'hot') AS box", "id")
     hot = [("hot", 4000 - place, place) for place in range(1, n + 1)]
-    assert bag(top_n_per_key(rows, ["box"], "id DESC", n)) == bag([*hot, (None, 1, 1), (None, 0, 2)])
+    cold = [(None, 1, 1), (None, 0, 2)]
+    assert bag(top_n_per_key(rows, ["box"], "id DESC", n)) == bag(hot + cold)

@@ -13,7 +13,7 @@ def test_distinct_shipments_are_close_and_ignore_repeats(spark):
     log = spark.range(120_000).selectExpr(
         "CAST(NULL AS STRING) AS carrier",
         "concat('EM', id % 90000) AS process_code",
-        "TIMESTAMP_NTZ '2026-03-08 23:59:59' + make_dt_interval(0, 0, 0, id DIV 60000) AS logged_at",
+        "TIMESTAMP_NTZ '2026-03-08 23:59:59' + INTERVAL 1 SECOND * (id DIV 60000) AS logged_at",
     )
     estimated = estimates.changed_shipments(estimates.weekly_summaries(log))
     found = {str(row.week_start): row.shipments for row in estimated.collect()}

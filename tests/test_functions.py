@@ -34,7 +34,8 @@ def test_non_blank_agrees_with_python_for_every_kind_of_space(check):
 
 
 def test_stripping_keeps_inner_white_space(check):
-    check(text.strip_white_space("x"), "string", {"\xa0a \tb\n\n": "a \tb", " ": "", "\x1c": "\x1c"})
+    cases = {"\xa0a \tb\n\n": "a \tb", " ": "", "\x1c": "\x1c"}
+    check(text.strip_white_space("x"), "string", cases)
 
 
 def test_severity_tiers(check):

@@ -8,6 +8,7 @@ import pytest
 from keelwatch.jobs import last_known, state
 from keelwatch.jobs.monitor import catch_up, run_cycle
 from keelwatch.schemas import CHANGE_LOG, MOVEMENTS, POLL
+from keelwatch.sources.exports import find_export
 from keelwatch.sources.file_store import FileStore
 from tests.helpers import ETD, at, bag, entry, failing_commit, frame, shipment
 
@@ -95,6 +96,13 @@ def test_an_empty_view_never_replaces_the_snapshot(store, on_empty, kept):
     assert logged(store, "process_code") == bag(kept)
 
 
+def test_a_cycle_can_publish_its_change_sets(spark, store, tmp_path):
+    start(store, [shipment("EM1"), shipment("EM2")])
+    cycle(store, 2, [shipment("EM1", voyage=None), shipment("EM2")], documents_dir=str(tmp_path))
+    documents = spark.read.text(find_export(spark, str(tmp_path), "cycle-2"))
+    assert bag(documents) == bag(['{"key":"EM1","diff":{"voyage":{"old":"001","new":null}}}'])
+
+
 def test_a_cleared_snapshot_is_reseeded_without_touching_the_log(store):
     start(store, [shipment("EM1"), shipment("EM2")], [entry("EM2")])
     state.clear_snapshot(store)
@@ -131,9 +139,9 @@ def test_state_is_not_imported_over_existing_state(store):
 
 
 def random_polls(cycle_ids):
-    draw = random.Random(5)
+    draw, dates = random.Random(5), [ETD] * 5 + [LATER]
     return [
-        shipment(f"EM{code}", number, vessel=draw.choice("AB"), etd=draw.choice([ETD] * 5 + [LATER]))
+        shipment(f"EM{code}", number, vessel=draw.choice("AB"), etd=draw.choice(dates))
         for number in cycle_ids
         for code in range(30)
         if draw.random() < 0.85
@@ -175,6 +183,10 @@ def test_merging_writes_only_changes_and_ignores_merged_polls(spark, store):
     assert store.latest() == merged
 
     columns = "process_code", "vessel", "updated_cycle", "updates", "is_open"
-    expected = [("steady", "A", 1, 0, True), ("returns", "B", 3, 1, True), ("leaves", "B", 2, 1, False)]
+    expected = [
+        ("steady", "A", 1, 0, True),
+        ("returns", "B", 3, 1, True),
+        ("leaves", "B", 2, 1, False),
+    ]
     assert bag(store.read(last_known.SHIPMENTS), *columns) == bag(expected)
     assert bag(store.read_last_written(last_known.SHIPMENTS), *columns) == bag(expected[1:])

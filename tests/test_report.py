@@ -11,8 +11,7 @@ from keelwatch.jobs import state
 from keelwatch.jobs.report import send_digests, send_editions, send_report
 from keelwatch.plans.report import REPORT_COLUMNS, outline
 from keelwatch.schemas import CHANGE_LOG
-from keelwatch.sources.exports import LABEL_FILE, publish, read_export
-from keelwatch.sources.file_store import FileStore
+from keelwatch.sources.exports import LABEL_FILE, find_export, publish, read_export
 from tests.helpers import bag, entry, failing_commit, frame
 
 FRIDAY, MONDAY = datetime(2026, 3, 6, 11, 30), datetime(2026, 3, 9, 11, 30)
@@ -33,14 +32,16 @@ def csv_rows(folder) -> list[dict]:
 
 def test_csv_loses_nothing(spark, exports):
     # Made-up values that are hard to quote.
-    texts = [None, "", " a ", "a\r\nb", "\r", "\n", "\\", '\\"', '""', "#", "\0", "null", "007", "é😀,"]
+    texts = [None, "", " a ", "a\r\nb", "\r", "\n", "\\", '\\"', '""']
+    texts += ["#", "\0", "null", "007", "é😀,"]
     rows = frame(spark, "a string, b string", [(a, b) for a in texts for b in texts])
     assert bag(read_export(spark, publish(rows, exports, "texts"), rows.schema)) == bag(rows)
 
 
 def test_the_export_is_sorted_labelled_and_then_marked(spark, store, exports):
-    log = [entry("EM2", 5), entry("EM10"), entry("EM2", 4, "other"), entry("EM2", 4, "voyage", '"', ",")]
-    export = send_report(frame(spark, CHANGE_LOG, log), store, exports, FRIDAY)
+    log = [entry("EM2", 5), entry("EM10"), entry("EM2", 4, "other")]
+    log += [entry("EM2", 4, "voyage", old='"')]
+    export = send_report(frame(spark, CHANGE_LOG, log), store, exports, FRIDAY, recipients=["desk"])
 
     shown = "process_code", "field", "severity", "is_detail", "vessel_old", "voyage_old"
     assert [tuple(row[name] for name in shown) for row in csv_rows(export.path)] == [
@@ -49,8 +50,11 @@ def test_the_export_is_sorted_labelled_and_then_marked(spark, store, exports):
         ("EM2", "other", "medium", "true", "", ""),
         ("EM2", "vessel", "medium", "true", "ALFA", ""),
     ]
-    label = json.loads(Path(export.path, LABEL_FILE).read_text())
-    assert label == {"title": "Shipment change report", "generated_at": "2026-03-06 11:30:00"}
+    assert json.loads(Path(export.path, LABEL_FILE).read_text()) == {
+        "title": "Shipment change report",
+        "generated_at": "2026-03-06 11:30:00",
+        "recipients": ["desk"],
+    }
     assert state.last_sent(store) == FRIDAY
 
 
@@ -72,9 +76,8 @@ def test_a_failed_export_is_not_marked_and_a_retry_replaces_only_its_own(spark,
     send("EM2", MONDAY)
     retried = send("EM3", MONDAY)
 
-    published = FileStore(spark, exports)
-    assert published.path_of("report-20260306T113000") == friday.path
-    assert published.path_of("report-20260309T113000") == retried.path
+    assert find_export(spark, exports, "report-20260306T113000") == friday.path
+    assert find_export(spark, exports, "report-20260309T113000") == retried.path
     assert [row["process_code"] for row in csv_rows(retried.path)] == ["EM3"]
 
 
