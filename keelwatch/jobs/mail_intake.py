@@ -55,12 +55,14 @@ def land_messages(store: FileStore, messages: DataFrame) -> None:
 def mark_read(store: FileStore, listed: DataFrame) -> None:
     """Set ``is_read`` on every copy of the listed messages. Repeats and unknown ids are ignored.
 
-    Only the listed messages are rewritten, not the table.
+    Only the listed messages that aren't read yet are rewritten, not the table.
     """
-    wanted = listed.select(*MESSAGE_KEY).distinct()
     with store.transaction() as change:
-        found = join_on(change.read(MESSAGES), wanted, MESSAGE_KEY, "left_semi")
-        change.upsert(MESSAGES, found.withColumn("is_read", F.lit(True)))
+        messages = change.read(MESSAGES)
+        unread = messages.where("is_read IS NOT TRUE").select(*MESSAGE_KEY).distinct()
+        due = unread.join(listed.select(*MESSAGE_KEY).distinct(), list(MESSAGE_KEY), "left_semi")
+        copies = join_on(messages, due, MESSAGE_KEY, "left_semi")
+        change.upsert(MESSAGES, copies.withColumn("is_read", F.lit(True)))
 
 
 def take_in_pdfs(

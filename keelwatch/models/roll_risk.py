@@ -1,8 +1,8 @@
 """The probability that an open shipment gets another vessel or voyage within the next polls.
 
-A logistic regression over its carrier, its port, the time left until departure and how often it has
-changed before. Training examples are shipments as earlier polls saw them, labelled by the polls
-that followed.
+A logistic regression over its carrier, its port, the time left until departure, how often it has
+changed before and whether its sailing has a name. Training examples are shipments as earlier polls
+saw them, labelled by the polls that followed.
 """
 
 from pyspark.ml import PipelineModel
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from keelwatch.functions.times import hours_between
 from keelwatch.models.quality import record_quality
-from keelwatch.operators.diff import differs
 from keelwatch.operators.frames import empty_frame
 from keelwatch.operators.history import cycle_ids, sightings
 from keelwatch.operators.ranking import area_under_roc
@@ -24,7 +23,7 @@ from keelwatch.sources.scratch import materialize, write_table
 
 HORIZON_POLLS = 4
 
-_FEATURES = ("carrier", "origin_port", "lead_time", "logged_changes", "polled_changes")
+_FEATURES = ("carrier", "origin_port", "lead_time", "naming", "logged_changes", "polled_changes")
 _RESULT = schema_of(process_code=TEXT, changed=FLAG, risk=DOUBLE)
 
 
@@ -42,7 +41,10 @@ def examples(polls: DataFrame, log: DataFrame, horizon: int = HORIZON_POLLS) ->
 
     in_order = "PARTITION BY process_code ORDER BY position"
     ahead = f"OVER ({in_order} RANGE BETWEEN CURRENT ROW AND {horizon:d} FOLLOWING)"
-    moves = f"count_if(old IS NOT NULL AND {differs('vessel', 'voyage')}) OVER ({in_order})"
+    moves = f"count_if(old.vessel != new.vessel OR old.voyage != new.voyage) OVER ({in_order})"
+    # A name that has gone missing usually comes back, unlike one that was never entered.
+    named = "new.vessel IS NOT NULL AND new.voyage IS NOT NULL"
+    naming = f"IF({named}, 'named', IF(bool_or({named}) OVER ({in_order}), 'lost', 'never'))"
     days_left = f"{hours_between('new.polled_at', 'new.etd')} / 24"
     return seen.join(logged, "process_code", "left").selectExpr(
         "cycle_id",
@@ -50,6 +52,7 @@ def examples(polls: DataFrame, log: DataFrame, horizon: int = HORIZON_POLLS) ->
         "new.carrier",
         "new.origin_port",
         f"CAST(floor(sign({days_left}) * log2(1 + abs({days_left}))) AS STRING) AS lead_time",
+        f"{naming} AS naming",
         "log1p(least(coalesce(logged, 0), 20)) AS logged_changes",
         f"log1p(least({moves}, 20)) AS polled_changes",
         f"NOT (min(sailing) {ahead} <=> max(sailing) {ahead}) AS changed",

@@ -16,7 +16,8 @@ from keelwatch.plans.scorecards import SLIP_HOURS
 from keelwatch.schemas import TRACKED_FIELDS
 from keelwatch.sources.scratch import materialize, write_table
 
-UNUSUAL_FROM = 3.5
+# In spreads above normal. Typically this flags a little under one shipment in a hundred.
+UNUSUAL_FROM = 2.5
 
 _LANE = ("carrier", "origin_port")
 _MEASURES = ("amendments", "vessel_changes", "days_moved")

@@ -14,6 +14,7 @@ from keelwatch.operators.joins import join_on
 from keelwatch.sources.scratch import materialize
 
 _STEPS_PER_WRITE = 8
+_RESTART = "-1L"
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -103,29 +104,38 @@ def page_rank(
 
     Restarts and the score of dead ends both spread evenly, so the scores are proportional to the
     solution of ``score = 1 + damping * inflow``, and no step needs a sum over all nodes. The 1
-    comes from an extra null node that keeps a score of 1 and links to every node.
+    comes from an extra node that keeps a score of 1 and links to every node.
 
     Convergence takes over a hundred steps. As long as the graph has at most ``max_paths`` two-link
     paths, its links are replaced by those paths, which halves the steps that remain.
     """
-    outgoing = edges.groupBy("src").agg(F.expr("sum(weight) AS outgoing"))
-    followed = join_on(edges, outgoing, ["src"]).selectExpr(
-        "src", "dst", f"{float(damping)}D * weight / outgoing AS share"
-    )
-    restarts = edges.selectExpr("explode(array(src, dst, NULL)) AS dst", "1D AS share").distinct()
-    links = materialize(followed.unionByName(restarts, allowMissingColumns=True), "links")
+    # Nodes are numbered so that the many shuffles move numbers, whatever the nodes are.
+    nodes = edges.selectExpr("explode(array(src, dst)) AS node").distinct()
+    nodes = materialize(nodes.selectExpr("node", "monotonically_increasing_id() AS id"), "nodes")
+    links = materialize(_rank_links(edges, nodes, damping), "links")
 
     steps = math.ceil(math.log(tolerance, damping))
     while steps > _STEPS_PER_WRITE and _count_two_link_paths(links) <= max_paths:
         links, steps = materialize(_two_link_paths(links), "links"), math.ceil(steps / 2)
 
-    state = links.where("src IS NULL").selectExpr("dst AS node", "share AS score")
+    state = links.where(f"src = {_RESTART}").selectExpr("dst AS node", "share AS score")
     for remaining in reversed(range(steps - 1)):
         state = _pass_along(state, links, score="sum(share * score)")
         if remaining % _STEPS_PER_WRITE == 0:
             state = materialize(state, "ranks")
-    scores = state.where("node IS NOT NULL")
-    return scores.withColumn("score", F.col("score") / scores.selectExpr("sum(score)").scalar())
+    total = state.where(f"node != {_RESTART}").selectExpr("sum(score)").scalar()
+    scored = nodes.join(state.toDF("id", "score"), "id")
+    return scored.select("node", (F.col("score") / total).alias("score"))
+
+
+def _rank_links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its score that each numbered node passes to another in one step."""
+    outgoing = edges.groupBy("src").agg(F.expr("sum(weight) AS outgoing"))
+    sources = outgoing.join(nodes.toDF("src", "src_id"), "src")
+    numbered = join_on(join_on(edges, sources, ["src"]), nodes.toDF("dst", "dst_id"), ["dst"])
+    followed = numbered.selectExpr("src_id", "dst_id", f"{float(damping)}D * weight / outgoing")
+    everyone = nodes.select("id").union(edges.sparkSession.sql(f"SELECT {_RESTART}"))
+    return followed.union(everyone.selectExpr(_RESTART, "id", "1D")).toDF("src", "dst", "share")
 
 
 def _count_two_link_paths(links: DataFrame) -> float:

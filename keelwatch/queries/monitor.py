@@ -66,7 +66,7 @@ def source_query(
     spark: SparkSession, data_dir: str, statement: str | None = CONFIRMATIONS_BY_CODE
 ) -> DataFrame:
     """The rows of a SQL statement over the source tables; by default, confirmations per code."""
-    return run_statement(read_sources(spark, data_dir), statement)
+    return run_statement(spark, data_dir, statement)
 
 
 def monitor_cycle(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ _LEG_TABLES = ("movement_legs", "ports", "code_lists")
 
 def departures_by_port(spark: SparkSession, data_dir: str) -> DataFrame:
     """All movements of each port, open or not, from a statement over two source tables."""
-    return run_statement(read_sources(spark, data_dir), DEPARTURES_BY_PORT)
+    return run_statement(spark, data_dir, DEPARTURES_BY_PORT)
 
 
 def export_movements(spark: SparkSession, data_dir: str) -> DataFrame:

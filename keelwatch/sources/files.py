@@ -34,9 +34,13 @@ class Folder:
         entries = self._files.listStatus(self._locate(name)) if self.exists(name) else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
-    def remove_on_exit(self) -> None:
-        """Have this folder removed when the application ends."""
-        self._files.deleteOnExit(self._locate(""))
+    def make_temporary(self, label: str) -> str:
+        """Make a new folder inside this one that is removed when the application ends."""
+        name = f"{label}-{uuid4().hex}"
+        made = self._locate(name)
+        self._files.mkdirs(made)
+        self._files.deleteOnExit(made)
+        return f"{self.path}/{name}"
 
     def read_text(self, name: str) -> str:
         """Read a small text file."""

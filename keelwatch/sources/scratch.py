@@ -40,7 +40,6 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     size, so that later joins broadcast it exactly when it is small. The folder made for it is
     removed when the application ends.
     """
-    path = fresh_folder(rows.sparkSession, label)
-    written = write_table(rows, path)
-    Folder(rows.sparkSession, path).remove_on_exit()
-    return written
+    spark = rows.sparkSession
+    folder = Folder(spark, f"{_shared_folder(spark)}/keelwatch").make_temporary(label)
+    return write_table(rows, f"{folder}/rows")

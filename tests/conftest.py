@@ -30,6 +30,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": " ".join(_JVM_OPTIONS),
             "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.leafNodeDefaultParallelism": "2",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.maxMetadataStringLength": "2000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -7,6 +7,10 @@ import pytest
 
 from keelwatch.operators import diff, history
 from keelwatch.operators.dedup import greatest_per_key, top_n_per_key
+from keelwatch.plans.timeline import change_feed, replay_feed
+from keelwatch.schemas import POLL, SHIPMENT
+from keelwatch.sources.scratch import materialize
+from tests.awkward_tables import CYCLES, awkward_tables
 from tests.helpers import bag, frame, plan_of
 
 SCHEMA = "id long, name string, size long"
@@ -99,6 +103,14 @@ def test_history_equals_repeated_diffs(spark):
     assert bag(history.diff_history(polls, ["id"], ["name", "size"])) == bag(expected)
 
 
+def test_the_change_feed_rebuilds_any_poll(spark):
+    polls = frame(spark, POLL, awkward_tables(seed=3)["shipment_snapshots"])
+    feed = materialize(change_feed(polls), "feed")
+    for cycle_id in CYCLES[::4]:
+        poll = greatest_per_key(polls.where(f"cycle_id = {cycle_id}"), ["process_code"])
+        assert bag(replay_feed(feed, through=cycle_id)) == bag(poll, *SHIPMENT.names)
+
+
 def test_a_calendar_too_long_to_broadcast_is_the_same(spark):
     polls = frame(spark, "cycle_id long", [(n,) for n in (-5, 7, 7, 8, 70_000, 2**40)])
     unhinted = history.poll_calendar(polls, max_broadcast=3)

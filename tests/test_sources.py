@@ -1,5 +1,6 @@
 """Reading input tables, running statements over them, and finding scratch space."""
 
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -13,9 +14,9 @@ from keelwatch.sources.tables import SchemaError, read_sources, read_table
 from tests.helpers import bag, frame, shipment
 
 
-@pytest.fixture(scope="module")
-def sources(spark, samples):
-    return read_sources(spark, str(samples / "sf0.001"))
+@pytest.fixture
+def run(spark, samples):
+    return partial(run_statement, spark, str(samples / "sf0.001"))
 
 
 def test_a_missing_table_raises(spark, tmp_path):
@@ -45,21 +46,21 @@ def test_a_partitioned_table_keeps_its_column_order(spark, tmp_path):
     assert bag(read_table(spark, str(tmp_path), "shipment_snapshots")) == bag(polls)
 
 
-def test_without_a_statement_the_view_is_returned(sources):
-    assert tuple(run_statement(sources).columns) == VIEW_COLUMNS
+def test_without_a_statement_the_view_is_returned(run):
+    assert tuple(run().columns) == VIEW_COLUMNS
 
 
-def test_a_statement_may_have_subqueries_braces_and_parameters(spark, sources):
+def test_a_statement_may_have_subqueries_braces_and_parameters(spark, run):
     statement = """
         WITH chosen AS (SELECT kind FROM code_lists WHERE kind = :kind)
         SELECT DISTINCT concat('{', kind, '}') AS label FROM chosen; """
-    assert bag(run_statement(sources, statement, kind="vessel"), "label") == bag(["{vessel}"])
+    assert bag(run(statement, kind="vessel"), "label") == bag(["{vessel}"])
     assert not spark.catalog.tableExists("code_lists")
 
 
-def test_a_faulty_statement_raises(sources):
+def test_a_faulty_statement_raises(run):
     with pytest.raises(AnalysisException):
-        run_statement(sources, "SELECT no_such_column FROM movements")
+        run("SELECT no_such_column FROM movements")
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):
