@@ -145,7 +145,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     def name_id() -> int | None:
         return build.some_id(len(NAMES))
 
-    return {
+    tables = {
         "movements": [build.movement(n) for n in range(100)],
         "movement_services": children(
             300, service_type=lambda: build.pick([None, 1, 1, 1, 2]), supplier_id=name_id
@@ -167,6 +167,23 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "change_log": build.with_copies([build.log_row() for _ in range(400)]),
         "mail_messages": build.with_copies([build.message(n) for n in range(240)]),
     }
+    for movement_id in range(200, 208):
+        _add_punctual_shipment(tables, build, movement_id)
+    return tables
+
+
+def _add_punctual_shipment(tables: dict, build: _Builder, movement_id: int) -> None:
+    """Add an open shipment with the dates of the last poll, so that it passes the reason gate."""
+    same = {"process_code": f"EM{movement_id}", "etd": build.moment(0)}
+    last_poll = {"cycle_id": CYCLES[-1], "polled_at": MOMENTS[-1], "transship_etd": None}
+    tables["shipment_snapshots"].append(build.pick(tables["shipment_snapshots"]) | last_poll | same)
+    still_open = {"confirmed_at": None, "closed_at": None}
+    tables["movements"].append(build.movement(movement_id) | same | still_open)
+    tables["movement_services"].append({"movement_id": movement_id, "service_type": 1})
+    tables["movement_legs"].append({"movement_id": movement_id, "vessel_id": build.some_id(5)})
+    if movement_id % 2:
+        departed = {"confirmed_at": MOMENTS[0]}
+        tables["movements"].append(build.movement(movement_id + 100) | same | departed)
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> Path:
