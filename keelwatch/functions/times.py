@@ -13,7 +13,7 @@ def time_literal(moment: datetime) -> str:
 
 def hours_between(start: str, end: str) -> str:
     """Fractional hours from ``start`` to ``end``, negative if ``end`` is earlier."""
-    return f"(CAST(CAST({end} - {start} AS DECIMAL(18, 6)) AS DOUBLE) / 3600)"
+    return f"((({end} - {start}) DIV INTERVAL 1 MICROSECOND) / 3.6e9)"
 
 
 def hour_number(time: str) -> str:

@@ -54,9 +54,9 @@ def key_membership(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataF
 def compare(aligned: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``change_type`` and ``changes`` to aligned rows.
 
-    ``change_type`` is added, removed, changed or unchanged. For keys on both sides, ``changes``
-    lists ``(field, old_value, new_value)`` in the order of ``columns``. Values are compared with
-    their own types and only then rendered as text.
+    ``change_type`` is added, removed, changed or unchanged. For changed keys, ``changes`` lists
+    ``(field, old_value, new_value)`` in the order of ``columns``. Values are compared with their
+    own types and only then rendered as text.
     """
     if not columns:
         raise ValueError("At least one column to compare is needed")
@@ -70,12 +70,13 @@ def compare(aligned: DataFrame, columns: Sequence[str]) -> DataFrame:
         f" {rendered('old', name)} AS old_value, {rendered('new', name)} AS new_value), NULL)"
         for name in columns
     )
-    return aligned.selectExpr(
+    classified = aligned.selectExpr(
         "*",
         f"CASE WHEN NOT {ON_BOTH_SIDES} THEN {MEMBERSHIP}"
         f" WHEN {differs(*columns)} THEN 'changed' ELSE 'unchanged' END AS change_type",
-        f"IF({ON_BOTH_SIDES}, array_compact(array({', '.join(changes)})), NULL) AS changes",
     )
+    listed = f"array_compact(array({', '.join(changes)}))"
+    return classified.selectExpr("*", f"IF(change_type = 'changed', {listed}, NULL) AS changes")
 
 
 def unpivot_changes(compared: DataFrame, carried: Sequence[str]) -> DataFrame:

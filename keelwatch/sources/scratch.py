@@ -27,6 +27,11 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/keelwatch/{label}-{uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """A new folder in the shared folder that is removed when the application ends."""
+    return Folder(spark, f"{_shared_folder(spark)}/keelwatch").make_temporary(label)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing path is an error."""
     rows.write.parquet(path)
@@ -37,9 +42,6 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once and cut their lineage, in a way that outlives any executor.
 
     A written table is used rather than ``checkpoint()`` because it tells the planner its true
-    size, so that later joins broadcast it exactly when it is small. The folder made for it is
-    removed when the application ends.
+    size, so that later joins broadcast it exactly when it is small.
     """
-    spark = rows.sparkSession
-    folder = Folder(spark, f"{_shared_folder(spark)}/keelwatch").make_temporary(label)
-    return write_table(rows, f"{folder}/rows")
+    return write_table(rows, f"{temporary_folder(rows.sparkSession, label)}/rows")

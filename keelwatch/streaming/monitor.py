@@ -7,6 +7,7 @@ cycles from there on run again. The log therefore never depends on how rows were
 """
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -30,22 +31,26 @@ OPEN_POLLS = 2
 
 def start_monitor(
     polls: DataFrame,
-    movements: DataFrame,
+    read_movements: Callable[[], DataFrame],
     state_dir: str,
     *,
     policy: GatePolicy = GatePolicy.AS_WRITTEN,
     open_polls: int = OPEN_POLLS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Run a cycle for every arriving poll except the ``open_polls`` newest, which may yet grow."""
+    """Run a cycle for every arriving poll except the ``open_polls`` newest, which may yet grow.
+
+    Movements are read afresh for each batch: a DataFrame keeps the file list that it started with,
+    and would miss the departures confirmed since.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store = FileStore(movements.sparkSession, state_dir)
+        store = FileStore(polls.sparkSession, state_dir)
         commit_once(store, batch, batch_id, lambda rows, change: _receive(store, rows, change))
         waiting = store.read(INBOX)
         newest = cycle_ids(waiting, open_polls + 1, newest_first=True)
         if len(newest) > open_polls:
-            catch_up(store, waiting, movements, through=newest[-1], policy=policy)
+            catch_up(store, waiting, read_movements(), through=newest[-1], policy=policy)
 
     return start_stream(polls, state_dir, handle, every)
 

@@ -84,7 +84,7 @@ def test_a_running_monitor_waits_until_a_poll_is_complete(spark, data, work):
     first_rows = [shipment("EM1", 1), shipment("EM2", 1), shipment("EM1", 2), shipment("EM1", 3)]
     land(data, "shipment_snapshots", first_rows)
     polls = stream_table(spark, str(data), "shipment_snapshots")
-    running = monitor.start_monitor(polls, movements, work, every="100 milliseconds")
+    running = monitor.start_monitor(polls, lambda: movements, work, every="100 milliseconds")
     try:
         running.processAllAvailable()
         assert [record.cycle_id for record in state.finished_cycles(store)] == [1]
