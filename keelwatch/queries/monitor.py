@@ -47,7 +47,10 @@ def import_archive(store: Store, data_dir: str) -> None:
 def cycle_after_archive(
     store: FileStore, data_dir: str, policy: GatePolicy, polled_at: datetime = POLLED_AT
 ) -> state.CycleRecord:
-    """Import the archive into a store, and run one cycle over the source tables."""
+    """Import the archive into a store, and run one cycle over the source tables.
+
+    The tables are a checked extract, so an empty view is believed and purges the log.
+    """
 
     def plan_view() -> tuple[DataFrame, DataFrame]:
         sources = read_sources(store.spark, data_dir)

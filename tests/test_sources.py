@@ -73,3 +73,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         fresh_folder(SimpleNamespace(conf={}, sparkContext=context), "label")
+
+
+def test_a_local_session_without_a_shared_folder_gets_one():
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    folder = fresh_folder(SimpleNamespace(conf={}, sparkContext=context), "label")
+    assert folder.startswith(chosen[-1])

@@ -124,6 +124,9 @@ def test_a_database_table_is_read_whole_over_several_connections(database, items
     assert bag(read) == bag(rows)
     assert len(bag(read.selectExpr("spark_partition_id()"))) == 3
     assert bag(database.query('SELECT MAX("amount") AS top FROM items')) == bag([19])
+    renamed = '(SELECT "amount" AS "weight" FROM items) renamed'
+    weights = database.read_table(renamed, schema_of(weight=LONG), split_by="weight")
+    assert bag(weights) == bag(rows, "amount")
     with pytest.raises(SchemaError):
         database.read_table("items", schema_of(weight=LONG), split_by="amount")
 
