@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keelwatch.functions.sql import quote
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 16 << 20
 
 
 def join_on(
@@ -49,3 +50,13 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     if fetched.num_rows > max_rows:
         return rows
     return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema))
+
+
+def broadcast_if_light(table: DataFrame, row_bytes: int | str) -> DataFrame:
+    """Mark a written table for broadcast if its rows add up to at most ``MAX_BROADCAST_BYTES``.
+
+    ``row_bytes`` is the size of a row in memory, as a number or as SQL. A heavier table is
+    returned as it is, and joins to it are shuffled.
+    """
+    weight = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return F.broadcast(table) if weight <= MAX_BROADCAST_BYTES else table

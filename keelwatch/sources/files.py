@@ -3,6 +3,8 @@
 They go through the session's Hadoop configuration, so they reach every file system that Spark does.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -42,6 +44,17 @@ class Folder:
         self._files.deleteOnExit(made)
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def borrow(self, label: str) -> Iterator[str]:
+        """Make a new folder inside this one for the length of a ``with`` block."""
+        name = f"{label}-{uuid4().hex}"
+        made = self._locate(name)
+        self._files.mkdirs(made)
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._files.delete(made, True)
+
     def read_text(self, name: str) -> str:
         """Read a small text file."""
         stream = self._files.open(self._locate(name))

@@ -2,13 +2,18 @@
 
 import re
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keelwatch.sources.files import Folder
 
+Keep = Callable[[DataFrame], DataFrame]
+
 _SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -45,3 +50,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     size, so that later joins broadcast it exactly when it is small.
     """
     return write_table(rows, f"{temporary_folder(rows.sparkSession, label)}/rows")
+
+
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Keep]:
+    """Give a job of many steps a function that materializes rows until the ``with`` block ends.
+
+    Meanwhile Spark releases the shuffle files of each step as soon as its table is written, so
+    the job needs the disk of its largest step rather than of all. Whatever is to outlive the
+    block must go through :func:`materialize`.
+    """
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        with Folder(spark, f"{_shared_folder(spark)}/keelwatch").borrow(label) as folder:
+            yield lambda rows: write_table(rows, f"{folder}/{uuid4().hex}")
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
