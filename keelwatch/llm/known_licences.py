@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 # The ways in which a notice introduces the name of a licence.
 _SUBJECTS = ("work", "file", "software", "code", "project", "program", "document", "content")
 _VERBS = ("licensed", "released", "distributed", "published", "available")
-_LINKS = ("under", "under a", "under the", "under the terms of the")
+_LINKS = ("under", "under the", "under the terms of the")
 
 # SPDX identifiers with the names that notices and titles use for them.
 _NAMES = {
@@ -49,7 +49,9 @@ def known_licences(spark: SparkSession) -> DataFrame:
     for licence, spellings in names.items():
         rows.append((licence, f"SPDX-License-Identifier: {licence}"))
         rows += ((licence, f"License: {name}") for name in spellings)
-        notices = product(openings, _VERBS, _LINKS, spellings)
+        # Without its spaces, "under a GPL" would read as "under AGPL".
+        links = _LINKS if licence.startswith("GPL") else (*_LINKS, "under a")
+        notices = product(openings, _VERBS, links, spellings)
         rows += ((licence, " ".join(words)) for words in notices)
     for file in (files(__package__) / "licence_texts").iterdir():
         licence, text = file.name.removesuffix(".txt"), file.read_text("utf-8")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.functions.sql import exprs
-from keelwatch.llm.corpus import document_key, texts
+from keelwatch.llm.corpus import keyed_texts
 from keelwatch.operators.joins import broadcast_if_small
 
 # Equivalent spellings, each with the one that stands for it. They apply after spaces and hyphens
@@ -81,7 +81,7 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     digests = usable.select(canonical_digest("text").alias("digest"), "licence").distinct()
 
     passages = F.concat(F.array("text"), F.split("text", PARAGRAPH_BREAK), F.split("text", "\n"))
-    passages = texts(docs).select(document_key(), F.array_distinct(passages).alias("passages"))
+    passages = keyed_texts(docs).select("key", F.array_distinct(passages).alias("passages"))
     passages = passages.select("key", F.posexplode("passages").alias("place", "passage"))
     hashed = passages.select("key", "place", canonical_digest("passage").alias("digest"))
     found = hashed.join(broadcast_if_small(digests), "digest", "left")
