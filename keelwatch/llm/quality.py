@@ -24,16 +24,21 @@ _REPEATED_WORD, _END_OF_TEXT = mix(np.array([1, 2], np.uint64))
 
 @dataclass(frozen=True)
 class Features:
-    """Words, word pairs and the character n-grams of words, hashed into ``2 ** bits`` buckets."""
+    """Words, word pairs and the character n-grams of words, hashed into ``2 ** bits`` buckets.
+
+    A word has about a dozen n-grams, which would drown it without its ``word_weight``.
+    """
 
     bits: int = 19
     shortest_gram: int = 3
     longest_gram: int = 5
+    word_weight: int = 4
 
-    def of(self, strings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each family of features, the text and the bucket of every occurrence."""
-        for owners, hashes in (*self._words(strings), *self._grams(strings)):
-            yield owners, (hashes >> 64 - self.bits).view(np.int64)
+    def of(self, strings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+        """For each family of features, the text and the bucket of every occurrence, and a weight."""
+        for families, weight in (self._words(strings), self.word_weight), (self._grams(strings), 1):
+            for owners, hashes in families:
+                yield owners, (hashes >> 64 - self.bits).view(np.int64), weight
 
     def _words(self, strings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         words = word_hashes(strings)
@@ -67,7 +72,7 @@ class Training:
     max_bytes: int = 24 << 20
     dimensions: int = 8
     steps: int = 30_000
-    learning_rate: float = 1.0
+    learning_rate: float = 4.0
     seed: int = 0
 
 
@@ -93,7 +98,10 @@ def train_quality(
     averaged, and repeated rows count once. Without any example every score is 0.5. The same rows
     give the same model, however they are partitioned.
     """
-    sample = _sample(docs, labels, training)
+    return _descend(_sample(docs, labels, training), features, training)
+
+
+def _descend(sample: pa.Table, features: Features, training: Training) -> QualityModel:
     bags = [bag for part in slices(sample.to_batches(), "text") for bag in _bags(features, part)]
     good = sample["quality"].to_numpy()
     targets = np.stack([1 - good, good], axis=1).astype(np.float32)
@@ -129,7 +137,8 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
 
 def _bags(features: Features, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each text's distinct buckets, with their shares of its average."""
-    cells = [owners << features.bits | buckets for owners, buckets in features.of(batch["text"])]
+    families = features.of(batch["text"])
+    cells = [np.repeat(owners << features.bits | found, times) for owners, found, times in families]
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     owners, buckets = np.divmod(cells, 1 << features.bits)
     shares = counts / np.bincount(owners, counts)[owners]
@@ -151,9 +160,9 @@ def quality_score(text: Column | str, model: QualityModel) -> Column:
 
     def score_slice(strings: pa.Array) -> np.ndarray:
         total, count = np.zeros(len(strings)), np.zeros(len(strings))
-        for owners, buckets in features.of(strings):
-            total += np.bincount(owners, leads.take(buckets), len(strings))
-            count += np.diff(np.searchsorted(owners, np.arange(len(strings) + 1)))
+        for owners, buckets, weight in features.of(strings):
+            total += weight * np.bincount(owners, leads.take(buckets), len(strings))
+            count += weight * np.diff(np.searchsorted(owners, np.arange(len(strings) + 1)))
         return np.exp(-np.logaddexp(0, -(total / count + prior)))
 
     @F.arrow_udf("double")
