@@ -24,8 +24,6 @@ _MODEL = schema_of(factor=TEXT, id=LONG, hours=DOUBLE)
 
 # An effect is estimated as if it also had this many departures without any effect.
 _PRIOR_DEPARTURES = 5
-# Delays beyond ten days either way are probably typing errors, and count as ten days in training.
-_MAX_HOURS = 240
 
 
 def departures(movements: DataFrame, services: DataFrame) -> DataFrame:
@@ -43,9 +41,8 @@ def departures(movements: DataFrame, services: DataFrame) -> DataFrame:
 
 def train(confirmed: DataFrame) -> DataFrame:
     """Fit the table of effects to confirmed :func:`departures`, one factor after the other."""
-    hours = f"greatest(least(actual_hours, {_MAX_HOURS}), -{_MAX_HOURS})"
     # A decimal sum doesn't depend on the order of the rows.
-    mean = f"CAST(sum(CAST({hours} AS DECIMAL(12, 6))) AS DOUBLE) / count(*)"
+    mean = "CAST(sum(CAST(actual_hours AS DECIMAL(24, 6))) AS DOUBLE) / count(*)"
     cells = confirmed.groupBy(*_FACTORS).agg(*exprs("count(*) AS n", f"{mean} AS residual"))
     cells = materialize(cells, "delay-cells")
 

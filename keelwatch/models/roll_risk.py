@@ -53,8 +53,8 @@ def examples(polls: DataFrame, log: DataFrame, horizon: int = HORIZON_POLLS) ->
         "new.origin_port",
         f"CAST(floor(sign({days_left}) * log2(1 + abs({days_left}))) AS STRING) AS lead_time",
         f"{naming} AS naming",
-        "log1p(least(coalesce(logged, 0), 20)) AS logged_changes",
-        f"log1p(least({moves}, 20)) AS polled_changes",
+        "log1p(coalesce(logged, 0)) AS logged_changes",
+        f"log1p({moves}) AS polled_changes",
         f"NOT (min(sailing) {ahead} <=> max(sailing) {ahead}) AS changed",
     )
 

@@ -37,8 +37,14 @@ def test_roll_risk_ranks_well_without_seeing_later_polls(spark, tables, model_di
 
     polls, log = read_tables(spark, tables, "shipment_snapshots", "change_log")
     later = f"cycle_id > {quality['cut_cycle']}"
-    altered = polls.withColumn("vessel", F.expr(f"IF({later}, 'OTHER', vessel)"))
-    again = roll_risk.backtest(altered, log, f"{model_dir}-again")
+    names = dict.fromkeys(("vessel", "voyage", "carrier", "origin_port"), "'OTHER'")
+    times = {name: f"{name} + INTERVAL 9 DAYS" for name in ("polled_at", "etd")}
+    altered = polls.withColumns(
+        {name: F.expr(f"IF({later}, {other}, {name})") for name, other in (names | times).items()}
+    )
+    telling = [entry(code, quality["cut_cycle"] + 1) for code in rows.process_code[rows.changed]]
+    longer_log = log.union(frame(spark, CHANGE_LOG, telling))
+    again = roll_risk.backtest(altered, longer_log, f"{model_dir}-again")
     assert set(bag(again, "changed")) == {True, False}
     assert bag(again, "process_code", "risk") == bag(scored, "process_code", "risk")
 
@@ -47,6 +53,16 @@ def test_roll_risk_ranks_well_without_seeing_later_polls(spark, tables, model_di
     assert bag(reloaded, "process_code", "risk") == bag(scored, "process_code", "risk")
 
 
+def test_extreme_histories_and_delays_count_in_full(spark):
+    log = frame(spark, CHANGE_LOG, [entry("EM1", -number) for number in range(50)])
+    polls = frame(spark, POLL, [shipment("EM1", n, vessel=f"V{n}") for n in range(1, 32)])
+    latest = roll_risk.examples(polls, log).where("cycle_id = 31").first()
+    assert (latest.logged_changes, latest.polled_changes) == pytest.approx(np.log1p([50, 30]))
+
+    departures = frame(spark, "carrier_id long, origin_id long, actual_hours double", [(1, 1, 8e7)])
+    assert departure_delay.train(departures).where("factor = 'overall'").first().hours == 8e7
+
+
 def test_roll_risk_labels_any_later_difference_even_without_history(spark, model_dir):
     courses = {"steady": "AAAAA", "flips": "ABAAA", "returns": "A---B", "leaves": "A----"}
     rows = [
