@@ -4,16 +4,19 @@ Intermediate results are written to the shared scratch folder. That keeps plans
 of an executor costs at most the work since the last write. Nodes must not be null.
 """
 
-import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.functions.sql import exprs
 from keelwatch.operators.joins import join_on
-from keelwatch.sources.scratch import materialize
+from keelwatch.sources.scratch import Keep, materialize, workspace
 
 _STEPS_PER_WRITE = 8
+_LINKS_PER_LANE = 100_000
 _RESTART = "-1L"
 
 
@@ -76,29 +79,36 @@ def longest_chains(edges: DataFrame, label: str) -> DataFrame:
     """For each ``node`` of an acyclic graph, its ``depth`` and the ``lowest`` label upstream.
 
     ``depth`` is the most edges in a chain that ends at the node. ``label`` is SQL over ``node``,
-    and ``lowest`` is its minimum over the node and all that have a chain to it.
+    and ``lowest`` is its minimum over the node and all that have a chain to it. Step ``n`` sends
+    only the nodes that the step before has changed: those that a chain of ``n`` edges reaches.
     """
-    # Every node also links to itself at no length, and so keeps what it has.
-    with_loops = "stack(3, src, dst, 1L, src, src, 0L, dst, dst, 0L) AS (src, dst, length)"
-    links = materialize(edges.selectExpr(with_loops).distinct(), "links")
-    nodes = links.where("length = 0").selectExpr("src AS node")
-    state, steps = nodes.selectExpr("node", "0L AS depth", f"{label} AS lowest"), 0
-    while True:
-        for _ in range(_STEPS_PER_WRITE):
-            state = _pass_along(state, links, depth="max(depth + length)", lowest="min(lowest)")
-        state, steps = materialize(state, "chains"), steps + _STEPS_PER_WRITE
-        deepest, size = state.selectExpr("coalesce(max(depth), 0)", "count(*)").first()
-        if deepest < steps:
-            return state
-        if deepest >= size:
-            raise ValueError("The graph has a cycle")
+
+    def combined(reached: DataFrame) -> DataFrame:
+        return reached.groupBy("node").agg(*exprs("max(depth) AS depth", "min(lowest) AS lowest"))
+
+    with workspace(edges.sparkSession, "chains") as keep:
+        links = keep(edges.select("src", "dst").distinct())
+        nodes = links.selectExpr("explode(array(src, dst)) AS node").distinct()
+        reached = changed = keep(nodes.selectExpr("node", "0L AS depth", f"{label} AS lowest"))
+        size = changed.count()
+        for step in count(1):
+            received = join_on(links, changed.withColumnRenamed("node", "src"), ["src"])
+            changed = keep(combined(received.selectExpr("dst node", "depth + 1 depth", "lowest")))
+            before, size = size, changed.count()
+            if size == 0:
+                return materialize(combined(reached), "chains")
+            if size == before:
+                raise ValueError("The graph has a cycle")
+            reached = reached.union(changed)
+            if step % _STEPS_PER_WRITE == 0:
+                reached = keep(combined(reached))
 
 
 def page_rank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-9,
-    max_paths: int = 2_000_000,
+    links_per_lane: int = _LINKS_PER_LANE,
 ) -> DataFrame:
     """The PageRank ``score`` of each ``node``, following edges in proportion to their ``weight``.
 
@@ -106,26 +116,26 @@ def page_rank(
     solution of ``score = 1 + damping * inflow``, and no step needs a sum over all nodes. The 1
     comes from an extra node that keeps a score of 1 and links to every node.
 
-    Convergence takes over a hundred steps. As long as the graph has at most ``max_paths`` two-link
-    paths, its links are replaced by those paths, which halves the steps that remain.
+    Scores only grow, and their growth shrinks by ``damping`` or more in each step. So the last
+    growth bounds all that is still to come, and the steps end once that is within ``tolerance``.
     """
-    # Nodes are numbered so that the many shuffles move numbers, whatever the nodes are.
-    nodes = edges.selectExpr("explode(array(src, dst)) AS node").distinct()
-    nodes = materialize(nodes.selectExpr("node", "monotonically_increasing_id() AS id"), "nodes")
-    links = materialize(_rank_links(edges, nodes, damping), "links")
-
-    steps = math.ceil(math.log(tolerance, damping))
-    while steps > _STEPS_PER_WRITE and _count_two_link_paths(links) <= max_paths:
-        links, steps = materialize(_two_link_paths(links), "links"), math.ceil(steps / 2)
-
-    state = links.where(f"src = {_RESTART}").selectExpr("dst AS node", "share AS score")
-    for remaining in reversed(range(steps - 1)):
-        state = _pass_along(state, links, score="sum(share * score)")
-        if remaining % _STEPS_PER_WRITE == 0:
-            state = materialize(state, "ranks")
-    total = state.where(f"node != {_RESTART}").selectExpr("sum(score)").scalar()
-    scored = nodes.join(state.toDF("id", "score"), "id")
-    return scored.select("node", (F.col("score") / total).alias("score"))
+    decay = damping**_STEPS_PER_WRITE
+    with workspace(edges.sparkSession, "ranks") as keep:
+        # Nodes are numbered so that the many shuffles move numbers, whatever the nodes are.
+        nodes = edges.selectExpr("explode(array(src, dst)) AS node").distinct()
+        nodes = keep(nodes.selectExpr("node", "monotonically_increasing_id() AS id"))
+        with _in_lanes(_rank_links(edges, nodes, damping), links_per_lane, keep) as links:
+            state = links.where(f"src = {_RESTART}").selectExpr("dst", "lanes", "share AS score")
+            total, growth = 0.0, 1.0
+            while growth * decay / (1 - decay) > tolerance * total:
+                for _ in range(_STEPS_PER_WRITE):
+                    state = _pass_scores(state, links)
+                state = keep(state)
+                summed = state.where(f"dst != {_RESTART}").selectExpr("coalesce(sum(score), 0D)")
+                growth = summed.first()[0] - total
+                total += growth
+        scored = nodes.join(state.withColumnRenamed("dst", "id"), "id")
+        return materialize(scored.select("node", (F.col("score") / total).alias("score")), "ranks")
 
 
 def _rank_links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
@@ -138,19 +148,26 @@ def _rank_links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame
     return followed.union(everyone.selectExpr(_RESTART, "id", "1D")).toDF("src", "dst", "share")
 
 
-def _count_two_link_paths(links: DataFrame) -> float:
-    ends = links.selectExpr("stack(2, dst, 1D, 0D, src, 0D, 1D) AS (node, entering, leaving)")
-    through = ends.groupBy("node").agg(F.expr("sum(entering) * sum(leaving) AS paths"))
-    return through.selectExpr("coalesce(sum(paths), 0D)").first()[0]
-
+@contextmanager
+def _in_lanes(links: DataFrame, links_per_lane: int, keep: Keep) -> Iterator[DataFrame]:
+    """Partition links once by ``(src, lane)``, with a hub's links spread over many lanes.
 
-def _two_link_paths(links: DataFrame) -> DataFrame:
-    paths = join_on(links.toDF("src", "via", "first"), links.toDF("via", "dst", "second"), ["via"])
-    return paths.groupBy("src", "dst").agg(F.expr("sum(first * second) AS share"))
-
-
-def _pass_along(state: DataFrame, links: DataFrame, **aggregates: str) -> DataFrame:
-    """Send every node's state over its outgoing links, and aggregate what each node receives."""
-    received = join_on(links, state.withColumnRenamed("node", "src"), ["src"])
-    named = (f"{aggregate} AS {name}" for name, aggregate in aggregates.items())
-    return received.groupBy(F.expr("dst AS node")).agg(*exprs(*named))
+    Each link also carries the number of ``lanes`` of its destination.
+    """
+    links = keep(links)
+    lanes = links.groupBy("src").agg(F.expr(f"ceil(count(*) / {links_per_lane}) AS lanes"))
+    dealt = join_on(links, lanes, ["src"]).withColumn("lane", F.expr("pmod(hash(dst), lanes)"))
+    dealt = join_on(dealt.drop("lanes"), lanes.toDF("dst", "lanes"), ["dst"], "left")
+    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    held = keep(dealt.fillna({"lanes": 1})).repartition(tasks, "src", "lane")
+    held = held.sortWithinPartitions("src", "lane").persist()
+    try:
+        yield held
+    finally:
+        held.unpersist()
+
+
+def _pass_scores(state: DataFrame, links: DataFrame) -> DataFrame:
+    sent = state.selectExpr("dst AS src", "explode(sequence(0, lanes - 1)) AS lane", "score")
+    received = links.join(sent.hint("merge"), ["src", "lane"])
+    return received.groupBy("dst", "lanes").agg(F.expr("sum(share * score) AS score"))

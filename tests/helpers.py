@@ -11,7 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -103,6 +103,19 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Gather the physical plan of everything that is written meanwhile."""
+    plans, start_writer = [], DataFrameWriter.__init__
+
+    def record(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plans.append(plan_of(rows))
+        start_writer(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", record):
+        yield plans
+
+
 @contextmanager
 def failing_commit(after: int = 0, committed: bool = False) -> Iterator[None]:
     """Let ``after`` commits succeed, and fail just before or just after the next one."""

@@ -1,13 +1,14 @@
 """The graph algorithms agree with brute force, also on long chains and hubs."""
 
 import random
+import re
 
 import numpy as np
 import pytest
 
 from keelwatch.operators import graph
 from keelwatch.queries.operations import sailing_overflow_rank
-from tests.helpers import bag, frame, land, shipment
+from tests.helpers import bag, frame, land, shipment, written_plans
 
 EDGES = "src long, dst long"
 
@@ -67,11 +68,37 @@ def test_longest_chains_reject_a_cycle(spark):
         graph.longest_chains(frame(spark, EDGES, [(1, 2), (2, 1)]), "node")
 
 
-@pytest.mark.parametrize("max_paths", [1_500, 1_000_000], ids=["mostly_steps", "mostly_squaring"])
-def test_page_rank_equals_the_exact_solution(spark, max_paths):
+def test_longest_chains_send_only_the_nodes_that_changed(spark, monkeypatch):
+    sent, join_on = [], graph.join_on
+
+    def count_and_join(links, state, keys):
+        sent.append(state.count())
+        return join_on(links, state, keys)
+
+    monkeypatch.setattr(graph, "join_on", count_and_join)
+    loose = [(n, n + 100) for n in range(10, 60)]
+    graph.longest_chains(frame(spark, EDGES, [(1, 2), (2, 3), (3, 4), *loose]), "node")
+    assert sent == [104, 53, 2, 1]
+
+
+def test_page_rank_stops_at_convergence_and_never_shuffles_its_links_again(spark):
+    edges = [(1, 2, 1), (2, 3, 1)]
+    with written_plans() as plans:
+        scores = graph.page_rank(frame(spark, f"{EDGES}, weight long", edges))
+    assert dict(scores.collect()) == pytest.approx(exact_page_rank(edges))
+    stepping = [plan for plan in plans if "InMemoryTableScan" in plan]
+    assert len(stepping) == 2
+    assert not re.search(r"Exchange .*\n(.*Filter .*\n)?.*InMemoryTableScan", stepping[-1])
+
+
+def test_page_rank_of_no_edges_is_empty(spark):
+    assert graph.page_rank(frame(spark, f"{EDGES}, weight long")).isEmpty()
+
+
+def test_page_rank_equals_the_exact_solution(spark):
     traps = [(0, 100), (100, 101), (101, 100), (1, 200), (200, 201), (201, 202), (202, 200)]
     edges = [(src, dst, 1 + src % 3) for src, dst in set(random_edges(40, 50) + traps)]
-    scores = graph.page_rank(frame(spark, f"{EDGES}, weight long", edges), max_paths=max_paths)
+    scores = graph.page_rank(frame(spark, f"{EDGES}, weight long", edges), links_per_lane=3)
     assert dict(scores.collect()) == pytest.approx(exact_page_rank(edges), rel=1e-8)
 
 
