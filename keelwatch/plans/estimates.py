@@ -17,6 +17,8 @@ from keelwatch.schemas import TRACKED_FIELDS
 # values, and with a standard error of 0.8% beyond. Unlike HyperLogLog it can be intersected, and
 # after a union its estimate doesn't depend on the order of the rows.
 SKETCH_BITS = 14
+# Sketches travel in blocks of this many polls, of at most 8 MB.
+POLLS_PER_BLOCK = 32
 # Quantiles are off by at most one part in this many of the rows.
 QUANTILE_ACCURACY = 2_000
 # With this many counters, the count of a frequent item is off by under 0.04% of the rows.
@@ -47,23 +49,25 @@ def poll_summaries(polls: DataFrame) -> DataFrame:
     return polls.groupBy("cycle_id").agg(F.expr(f"{sketch} AS sketch"))
 
 
-def poll_similarity(summaries: DataFrame) -> DataFrame:
+def poll_similarity(summaries: DataFrame, polls_per_block: int = POLLS_PER_BLOCK) -> DataFrame:
     """Estimate the Jaccard similarity of every two polls from their sketches alone.
 
-    The result has a row per pair by definition. Pairs are listed by position, and each fetches
-    its two sketches through equality joins.
+    The result has a row per pair by definition. Blocks of polls are paired through an equality
+    join and only then taken apart, so a sketch is shuffled once per block and not once per pair.
     """
-    sketches = summaries.join(poll_calendar(summaries), "cycle_id")
-    later = sketches.where("position > 0").selectExpr(
-        "cycle_id AS later_cycle",
-        "sketch AS later",
-        "explode(sequence(0, position - 1)) AS position",
+    blocks = (
+        summaries.join(poll_calendar(summaries), "cycle_id")
+        .groupBy(F.expr(f"position DIV {polls_per_block:d} AS block"))
+        .agg(F.expr("collect_list(struct(cycle_id, sketch)) AS polls"))
     )
-    earlier = sketches.selectExpr("position", "cycle_id AS earlier_cycle", "sketch AS earlier")
+    later = blocks.selectExpr("polls AS later_polls", "explode(sequence(0, block)) AS block")
     # Intersecting with the union puts both estimates on the same sample of hashes.
     both = "theta_intersection(either, theta_intersection(earlier, later))"
     return (
-        later.join(earlier, "position")
+        later.join(blocks, "block")
+        .selectExpr("later_polls", "inline(polls) AS (earlier_cycle, earlier)")
+        .selectExpr("earlier_cycle", "earlier", "inline(later_polls) AS (later_cycle, later)")
+        .where("earlier_cycle < later_cycle")
         .selectExpr("*", f"theta_union(earlier, later, {SKETCH_BITS}) AS either")
         .selectExpr(
             "earlier_cycle",

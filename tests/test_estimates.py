@@ -6,7 +6,7 @@ from keelwatch.plans import estimates
 from keelwatch.queries import estimates as queries
 from keelwatch.schemas import CHANGE_LOG, POLL
 from keelwatch.sources.tables import read_table
-from tests.helpers import bag, entry, frame, run_sql, shipment
+from tests.helpers import bag, entry, frame, plan_of, run_sql, shipment
 
 
 def test_distinct_shipments_are_close_and_ignore_repeats(spark):
@@ -44,6 +44,16 @@ def test_similarity_of_large_polls_is_close(spark, tmp_path):
     assert all(0 <= similarity <= 1 for similarity in found.values())
 
 
+def test_sketches_are_paired_in_blocks(spark):
+    rows = [shipment(f"EM{code}", poll) for poll in range(7) for code in range(poll, poll + 4)]
+    summaries = estimates.poll_summaries(frame(spark, POLL, rows))
+    similarity = estimates.poll_similarity(summaries, polls_per_block=3)
+    shared = {(a, b): max(4 - b + a, 0) for b in range(7) for a in range(b)}
+    assert bag(similarity) == bag((*pair, n / (8 - n)) for pair, n in shared.items())
+    plan = plan_of(estimates.poll_similarity(summaries))
+    assert plan.rindex("Generate inline") < plan.index("Exchange")
+
+
 def test_null_empty_and_shifted_values_are_different_schedules(spark):
     values = [("A", None), (None, "A"), ("A", "")]
     rows = [shipment("EM1", n, transship_vessels=a, voyage=b) for n, (a, b) in enumerate(values)]
