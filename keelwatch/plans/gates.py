@@ -14,6 +14,7 @@ from keelwatch.functions.sql import exprs, is_one_of
 from keelwatch.functions.text import non_blank
 from keelwatch.operators.diff import compare, differs
 from keelwatch.operators.history import steps
+from keelwatch.operators.joins import broadcast_if_small, join_on
 from keelwatch.schemas import DATE_FIELDS, TRACKED_FIELDS, TRANSSHIP_FIELDS
 
 
@@ -52,10 +53,17 @@ def apply_reason_gate(compared: DataFrame, policy: GatePolicy) -> DataFrame:
     return compared.withColumn("change_type", F.expr(f"IF({dropped}, 'suppressed', change_type)"))
 
 
-def with_confirmation(changes: DataFrame, movements: DataFrame) -> DataFrame:
-    """Add the latest ``confirmed_at`` among all movements, open or not, with the row's code."""
-    confirmed = movements.where("confirmed_at IS NOT NULL").groupBy("process_code")
-    latest = confirmed.agg(F.expr("max(confirmed_at) AS confirmed_at"))
+def with_confirmation(
+    changes: DataFrame, movements: DataFrame, codes: DataFrame | None = None
+) -> DataFrame:
+    """Add the latest ``confirmed_at`` among all movements, open or not, with the row's code.
+
+    Given ``codes``, only their movements are aggregated, and other rows get null.
+    """
+    confirmed = movements.where("confirmed_at IS NOT NULL")
+    if codes is not None:
+        confirmed = join_on(confirmed, codes, ["process_code"], "left_semi")
+    latest = confirmed.groupBy("process_code").agg(F.expr("max(confirmed_at) AS confirmed_at"))
     return changes.join(latest, "process_code", "left")
 
 
@@ -63,7 +71,10 @@ def apply_confirmation_gate(
     changes: DataFrame, movements: DataFrame, policy: GatePolicy
 ) -> DataFrame:
     """Drop the transshipment rows of shipments whose departure isn't confirmed."""
-    checked = with_confirmation(changes, movements)
+    if policy == GatePolicy.UNGATED:
+        return changes
+    codes = changes.where(is_one_of("field", TRANSSHIP_FIELDS)).select("process_code").distinct()
+    checked = with_confirmation(changes, movements, broadcast_if_small(codes))
     return checked.where(f"NOT {fails_confirmation_gate(policy)}").select(*changes.columns)
 
 

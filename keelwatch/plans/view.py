@@ -91,6 +91,15 @@ def with_rollups(movements: DataFrame, sources: Sources) -> DataFrame:
     return movements.join(containers, "movement_id", "left").join(legs, "movement_id", "left")
 
 
+def with_open_children(sources: Sources) -> Sources:
+    """Keep only the containers and legs of open exports, a shrinking share of all history."""
+    ids = open_exports(sources.movements).select("movement_id")
+    return sources._replace(
+        movement_equipment=join_on(sources.movement_equipment, ids, ["movement_id"], "left_semi"),
+        movement_legs=join_on(sources.movement_legs, ids, ["movement_id"], "left_semi"),
+    )
+
+
 def with_booking_names(movements: DataFrame, sources: Sources) -> DataFrame:
     """Add the names of the client, voyage, vessel and transfer reason."""
     rows = look_up(movements, "client_id", sources.parties, "client")
@@ -121,6 +130,6 @@ def shipment_view(sources: Sources) -> DataFrame:
     Outer joins run in the order written. Services come late because they can multiply a movement,
     and ports and contacts come last so that their text is never shuffled.
     """
-    rows = with_rollups(open_exports(sources.movements), sources)
+    rows = with_rollups(open_exports(sources.movements), with_open_children(sources))
     rows = with_carriers(with_booking_names(rows, sources), sources)
     return with_ports_and_contacts(rows, sources).select(*VIEW_COLUMNS)
