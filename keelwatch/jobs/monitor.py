@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.functions.times import time_literal
-from keelwatch.jobs.state import LOG, SNAPSHOT, CycleRecord, last_cycle, record_cycles
+from keelwatch.jobs.state import LOG, SNAPSHOT, CycleRecord, finished_cycles, record_cycles
 from keelwatch.operators.diff import align
 from keelwatch.operators.history import align_history, calendar_of, polls_between
 from keelwatch.operators.joins import join_on
@@ -72,14 +72,15 @@ def run_cycle(
     """Run one cycle over the current ``view``; ``movements`` tells which departures are confirmed.
 
     The cycle takes the next id unless ``cycle_id`` is given. If that id is already finished, or if
-    none is given and the last cycle had the same ``polled_at``, this is a retry: nothing changes
-    and the last record is returned. A missing or empty snapshot is seeded from the view.
+    none is given and ``polled_at`` is no later than the last cycle's, this is a retry: nothing
+    changes and the last record is returned. A cycle that found the view empty doesn't count here,
+    and leaves its id to the next. A missing or empty snapshot is seeded from the view.
 
     With ``documents_dir``, the cycle's change sets are also published there as JSON lines.
     """
     policy, on_empty = GatePolicy(policy), OnEmpty(on_empty)
     with store.transaction() as change:
-        last = last_cycle(change.notes)
+        last = _last_with_rows(store)
         if last and _is_finished(last, cycle_id, polled_at):
             logger.info("Nothing to do: cycle %d is already finished", last.cycle_id)
             return last
@@ -124,7 +125,7 @@ def run_next_polls(
     single pass and committed together, and only the last of them is written as the snapshot.
     """
     with store.transaction() as change:
-        last = last_cycle(change.notes)
+        last = _last_with_rows(store)
         backlog = polls_between(polls, last.cycle_id if last else None, None)
         times = backlog.groupBy("cycle_id").agg(F.max("polled_at"))
         batch = dict(times.orderBy("cycle_id").take(limit))
@@ -154,10 +155,14 @@ def catch_up(
             return records
 
 
+def _last_with_rows(store: Store) -> CycleRecord | None:
+    return next((cycle for cycle in finished_cycles(store) if cycle.outcome != "empty_view"), None)
+
+
 def _is_finished(last: CycleRecord, cycle_id: int | None, polled_at: datetime) -> bool:
     if cycle_id is not None:
         return cycle_id <= last.cycle_id
-    return last.outcome in ("compared", "seeded") and last.polled_at == polled_at.isoformat()
+    return last.polled_at is not None and polled_at.isoformat() <= last.polled_at
 
 
 def _run_batch(

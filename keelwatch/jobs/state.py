@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from itertools import takewhile
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from keelwatch.functions.sql import exprs
 from keelwatch.functions.times import time_literal
 from keelwatch.operators.frames import empty_frame
+from keelwatch.operators.joins import join_on
 from keelwatch.schemas import CHANGE_LOG, POLL, SHIPMENT, TIME, schema_of
 from keelwatch.session import run_together
 from keelwatch.sources.store import Notes, Store, Table
@@ -50,8 +52,8 @@ def last_cycle(notes: Notes) -> CycleRecord | None:
 def finished_cycles(store: Store) -> Iterator[CycleRecord]:
     """The record of every finished cycle, newest first."""
     oldest = None
-    for notes in store.past_notes():
-        for fields in reversed(notes.get("cycles", [])):
+    for notes in takewhile(last_cycle, store.past_notes()):
+        for fields in reversed(notes["cycles"]):
             if oldest is None or fields["cycle_id"] < oldest:
                 oldest = fields["cycle_id"]
                 yield CycleRecord(**fields)
@@ -93,19 +95,36 @@ def purge_log(store: Store, codes: DataFrame) -> None:
         change.delete(LOG, codes.select("process_code").distinct())
 
 
-def mark_sent(store: Store, sent_at: datetime) -> None:
-    """Set ``last_sent`` on every marker row.
+def report_store(store: Store) -> Store:
+    """Where the report keeps its state, so that it can commit while a cycle is running."""
+    return store.section("report")
+
+
+def read_marker(store: Store) -> DataFrame:
+    """The rows of the sent marker. Before the first report, those that ``store`` came with."""
+    own = report_store(store)
+    return (own if own.has(MARKER) else store).read(MARKER)
+
+
+def marker_at(store: Store, sent_at: datetime) -> DataFrame:
+    """The marker with ``last_sent`` set on every row.
 
     A store without a marker table gets one with a single row. An empty table stays empty.
     """
-    with store.transaction() as change:
-        rows = change.read(MARKER) if store.has(MARKER) else store.spark.range(0, 1, 1, 1)
-        change.replace(MARKER, rows.selectExpr(f"{time_literal(sent_at)} AS last_sent"))
+    exists = report_store(store).has(MARKER) or store.has(MARKER)
+    rows = read_marker(store) if exists else store.spark.range(0, 1, 1, 1)
+    return rows.selectExpr(f"{time_literal(sent_at)} AS last_sent")
+
+
+def mark_sent(store: Store, sent_at: datetime) -> None:
+    """Record that a report went out."""
+    with report_store(store).transaction() as change:
+        change.replace(MARKER, marker_at(store, sent_at))
 
 
 def last_sent(store: Store) -> datetime | None:
     """When a report last went out, if ever."""
-    return store.read(MARKER).selectExpr("max(last_sent)").first()[0]
+    return read_marker(store).selectExpr("max(last_sent)").first()[0]
 
 
 def rows_per_shipment(store: Store) -> DataFrame:
@@ -116,6 +135,12 @@ def rows_per_shipment(store: Store) -> DataFrame:
     return in_snapshot.union(in_log).groupBy("process_code").agg(*exprs(*counts))
 
 
+def snapshot_with_log_rows(store: Store) -> DataFrame:
+    """The stored snapshot, with the number of each row's stored changes as ``log_rows``."""
+    logged = store.read(LOG).groupBy("process_code").agg(*exprs("count(*) AS log_rows"))
+    return join_on(read_snapshot(store), logged, ["process_code"], "left").fillna({"log_rows": 0})
+
+
 def state_size(store: Store) -> DataFrame:
     """One row with the sizes of the stored snapshot and log."""
     return rows_per_shipment(store).selectExpr(

@@ -62,4 +62,4 @@ def sending_receipt(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """The sent marker after a report, with the number of rows that went out."""
     work_dir = work_dir or fresh_folder(spark, "report")
     exported = parquet_report(spark, data_dir, work_dir).selectExpr("count(*)").scalar()
-    return state_store(spark, work_dir).read(state.MARKER).withColumn("exported_rows", exported)
+    return state.read_marker(state_store(spark, work_dir)).withColumn("exported_rows", exported)

@@ -5,7 +5,8 @@ up each table, and readers follow the highest record. A run that stops early the
 folders that nobody reads. Nothing is overwritten or removed, so lazy readers stay valid.
 
 Deleting writes the keys concerned, which readers subtract with an anti-join. A change thus costs
-in proportion to its own size; a table is rewritten only once it has gathered many folders.
+in proportion to its own size. A table that has gathered many folders gets its small ones merged,
+within a fixed budget; it is rewritten whole only on request.
 """
 
 import json
@@ -13,7 +14,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
-from itertools import islice
+from itertools import accumulate, islice
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,8 @@ from keelwatch.sources.store import Notes, Table
 
 # One day of ten-minute cycles.
 MAX_FOLDERS = 144
+# The most that a commit rewrites to make fewer folders.
+MAX_MERGED_BYTES = 1 << 30
 
 
 @dataclass
@@ -60,6 +63,10 @@ class FileStore:
         self.max_folders = max_folders
         self._seen = Commit()
 
+    def section(self, name: str) -> "FileStore":
+        """A store in a subfolder, with commits of its own."""
+        return FileStore(self.spark, f"{self.root.path}/{name}", self.max_folders)
+
     def latest(self) -> Commit:
         """The highest commit, found in growing strides so that the records are never listed."""
         number, stride = self._seen.number, 1
@@ -69,12 +76,16 @@ class FileStore:
             else:
                 stride //= 2
         if number != self._seen.number:
-            self._seen = self._load(number)
+            self._seen = self.commit(number)
         return self._seen
 
+    def commit(self, number: int) -> Commit:
+        """The commit of that number."""
+        return Commit(**json.loads(self.root.read_text(_record_name(number))))
+
     def commits(self) -> Iterator[Commit]:
         """Every commit, newest first."""
-        return map(self._load, range(self.latest().number, 0, -1))
+        return map(self.commit, range(self.latest().number, 0, -1))
 
     def notes(self) -> Notes:
         """The notes of the latest commit."""
@@ -130,7 +141,7 @@ class FileStore:
         change = FileTransaction(self, base)
         yield change
         if (change.folders, change.notes) != (base.folders, base.notes):
-            change.compact_crowded_tables()
+            change.merge_small_folders()
             commit = change.draft()
             self.root.create_text(_record_name(commit.number), json.dumps(asdict(commit), indent=1))
 
@@ -148,9 +159,6 @@ class FileStore:
             and f"{table}/{name}" not in used
         ]
 
-    def _load(self, number: int) -> Commit:
-        return Commit(**json.loads(self.root.read_text(_record_name(number))))
-
 
 class FileTransaction:
     """Changes to a :class:`FileStore`. Rows are written at once, but unseen until the commit."""
@@ -210,12 +218,16 @@ class FileTransaction:
         live = self._store.read_stamped(table, self.draft())
         self._start_over(table, self._write(table.name, live))
 
-    def compact_crowded_tables(self) -> None:
-        """Compact the changed tables that have outgrown the store's folder limit."""
+    def merge_small_folders(self) -> None:
+        """Merge rows, and deleted keys, of the changed tables that have too many folders."""
         for table in self._touched.values():
-            counts = (len(self.folders.get(n, ())) for n in (table.name, _deletions_of(table)))
-            if max(counts) > self._store.max_folders:
-                self.compact(table)
+            if small := self._small_folders(table.name):
+                part = Commit(folders={**self.folders, table.name: small})
+                self._merge(table.name, small, self._store.read_stamped(table, part))
+            if small := self._small_folders(_deletions_of(table)):
+                keys = self._store.scan(small, schema_of(*table.key_schema, _commit=LONG))
+                latest = keys.groupBy(*table.keys).agg(F.expr("max(_commit) AS _commit"))
+                self._merge(_deletions_of(table), small, latest)
 
     def claim(self, name: str) -> str:
         """A new path for output in any format, which replaces ``name`` at the commit."""
@@ -226,6 +238,19 @@ class FileTransaction:
         self.folders.setdefault(name, []).append(folder)
         self._touched[table.name] = table
 
+    def _small_folders(self, name: str) -> list[str]:
+        """The smallest folders of a crowded table that fit the budget, but never its largest."""
+        if len(self.folders.get(name, ())) <= self._store.max_folders:
+            return []
+        sized = sorted((self._store.root.size(folder), folder) for folder in self.folders[name])[:-1]
+        totals = accumulate(size for size, _ in sized)
+        small = [folder for (_, folder), total in zip(sized, totals) if total <= MAX_MERGED_BYTES]
+        return small if len(small) > 1 else []
+
+    def _merge(self, name: str, merged: Sequence[str], rows: DataFrame) -> None:
+        others = [folder for folder in self.folders[name] if folder not in merged]
+        self.folders[name] = [*others, self._write(name, rows)]
+
     def _new_folder(self, name: str) -> str:
         return f"{name}/commit-{self.draft().number}-{uuid4().hex[:12]}"
 

@@ -36,6 +36,10 @@ class Folder:
         entries = self._files.listStatus(self._locate(name)) if self.exists(name) else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._files.getContentSummary(self._locate(name)).getLength()
+
     def make_temporary(self, label: str) -> str:
         """Make a new folder inside this one that is removed when the application ends."""
         name = f"{label}-{uuid4().hex}"

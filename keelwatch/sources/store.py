@@ -55,6 +55,9 @@ class Store(Protocol):
 
     spark: SparkSession
 
+    def section(self, name: str) -> "Store":
+        """A store beside this one with commits of its own, and so with a writer of its own."""
+
     def read(self, table: Table) -> DataFrame:
         """The committed rows of a table; empty, with all columns, if it was never written."""
 

@@ -132,6 +132,21 @@ def test_a_retry_neither_loses_nor_repeats(store):
     assert [record.cycle_id for record in state.finished_cycles(store)] == [2, 1]
 
 
+def test_a_retry_that_a_newer_cycle_has_overtaken_changes_nothing(store):
+    start(store, [shipment("EM1")])
+    newer = cycle(store, 3, [shipment("EM1", vessel="BRAVO")])
+    before = store.latest()
+    assert cycle(store, 2, [shipment("EM1", vessel="CHARLIE")]) == newer
+    assert store.latest() == before
+
+
+def test_retries_over_an_empty_view_use_up_no_cycle_id(store):
+    start(store, [shipment("EM1")])
+    records = [cycle(store, 2, view) for view in ([], [], [shipment("EM1", vessel="BRAVO")])]
+    assert [record.cycle_id for record in records] == [2, 2, 2]
+    assert [record.outcome for record in state.finished_cycles(store)] == ["compared", "imported"]
+
+
 def test_state_is_not_imported_over_existing_state(store):
     start(store, [shipment("EM1")])
     with pytest.raises(ValueError):
