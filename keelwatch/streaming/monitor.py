@@ -1,20 +1,23 @@
 """Run the monitor on polls whose rows arrive as a stream.
 
-Half a poll would look like a mass removal, so arriving rows wait in an inbox until their poll is
-complete. A poll counts as complete once enough newer polls have begun to arrive, or when the caller
-settles the inbox. Should a row come later still, the state goes back to before its poll and the
-cycles from there on run again. The log therefore never depends on how rows were batched.
+Half a poll would look like a mass removal, so arriving rows wait in an inbox until their poll has
+as many as were announced for it. Complete polls are then compared in order. The log therefore never
+depends on how rows were batched, and a stop in the middle of a poll changes nothing.
+
+An announcement can be wrong. If a row of a finished poll still comes, the state goes back to before
+that poll and the cycles from there on run again.
 """
 
 import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keelwatch.jobs.monitor import catch_up
 from keelwatch.jobs.state import LOG, SNAPSHOT, last_cycle
-from keelwatch.operators.history import cycle_ids
+from keelwatch.operators.history import polls_between
 from keelwatch.plans.gates import GatePolicy
 from keelwatch.schemas import POLL
 from keelwatch.sources.file_store import Commit, FileStore, FileTransaction
@@ -25,41 +28,58 @@ logger = logging.getLogger(__name__)
 
 INBOX = Table("inbox", POLL)
 
-# Rows commonly land after those of the next poll, but rarely after those of the one after it.
-OPEN_POLLS = 2
+# How many batches back the state can go. The folders that this takes never count as unused.
+REWIND_BATCHES = 12
+_HELD = "held_for_rewind"
+
+
+def count_polls(polls: DataFrame) -> DataFrame:
+    """The ``row_count`` of each ``cycle_id``, as an announcement would give it."""
+    return polls.groupBy("cycle_id").agg(F.expr("count(*) AS row_count"))
 
 
 def start_monitor(
     polls: DataFrame,
+    read_announced: Callable[[], DataFrame],
     read_movements: Callable[[], DataFrame],
     state_dir: str,
     *,
     policy: GatePolicy = GatePolicy.AS_WRITTEN,
-    open_polls: int = OPEN_POLLS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Run a cycle for every arriving poll except the ``open_polls`` newest, which may yet grow.
+    """Run a cycle for every poll that has become complete.
 
-    Movements are read afresh for each batch: a DataFrame keeps the file list that it started with,
-    and would miss the departures confirmed since.
+    Announcements have ``cycle_id`` and ``row_count``, and must be made in the order of the cycles.
+    They and the movements are read afresh for each batch: a DataFrame keeps the file list that it
+    started with, and would miss what has been added since.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store = FileStore(polls.sparkSession, state_dir)
         commit_once(store, batch, batch_id, lambda rows, change: _receive(store, rows, change))
-        waiting = store.read(INBOX)
-        newest = cycle_ids(waiting, open_polls + 1, newest_first=True)
-        if len(newest) > open_polls:
-            catch_up(store, waiting, read_movements(), through=newest[-1], policy=policy)
+        run_complete_polls(store, read_announced(), read_movements(), policy)
 
     return start_stream(polls, state_dir, handle, every)
 
 
-def settle(
-    store: FileStore, movements: DataFrame, policy: GatePolicy = GatePolicy.AS_WRITTEN
+def run_complete_polls(
+    store: FileStore,
+    announced: DataFrame,
+    movements: DataFrame,
+    policy: GatePolicy = GatePolicy.AS_WRITTEN,
 ) -> None:
-    """Take the polls that are still waiting as complete. Call this while the stream is stopped."""
-    catch_up(store, store.read(INBOX), movements, policy=policy)
+    """Run the waiting polls up to the first that lacks rows or has not been announced."""
+    notes = store.notes()
+    if all(_is_finished(cycle_id, notes) for cycle_id in notes.get("inbox", {}).values()):
+        return
+    waiting, last = store.read(INBOX), last_cycle(notes)
+    expected = announced.groupBy("cycle_id").agg(F.expr("max(row_count) AS expected"))
+    progress = expected.join(count_polls(waiting), "cycle_id", "full")
+    unfinished = polls_between(progress, last.cycle_id if last else None, None)
+    short = unfinished.where("expected IS NULL OR coalesce(row_count, 0) < expected")
+    blocked_at = short.selectExpr("min(cycle_id)").first()[0]
+    through = None if blocked_at is None else blocked_at - 1
+    catch_up(store, waiting, movements, through=through, policy=policy)
 
 
 def _is_finished(cycle_id: int, notes: Notes) -> bool:
@@ -70,35 +90,38 @@ def _is_finished(cycle_id: int, notes: Notes) -> bool:
 def _receive(store: FileStore, batch: DataFrame, change: FileTransaction) -> None:
     """Put a batch into the inbox, and let go of earlier batches whose polls are all finished.
 
-    The note ``inbox`` has the highest cycle in each of the inbox's folders.
+    The note ``inbox`` has the highest cycle in each of the inbox's folders, and ``receipts`` has
+    the commits that received the latest batches, newest first.
     """
     landed = change.replace(INBOX, batch)
     lowest, highest = landed.selectExpr("min(cycle_id)", "max(cycle_id)").first()
     if lowest is None:
         change.discard(INBOX)
         return
+    receipts = [store.commit(number) for number in change.notes.get("receipts", [])]
     waiting = {**change.notes.get("inbox", {}), change.folders[INBOX.name][0]: highest}
     if _is_finished(lowest, change.notes):
         logger.warning("Rows of finished cycle %d arrived; running it again", lowest)
-        waiting |= _rewind(store, change, lowest)
+        waiting |= _rewind(receipts, change, lowest)
     change.notes["inbox"] = {
         folder: cycle for folder, cycle in waiting.items() if not _is_finished(cycle, change.notes)
     }
     change.folders[INBOX.name] = list(change.notes["inbox"])
 
+    receipts = [change.draft(), *receipts][:REWIND_BATCHES]
+    change.notes["receipts"] = [receipt.number for receipt in receipts]
+    needed = (f for each in receipts for name, f in each.folders.items() if name != _HELD)
+    change.folders[_HELD] = sorted(set().union(*needed))
+
 
-def _rewind(store: FileStore, change: FileTransaction, cycle_id: int) -> dict[str, int]:
-    """Go back to the last state without a cycle, and return every inbox folder from then on."""
+def _rewind(receipts: list[Commit], change: FileTransaction, cycle_id: int) -> dict[str, int]:
+    """Go back to the last receipt without a cycle, and return every inbox folder from then on."""
     received: dict[str, int] = {}
-    target = Commit()
-    for commit in store.commits():
-        received |= commit.notes.get("inbox", {})
-        if not _is_finished(cycle_id, commit.notes):
-            target = commit
-            break
-        if "inbox" not in commit.notes:
-            raise ValueError(f"Cycle {cycle_id} was finished before this stream began")
-    change.restore(SNAPSHOT, target)
-    change.restore(LOG, target)
-    change.notes["cycles"] = target.notes.get("cycles", [])
-    return received
+    for receipt in receipts:
+        received |= receipt.notes["inbox"]
+        if not _is_finished(cycle_id, receipt.notes):
+            change.restore(SNAPSHOT, receipt)
+            change.restore(LOG, receipt)
+            change.notes["cycles"] = receipt.notes.get("cycles", [])
+            return received
+    raise ValueError(f"Rows of cycle {cycle_id} arrived too long after it was finished")

@@ -1,5 +1,7 @@
 """Streams give the same result however rows are batched, delayed, repeated or interrupted."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -7,6 +9,7 @@ from keelwatch.jobs import state
 from keelwatch.queries import streams
 from keelwatch.queries.definitions import definition
 from keelwatch.schemas import MOVEMENTS, SOURCE_SCHEMAS
+from keelwatch.sources.dated_table import DatedTable
 from keelwatch.sources.file_store import FileStore
 from keelwatch.sources.tables import stream_table
 from keelwatch.streaming import landing, monitor, severity
@@ -24,6 +27,7 @@ from tests.helpers import (
 )
 
 STREAMED_TABLES = ("change_log", "shipment_snapshots", "mail_messages")
+ANNOUNCED = "cycle_id long, row_count long"
 QUERIES = [
     streams.stream_monitor,
     streams.stream_log_ingest,
@@ -58,6 +62,42 @@ def test_rows_in_any_order_across_restarts(spark, data, work, query):
     assert_same_table(result, run_sql(data, definition(query.__name__)))
 
 
+@pytest.mark.parametrize("query", QUERIES)
+def test_a_crash_before_and_after_a_commit_loses_and_repeats_nothing(spark, data, work, query):
+    tables = awkward_tables(seed=3)
+    for name in SOURCE_SCHEMAS:
+        land(data, name, tables[name])
+    for part, committed in enumerate([False, True]):
+        for name in STREAMED_TABLES:
+            land(data, name, tables[name][part::2])
+        crash = failing_insert if query is streams.stream_mail_intake else failing_commit
+        with crash(committed=committed), pytest.raises(StreamingQueryException, match="was stopped"):
+            query(spark, str(data), work)
+    assert_same_table(query(spark, str(data), work), run_sql(data, definition(query.__name__)))
+
+
+def failing_insert(committed: bool):
+    """Fail just before or just after rows are inserted into a dated table."""
+    insert_new = DatedTable.insert_new
+
+    def insert_and_fail(table, rows):
+        if committed:
+            insert_new(table, rows)
+        raise OSError("The run was stopped")
+
+    return patch.object(DatedTable, "insert_new", insert_and_fail)
+
+
+@pytest.mark.parametrize("committed", [False, True], ids=["before_commit", "after_commit"])
+def test_a_shipment_alerts_once_across_a_crash(spark, data, work, committed):
+    land(data, "change_log", [entry("EM1", number) for number in range(4)])
+    with failing_commit(committed=committed), pytest.raises(StreamingQueryException):
+        streams.stream_severity(spark, str(data), work)
+    land(data, "change_log", [entry("EM1", 4)])
+    streams.stream_severity(spark, str(data), work)
+    assert bag(FileStore(spark, work).read(severity.ALERTS)) == bag([("EM1", 4, at(3))])
+
+
 @pytest.mark.parametrize("committed", [False, True], ids=["before_commit", "after_commit"])
 @pytest.mark.parametrize("query", [streams.stream_log_ingest, streams.stream_change_windows])
 def test_a_batch_that_is_delivered_again_counts_once(spark, data, work, query, committed):
@@ -84,7 +124,10 @@ def test_a_running_monitor_waits_until_a_poll_is_complete(spark, data, work):
     first_rows = [shipment("EM1", 1), shipment("EM2", 1), shipment("EM1", 2), shipment("EM1", 3)]
     land(data, "shipment_snapshots", first_rows)
     polls = stream_table(spark, str(data), "shipment_snapshots")
-    running = monitor.start_monitor(polls, lambda: movements, work, every="100 milliseconds")
+    counts = [(1, 2), (2, 2), (3, 2)]
+    running = monitor.start_monitor(
+        polls, lambda: frame(spark, ANNOUNCED, counts), lambda: movements, work, every="1 second"
+    )
     try:
         running.processAllAvailable()
         assert [record.cycle_id for record in state.finished_cycles(store)] == [1]
@@ -95,18 +138,53 @@ def test_a_running_monitor_waits_until_a_poll_is_complete(spark, data, work):
         running.stop()
     assert bag(store.read(state.LOG), "cycle_id", "process_code") == bag([(2, "EM2")])
 
-    monitor.settle(store, movements)
+    monitor.run_complete_polls(store, frame(spark, ANNOUNCED, [*counts, (4, 1)]), movements)
     removals = [(record.cycle_id, record.removed) for record in state.finished_cycles(store)]
     assert removals == [(4, 1), (3, 0), (2, 0), (1, 0)]
     assert bag(state.read_snapshot(store), "process_code") == bag(["EM2"])
 
 
-def test_a_very_late_row_restores_history_that_its_absence_purged(spark, data, work):
+@pytest.fixture
+def batches_with_a_late_row(data):
+    """Four polls of two rows each. One row of the third comes after all of the fourth."""
     course = [shipment("EM1", number, vessel=name) for number, name in enumerate("ABBC", start=1)]
     others = [shipment("EM2", number) for number in range(1, 5)]
     land(data, "movements", [])
-    logs = []
-    for batch in (course[:2] + others[:2], others[2:] + course[3:], course[2:3]):
+    return course[:2] + others[:2], others[2:] + course[3:], course[2:3]
+
+
+def test_a_stop_in_the_middle_of_a_poll_purges_nothing(spark, data, work, batches_with_a_late_row):
+    announced, states = frame(spark, ANNOUNCED, [(number, 2) for number in range(1, 5)]), []
+    for batch in batches_with_a_late_row:
+        land(data, "shipment_snapshots", batch)
+        log = streams.stream_monitor(spark, str(data), work, announced)
+        snapshot = FileStore(spark, work).read(state.SNAPSHOT)
+        states.append((bag(log, "new_value"), bag(snapshot, "cycle_id")))
+    assert states == [(bag("B"), bag([2, 2]))] * 2 + [(bag("BC"), bag([4, 4]))]
+
+
+def test_a_count_that_was_too_low_is_repaired_from_folders_in_use(
+    spark, data, work, batches_with_a_late_row
+):
+    store, (*early, late) = FileStore(spark, work), batches_with_a_late_row
+    for batch in early:
+        land(data, "shipment_snapshots", batch)
+        streams.stream_monitor(spark, str(data), work)
+    removable, before = set(store.unused_folders(keep_commits=1)), store.latest().number
+
+    land(data, "shipment_snapshots", late)
+    assert bag(streams.stream_monitor(spark, str(data), work), "new_value") == bag("BC")
+    rewound = store.commit(before + 1).folders.values()
+    assert not removable & {f"{work}/{folder}" for folders in rewound for folder in folders}
+
+
+def test_a_row_beyond_the_reach_of_a_rewind_stops_the_stream(
+    spark, data, work, batches_with_a_late_row, monkeypatch
+):
+    monkeypatch.setattr(monitor, "REWIND_BATCHES", 1)
+    for batch in batches_with_a_late_row[:2]:
         land(data, "shipment_snapshots", batch)
-        logs.append(bag(streams.stream_monitor(spark, str(data), work), "new_value"))
-    assert logs == [bag("B"), bag(""), bag("BC")]
+        streams.stream_monitor(spark, str(data), work)
+    land(data, "shipment_snapshots", [shipment("EM3", 1)])
+    with pytest.raises(StreamingQueryException, match="too long after"):
+        streams.stream_monitor(spark, str(data), work)
