@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keelwatch.functions.labels import names_that_apply, severity
 from keelwatch.functions.sql import exprs, quote, text_literal
 from keelwatch.functions.times import next_report_time
-from keelwatch.operators.joins import join_on
+from keelwatch.operators.joins import broadcast_if_small, join_on
 from keelwatch.operators.running import with_running
 from keelwatch.schemas import CHANGE_LOG, TRACKED_FIELDS
 
@@ -49,7 +49,10 @@ WIDTH_PADDING = 2
 MIN_WIDTH = 10
 MAX_WIDTH = 50
 
-_COPIES_PER_SLICE = 50_000
+# The colour of a shipment's rows by its severity.
+FILLS = {"high": "FDE2E2", "medium": "FFF9E5", "low": "E8F1FA"}
+
+_ROWS_PER_SLICE = 50_000
 
 
 def widen(log: DataFrame) -> DataFrame:
@@ -72,24 +75,18 @@ def with_change_count(log: DataFrame) -> DataFrame:
     return join_on(log, change_counts(log), ["process_code"])
 
 
-def outline(log: DataFrame, copies_per_slice: int = _COPIES_PER_SLICE) -> DataFrame:
-    """Add ``change_count``, ``row_in_group`` and ``is_detail`` to each log row.
+def outline(log: DataFrame, rows_per_slice: int = _ROWS_PER_SLICE) -> DataFrame:
+    """Add ``change_count``, ``row_in_group`` and ``is_detail`` to each log row, in one shuffle.
 
     A shipment's rows are numbered by cycle and then by field, so its oldest change is the head
-    row. They are numbered cycle by cycle, which spreads a hot shipment over many tasks. Identical
-    rows travel as one row with a count, in portions of ``copies_per_slice``, until the very end.
+    row. They are numbered cycle by cycle from narrow counts, which spreads a hot shipment over
+    many tasks.
     """
-    portions = (
-        log.groupBy(*CHANGE_LOG.names)
-        .agg(F.expr("count(*) AS copies"))
-        .selectExpr("*", f"explode(sequence(0L, copies - 1, {copies_per_slice}L)) AS skipped")
-        .withColumn("copies", F.expr(f"least(copies - skipped, {copies_per_slice})"))
-    )
     field_order = f"array_position(array({', '.join(map(text_literal, TRACKED_FIELDS))}), field)"
     numbered = with_running(
-        portions,
+        _in_lanes(log.select(*CHANGE_LOG.names), rows_per_slice),
         ["process_code"],
-        slice_by="struct(cycle_id, skipped)",
+        slice_by="struct(cycle_id, lane)",
         order_by=", ".join([f"nullif({field_order}, 0) NULLS LAST", *CHANGE_LOG.names]),
         combine="sum",
         value="copies",
@@ -101,6 +98,30 @@ def outline(log: DataFrame, copies_per_slice: int = _COPIES_PER_SLICE) -> DataFr
     ).selectExpr("*", "row_in_group > 1 AS is_detail")
 
 
+def _in_lanes(log: DataFrame, rows_per_slice: int) -> DataFrame:
+    """Deal the rows of a shipment into lanes wherever even one cycle has too many for a task.
+
+    The monitor never logs that many, but an imported log may. Identical rows among them travel as
+    one row with a number of ``copies``, since no hash could tell them apart.
+    """
+    keys = ["process_code", "cycle_id"]
+    sizes = log.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {rows_per_slice}) AS lanes"))
+    crowded = broadcast_if_small(sizes.where("lanes > 1"))
+    dealt = (
+        log.join(crowded, keys)
+        .groupBy(*CHANGE_LOG.names, "lanes")
+        .agg(F.expr("count(*) AS copies"))
+        .selectExpr("*", f"explode(sequence(0L, copies - 1, {rows_per_slice}L)) AS skipped")
+        .selectExpr(
+            *CHANGE_LOG.names,
+            f"least(copies - skipped, {rows_per_slice}) AS copies",
+            "pmod(xxhash64(*), lanes) AS lane",
+        )
+    )
+    others = log.join(crowded, keys, "left_anti").selectExpr("*", "1L AS copies", "0L AS lane")
+    return others.unionByName(dealt)
+
+
 def report_rows(log: DataFrame) -> DataFrame:
     """The visible columns of the report, one row per log row."""
     return widen(with_change_count(log)).select(*REPORT_COLUMNS)
@@ -141,6 +162,33 @@ def report_column_widths(log: DataFrame) -> DataFrame:
     return column_widths(cells.select(*REPORT_COLUMNS))
 
 
+def sheet_layout(sheet: DataFrame, counts: DataFrame) -> DataFrame:
+    """A row for each column of the sheet, and for each shipment's range of rows below the header.
+
+    ``counts`` has each code's ``change_count``, and a ``part`` that never falls as codes rise.
+    """
+    columns = column_widths(sheet).selectExpr(
+        "'column' AS kind",
+        "column_name AS name",
+        "position AS first_position",
+        "position AS last_position",
+        "width",
+    )
+    running = with_running(
+        counts, [], slice_by="part", order_by="process_code", combine="sum", value="change_count"
+    )
+    fills = ", ".join(f"'{tier}', '{fill}'" for tier, fill in FILLS.items())
+    shipments = running.selectExpr(
+        "'shipment' AS kind",
+        "process_code AS name",
+        "coalesce(before, 0) + 2 AS first_position",
+        "coalesce(before, 0) + 1 + change_count AS last_position",
+        f"map({fills})[{severity('change_count')}] AS fill",
+        "change_count - 1 AS hidden_rows",
+    )
+    return columns.unionByName(shipments, allowMissingColumns=True)
+
+
 def editions(log: DataFrame) -> DataFrame:
     """What is new for each shipment in each scheduled report, and whether its severity rose."""
     per_edition = log.groupBy(

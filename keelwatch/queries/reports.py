@@ -2,7 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelwatch.jobs.report import send_digests, send_editions, send_report
+from keelwatch.jobs.report import (
+    read_layout,
+    send_digests,
+    send_editions,
+    send_report,
+    sent_editions,
+)
 from keelwatch.jobs.state import LOG
 from keelwatch.plans import report
 from keelwatch.plans.gates import GatePolicy
@@ -31,17 +37,25 @@ def monitor_then_report(
     return export.rows.drop("row_in_group", "is_detail")
 
 
+def formatted_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The layout exported with the report: column widths, and each shipment's rows and colour."""
+    work_dir = work_dir or fresh_folder(spark, "report")
+    log, store = read_table(spark, data_dir, "change_log"), state_store(spark, work_dir)
+    export = send_report(log, store, f"{work_dir}/exports", REPORTED_AT, formatted=True)
+    return read_layout(spark, export.path)
+
+
 def report_column_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The width that each report column needs."""
     return report.report_column_widths(read_table(spark, data_dir, "change_log"))
 
 
 def report_editions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """What is new in each scheduled report that has not been sent, exported edition by edition."""
+    """What is new in each scheduled report, as exported edition by edition."""
     work_dir = work_dir or fresh_folder(spark, "editions")
-    log = read_table(spark, data_dir, "change_log")
-    export = send_editions(log, state_store(spark, work_dir), f"{work_dir}/exports")
-    return export.rows if export else report.editions(log).limit(0)
+    log, store = read_table(spark, data_dir, "change_log"), state_store(spark, work_dir)
+    send_editions(log, store, f"{work_dir}/exports")
+    return sent_editions(store).drop("folder")
 
 
 def staff_digest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ the valid files. Publishing under the same name again thus replaces that export
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Literal
 from uuid import uuid4
 
@@ -38,13 +38,19 @@ def publish(
     file_format: ExportFormat = "csv",
     partition_by: Sequence[str] = (),
     label: Mapping[str, object] | None = None,
+    annex: Callable[[str], None] | None = None,
 ) -> str:
-    """Write an export and return its folder. Sorted rows stay sorted across the numbered files."""
+    """Write an export and return its folder. Sorted rows stay sorted across the numbered files.
+
+    ``annex`` may add to the folder before the export becomes visible.
+    """
     spark = rows.sparkSession
     with FileStore(spark, f"{export_dir}/{name}").transaction() as change:
         path = change.claim("files")
         options = _CSV_OPTIONS if file_format == "csv" else {}
         rows.write.save(path, file_format, partitionBy=list(partition_by), **options)
+        if annex:
+            annex(path)
         if label:
             Folder(spark, path).create_text(LABEL_FILE, json.dumps(dict(label), indent=1))
     return path

@@ -8,10 +8,17 @@ from pathlib import Path
 import pytest
 
 from keelwatch.jobs import state
-from keelwatch.jobs.report import send_digests, send_editions, send_report
+from keelwatch.jobs.report import (
+    read_layout,
+    send_digests,
+    send_editions,
+    send_report,
+    sent_editions,
+)
 from keelwatch.plans.report import REPORT_COLUMNS, outline
 from keelwatch.schemas import CHANGE_LOG
 from keelwatch.sources.exports import LABEL_FILE, find_export, publish, read_export
+from keelwatch.sources.file_store import FileStore
 from tests.helpers import bag, entry, failing_commit, frame
 
 FRIDAY, MONDAY = datetime(2026, 3, 6, 11, 30), datetime(2026, 3, 9, 11, 30)
@@ -58,6 +65,29 @@ def test_the_export_is_sorted_labelled_and_then_marked(spark, store, exports):
     assert state.last_sent(store) == FRIDAY
 
 
+def test_a_sheet_in_several_files_is_in_order_and_matches_its_layout(spark, tmp_path, exports):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    codes = [f"{prefix}{n}" for prefix in ("EM", "em", "ÉM") for n in range(40)]
+    log = [entry(code, cycle) for n, code in enumerate(codes) for cycle in range(1 + n % 5)]
+    store = FileStore(session, str(tmp_path / "state"))
+    export = send_report(frame(session, CHANGE_LOG, log), store, exports, FRIDAY, formatted=True)
+
+    assert len(list(Path(export.path).glob("part-*"))) > 4
+    rows = csv_rows(export.path)
+    assert tuple(rows[0]) == REPORT_COLUMNS
+    shown = [row["process_code"] for row in rows]
+    assert shown == sorted(row["process_code"] for row in log)
+    shipments = read_layout(session, export.path).where("kind = 'shipment'")
+    expected = [(c, shown.index(c) + 2, shown.index(c) + 1 + shown.count(c)) for c in codes]
+    assert bag(shipments, "name", "first_position", "last_position") == bag(expected)
+
+
+def test_an_empty_sheet_has_a_layout_of_columns_only(spark, store, exports):
+    export = send_report(frame(spark, CHANGE_LOG), store, exports, FRIDAY, formatted=True)
+    assert bag(read_layout(spark, export.path), "name") == bag(REPORT_COLUMNS)
+
+
 def test_an_empty_log_gives_just_the_header(spark, store, exports):
     export = send_report(frame(spark, CHANGE_LOG), store, exports, FRIDAY)
     assert export.rows.isEmpty()
@@ -86,12 +116,12 @@ def test_every_marker_row_is_set_and_none_is_added(spark, store, rows):
     with store.transaction() as change:
         change.replace(state.MARKER, frame(spark, state.MARKER.schema, [(None,)] * rows))
     state.mark_sent(store, MONDAY)
-    assert bag(store.read(state.MARKER)) == bag([MONDAY] * rows)
+    assert bag(state.read_marker(store)) == bag([MONDAY] * rows)
 
 
 def test_many_identical_rows_are_numbered_without_gaps(spark):
     log = [entry("EM1", 1)] * 10 + [entry("EM1", 1, "voyage")] * 4 + [entry("EM1", 0)]
-    numbered = outline(frame(spark, CHANGE_LOG, log), copies_per_slice=3)
+    numbered = outline(frame(spark, CHANGE_LOG, log), rows_per_slice=3)
     assert bag(numbered, "row_in_group", "change_count") == bag((n, 15) for n in range(1, 16))
     assert bag(numbered, *CHANGE_LOG.names) == bag(frame(spark, CHANGE_LOG, log))
 
@@ -111,6 +141,26 @@ def test_each_edition_goes_out_once(spark, store, exports):
     assert state.last_sent(store) == MONDAY
 
 
+def test_valid_editions_add_up_to_the_log_however_late_its_rows_land(spark, store, exports):
+    def exported_changes(log: list[dict]) -> dict[str, int]:
+        send_editions(frame(spark, CHANGE_LOG, log), store, exports)
+        folders = bag(sent_editions(store), "folder")
+        return {f[-2:]: sum(int(row["new_changes"]) for row in csv_rows(f)) for f in folders}
+
+    def logged(code: str, day: int, hour: int) -> dict:
+        return entry(code, logged_at=datetime(2026, 3, day, hour))
+
+    log = [logged("EM1", 4, 8), logged("EM2", 5, 8), logged("EM2", 5, 12)]
+    assert exported_changes(log) == {"04": 1, "05": 1, "06": 1}
+    late, in_open_edition = logged("EM3", 5, 9), logged("EM2", 6, 9)
+    log += [late, in_open_edition]
+    assert exported_changes(log) == {"04": 1, "05": 2, "06": 2}
+    sendings = sent_editions(store).selectExpr("day(edition_at)", "folder LIKE '%editions-000001%'")
+    assert set(bag(sendings)) == {(4, True), (5, False), (6, False)}
+    assert exported_changes(log[1:]) == {"05": 2, "06": 2}
+    assert state.last_sent(store) == FRIDAY
+
+
 def test_each_contact_gets_a_digest_of_their_own(spark, exports):
     # Made-up addresses.
     log = [

@@ -1,13 +1,18 @@
 """Hot keys are split, broadcasts are checked and scans read only what is needed."""
 
 import re
+from itertools import groupby
 
 import pytest
 
-from keelwatch.operators.joins import broadcast_if_small
-from keelwatch.plans.report import with_change_count
+from keelwatch.operators.joins import broadcast_if_light, broadcast_if_small
+from keelwatch.plans.gates import apply_confirmation_gate
+from keelwatch.plans.report import change_report, with_change_count
+from keelwatch.plans.view import open_exports, with_booking_names, with_open_children
 from keelwatch.queries import mail, monitor, polls, reports
-from tests.helpers import bag, plan_of
+from keelwatch.schemas import CHANGE_LOG
+from keelwatch.sources.tables import read_sources, read_table
+from tests.helpers import bag, entry, frame, plan_of
 
 
 @pytest.fixture
@@ -35,6 +40,50 @@ def test_a_hot_code_is_split_when_its_count_is_joined_back(crowded):
     assert "skew=true" in plan_of(counted)
 
 
+def test_a_hot_client_is_split_when_parties_outgrow_a_broadcast(crowded, tables):
+    ids = "id AS voyage_id", "id AS vessel_id", "id AS reason_id"
+    movements = crowded.range(0, 30_000, 1, 8).selectExpr("IF(id % 3 = 0, 7, id) client_id", *ids)
+    parties = crowded.range(30_000).selectExpr("id AS party_id", "concat('Client ', id) AS name")
+    named = with_booking_names(movements, read_sources(crowded, tables)._replace(parties=parties))
+    assert sum(row.client == "Client 7" for row in named.collect()) == 10_001
+    assert re.search(r"skew=true\) \[client_id", plan_of(named))
+
+
+def test_the_view_aggregates_only_the_children_of_open_exports(spark, tables):
+    sources = read_sources(spark, tables)
+    open_ids = set(bag(open_exports(sources.movements), "movement_id"))
+    for name in ("movement_equipment", "movement_legs"):
+        kept = set(bag(getattr(with_open_children(sources), name), "movement_id"))
+        assert kept == open_ids & set(bag(getattr(sources, name), "movement_id"))
+    steps = re.findall(r"listagg|collect_set|LeftSemi", plan_of(monitor.shipment_view(spark, tables)))
+    order = [step for step, _ in groupby(steps)]
+    assert order == ["listagg", "LeftSemi", "collect_set", "LeftSemi"]
+
+
+def test_only_transshipment_changes_look_up_their_confirmation(spark, tables):
+    changes = frame(spark, CHANGE_LOG, [entry("EM1"), entry("EM2", field="transship_vessels")])
+    movements = read_sources(spark, tables).movements
+    plan = plan_of(apply_confirmation_gate(changes, movements, "as_written"))
+    assert plan.index("partial_max(confirmed_at") < plan.index("LeftSemi")
+    without = apply_confirmation_gate(changes.where("field = 'vessel'"), movements, "as_written")
+    assert "FileScan" not in plan_of(without)
+
+
+def test_the_report_shuffles_whole_rows_twice_and_splits_a_code(spark, tables):
+    report = change_report(read_table(spark, tables, "change_log"))
+    plan = spark._jvm.PythonSQLUtils.explainString(report._jdf.queryExecution(), "formatted")
+    wide = re.findall(r"\) Exchange\nInput .*owner_email.*\nArguments: (.*)", plan)
+    assert len(wide) == 2
+    assert re.match(r"hashpartitioning\(process_code#\d+, _slice", wide[0])
+
+
+def test_a_table_is_broadcast_only_below_its_weight(crowded):
+    facts, table = crowded.range(100), crowded.range(16)
+    light, heavy = (facts.join(broadcast_if_light(table, size), "id") for size in (2**20, 2**21))
+    assert "BroadcastHashJoin" in plan_of(light)
+    assert "BroadcastHashJoin" not in plan_of(heavy)
+
+
 def test_a_summary_is_broadcast_only_below_the_limit(crowded):
     facts, summary = crowded.range(100), crowded.range(10)
     small, large = (facts.join(broadcast_if_small(summary, limit), "id") for limit in (10, 9))
