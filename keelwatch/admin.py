@@ -8,9 +8,10 @@ from itertools import islice
 
 from pyspark.sql import SparkSession
 
-from keelwatch.cli import add_cycle_arguments, add_state_argument, run_command
+from keelwatch.cli import add_cycle_arguments, add_sources_argument, add_state_argument, run_command
 from keelwatch.jobs import state
 from keelwatch.jobs.monitor import POLLS_PER_COMMIT, catch_up
+from keelwatch.jobs.statement import run_statement
 from keelwatch.operators.history import first_poll, last_poll
 from keelwatch.sources.file_store import FileStore
 from keelwatch.sources.locations import open_sources, open_store
@@ -27,7 +28,7 @@ def _catch_up(spark: SparkSession, arguments: argparse.Namespace) -> None:
     catch_up(
         open_store(spark, arguments.state),
         read_table(spark, arguments.archive, "shipment_snapshots"),
-        open_sources(spark, arguments.sources).movements,
+        open_sources(spark, arguments.sources, arguments.mapping).movements,
         through=arguments.through,
         policy=arguments.policy,
         polls_per_commit=arguments.polls_per_commit,
@@ -53,6 +54,10 @@ def _unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
         print(path)
 
 
+def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    run_statement(spark, arguments.sources, arguments.statement).write.parquet(arguments.output)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="keelwatch.admin", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -74,6 +79,10 @@ def _parser() -> argparse.ArgumentParser:
     compact = command("compact", _compact, "rewrite the log without its purged rows")
     unused = command("unused", _unused, "print the folders that can be removed")
     unused.add_argument("--keep-commits", type=int, default=1000)
+    sql = command("sql", _sql, "run a query over the source tables")
+    add_sources_argument(sql)
+    sql.add_argument("--output", required=True, help="new folder for the rows, as Parquet")
+    sql.add_argument("statement", nargs="?", help="default: the shipment view")
 
     for each in (imports, backlog):
         each.add_argument("--archive", required=True, help="folder of the archived polls and log")

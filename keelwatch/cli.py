@@ -1,9 +1,11 @@
 """The two scheduled commands: ``monitor`` and ``send-report``."""
 
 import argparse
+import json
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +16,7 @@ from keelwatch.plans.gates import GatePolicy
 from keelwatch.plans.report import REPORT_TITLE
 from keelwatch.plans.view import shipment_view
 from keelwatch.session import start_session
-from keelwatch.sources.locations import open_sources, open_store
+from keelwatch.sources.locations import CATALOG, open_sources, open_store
 
 
 def add_state_argument(parser: argparse.ArgumentParser) -> None:
@@ -22,9 +24,20 @@ def add_state_argument(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--state", required=True, help="folder or JDBC URL of the monitor's state")
 
 
+def add_sources_argument(parser: argparse.ArgumentParser) -> None:
+    """Add ``--sources``."""
+    described = f"folder or JDBC URL of the source tables, or {CATALOG}"
+    parser.add_argument("--sources", required=True, help=described)
+
+
 def add_cycle_arguments(parser: argparse.ArgumentParser) -> None:
-    """Add ``--sources`` and ``--policy``."""
-    parser.add_argument("--sources", required=True, help="folder or JDBC URL of the source tables")
+    """Add ``--sources``, ``--mapping`` and ``--policy``."""
+    add_sources_argument(parser)
+    parser.add_argument(
+        "--mapping",
+        type=lambda path: json.loads(Path(path).read_text("utf-8")),
+        help="JSON file with the sources' own table and column names",
+    )
     parser.add_argument(
         "--policy",
         type=GatePolicy,
@@ -43,7 +56,7 @@ def run_command(parser: argparse.ArgumentParser, argv: Sequence[str] | None) ->
 
 
 def _monitor(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    sources = open_sources(spark, arguments.sources)
+    sources = open_sources(spark, arguments.sources, arguments.mapping)
     run_cycle(
         open_store(spark, arguments.state),
         shipment_view(sources),
@@ -66,6 +79,7 @@ def _send_report(spark: SparkSession, arguments: argparse.Namespace) -> None:
         title=arguments.title,
         recipients=arguments.to,
         file_format=arguments.format,
+        formatted=arguments.formatted,
     )
     print(export.path)
 
@@ -93,6 +107,9 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--title", default=REPORT_TITLE)
     report.add_argument("--to", nargs="+", default=[], help="recipients to name in the label")
     report.add_argument("--format", choices=["csv", "parquet"], default="csv")
+    report.add_argument(
+        "--formatted", action="store_true", help="export the sheet with widths, colours and folds"
+    )
 
     for command in (monitor, report):
         add_state_argument(command)

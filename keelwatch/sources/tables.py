@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, IntegralType, StructType, TimestampType
 
+from keelwatch.functions.sql import quoted
 from keelwatch.schemas import LONG, SOURCE_SCHEMAS, TABLE_SCHEMAS, TIME
 from keelwatch.session import run_together
 from keelwatch.sources.files import Folder
@@ -51,24 +52,26 @@ def check_schema(name: str, found: StructType, declared: StructType) -> None:
         raise SchemaError(f"Table {name} does not match its schema: {'; '.join(problems)}")
 
 
-def _checked_path(spark: SparkSession, data_dir: str, name: str) -> str:
+def _checked_path(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> str:
     # Given a schema, Spark reads a missing column as nulls. A missing etd would then look like
     # an empty view, so the files' own schema is compared first.
     path = f"{data_dir}/{name}.parquet"
-    check_schema(name, spark.read.parquet(path).schema, TABLE_SCHEMAS[name])
+    check_schema(name, spark.read.parquet(path).schema, schema)
     return path
 
 
-def _in_declared_order(rows: DataFrame, name: str) -> DataFrame:
+def _in_declared_order(rows: DataFrame, schema: StructType) -> DataFrame:
     # Spark moves the columns by which a table is partitioned to the end.
-    names = TABLE_SCHEMAS[name].names
-    return rows if rows.columns == names else rows.select(*names)
+    return rows if rows.columns == schema.names else rows.select(*quoted(schema.names))
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema. A missing table or column raises."""
-    path = _checked_path(spark, data_dir, name)
-    return _in_declared_order(spark.read.schema(TABLE_SCHEMAS[name]).parquet(path), name)
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None
+) -> DataFrame:
+    """Read a table with its declared schema, or the given one. A missing table or column raises."""
+    schema = schema or TABLE_SCHEMAS[name]
+    path = _checked_path(spark, data_dir, name, schema)
+    return _in_declared_order(spark.read.schema(schema).parquet(path), schema)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -85,10 +88,11 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """Read a table as a stream of the files that land in it, with its declared schema."""
-    path = _checked_path(spark, data_dir, name)
+    schema = TABLE_SCHEMAS[name]
+    path = _checked_path(spark, data_dir, name, schema)
     if Folder(spark, data_dir).is_file(f"{name}.parquet"):
         # The file source takes a folder or a pattern, but not the plain path of a file.
         path = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    reader = spark.readStream.schema(schema)
     stream = reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
-    return _in_declared_order(stream, name)
+    return _in_declared_order(stream, schema)

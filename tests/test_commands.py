@@ -8,12 +8,14 @@ import pytest
 
 from keelwatch import admin, cli
 from keelwatch.jobs import state
+from keelwatch.plans.view import code_names
 from keelwatch.queries.__main__ import main as run_query
 from keelwatch.queries.definitions import definition
 from keelwatch.queries.settings import POLLED_AT, REPORTED_AT
 from keelwatch.sources.jdbc import Database
 from keelwatch.sources.locations import open_store
-from keelwatch.sources.tables import read_sources
+from keelwatch.sources.mapping import CODE_KINDS
+from keelwatch.sources.tables import SchemaError, read_sources
 from tests.helpers import assert_same_table, run_sql
 
 
@@ -48,6 +50,43 @@ def test_monitor_then_report(spark, tables, locations, tmp_path, capsys):
     assert state.last_sent(store) == REPORTED_AT
 
 
+@pytest.mark.parametrize("in_database", [False, True], ids=["files", "database"])
+def test_sources_with_names_of_their_own(spark, tables, store, tmp_path, in_database):
+    database = Database(spark, f"jdbc:derby:memory:test{uuid4().hex};create=true")
+    sources, mapping = read_sources(spark, str(tables))._asdict(), {}
+    code_lists = sources.pop("code_lists")
+    for name, rows in (sources | {kind: code_names(code_lists, kind) for kind in CODE_KINDS}).items():
+        mapping[name] = {"table": f"ops.t_{name}", "columns": {c: f"c_{c}" for c in rows.columns}}
+        renamed = rows.select(*reversed(rows.columns)).withColumnsRenamed(mapping[name]["columns"])
+        if in_database:
+            database.create_table(f"ops.t_{name}", renamed)
+        else:
+            renamed.write.parquet(str(tmp_path / f"ops.t_{name}.parquet"))
+
+    def monitor() -> None:
+        (tmp_path / "names.json").write_text(json.dumps(mapping))
+        names = ["--mapping", str(tmp_path / "names.json"), "--at", str(POLLED_AT)]
+        location = database.url if in_database else str(tmp_path)
+        cli.main(["monitor", "--state", store.root.path, "--sources", location, *names])
+
+    admin.main(["import", "--state", store.root.path, "--archive", str(tables)])
+    mapping["movements"]["columns"]["etd"] = "misspelt"
+    with pytest.raises(SchemaError, match="misspelt is missing"):
+        monitor()
+    assert store.latest().number == 1
+    mapping["movements"]["columns"]["etd"] = "c_etd"
+    monitor()
+    assert_same_table(store.read(state.LOG), run_sql(tables, definition("monitor_cycle")))
+
+
+def test_a_statement_runs_where_the_sources_are(spark, locations, tmp_path):
+    command = ["sql", "--sources", locations[0], "--output", str(tmp_path / "rows")]
+    with pytest.raises(Exception, match="(?i)no_such_table"):
+        admin.main([*command, "SELECT 1 FROM no_such_table"])
+    admin.main([*command, "SELECT COUNT(*) AS total FROM ports;"])
+    assert spark.read.parquet(str(tmp_path / "rows")).first()[0] == 240
+
+
 @pytest.mark.parametrize("arguments", [[], ["purge"], ["monitor", "--policy", "lenient"]])
 def test_anything_else_is_rejected(arguments):
     with pytest.raises(SystemExit) as stop:

@@ -1,7 +1,9 @@
 """Reading input tables, running statements over them, and finding scratch space."""
 
 from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -9,7 +11,7 @@ from pyspark.errors import AnalysisException
 from keelwatch.jobs.statement import run_statement
 from keelwatch.plans.view import VIEW_COLUMNS
 from keelwatch.schemas import POLL
-from keelwatch.sources.scratch import fresh_folder
+from keelwatch.sources.scratch import fresh_folder, materialize, workspace
 from keelwatch.sources.tables import SchemaError, read_sources, read_table
 from tests.helpers import bag, frame, shipment
 
@@ -69,6 +71,16 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert one.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    settings = spark.conf.getAll
+    with workspace(spark, "steps") as keep:
+        step = keep(spark.range(3))
+        result = materialize(step, "result")
+    assert bag(result) == bag(range(3))
+    assert not any(Path(urlparse(file).path).exists() for file in step.inputFiles())
+    assert all(spark.conf.get(name) == value for name, value in settings.items())
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -6,6 +6,7 @@ from uuid import uuid4
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from keelwatch.jobs import state
 from keelwatch.schemas import LONG, TEXT, TIME, schema_of
 from keelwatch.sources.dated_table import DatedTable
 from keelwatch.sources.file_store import FileStore
@@ -77,6 +78,37 @@ def test_the_slower_of_two_writers_fails(any_store, items):
     assert bag(any_store.read(ITEMS), "code") == bag(["fast"])
 
 
+def test_a_report_may_be_marked_as_sent_in_the_middle_of_a_cycle(any_store, items):
+    with any_store.transaction() as cycle:
+        cycle.append(ITEMS, items(("a", 1)))
+        state.mark_sent(any_store, at(1))
+    assert bag(any_store.read(ITEMS)) == bag([("a", 1)])
+    assert state.last_sent(any_store) == at(1)
+
+
+def test_a_long_key_can_be_stored_and_deleted(any_store, items):
+    with any_store.transaction() as change:
+        change.append(ITEMS, items(("a" * 2000, 1), ("b" * 2000, 2)))
+    with any_store.transaction() as change:
+        change.delete(ITEMS, items(("a" * 2000, 0)))
+    assert bag(any_store.read(ITEMS), "amount") == bag([2])
+
+
+def test_a_commit_merges_small_folders_and_never_rewrites_the_table(spark, tmp_path, items):
+    store = FileStore(spark, str(tmp_path), max_folders=2)
+    with store.transaction() as change:
+        change.append(ITEMS, items(*((f"old {n}", n) for n in range(1000))))
+    (history,) = store.latest().folders[ITEMS.name]
+    for n in range(4):
+        with store.transaction() as change:
+            change.append(ITEMS, items((f"new {n}", n), ("latest", n)))
+            change.delete(ITEMS, items((f"old {n}", 0), ("latest", 0)))
+    assert history in store.latest().folders[ITEMS.name]
+    assert all(len(folders) == 2 for folders in store.latest().folders.values())
+    expected = [(f"{'new' if n < 4 else 'old'} {n}", n) for n in range(1000)]
+    assert bag(store.read(ITEMS)) == bag([*expected, ("latest", 3)])
+
+
 def test_upserts_and_compaction_keep_the_latest_rows(spark, tmp_path, items):
     store = FileStore(spark, str(tmp_path), max_folders=2)
     batches = [[("a", 1), (None, 1), ("b", 1)], [("a", 2), ("a", 3)], [(None, 4)], [("b", 5)]]
@@ -91,7 +123,8 @@ def test_upserts_and_compaction_keep_the_latest_rows(spark, tmp_path, items):
     assert len(store.latest().folders[ITEMS.name]) == 2
 
     unused = store.unused_folders()
-    assert len(unused) == 3
+    in_use = {folder for folders in store.latest().folders.values() for folder in folders}
+    assert 0 < len(unused) == len(list(tmp_path.glob("*/commit-*"))) - len(in_use)
     assert not any(folder in file for folder in unused for file in states[-1].inputFiles())
 
 
