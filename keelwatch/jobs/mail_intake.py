@@ -8,7 +8,9 @@ from keelwatch.plans.mail import (
     MESSAGE_KEY,
     PAGE_SIZE,
     SUBJECT_TERM,
+    document_filing,
     first_page,
+    mailed_documents,
     matching,
     pdf_listings,
 )
@@ -19,6 +21,19 @@ from keelwatch.sources.scratch import materialize
 from keelwatch.sources.store import Table
 
 MESSAGES = Table("messages", MAIL_MESSAGES, keys=MESSAGE_KEY)
+DOCUMENTS = Table("documents", schema_of(document_id=TEXT, content=BYTES))
+FILING = Table(
+    "filing",
+    schema_of(
+        process_code=TEXT,
+        document_id=TEXT,
+        name=TEXT,
+        size=LONG,
+        message_count=LONG,
+        first_received_at=TIME,
+        shipments=LONG,
+    ),
+)
 
 _LISTING = schema_of(mailbox=TEXT, message_id=TEXT, position=LONG, received_at=TIME, name=TEXT)
 _DOCUMENT = schema_of(*_LISTING, content=BYTES, size=LONG)
@@ -80,3 +95,13 @@ def take_in_pdfs(
     selected = materialize(on_page, "selected")
     archive.add(join_on(matches, selected, MESSAGE_KEY, "left_semi"))
     mark_read(store, selected)
+
+
+def file_documents(store: FileStore, messages: DataFrame, movements: DataFrame) -> None:
+    """Store the bytes of each PDF that the store lacks, and file all PDFs under their shipments."""
+    with store.transaction() as change:
+        mailed, stored = mailed_documents(messages), change.read(DOCUMENTS).select("document_id")
+        distinct = mailed.select(*DOCUMENTS.schema.names).dropDuplicates(["document_id"])
+        change.append(DOCUMENTS, distinct.join(stored, "document_id", "left_anti"))
+        sent = materialize(mailed.drop("content"), "mailed")
+        change.replace(FILING, document_filing(sent, messages, movements))

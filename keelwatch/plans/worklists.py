@@ -9,19 +9,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.functions.sql import exprs
-from keelwatch.functions.times import time_literal
+from keelwatch.functions.times import hour_number, hours_between, time_literal
 from keelwatch.operators.joins import join_on, look_up
+from keelwatch.operators.running import with_running
 from keelwatch.plans.view import code_names
 
+# A call is one sailing's stop at one port of loading.
+_CALL = ("vessel_id", "voyage_id", "origin_id")
+_LANE = ("origin_id", "destination_id")
+
 
 def overdue_departures(
     watched: DataFrame, movements: DataFrame, staff: DataFrame, now: datetime
 ) -> DataFrame:
     """Open shipments past their departure, and when other cargo on the same ship was confirmed."""
-    call = ["vessel_id", "voyage_id", "origin_id"]
-    confirmed = movements.dropna(subset=[*call, "confirmed_at"])
-    sailed = confirmed.groupBy(*call).agg(F.expr("min(confirmed_at) AS sailed_at"))
-    overdue = join_on(watched.where(f"etd < {time_literal(now)}"), sailed, call, "left")
+    confirmed = movements.dropna(subset=[*_CALL, "confirmed_at"])
+    sailed = confirmed.groupBy(*_CALL).agg(F.expr("min(confirmed_at) AS sailed_at"))
+    overdue = join_on(watched.where(f"etd < {time_literal(now)}"), sailed, _CALL, "left")
     return look_up(overdue, "owner_id", staff, "owner_email").selectExpr(
         "movement_id",
         "process_code",
@@ -66,3 +70,69 @@ def sailing_load(
     named = look_up(sailings, "voyage_id", voyages, "voyage")
     named = look_up(named, "vessel_id", code_names(code_lists, "vessel"), "vessel")
     return named.select("vessel_id", "voyage_id", "vessel", "voyage", *totals)
+
+
+def etd_mismatches(watched: DataFrame) -> DataFrame:
+    """Open shipments that leave on another date than more than half of those on their call."""
+    dated = watched.dropna(subset=_CALL).withColumn("day", F.expr("CAST(etd AS DATE)"))
+    calls = dated.groupBy(*_CALL, "day").count().groupBy(*_CALL)
+    calls = calls.agg(
+        *exprs("max_by(day, count) usual_date", "sum(count) call_movements", "max(count) agreeing")
+    )
+    disputed = calls.where("2 * agreeing > call_movements AND agreeing < call_movements")
+    return join_on(dated, disputed, _CALL, condition="day != usual_date").selectExpr(
+        "movement_id",
+        "process_code",
+        *_CALL,
+        "etd",
+        "usual_date",
+        "CAST(datediff(day, usual_date) AS BIGINT) AS days_off",
+        "call_movements",
+        "agreeing",
+    )
+
+
+def rebooking_options(watched: DataFrame, movements: DataFrame, now: datetime) -> DataFrame:
+    """Each open shipment's next other sailing between its ports, and the hours until it leaves.
+
+    This as-of join forms no pairs. Each departure of a lane first learns the next one of another
+    sailing, its ``fallback``. A shipment then takes the first departure after its own, or that
+    one's fallback if it is the sailing that the shipment is already on.
+    """
+
+    def with_earliest_later(rows: DataFrame, value: str, name: str) -> DataFrame:
+        # Time runs backwards here, and a shipment goes before the departures of its own time.
+        running = with_running(
+            rows,
+            _LANE,
+            slice_by=f"-{hour_number('etd')}",
+            order_by="etd DESC, departure DESC NULLS FIRST",
+            combine="min",
+            value=value,
+        )
+        return running.withColumnRenamed("before", name).drop("overall")
+
+    def is_own_sailing(departure: str) -> str:
+        return f"{departure}.vessel_id = vessel_id AND {departure}.voyage_id = voyage_id"
+
+    pending = f"confirmed_at IS NULL AND closed_at IS NULL AND etd > {time_literal(now)}"
+    options = movements.where(pending).select(*_LANE, "etd", "vessel_id", "voyage_id").dropna()
+    options = options.distinct().selectExpr("*", "struct(etd, vessel_id, voyage_id) AS departure")
+    options = with_earliest_later(options, "departure", "following")
+    switch = f"IF({is_own_sailing('following')}, NULL, following)"
+    options = with_earliest_later(options, switch, "later_switch").selectExpr(
+        *_LANE, "etd", "departure", f"coalesce({switch}, later_switch) AS fallback"
+    )
+
+    own = watched.select("movement_id", "process_code", "etd", *_LANE, "vessel_id", "voyage_id")
+    in_time = own.unionByName(options, allowMissingColumns=True)
+    offer = "IF(departure IS NULL, NULL, struct(departure, fallback))"
+    chosen = f"IF({is_own_sailing('offer.departure')}, offer.fallback, offer.departure) AS chosen"
+    offered = with_earliest_later(in_time, offer, "offer").where("departure IS NULL")
+    return offered.selectExpr("*", chosen).selectExpr(
+        "movement_id",
+        "process_code",
+        "etd",
+        *(f"chosen.{name} AS next_{name}" for name in ("etd", "vessel_id", "voyage_id")),
+        f"{hours_between('etd', 'chosen.etd')} AS wait_hours",
+    )

@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelwatch.jobs.mail_intake import MESSAGES, PdfArchive, land_messages, mark_read, take_in_pdfs
+from keelwatch.jobs.mail_intake import (
+    FILING,
+    MESSAGES,
+    PdfArchive,
+    file_documents,
+    land_messages,
+    mark_read,
+    take_in_pdfs,
+)
 from keelwatch.plans import mail
 from keelwatch.sources.file_store import FileStore
 from keelwatch.sources.scratch import fresh_folder
@@ -59,3 +67,12 @@ def mail_shipment_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipments that subjects name, with the schedule last seen before each message."""
     tables = read_tables(spark, data_dir, "mail_messages", "shipment_snapshots")
     return mail.shipment_state_at_mail(*tables)
+
+
+def shipment_documents(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Every mailed PDF filed under the shipments that its message names, and stored only once."""
+    store = FileStore(spark, f"{work_dir or fresh_folder(spark, 'mail')}/documents")
+    file_documents(store, *read_tables(spark, data_dir, "mail_messages", "movements"))
+    return store.read(FILING)

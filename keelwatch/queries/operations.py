@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelwatch.jobs import networks
 from keelwatch.plans import worklists
+from keelwatch.plans.outcomes import outcomes
 from keelwatch.plans.view import watched_movements
 from keelwatch.queries.settings import POLLED_AT
+from keelwatch.sources.scratch import fresh_folder, write_table
 from keelwatch.sources.tables import read_table, read_tables
 
 
@@ -35,6 +37,24 @@ def sailing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return worklists.sailing_load(watched_movements(movements, services), *others)
 
 
+def etd_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open shipments whose date disagrees with most others on their call: changes nobody entered."""
+    tables = read_tables(spark, data_dir, "movements", "movement_services")
+    return worklists.etd_mismatches(watched_movements(*tables))
+
+
+def rebooking_options(spark: SparkSession, data_dir: str, now: datetime = POLLED_AT) -> DataFrame:
+    """Each open shipment's next other sailing between its ports, and how long it would wait."""
+    movements, services = read_tables(spark, data_dir, "movements", "movement_services")
+    return worklists.rebooking_options(watched_movements(movements, services), movements, now)
+
+
+def shipment_outcomes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The stored record of every departed shipment, which outlasts the purge of its history."""
+    tables = read_tables(spark, data_dir, "shipment_snapshots", "movements", "change_log")
+    return write_table(outcomes(*tables), f"{work_dir or fresh_folder(spark, 'outcomes')}/outcomes")
+
+
 def booking_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipments tied together through shared or replaced bookings."""
     tables = read_tables(spark, data_dir, "movements", "shipment_snapshots", "change_log")

@@ -169,6 +169,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     }
     for movement_id in range(200, 208):
         _add_punctual_shipment(tables, build, movement_id)
+    _add_disputed_calls(tables)
     return tables
 
 
@@ -186,6 +187,15 @@ def _add_punctual_shipment(tables: dict, build: _Builder, movement_id: int) -> N
         tables["movements"].append(build.movement(movement_id + 100) | same | departed)
 
 
+def _add_disputed_calls(tables: dict) -> None:
+    """Add a call on whose date most shipments agree, and one where two dates tie."""
+    days = [(8, 7), (8, 8), (8, 9), (8, 0), (8, 20), (9, 0), (9, 1), (9, 7), (9, 8)]
+    for movement_id, (voyage_id, moment) in enumerate(days, start=400):
+        call = {"vessel_id": 1, "voyage_id": voyage_id, "origin_id": 1, "etd": MOMENTS[moment]}
+        tables["movements"].append({"movement_id": movement_id, "process_code": "em-call"} | call)
+        tables["movement_services"] += [{"movement_id": movement_id, "service_type": 1}] * 2
+
+
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> Path:
     """Write each table as two files, and return the folder."""
     for name, rows in tables.items():

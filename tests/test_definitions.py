@@ -1,11 +1,17 @@
 """Every query returns what its plain SQL definition does, from a plan that can scale."""
 
+from collections import Counter
+from hashlib import sha256
+
 import pytest
 
+from keelwatch.jobs.mail_intake import DOCUMENTS
 from keelwatch.queries.catalog import all_queries
 from keelwatch.queries.definitions import defined_queries, definition
+from keelwatch.sources.exports import find_export
+from keelwatch.sources.file_store import FileStore
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.helpers import assert_same_table, plan_of, run_sql
+from tests.helpers import assert_same_table, bag, plan_of, run_sql, written_plans
 
 QUERIES = all_queries()
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
@@ -18,8 +24,34 @@ def tables(tmp_path_factory):
 
 @pytest.mark.parametrize("name", defined_queries())
 def test_query_matches_its_definition(spark, tables, name):
-    result, expected = QUERIES[name](spark, str(tables)), run_sql(tables, definition(name))
+    with written_plans() as plans:
+        result = QUERIES[name](spark, str(tables))
+    expected = run_sql(tables, definition(name))
     assert expected.num_rows > 0
     assert_same_table(result, expected)
-    plan = plan_of(result)
-    assert [operator for operator in UNSCALABLE if operator in plan] == []
+    plans = "".join([*plans, plan_of(result)])
+    assert [operator for operator in UNSCALABLE if operator in plans] == []
+
+
+def test_dangling_references_are_quarantined(spark, tables, tmp_path):
+    summary = QUERIES["dangling_references"](spark, str(tables), str(tmp_path))
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    counts = {(row.table_name, row.column_name): row.dangling_rows for row in summary.collect()}
+    assert bag(quarantine, "table_name", "column_name") == +Counter(counts)
+    unknown = "SELECT movement_id FROM movements WHERE client_id NOT IN (SELECT party_id FROM parties)"
+    clients = quarantine.where("column_name = 'client_id'")
+    assert bag(clients, "movement_id") == bag(run_sql(tables, unknown)[0].to_pylist()) != bag([])
+
+
+def test_change_documents_are_published_one_per_line(spark, tables, tmp_path):
+    documents = QUERIES["diff_json"](spark, str(tables), str(tmp_path))
+    lines = spark.read.text(find_export(spark, str(tmp_path / "exports"), "documents"))
+    assert bag(lines) == bag(documents, "document")
+
+
+def test_a_mailed_document_is_stored_once_however_often_it_is_filed(spark, tables, tmp_path):
+    for _ in range(2):
+        filing = QUERIES["shipment_documents"](spark, str(tables), str(tmp_path))
+    stored = FileStore(spark, str(tmp_path / "documents")).read(DOCUMENTS).collect()
+    assert bag(row.document_id for row in stored) == bag(set(bag(filing, "document_id")))
+    assert all(sha256(row.content).hexdigest() == row.document_id for row in stored)
