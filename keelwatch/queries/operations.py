@@ -38,7 +38,7 @@ def sailing_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def etd_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open shipments whose date disagrees with most others on their call: changes nobody entered."""
+    """Open shipments whose date disagrees with most on their call: changes nobody entered."""
     tables = read_tables(spark, data_dir, "movements", "movement_services")
     return worklists.etd_mismatches(watched_movements(*tables))
 

@@ -242,8 +242,8 @@ class FileTransaction:
         """The smallest folders of a crowded table that fit the budget, but never its largest."""
         if len(self.folders.get(name, ())) <= self._store.max_folders:
             return []
-        sized = sorted((self._store.root.size(folder), folder) for folder in self.folders[name])[:-1]
-        totals = accumulate(size for size, _ in sized)
+        sized = sorted((self._store.root.size(folder), folder) for folder in self.folders[name])
+        totals = accumulate(size for size, _ in sized[:-1])
         small = [folder for (_, folder), total in zip(sized, totals) if total <= MAX_MERGED_BYTES]
         return small if len(small) > 1 else []
 

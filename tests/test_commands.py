@@ -55,7 +55,8 @@ def test_sources_with_names_of_their_own(spark, tables, store, tmp_path, in_data
     database = Database(spark, f"jdbc:derby:memory:test{uuid4().hex};create=true")
     sources, mapping = read_sources(spark, str(tables))._asdict(), {}
     code_lists = sources.pop("code_lists")
-    for name, rows in (sources | {kind: code_names(code_lists, kind) for kind in CODE_KINDS}).items():
+    sources |= {kind: code_names(code_lists, kind) for kind in CODE_KINDS}
+    for name, rows in sources.items():
         mapping[name] = {"table": f"ops.t_{name}", "columns": {c: f"c_{c}" for c in rows.columns}}
         renamed = rows.select(*reversed(rows.columns)).withColumnsRenamed(mapping[name]["columns"])
         if in_database:

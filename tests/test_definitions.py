@@ -38,7 +38,7 @@ def test_dangling_references_are_quarantined(spark, tables, tmp_path):
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
     counts = {(row.table_name, row.column_name): row.dangling_rows for row in summary.collect()}
     assert bag(quarantine, "table_name", "column_name") == +Counter(counts)
-    unknown = "SELECT movement_id FROM movements WHERE client_id NOT IN (SELECT party_id FROM parties)"
+    unknown = "SELECT movement_id FROM movements WHERE client_id NOT IN (SELECT #1 FROM parties)"
     clients = quarantine.where("column_name = 'client_id'")
     assert bag(clients, "movement_id") == bag(run_sql(tables, unknown)[0].to_pylist()) != bag([])
 

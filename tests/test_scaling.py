@@ -55,8 +55,8 @@ def test_the_view_aggregates_only_the_children_of_open_exports(spark, tables):
     for name in ("movement_equipment", "movement_legs"):
         kept = set(bag(getattr(with_open_children(sources), name), "movement_id"))
         assert kept == open_ids & set(bag(getattr(sources, name), "movement_id"))
-    steps = re.findall(r"listagg|collect_set|LeftSemi", plan_of(monitor.shipment_view(spark, tables)))
-    order = [step for step, _ in groupby(steps)]
+    plan = plan_of(monitor.shipment_view(spark, tables))
+    order = [step for step, _ in groupby(re.findall(r"listagg|collect_set|LeftSemi", plan))]
     assert order == ["listagg", "LeftSemi", "collect_set", "LeftSemi"]
 
 

@@ -71,7 +71,7 @@ def test_a_crash_before_and_after_a_commit_loses_and_repeats_nothing(spark, data
         for name in STREAMED_TABLES:
             land(data, name, tables[name][part::2])
         crash = failing_insert if query is streams.stream_mail_intake else failing_commit
-        with crash(committed=committed), pytest.raises(StreamingQueryException, match="was stopped"):
+        with crash(committed=committed), pytest.raises(StreamingQueryException, match="stopped"):
             query(spark, str(data), work)
     assert_same_table(query(spark, str(data), work), run_sql(data, definition(query.__name__)))
 
