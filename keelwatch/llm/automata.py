@@ -50,15 +50,15 @@ def infer_automaton(examples: Iterable[str], significance: float = 0.01) -> Auto
             _fold(state, parent.next[symbol])
         else:
             settled[state] = len(settled)
-    return Automaton(
-        [
-            {
-                symbol: (settled.get(state.next.get(symbol), 0), math.log2(n / state.counts.total()))
-                for symbol, n in state.counts.items()
-            }
-            for state in settled
-        ]
-    )
+    return Automaton([_moves(state, settled) for state in settled])
+
+
+def _moves(state: _State, numbers: dict[_State, int]) -> dict[str, tuple[int, float]]:
+    total = state.counts.total()
+    return {
+        symbol: (numbers.get(state.next.get(symbol), 0), math.log2(count / total))
+        for symbol, count in state.counts.items()
+    }
 
 
 def _prefix_tree(examples: Iterable[str]) -> _State:
@@ -73,7 +73,7 @@ def _prefix_tree(examples: Iterable[str]) -> _State:
 
 
 def _compatible(settled: _State, tree: _State, reach: float) -> bool:
-    """Whether all frequencies agree within Hoeffding's bound, here and after every shared symbol."""
+    """Whether all frequencies agree within Hoeffding's bound, here and after shared symbols."""
     pairs = [(settled, tree)]
     while pairs:
         one, other = pairs.pop()

@@ -71,8 +71,9 @@ def verified_classes(
     classes = keep(link_classes(links, keep))
 
     seats = keep(_seats(followers, with_labels(payloads.drop("payload"), classes), keep))
-    gathered = ("collect_list(struct(node, label, chunk, payload)) AS members", "sum(bytes) AS bytes")
-    tiles = seats.join(payloads, "node").groupBy("bucket", "low", "high").agg(*exprs(*gathered))
+    members = "collect_list(struct(node, label, chunk, payload)) AS members"
+    by_tile = seats.join(payloads, "node").groupBy("bucket", "low", "high")
+    tiles = by_tile.agg(*exprs(members, "sum(bytes) AS bytes"))
     merges = keep(tiles.mapInArrow(partial(_verify_tiles, make_matcher), link_schema))
     return classes if merges.isEmpty() else keep(link_classes(links.union(merges), keep))
 

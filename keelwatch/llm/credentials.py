@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 from keelwatch.llm.arrays import code_points, slices
 from keelwatch.llm.automata import Automaton, infer_automaton
 from keelwatch.llm.corpus import texts, unwrapped, wrapped
+from keelwatch.operators.dedup import top_n_per_key
 
-# Each kind of secret with its pattern, whose last group is the secret, and its least length.
+_KEY_WORD = "(?i:password|passwd|secret|token|api_?key)"
+# Each kind of secret with its pattern, whose group is the secret, and its least length.
 RULES = {
-    "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+    "assign": (rf"""{_KEY_WORD}["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
     "access": (r"(AKIA[A-Z0-9]+)", 20),
     "hex": (r"([0-9a-f]{24,})", 24),
 }
@@ -65,7 +67,7 @@ _SPANS = "array<struct<kind: string, start: int, end: int, format: string, bits:
 
 @dataclass(frozen=True)
 class Formats:
-    """Each kind's automaton and lengths, and ordinary text as log2 probabilities of symbol pairs."""
+    """Each kind's automaton and lengths, and log2 probabilities of ordinary symbol pairs."""
 
     automata: dict[str, tuple[Automaton, range]]
     ordinary: np.ndarray
@@ -76,8 +78,11 @@ class Formats:
         The lead is over the likelier of two innocent readings: a word of this corpus, or a random
         number or string of no format.
         """
-        fitting = ((name, a) for name, (a, lengths) in self.automata.items() if len(token) in lengths)
-        likelihoods = ((automaton.log_likelihood(token), name) for name, automaton in fitting)
+        likelihoods = (
+            (automaton.log_likelihood(token), name)
+            for name, (automaton, lengths) in self.automata.items()
+            if len(token) in lengths
+        )
         best, name = max(likelihoods, default=(-math.inf, ""))
         as_random = -(len(token) + 1) * math.log2(11 if token.isdigit() else _SYMBOLS)
         if best - as_random < min_bits:
@@ -130,9 +135,9 @@ def learn_formats(
     if labelled is None:
         labelled = labelled_by_rules(docs).unionByName(published_examples(docs.sparkSession))
     usable = labelled.where(f"kind IS NOT NULL AND length(value) <= {max_example_chars}")
-    draw = F.expr("row_number() OVER (PARTITION BY kind ORDER BY xxhash64(value), value)")
-    drawn = usable.select("kind", "value").distinct().withColumn("draw", draw)
-    samples = drawn.where(f"draw <= {max_examples}").groupBy("kind").agg(F.collect_list("value"))
+    distinct = usable.select("kind", "value").distinct()
+    drawn = top_n_per_key(distinct, ["kind"], "xxhash64(value), value", max_examples)
+    samples = drawn.groupBy("kind").agg(F.collect_list("value"))
     automata = {
         kind: (infer_automaton(values), range(min(map(len, values)), max(map(len, values)) + 1))
         for kind, values in sorted(samples.collect())

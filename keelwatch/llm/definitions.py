@@ -1,4 +1,4 @@
-"""Brute-force SQL for DuckDB, over views named like the tables, that the queries are tested against."""
+"""Brute-force SQL that the queries are tested against: for DuckDB, over views of the tables."""
 
 NEAREST_VECTORS_SQL = """
 WITH vectors AS (

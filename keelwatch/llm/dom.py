@@ -92,7 +92,8 @@ class _PageReader(HTMLParser):
                 self._after_break = True
             return
         if tag in _BLOCKS and not self._open_tags["template"]:
-            while (block := self._stack[self._stack[-1].block_depth]).tag in ("p", *_ENDS.get(tag, ())):
+            ended = "p", *_ENDS.get(tag, ())
+            while (block := self._stack[self._stack[-1].block_depth]).tag in ended:
                 self._close(block.block_depth)
 
         given, outer = dict(attrs), self._stack[-1]

@@ -7,6 +7,7 @@ segments, so one segment of the shorter string occurs intact, and near its place
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.llm.arrays import GOLDEN, code_points, mix, slices
+from keelwatch.llm.arrays import GOLDEN, Lists, code_points, mix, slices
 from keelwatch.llm.buckets import verified_classes
 from keelwatch.sources.scratch import Keep
 
@@ -55,34 +56,37 @@ def edit_classes(strings: DataFrame, tolerance: Tolerance, keep: Keep) -> DataFr
     return verified_classes(followers, strings, partial(Strings, tolerance), keep)
 
 
-def _windows(edits: int, longer_by: int) -> list[tuple[int, int]]:
-    """Each segment with the shifts at which to seek it: the paper's multi-match-aware selection."""
-    return [
-        (segment, shift)
-        for segment in range(edits + 1)
-        for shift in range(-segment, segment + 1)
-        if abs(longer_by - shift) <= edits - segment
-    ]
-
-
 def _keys(tolerance: Tolerance, probing: bool, batches) -> Iterator[pa.RecordBatch]:
-    """Hash ``(length, segment number, content)`` of own segments, or of all that could match."""
     for batch in slices(batches, "payload"):
-        strings, nodes = code_points(batch["payload"]), batch["node"].to_numpy()
-        substrings, buckets, holders = _Substrings(strings.values), [], []
-        for edits in range(1, tolerance.max_edits + 1):
-            for longer_by in range(edits + 1 if probing else 1):
-                rows = np.flatnonzero(tolerance.edits(strings.sizes() - longer_by) == edits)
-                length = strings.sizes()[rows] - longer_by
-                cuts = strings.offsets[rows] + np.arange(edits + 2)[:, None] * length // (edits + 1)
-                for segment, shift in _windows(edits, longer_by):
-                    if probing or shift == 0:
-                        content = substrings.hashes(cuts[segment] + shift, cuts[segment + 1] + shift)
-                        slot = length * (tolerance.max_edits + 1) + segment
-                        buckets.append(mix(content + mix(slot.view(np.uint64))).view(np.int64))
-                        holders.append(nodes[rows])
-        if buckets:
-            yield pa.record_batch({"bucket": np.concatenate(buckets), "node": np.concatenate(holders)})
+        if found := list(_segments(code_points(batch["payload"]), tolerance, probing)):
+            rows, keys = map(np.concatenate, zip(*found))
+            yield pa.record_batch({"bucket": keys.view(np.int64), "node": batch["node"].take(rows)})
+
+
+def _segments(
+    strings: Lists, tolerance: Tolerance, probing: bool
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows with a hash of ``(length, segment number, content)`` for each of their own segments.
+
+    When ``probing``, also for each substring that a string up to ``max_edits`` shorter could have
+    as a segment.
+    """
+    substrings = _Substrings(strings.values)
+    for edits in range(1, tolerance.max_edits + 1):
+        for longer_by in range(edits + 1 if probing else 1):
+            rows = np.flatnonzero(tolerance.edits(strings.sizes() - longer_by) == edits)
+            length = strings.sizes()[rows] - longer_by
+            cuts = strings.offsets[rows] + np.arange(edits + 2)[:, None] * length // (edits + 1)
+            for segment, (starts, ends) in enumerate(pairwise(cuts)):
+                slot = mix((length * (tolerance.max_edits + 1) + segment).view(np.uint64))
+                for shift in _shifts(edits, longer_by, segment) if probing else [0]:
+                    yield rows, mix(slot + substrings.hashes(starts + shift, ends + shift))
+
+
+def _shifts(edits: int, longer_by: int, segment: int) -> range:
+    """Where to seek a segment, relative to its place: the paper's multi-match-aware selection."""
+    after = edits - segment
+    return range(max(-segment, longer_by - after), min(segment, longer_by + after) + 1)
 
 
 class _Substrings:

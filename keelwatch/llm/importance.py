@@ -18,10 +18,10 @@ MAIN_SHARE = 0.6
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright disqus "
-    "footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
-    "promo related replies reply respond share sharing sidebar signup social sponsor sponsored "
-    "subscribe toolbar widget".split()
+    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
+    "disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pager "
+    "pagination popup promo related replies reply respond share sharing sidebar signup social "
+    "sponsor sponsored subscribe toolbar widget".split()
 )
 # Labels may well be the same on every page, so they stay or go with the text around them.
 _LABELS = frozenset("caption dt h2 h3 h4 h5 h6 summary th thead".split())
@@ -96,7 +96,7 @@ def _side_branches(nodes: Sequence[Branch], kept: list[bool], weight: list[float
         if kept[at]:
             children[node.parent].append(at)
     titled = _holders(nodes, [stays and _is_title(node) for node, stays in zip(nodes, kept)])
-    declared = _holders(nodes, [node.tag == "article" and titled[at] for at, node in enumerate(nodes)])
+    declared = _holders(nodes, [has and node.tag == "article" for node, has in zip(nodes, titled)])
 
     def family(at: int) -> tuple:
         """Sections, and siblings of one class, are parts of the same text."""

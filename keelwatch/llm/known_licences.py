@@ -42,7 +42,7 @@ _CREATIVE_COMMONS = {
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """``(licence, text)`` under SPDX identifiers. Add rows, such as the whole SPDX list, at will."""
+    """``(licence, text)`` under SPDX identifiers. More rows can be added to it."""
     names = _names()
     openings = [""] + [f"This {subject} is " for subject in _SUBJECTS]
     rows = [("LicenseRef-All-Rights-Reserved", "All rights reserved.")]

@@ -41,22 +41,19 @@ SPELLINGS = {
     "willful": "wilful",
 }
 
-# These patterns keep to what Java and RE2 share. Marks are whatever opens a comment or a bullet.
+# Whatever opens a comment or a bullet.
 _MARKS = r"[^\pL\pN\n]*"
-_RESERVED = rf"(?:\n{_MARKS}(?i:all rights reserved))?"
-COPYRIGHT_LINE = (
-    rf"\n{_MARKS}(?:©|\([cC]\) *\d{{4}}|(?i:copyright):? *(?:©|\([cC]\)|[\d<\[])|Copyright \p{{Lu}})"
-    rf"[^\n]{{0,200}}{_RESERVED}"
-)
-LIST_NUMBER = rf"\n{_MARKS}(?:\d\d?|[a-zA-Z])[.)][ \t]"
-PUNCTUATION = r"[^\pL\pN]+"
-PARAGRAPH_BREAK = r"\n[^\pL\pN]*\n"
+_CLAIM = r"©|\([cC]\) *\d{4}|(?i:copyright):? *(?:©|\([cC]\)|[\d<\[])|Copyright \p{Lu}"
+_COPYRIGHT_LINE = rf"\n{_MARKS}(?:{_CLAIM})[^\n]*(?:\n{_MARKS}(?i:all rights reserved))?"
+_LIST_NUMBER = rf"\n{_MARKS}(?:\d\d?|[a-zA-Z])[.)][ \t]"
+_PUNCTUATION = r"[^\pL\pN]+"
+_PARAGRAPH_BREAK = r"\n[^\pL\pN]*\n"
 
 
 def canonical(text: Column | str) -> Column:
     """The letters and digits of a text that make it the licence it is."""
-    body = F.regexp_replace(F.concat(F.lit("\n"), text), f"{COPYRIGHT_LINE}|{LIST_NUMBER}", "")
-    body = F.regexp_replace(F.replace(F.lower(body), F.lit("&"), F.lit("and")), PUNCTUATION, "")
+    body = F.regexp_replace(F.concat(F.lit("\n"), text), f"{_COPYRIGHT_LINE}|{_LIST_NUMBER}", "")
+    body = F.regexp_replace(F.replace(F.lower(body), F.lit("&"), F.lit("and")), _PUNCTUATION, "")
     for variant, spelling in SPELLINGS.items():
         body = F.replace(body, F.lit(variant), F.lit(spelling))
     return body
@@ -80,7 +77,7 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     usable = known.where(F.col("licence").isNotNull() & (canonical("text") != ""))
     digests = usable.select(canonical_digest("text").alias("digest"), "licence").distinct()
 
-    passages = F.concat(F.array("text"), F.split("text", PARAGRAPH_BREAK), F.split("text", "\n"))
+    passages = F.concat(F.array("text"), F.split("text", _PARAGRAPH_BREAK), F.split("text", "\n"))
     passages = keyed_texts(docs).select("key", F.array_distinct(passages).alias("passages"))
     passages = passages.select("key", F.posexplode("passages").alias("place", "passage"))
     hashed = passages.select("key", "place", canonical_digest("passage").alias("digest"))

@@ -146,7 +146,8 @@ class ShingleSets:
     def could_match(self, left: np.ndarray | int, right: np.ndarray) -> np.ndarray:
         """Whether the bitmaps leave room for enough overlap."""
         flipped = np.bitwise_count(self._bitmaps[left] ^ self._bitmaps[right])
-        unshared, total = flipped.sum(axis=1, dtype=np.int64), self._sizes[left] + self._sizes[right]
+        unshared = flipped.sum(axis=1, dtype=np.int64)
+        total = self._sizes[left] + self._sizes[right]
         return 100 * (total - unshared) >= self._percent * (total + unshared)
 
     def matches(self, left: int, right: int) -> bool:

@@ -40,9 +40,8 @@ def cut_pieces(
         "*", "size(ids) AS size", f"size(ids) - size(ids) % {capacity} AS whole"
     )
     of_rest = F.from_json(F.lit(json.dumps(cuts)), "array<array<int>>")[F.expr("size - whole")]
-    bounds = F.concat(
-        F.expr(f"sequence(0, whole, {capacity})"), F.transform(of_rest, lambda at: at + F.col("whole"))
-    )
+    in_rest = F.transform(of_rest, lambda cut: F.col("whole") + cut)
+    bounds = F.concat(F.expr(f"sequence(0, whole, {capacity})"), in_rest)
     spans = "inline(arrays_zip(bounds, slice(bounds, 2, size(bounds)))) AS (start, end)"
     pieces = sized.withColumn("bounds", bounds).selectExpr("doc_id", "ids", "size", spans)
     return pieces.where("end IS NOT NULL").selectExpr(
@@ -82,10 +81,15 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     counts = dict(numbered.groupBy("size_class").count().collect())
     plan = small_frame(spark, _plan_sequences(counts, capacity), StructType.fromDDL(_PLAN))
     ranked = with_running(
-        numbered.drop("row"), ["size_class"], slice_by="worker", order_by="piece", combine="sum", value="1L"
+        numbered.drop("row"),
+        ["size_class"],
+        slice_by="worker",
+        order_by="piece",
+        combine="sum",
+        value="1L",
     ).selectExpr("piece", "length", "size_class", "coalesce(before, 0) AS rank")
     sequence = "if(rank < in_full_sequences, first_sequence + rank DIV size_class, last_sequence)"
-    placed = ranked.join(F.broadcast(plan), "size_class").withColumn("sequence_id", F.expr(sequence))
+    placed = ranked.join(F.broadcast(plan), "size_class").selectExpr("*", f"{sequence} sequence_id")
     offset = "sum(length) OVER (PARTITION BY sequence_id ORDER BY piece) - length AS offset"
     places = placed.selectExpr("piece", "sequence_id", offset)
 
@@ -117,7 +121,7 @@ def _plan_sequences(counts: Mapping[int, int], capacity: int) -> list[dict]:
 
 
 def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
-    """A row per ``sequence_id``: its padded ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
+    """A row per ``sequence_id``: padded ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
     in_order = "sort_array(collect_list(struct(offset, doc_id, length, ids))) AS pieces"
     padding = f"array_repeat({pad_id}, {capacity} - size(flatten(pieces.ids)))"
     return (

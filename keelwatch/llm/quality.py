@@ -35,7 +35,7 @@ class Features:
     word_weight: int = 4
 
     def of(self, strings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-        """For each family of features, the text and the bucket of every occurrence, and a weight."""
+        """For each family of features, the text and bucket of every occurrence, and a weight."""
         for families, weight in (self._words(strings), self.word_weight), (self._grams(strings), 1):
             for owners, hashes in families:
                 yield owners, (hashes >> 64 - self.bits).view(np.int64), weight
@@ -66,7 +66,10 @@ class Features:
 
 @dataclass(frozen=True)
 class Training:
-    """The model is fitted on a hash sample of at most ``max_examples`` texts and ``max_bytes``."""
+    """The model is fitted on a hash sample of at most ``max_examples`` texts and ``max_bytes``.
+
+    No single text may take over a quarter of those bytes. Scoring has no such bounds.
+    """
 
     max_examples: int = 6000
     max_bytes: int = 24 << 20
@@ -127,7 +130,7 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     targets = valid.groupBy("doc_id").agg(F.avg("quality").alias("quality"))
     keyed = texts(docs).select("doc_id", document_key(), "text")
     sized = keyed.select("doc_id", "key", F.octet_length("text").alias("bytes")).distinct()
-    labelled = join_on(sized.where(f"bytes <= {training.max_bytes}"), targets, ["doc_id"])
+    labelled = join_on(sized.where(f"bytes <= {training.max_bytes // 4}"), targets, ["doc_id"])
     drawn = labelled.orderBy(F.xxhash64("key"), "key").limit(training.max_examples).toArrow()
     drawn = drawn.filter(np.cumsum(drawn["bytes"].to_numpy(), dtype=np.int64) <= training.max_bytes)
     drawn = drawn.select(["key", "quality"]).append_column("draw", pa.array(np.arange(len(drawn))))

@@ -62,7 +62,7 @@ def _crc32(column: str) -> Column:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the rules' finds."""
+    """Each document's secrets as ``kind:start:end``, and counts and a digest of the rules' own."""
     docs = read_corpus(spark, data_dir)
     found = credentials.find_secrets(docs, credentials.learn_formats(docs))
 
@@ -111,7 +111,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near-duplicates by four-word shingles, and whether it is kept."""
-    return minhash.near_duplicates(read_corpus(spark, data_dir), minhash.Similarity(shingle_words=4))
+    similarity = minhash.Similarity(shingle_words=4)
+    return minhash.near_duplicates(read_corpus(spark, data_dir), similarity)
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,7 @@ def top_k(
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    typed = rows.selectExpr("CAST(vec_id AS long) AS vec_id", "CAST(vector AS array<long>) AS vector")
+    typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     bounded = f"aggregate(vector, 0D, (sum, x) -> sum + pow(x, 2)) <= {_MAX_SQUARED_LENGTH}D"
     usable = typed.where(f"vec_id IS NOT NULL AND {bounded}")
     return usable.groupBy("vec_id").agg(F.max("vector").alias("vector"))

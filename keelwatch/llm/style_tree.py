@@ -25,7 +25,7 @@ from keelwatch.sources.scratch import materialize, workspace
 
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 _PHRASE_END = re.compile(r"[.!?|·•] ")
-_NO_DIGITS = b"0123456789"
+_DIGITS = b"0123456789"
 
 _SURVEYED = """
     site long, layout long, content long,
@@ -76,10 +76,9 @@ def _style_tree(surveyed: DataFrame) -> DataFrame:
         )
     )
     phrases = surveyed.select(F.inline("phrases")).groupBy("node", "phrase")
-    phrases = phrases.agg(*exprs("count(*) AS pages", "sum(chars) AS chars", "sum(unlinked) unlinked"))
-    content = phrases.groupBy("node").agg(
-        *exprs("sum(chars) chars", "sum(unlinked) unlinked", "sum(unlinked * ln(pages)) AS entropy")
-    )
+    sums = exprs("sum(chars) AS chars", "sum(unlinked) AS unlinked")
+    phrases = phrases.agg(*sums, F.expr("count(*) AS pages"))
+    content = phrases.groupBy("node").agg(*sums, F.expr("sum(unlinked * ln(pages)) AS entropy"))
     # Rounding keeps the order of summation from deciding anything.
     return join_on(presentation.join(content, "node", "left"), sites, ["site"]).selectExpr(
         "node",
@@ -123,13 +122,16 @@ def _survey(site: int, html: str) -> dict:
         node, unlinked = ids[at], 1 - link_chars / len(text)
         for phrase in _PHRASE_END.split(text):
             # Dates and counters change within what is otherwise the same notice.
-            key = node, _hash(phrase.encode().translate(None, _NO_DIGITS) or phrase)
+            key = node, _hash(phrase.encode().translate(None, _DIGITS) or phrase)
             phrases[key] = *key, len(phrase), len(phrase) * unlinked
     return {
         "site": site,
         "layout": _hash(repr(ids)),
         "content": _hash("\n".join(block.text for block in blocks)),
-        "nodes": [(at, n.parent, n.tag, n.names, _hash(repr(n.style))) for at, n in zip(ids, nodes)],
+        "nodes": [
+            (node_id, node.parent, node.tag, node.names, _hash(repr(node.style)))
+            for node_id, node in zip(ids, nodes)
+        ],
         "phrases": list(phrases.values()),
     }
 

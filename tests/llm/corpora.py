@@ -19,7 +19,8 @@ def prose(seed: int, words: int) -> str:
     """Invented words, the same for the same seed."""
     chance = random.Random(seed)
     syllables = "an ble er ing on re sh st th tion wh ñe çu".split()
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    drawn = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 LONG_TEXT = prose(0, 250_000)

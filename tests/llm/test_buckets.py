@@ -41,13 +41,15 @@ def classes_of_neighbours(spark, keep, members: list[tuple[int, int]]) -> set[fr
     rows = [(bucket, node, str(number)) for node, (bucket, number) in enumerate(members)]
     table = frame(spark, "bucket long, node long, payload string", rows)
     followers = buckets.followers_of(table.drop("payload"), keep)
-    return groups(buckets.verified_classes(followers, table.drop("bucket"), Neighbours, keep).collect())
+    classes = buckets.verified_classes(followers, table.drop("bucket"), Neighbours, keep)
+    return groups(classes.collect())
 
 
 def test_a_bucket_of_many_chunks_loses_no_link(spark, keep, monkeypatch):
     monkeypatch.setattr(buckets, "CHUNK_MEMBERS", 8)
     draw = random.Random(1).randrange
-    members = [(0, 50)] * 30 + [(draw(2), draw(120)) for _ in range(160)] + [(7, 1), (7, 9), (7, 10)]
+    members = [(0, 50)] * 30 + [(draw(2), draw(120)) for _ in range(160)]
+    members += [(7, 1), (7, 9), (7, 10)]
     expected = least_connected(members, lambda a, b: a[0] == b[0] and abs(a[1] - b[1]) <= 1)
     assert classes_of_neighbours(spark, keep, members) == groups(enumerate(expected))
 

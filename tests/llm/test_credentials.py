@@ -66,7 +66,8 @@ def test_inferred_formats_find_unannounced_secrets_and_spare_other_tokens(spark)
     bare += [("github_token", f"ghp_{made_up(n, ALPHANUMERIC, 36)}") for n in range(20)]
     innocent = [prose(1, 40).replace(" ", "")[:21], made_up(2, ALPHANUMERIC, 40), "4" * 21]
     innocent += ["/usr/share/some/long/path", "AbstractSingletonProxy", "INTERNATIONALISATION"]
-    docs = documents(spark, enumerate([f"see {token}." for _, token in bare] + innocent + announced))
+    leaks = [f"see {token}." for _, token in bare]
+    docs = documents(spark, enumerate(leaks + innocent + announced))
 
     found = secrets_in(docs, learn_formats(docs))
     assert [found.pop(doc_id) for doc_id in range(len(bare))] == [[secret] for secret in bare]

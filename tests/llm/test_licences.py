@@ -18,7 +18,8 @@ MIT, BSD = ((TEXTS / f"{name}.txt").read_text() for name in ("MIT", "BSD-3-Claus
 def own_catalogue(spark):
     # Made-up licences.
     rows = [("Own", "Do as you like."), ("Own", "do as you like"), ("Alias", "DO AS YOU LIKE")]
-    return frame(spark, "licence string, text string", [*rows, ("Blank", " - "), (None, "one text")])
+    unusable = [("Blank", " - "), (None, "one text"), ("Lost", None)]
+    return frame(spark, "licence string, text string", rows + unusable)
 
 
 def test_canonical_text(spark):

@@ -20,11 +20,13 @@ def test_documents_can_be_read_back_from_their_sequences(spark, capacity):
     docs = {n: chance.choices(range(1, 50_000), k=length) for n, length in enumerate(lengths)}
     pieces = cut_pieces(with_clashes(frame(spark, ENCODED, docs.items())), capacity, END)
     placed = place_pieces(with_clashes(pieces.repartition(5)), capacity)
-    sequences = {row.sequence_id: row for row in assemble_sequences(placed, capacity, PAD).collect()}
+    assembled = assemble_sequences(placed, capacity, PAD)
+    sequences = {row.sequence_id: row for row in assembled.collect()}
 
     read = {doc_id: [] for doc_id in docs}
     for piece in placed.drop("ids").orderBy("start").collect():
-        assert (piece.start, piece.doc_tokens) == (len(read[piece.doc_id]), lengths[piece.doc_id] + 1)
+        assert piece.start == len(read[piece.doc_id])
+        assert piece.doc_tokens == lengths[piece.doc_id] + 1
         read[piece.doc_id] += sequences[piece.sequence_id].ids[piece.offset :][: piece.length]
     assert read == {doc_id: [*ids, END] for doc_id, ids in docs.items()}
     assert sorted(sequences) == list(range(len(sequences)))

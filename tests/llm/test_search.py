@@ -21,7 +21,8 @@ def test_the_index_finds_the_exact_best_with_ties_to_the_first(spread):
     for query in [*vectors[:80], np.zeros(12, np.int64)]:
         rows, scores, _ = index.search(query, 7)
         expected = np.argsort(-vectors @ query, kind="stable")[:7]
-        assert (rows.tolist(), scores.tolist()) == (expected.tolist(), list(vectors[expected] @ query))
+        assert np.array_equal(rows, expected)
+        assert np.array_equal(scores, vectors[expected] @ query)
 
 
 def test_a_search_stops_before_the_low_impacts():
@@ -37,8 +38,9 @@ def test_shards_and_blocks_give_the_result_of_brute_force(spark):
     found = top_k(rows.where("vec_id % 7 = 0"), rows, 4, shard_rows=45, block_rows=10)
     expected = []
     for asked in range(0, 200, 7):
-        ranked = sorted((-score, n) for n, score in enumerate(vectors @ vectors[asked]) if n != asked)
-        expected += [(asked, rank, n, -score) for rank, (score, n) in enumerate(ranked[:4], start=1)]
+        scores = vectors @ vectors[asked]
+        ranked = [n for n in np.argsort(-scores, kind="stable") if n != asked]
+        expected += [(asked, rank, n, scores[n]) for rank, n in enumerate(ranked[:4], start=1)]
     assert bag(found) == bag(expected)
 
 

@@ -33,7 +33,7 @@ def test_likeness_falls_with_the_share_of_a_whole_long_text_that_is_replaced(spa
     others = [LONG_TEXT, LONG_TEXT + " " + numbers[:100_000], LONG_TEXT + " " + numbers, numbers]
     pairs = frame(spark, "one string, other string", [(LONG_TEXT, other) for other in others])
     prints = pairs.select(*(fingerprint(name).alias(name) for name in pairs.columns))
-    same, near, half, unrelated = (row[0] for row in prints.select(likeness("one", "other")).collect())
+    same, near, half, unrelated = prints.select(likeness("one", "other")).toArrow()[0].to_pylist()
     assert 1 == same > near > half > unrelated == pytest.approx(0.5, abs=0.15)
 
 

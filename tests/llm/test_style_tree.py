@@ -19,11 +19,13 @@ TEMPLATES = {
         <h1>{title}</h1><div class="entry">{body}</div><div class="comment-list"><p>{other}</div>
         </div><div class="sidebar">{other}</div></div><div class="cookie">{fixed}</div>""",
     "opaque": """<div>{menu}</div><div>{fixed}</div><div><div><h1>{title}</h1>{body}
-        <p class="q">{fixed} 2031-01-{number}</p></div><div><p>{other}</div></div><div>{other}</div>""",
+        <p class="q">{fixed} 2031-01-{number}</p></div><div><p>{other}</div></div>
+        <div>{other}</div>""",
     "tables": """<form><table><tr><td colspan=2>{fixed}<tr><td>{menu}<td><h1>{title}</h1>{body}
         <td>{other}<tr><td>{fixed}</table></form>""",
     "flat": """{menu}<div>{fixed}</div><h1>{title}</h1>{body}<div class="x">{fixed}</div>""",
-    "long_notice": """<div><p>{fixed} {fixed}. {long_fixed}</div><div><h1>{title}</h1>{body}</div>""",
+    "long_notice": """<div><p>{fixed} {fixed}. {long_fixed}</div>
+        <div><h1>{title}</h1>{body}</div>""",
 }
 
 
