@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelwatch.llm import credentials, lines, minhash, packing, quality, queries
 from keelwatch.llm.corpus import read_corpus
-from keelwatch.sources.scratch import materialize
+from keelwatch.sources.scratch import materialize, workspace
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +48,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a folder."""
-    rows = read_corpus(spark, sf_dir)
-    for name, stage in STAGES:
-        rows = materialize(stage(spark, rows, sf_dir), name)
-    return rows
+    *filters, (last_name, last_stage) = STAGES
+    docs = read_corpus(spark, sf_dir)
+    with workspace(spark, "pipeline") as keep:
+        for _, stage in filters:
+            docs = keep(stage(spark, docs, sf_dir))
+        return materialize(last_stage(spark, docs, sf_dir), last_name)
