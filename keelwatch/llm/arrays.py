@@ -50,11 +50,14 @@ def rows_as_lists(matrix: np.ndarray) -> pa.ListArray:
 def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into about ``SLICE_BYTES``, which bounds working memory.
 
-    ``column`` holds each row's text, or its size in bytes.
+    ``column`` holds each row's text, its list of numbers, or its size in bytes.
     """
     for batch in batches:
-        held = batch[column]
-        sizes = held if pa.types.is_integer(held.type) else pc.binary_length(held)
+        sizes = batch[column]
+        if pa.types.is_list(sizes.type):
+            sizes = pc.multiply(sizes.value_lengths().fill_null(0), sizes.type.value_type.byte_width)
+        elif not pa.types.is_integer(sizes.type):
+            sizes = pc.binary_length(sizes)
         firsts = np.unique(offsets_of(sizes)[:-1] // SLICE_BYTES, return_index=True)[1]
         for start, end in pairwise([*firsts, batch.num_rows]):
             yield batch.slice(start, end - start)

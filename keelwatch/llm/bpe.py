@@ -16,18 +16,16 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
-from keelwatch.llm.arrays import offsets_of
+from keelwatch.llm.arrays import Lists, offsets_of, slices
 from keelwatch.llm.corpus import texts
 from keelwatch.llm.vocabulary import Vocabulary, split_words
-from keelwatch.operators.joins import join_on
 from keelwatch.sources.scratch import materialize, workspace
 
 MAX_HEAD_WORDS = 1 << 20
 MAX_HEAD_WORD_BYTES = 32
 
-_KEY = ["doc_id", "text_hash"]
+_KEY = "key struct<doc_id: long, text_hash: long>"
 
 
 def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -57,16 +55,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, head_words: int = MAX_HEAD_W
     by_frequency = table.where(in_head).toArrow().sort_by([("count", "descending")])
     head = docs.sparkSession.sparkContext.broadcast(by_frequency.select(["word", "ids"]))
 
-    words = split_words("text", vocabulary).alias("words")
-    split = texts(docs).select("doc_id", F.xxhash64("text").alias("text_hash"), words)
-    ranked = split.mapInArrow(
-        partial(_rank_words, head),
-        "doc_id long, text_hash long, ranks binary, rare array<struct<position: int, word: string>>",
-    )
-    rare = ranked.select(*_KEY, F.inline_outer("rare"))
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+    split = texts(docs).select(key, split_words("text", vocabulary).alias("words"))
+    ranked = split.mapInArrow(partial(_rank_words, head), f"{_KEY}, ranks binary, rare array<string>")
+    # Both uses take every column, so they share this shuffle and the texts are split only once.
+    ranked = ranked.repartition("key")
+    rare = ranked.mapInArrow(_list_rare_words, f"{_KEY}, position long, word string")
     rare = rare.join(table.where(f"NOT ({in_head})"), "word")
-    rare = rare.groupBy(*_KEY).agg(F.collect_set(F.struct("position", "ids")).alias("rare"))
-    whole = join_on(ranked.drop("rare"), rare, _KEY, "left").drop("text_hash")
+    rare = rare.groupBy("key").agg(F.collect_set(F.struct("position", "ids")).alias("encoded"))
+    whole = ranked.join(rare, "key", "left")
     return whole.mapInArrow(partial(_gather_ids, head), "doc_id long, ids array<int>")
 
 
@@ -83,36 +80,46 @@ def _head_condition(table: DataFrame, head_words: int) -> str:
 
 
 def _rank_words(head: Broadcast, batches) -> Iterator[pa.RecordBatch]:
-    """Replace each word by its rank in the head, from 1; a rare word gets 0 and is listed."""
+    """Replace each word by its rank in the head, from 1; a rare word gets 0 and is kept aside."""
     for batch in batches:
         words, offsets = batch["words"].flatten(), offsets_of(batch["words"].value_lengths())
         ranks = pc.index_in(words, head.value["word"]).fill_null(-1).to_numpy() + 1
-        # UTF-8 is a ready-made code of variable length, in which frequent words take one byte.
-        spelled = ranks.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
-        packed = [spelled[a:b].encode("utf-8", "surrogatepass") for a, b in pairwise(offsets)]
-
         missing = np.flatnonzero(ranks == 0)
-        bounds = np.searchsorted(missing, offsets)
-        positions = (missing - np.repeat(offsets[:-1], np.diff(bounds))).astype(np.int32)
-        rare = pa.StructArray.from_arrays([positions, words.take(missing)], ["position", "word"])
-        yield (
-            batch.select(_KEY)
-            .append_column("ranks", pa.array(packed, pa.binary()))
-            .append_column("rare", pa.ListArray.from_arrays(bounds, rare))
-        )
+        rare = pa.ListArray.from_arrays(np.searchsorted(missing, offsets), words.take(missing))
+        yield pa.record_batch({"key": batch["key"], "ranks": _pack(Lists(ranks, offsets)), "rare": rare})
 
 
-def _gather_ids(head: Broadcast, batches) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        spelled = [packed.decode("utf-8", "surrogatepass") for packed in batch["ranks"].to_pylist()]
-        offsets = offsets_of([len(ranks) for ranks in spelled])
-        rows = np.frombuffer("".join(spelled).encode("utf-32-le", "surrogatepass"), "<i4") - 1
+def _pack(ranks: Lists) -> pa.Array:
+    """UTF-8 is a ready-made code of variable length, in which frequent words take one byte."""
+    each = (ranks.values[start:end].astype("<i4") for start, end in pairwise(ranks.offsets))
+    spelled = (str(values, "utf-32-le", "surrogatepass") for values in each)
+    return pa.array([text.encode("utf-8", "surrogatepass") for text in spelled], pa.binary())
+
+
+def _unpack(packed: pa.Array) -> Lists:
+    spelled = [ranks.decode("utf-8", "surrogatepass") for ranks in packed.to_pylist()]
+    ranks = np.frombuffer("".join(spelled).encode("utf-32-le", "surrogatepass"), "<i4")
+    return Lists(ranks, offsets_of([len(text) for text in spelled]))
+
+
+def _list_rare_words(batches) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "ranks"):
+        ranks = _unpack(batch["ranks"])
+        missing = np.flatnonzero(ranks.values == 0)
+        owners = np.repeat(np.arange(batch.num_rows), batch["rare"].value_lengths())
+        columns = batch["key"].take(owners), missing - ranks.offsets[owners], batch["rare"].flatten()
+        yield pa.record_batch(list(columns), ["key", "position", "word"])
+
 
-        positions, rare_ids = batch["rare"].flatten().flatten()
-        starts = np.repeat(offsets[:-1], batch["rare"].value_lengths().fill_null(0))
+def _gather_ids(head: Broadcast, batches) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "ranks"):
+        ranks, (positions, rare_ids) = _unpack(batch["ranks"]), batch["encoded"].flatten().flatten()
+        starts = np.repeat(ranks.offsets[:-1], batch["encoded"].value_lengths().fill_null(0))
+        rows = ranks.values - 1
         rows[starts + positions.to_numpy()] = head.value.num_rows + np.arange(len(rare_ids))
-        known = pa.concat_arrays([*head.value["ids"].chunks, rare_ids])
-        yield batch.select(["doc_id"]).append_column("ids", _by_document(known.take(rows), offsets))
+        word_ids = pa.concat_arrays([*head.value["ids"].chunks, rare_ids]).take(rows)
+        doc_ids, _ = batch["key"].flatten()
+        yield pa.record_batch({"doc_id": doc_ids, "ids": _by_document(word_ids, ranks.offsets)})
 
 
 def _by_document(word_ids: pa.ListArray, word_offsets: np.ndarray) -> pa.ListArray:
@@ -142,40 +149,24 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Other columns are passed on, apart from an earlier ``text``. Null and unknown ids are skipped,
     a null list is empty, and bytes that are not valid UTF-8 become U+FFFD.
+
+    Ids are hash-joined to the broadcast table of pieces in Arrow, where they stay in their lists.
+    As rows of their own they would double the cost of a round trip, and need regrouping.
     """
     pieces = {**vocabulary.pieces, **{s.encode(): i for s, i in vocabulary.specials.items()}}
-    table = pa.table({"id": pa.array(pieces.values(), pa.int32()), "piece": list(pieces)})
-    by_id = F.broadcast(encoded.sparkSession.createDataFrame(table))
-
-    carried = F.struct("*").withField("text", F.lit(True)).dropFields("ids")
-    tokens = encoded.select(carried.alias("row"), "ids").select(
-        "row", F.posexplode_outer("ids").alias("position", "id")
-    )
-    # A broadcast join keeps the order of its rows, so a text's pieces need no shuffle to meet.
-    spelled = tokens.join(by_id, "id", "left").selectExpr("if(position > 0, NULL, row) row", "piece")
-    schema = StructType([spelled.schema["row"]]).add("text", StringType())
-    decoded = spelled.mapInArrow(_concatenate_pieces, schema)
-    return decoded.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
-
-
-def _concatenate_pieces(batches) -> Iterator[pa.RecordBatch]:
-    """Join each run of pieces that begins with a ``row``. A run may span batches."""
-    open_row, text = None, bytearray()
-    for batch in batches:
-        pieces, begins = batch["piece"].fill_null(b""), batch["row"].is_valid()
-        cuts = np.r_[0, np.flatnonzero(begins), len(pieces)]
-        ending, *runs = pc.binary_join(pa.ListArray.from_arrays(cuts, pieces), b"").to_pylist()
-        text += ending
-        if runs:
-            rows = batch["row"].filter(begins)
-            if open_row is not None:
-                rows, runs = pa.concat_arrays([open_row, rows]), [text, *runs]
-            yield _decoded(rows[:-1], runs[:-1])
-            open_row, text = rows[-1:], bytearray(runs[-1])
-    if open_row is not None:
-        yield _decoded(open_row, [text])
-
-
-def _decoded(rows: pa.Array, runs: list[bytes]) -> pa.RecordBatch:
-    strings = pa.array([run.decode(errors="replace") for run in runs], pa.string())
-    return pa.record_batch({"row": rows, "text": strings})
+    table = pa.record_batch({"id": pa.array(pieces.values(), pa.int32()), "piece": list(pieces)})
+    shared = encoded.sparkSession.sparkContext.broadcast(table)
+
+    @F.arrow_udf("string")
+    def spelled(lists: pa.Array) -> pa.Array:
+        parts = slices([pa.record_batch({"ids": lists})], "ids")
+        return pa.concat_arrays([_join_pieces(part["ids"], shared.value) for part in parts])
+
+    return encoded.withColumn("text", spelled("ids")).drop("ids")
+
+
+def _join_pieces(lists: pa.ListArray, table: pa.RecordBatch) -> pa.Array:
+    matched = table["piece"].take(pc.index_in(lists.flatten(), table["id"])).fill_null(b"")
+    by_text = pa.ListArray.from_arrays(offsets_of(lists.value_lengths().fill_null(0)), matched)
+    spelled = pc.binary_join(by_text, b"").to_pylist()
+    return pa.array([text.decode(errors="replace") for text in spelled], pa.string())
