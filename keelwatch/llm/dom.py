@@ -12,8 +12,8 @@ CONTAINERS = frozenset(
     "table tbody td tfoot tr".split()
 )
 # Elements of running text. Like siblings are one node, however many a page has.
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PROSE = _HEADINGS | frozenset(
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = HEADINGS | frozenset(
     "address blockquote caption dd details dl dt figcaption figure hgroup legend li ol p pre "
     "summary th thead ul".split()
 )
@@ -32,7 +32,7 @@ _ENDS = {
     **dict.fromkeys(("td", "th"), {"td", "th"}),
     "tr": {"td", "th", "tr"},
     **dict.fromkeys(("tbody", "tfoot"), {"td", "th", "tr", "thead", "tbody", "caption"}),
-    **dict.fromkeys(_HEADINGS, _HEADINGS),
+    **dict.fromkeys(HEADINGS, HEADINGS),
 }
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _DIGITS = re.compile(r"\d+")
@@ -137,7 +137,9 @@ class _PageReader(HTMLParser):
 
     def _enter(self, parent: int, tag: str, given: dict) -> int:
         self.end_block()
-        names = " ".join(filter(None, map(given.get, ("class", "id", "role")))) if given else ""
+        # The id of a heading is an anchor that spells its text.
+        naming = ("class",) if tag in HEADINGS else ("class", "id", "role")
+        names = " ".join(filter(None, map(given.get, naming))) if given else ""
         names = names and " ".join(_DIGITS.sub("", names).split())
         if self.nodes[parent].style[-1:] != [(tag, names)]:
             self.nodes[parent].style.append((tag, names))

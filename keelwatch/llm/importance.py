@@ -5,14 +5,16 @@ from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from keelwatch.llm.dom import CONTAINERS
+from keelwatch.llm.dom import CONTAINERS, HEADINGS
 
 # The weight that a node's descendants keep with each further style that it is seen in.
 ATTENUATION = 0.9
 # A branch is noise if its importance is below this share of its parent's.
 NOISE_SHARE = 0.3
-# A branch is the main one if it carries this share of its parent's important text.
+# A branch is the main one if it carries this share of its parent's important text, or the lesser
+# share together with the page's title.
 MAIN_SHARE = 0.6
+TITLED_SHARE = 0.25
 
 # Tags, and words of classes, ids and roles, by which authors declare page furniture.
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
@@ -21,7 +23,7 @@ _FURNITURE_WORDS = frozenset(
     "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
     "disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pager "
     "pagination popup promo related replies reply respond share sharing sidebar signup social "
-    "sponsor sponsored subscribe toolbar widget".split()
+    "sponsor sponsored subscribe toolbar".split()
 )
 # Labels may well be the same on every page, so they stay or go with the text around them.
 _LABELS = frozenset("caption dt h2 h3 h4 h5 h6 summary th thead".split())
@@ -96,27 +98,35 @@ def _side_branches(nodes: Sequence[Branch], kept: list[bool], weight: list[float
         if kept[at]:
             children[node.parent].append(at)
     titled = _holders(nodes, [stays and _is_title(node) for node, stays in zip(nodes, kept)])
-    declared = _holders(nodes, [has and node.tag == "article" for node, has in zip(nodes, titled)])
+    stories = _holders(nodes, [has and node.tag == "article" for node, has in zip(nodes, titled)])
+    has_prose = _holders(nodes, [stays and node.tag == "p" for node, stays in zip(nodes, kept)])
 
     def family(at: int) -> tuple:
         """Sections, and siblings of one class, are parts of the same text."""
         is_part = nodes[at].names or nodes[at].tag in ("article", "section")
         return nodes[at].tag, nodes[at].names, None if is_part else at
 
-    passed, at = [], 0
-    while nodes[at].tag != "article":
+    def main_parts(at: int) -> list[int]:
         inner = [child for child in children[at] if nodes[child].tag in CONTAINERS]
         shares = Counter()
         for child in inner:
-            shares[family(child)] += weight[child] + weight[at] * declared[child]
-        prose = sum(weight[child] for child in children[at] if nodes[child].tag == "p")
-        (main, share), *_ = shares.most_common(1) or [(None, 0)]
-        if share <= MAIN_SHARE * weight[at] or prose > weight[at] / 10 and not declared[at]:
-            break
-        parts = [child for child in inner if family(child) == main]
-        has_title = any(titled[part] for part in parts)
-        beside = (child for child in children[at] if family(child) != main)
-        passed += (child for child in beside if has_title or not titled[child])
+            shares[family(child)] += weight[child] / (weight[at] or 1)
+        own_prose = sum(weight[child] for child in children[at] if nodes[child].tag == "p")
+        leading = [child for child in inner if stories[child]]
+        if not leading and own_prose <= weight[at] / 10:
+            headed = (child for child in inner if titled[child] and has_prose[child])
+            leading = [child for child in headed if shares[family(child)] >= TITLED_SHARE]
+            leading = leading or [child for child in inner if shares[family(child)] >= MAIN_SHARE]
+        main = max(map(family, leading), key=shares.get, default=None)
+        return [child for child in inner if family(child) == main]
+
+    passed, at = [], 0
+    while nodes[at].tag != "article" and (parts := main_parts(at)):
+        lacks_title = not any(titled[part] for part in parts)
+        for child in set(children[at]) - set(parts):
+            is_heading = nodes[child].tag in HEADINGS and nodes[child].content >= NOISE_SHARE
+            if not (lacks_title and (titled[child] or is_heading and child < parts[0])):
+                passed.append(child)
         if len(parts) > 1:
             break
         at = parts[0]

@@ -23,6 +23,9 @@ TEMPLATES = {
         <div>{other}</div>""",
     "tables": """<form><table><tr><td colspan=2>{fixed}<tr><td>{menu}<td><h1>{title}</h1>{body}
         <td>{other}<tr><td>{fixed}</table></form>""",
+    "many_replies": """<div><h1 id="social">{title}</h1>{body}</div><div>{replies}</div>""",
+    "parts": """<h1>{fixed}</h1><div><h2>{title}</h2><div class="k">{body}</div><div>{other}</div>
+        <div class="k"></div><h3>{other}</h3></div>""",
     "flat": """{menu}<div>{fixed}</div><h1>{title}</h1>{body}<div class="x">{fixed}</div>""",
     "long_notice": """<div><p>{fixed} {fixed}. {long_fixed}</div>
         <div><h1>{title}</h1>{body}</div>""",
@@ -41,6 +44,7 @@ def site(name: str, pages: int) -> list[tuple[str, str, str]]:
             fixed=prose(9001, 12),
             long_fixed=prose(9002, 900),
             other=prose(5000 + number, 15),
+            replies="".join(f"<div>{prose(7000 + 9 * number + n, 40)}</div>" for n in range(6)),
             number=number,
         )
         made.append((f"https://{name}.example/{number}", html, "\n".join(blocks)))
