@@ -40,15 +40,17 @@ _ALPHABET = _ALPHANUMERIC + "+/_-"
 _CANDIDATE = re.compile(f"[{re.escape(_ALPHABET)}]{{16,}}")
 _SYMBOLS = len(_ALPHABET) + 1
 
-# Token formats that their issuers document: prefix, alphabet and length of the random part.
+# Published token formats: prefixes, and the alphabet and the lengths of the random part.
 _PUBLISHED_FORMATS = {
-    "aws_access_key": ("AKIA", string.ascii_uppercase + string.digits, 16),
-    "aws_session_key": ("ASIA", string.ascii_uppercase + string.digits, 16),
-    "github_token": ("ghp_", _ALPHANUMERIC, 36),
-    "gitlab_token": ("glpat-", _ALPHANUMERIC + "_-", 20),
-    "google_api_key": ("AIza", _ALPHANUMERIC + "_-", 35),
-    "npm_token": ("npm_", _ALPHANUMERIC, 36),
-    "stripe_key": ("sk_live_", _ALPHANUMERIC, 24),
+    "aws_access_key": (("AKIA", "ASIA"), string.ascii_uppercase + string.digits, (16,)),
+    "github_token": (("ghp_", "gho_", "ghs_", "ghu_"), _ALPHANUMERIC, (36,)),
+    "github_fine_grained_token": (("github_pat_",), _ALPHANUMERIC + "_", (82,)),
+    "gitlab_token": (("glpat-",), _ALPHANUMERIC + "_-", (20,)),
+    "google_api_key": (("AIza",), _ALPHANUMERIC + "_-", (35,)),
+    "json_web_token": (("eyJ",), _ALPHANUMERIC + "_-", (17, 33, 60, 250)),
+    "npm_token": (("npm_",), _ALPHANUMERIC, (36,)),
+    "slack_token": (("xoxb-", "xoxp-"), _ALPHANUMERIC + "-", (30, 70)),
+    "stripe_key": (("sk_live_", "sk_test_"), _ALPHANUMERIC, (24, 99)),
 }
 
 
@@ -108,12 +110,16 @@ def labelled_by_rules(docs: DataFrame) -> DataFrame:
     return texts(docs).select("text").mapInArrow(values, "kind string, value string")
 
 
-def published_examples(spark: SparkSession, per_kind: int = 300) -> DataFrame:
+def published_examples(spark: SparkSession, per_kind: int = 1000) -> DataFrame:
     """Random strings, none a real credential, in well-known token formats: ``kind, value``."""
     chance = random.Random(0)
+
+    def example(prefixes: tuple[str, ...], alphabet: str, lengths: tuple[int, ...]) -> str:
+        return chance.choice(prefixes) + "".join(chance.choices(alphabet, k=chance.choice(lengths)))
+
     examples = [
-        {"kind": kind, "value": prefix + "".join(chance.choices(alphabet, k=length))}
-        for kind, (prefix, alphabet, length) in _PUBLISHED_FORMATS.items()
+        {"kind": kind, "value": example(*shape)}
+        for kind, shape in _PUBLISHED_FORMATS.items()
         for _ in range(per_kind)
     ]
     return spark.createDataFrame(pa.Table.from_pylist(examples))
