@@ -61,6 +61,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Record
         firsts = np.unique(offsets_of(sizes)[:-1] // SLICE_BYTES, return_index=True)[1]
         for start, end in pairwise([*firsts, batch.num_rows]):
             yield batch.slice(start, end - start)
+        # Workers are reused, and each would otherwise keep the most that it has ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def mix(values: np.ndarray) -> np.ndarray:

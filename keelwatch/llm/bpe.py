@@ -136,9 +136,12 @@ def encode_in_place(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         encode_words = vocabulary.word_encoder()
         for batch in batches:
             words = batch["words"].flatten().dictionary_encode()
-            word_ids = encode_words(words.dictionary).take(words.indices)
-            ids = _by_document(word_ids, offsets_of(batch["words"].value_lengths()))
-            yield batch.select(["doc_id"]).append_column("ids", ids)
+            word_ids = encode_words(words.dictionary)
+            rows = pa.ListArray.from_arrays(offsets_of(batch["words"].value_lengths()), words.indices)
+            for part in slices([batch.select(["doc_id"]).append_column("rows", rows)], "rows"):
+                offsets = offsets_of(part["rows"].value_lengths())
+                ids = _by_document(word_ids.take(part["rows"].flatten()), offsets)
+                yield pa.record_batch({"doc_id": part["doc_id"], "ids": ids})
 
     split = texts(docs).select("doc_id", split_words("text", vocabulary).alias("words"))
     return split.mapInArrow(encode_batches, "doc_id long, ids array<int>")

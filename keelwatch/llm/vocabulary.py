@@ -3,6 +3,7 @@
 import json
 import os
 import sys
+from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache
@@ -17,6 +18,8 @@ from tokenizers import Regex, normalizers
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
+_WORDS_AT_ONCE = 10_000
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -33,8 +36,12 @@ class Vocabulary:
         whole = {special: [token] for special, token in self.specials.items()}
 
         def encode(words: pa.Array) -> pa.ListArray:
-            ids = (whole.get(word) or merger.encode_ordinary(word) for word in words.to_numpy(False))
-            return pa.array(ids, pa.list_(pa.int32()), size=len(words))
+            ids, offsets = array("i"), array("i", [0])
+            for start in range(0, len(words), _WORDS_AT_ONCE):
+                for word in words.slice(start, _WORDS_AT_ONCE).to_numpy(zero_copy_only=False):
+                    ids.fromlist(whole.get(word) or merger.encode_ordinary(word))
+                    offsets.append(len(ids))
+            return pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(ids))
 
         return encode
 
