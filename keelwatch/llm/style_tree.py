@@ -27,7 +27,7 @@ _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 _PHRASE_END = re.compile(r"[.!?|·•] ")
 _DIGITS = b"0123456789"
 
-_SURVEYED = """
+_PROFILED = """
     site long, layout long, content long,
     nodes array<struct<node: long, parent: int, tag: string, names: string, style: long>>,
     phrases array<struct<node: long, phrase: long, chars: int, unlinked: float>>
@@ -49,9 +49,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     sited = pages.select(F.col("page_id").cast("long"), url, site.alias("site"), html.alias("html"))
 
     with workspace(pages.sparkSession, "styles") as keep:
-        surveyed = _map_pages(sited.select("site", "html"), _survey, _SURVEYED)
-        surveyed = keep(surveyed.dropDuplicates(["layout", "content"]))
-        verdicts = materialize(_verdicts(surveyed, keep(_style_tree(surveyed))), "layouts")
+        profiled = _map_pages(sited.select("site", "html"), _profile, _PROFILED)
+        profiled = keep(profiled.dropDuplicates(["layout", "content"]))
+        verdicts = materialize(_verdicts(profiled, keep(_style_tree(profiled))), "layouts")
 
     parsed = _map_pages(sited, _blocks, _PARSED)
     judged = parsed.join(broadcast_if_light(verdicts, "48 + size(kept)"), "layout", "left")
@@ -59,15 +59,15 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     return judged.selectExpr("page_id", "url", text)
 
 
-def _style_tree(surveyed: DataFrame) -> DataFrame:
+def _style_tree(profiled: DataFrame) -> DataFrame:
     """For each ``node``, the entropy of its ``presentation`` and the importance of its ``content``.
 
     Entropies have the site's number of pages as their base. A phrase that is on ``n`` pages has the
     entropy ``log n``, and content importance is one minus the mean entropy of a node's characters.
     Link text has none.
     """
-    sites = surveyed.groupBy("site").agg(F.expr("ln(greatest(count(*), 2)) AS base"))
-    styles = surveyed.select("site", F.inline("nodes")).groupBy("site", "node", "style").count()
+    sites = profiled.groupBy("site").agg(F.expr("ln(greatest(count(*), 2)) AS base"))
+    styles = profiled.select("site", F.inline("nodes")).groupBy("site", "node", "style").count()
     presentation = styles.groupBy("site", "node").agg(
         *exprs(
             "sum(count) AS pages",
@@ -75,7 +75,7 @@ def _style_tree(surveyed: DataFrame) -> DataFrame:
             "ln(sum(count)) - sum(count * ln(count)) / sum(count) AS style_entropy",
         )
     )
-    phrases = surveyed.select(F.inline("phrases")).groupBy("node", "phrase")
+    phrases = profiled.select(F.inline("phrases")).groupBy("node", "phrase")
     sums = exprs("sum(chars) AS chars", "sum(unlinked) AS unlinked")
     phrases = phrases.agg(*sums, F.expr("count(*) AS pages"))
     content = phrases.groupBy("node").agg(*sums, F.expr("sum(unlinked * ln(pages)) AS entropy"))
@@ -89,14 +89,14 @@ def _style_tree(surveyed: DataFrame) -> DataFrame:
     )
 
 
-def _verdicts(surveyed: DataFrame, tree: DataFrame) -> DataFrame:
+def _verdicts(profiled: DataFrame, tree: DataFrame) -> DataFrame:
     """Which nodes are ``kept``, for each distinct ``layout``: a site's pages of the same nodes."""
 
     @F.udf("array<boolean>", useArrow=True)
     def judge(branches: list) -> list[bool]:
         return main_nodes([Branch(*branch[1:]) for branch in branches])
 
-    layouts = surveyed.select("layout", "nodes").dropDuplicates(["layout"])
+    layouts = profiled.select("layout", "nodes").dropDuplicates(["layout"])
     nodes = layouts.selectExpr("layout", "posexplode(nodes)").select("layout", "pos", "col.*")
     branches = F.sort_array(F.collect_list(F.struct("pos", *Branch._fields))).alias("branches")
     described = nodes.join(tree, "node").groupBy("layout").agg(branches)
@@ -115,7 +115,7 @@ def _map_pages(pages: DataFrame, describe, columns: str) -> DataFrame:
     return pages.mapInArrow(describe_batches, schema)
 
 
-def _survey(site: int, html: str) -> dict:
+def _profile(site: int, html: str) -> dict:
     nodes, blocks = parse_page(html)
     ids, phrases = _node_ids(site, nodes), {}
     for at, text, link_chars in blocks:
