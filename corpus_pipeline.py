@@ -4,10 +4,13 @@ Each stage is written as Parquet and read back by the next, so a lost executor c
 of one stage. All stages but the last return the columns of ``documents``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keelwatch.llm import credentials, lines, minhash, packing, quality, queries
 from keelwatch.llm.corpus import read_corpus
+from keelwatch.session import start_session
 from keelwatch.sources.scratch import materialize, workspace
 
 
@@ -54,3 +57,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = keep(stage(spark, docs, sf_dir))
         return materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    """Run the pipeline and write one row for each padded sequence."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    arguments = parser.parse_args()
+    placed = run(start_session(), arguments.data)
+    sequences = packing.assemble_sequences(placed, queries.SEQUENCE_TOKENS, pad_id=queries.END_ID)
+    sequences.write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
