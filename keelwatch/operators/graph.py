@@ -17,6 +17,7 @@ from keelwatch.sources.scratch import Keep, materialize, workspace
 
 _STEPS_PER_WRITE = 8
 _LINKS_PER_LANE = 100_000
+_LANES_PER_TASK = 20
 _RESTART = "-1L"
 
 
@@ -158,7 +159,7 @@ def _in_lanes(links: DataFrame, links_per_lane: int, keep: Keep) -> Iterator[Dat
     lanes = links.groupBy("src").agg(F.expr(f"ceil(count(*) / {links_per_lane}) AS lanes"))
     dealt = join_on(links, lanes, ["src"]).withColumn("lane", F.expr("pmod(hash(dst), lanes)"))
     dealt = join_on(dealt.drop("lanes"), lanes.toDF("dst", "lanes"), ["dst"], "left")
-    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = links.count() // (_LANES_PER_TASK * links_per_lane) + 2
     held = keep(dealt.fillna({"lanes": 1})).repartition(tasks, "src", "lane")
     held = held.sortWithinPartitions("src", "lane").persist()
     try:
