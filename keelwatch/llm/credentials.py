@@ -74,7 +74,7 @@ class Formats:
     automata: dict[str, tuple[Automaton, range]]
     ordinary: np.ndarray
 
-    def judge(self, token: str, min_bits: float) -> tuple[str, float] | None:
+    def best_format(self, token: str, min_bits: float) -> tuple[str, float] | None:
         """The token's likeliest format and its lead, in bits, if that is at least ``min_bits``.
 
         The lead is over the likelier of two innocent readings: a word of this corpus, or a random
@@ -223,9 +223,9 @@ def _with_all_spans(
         for span in spans:
             covered[span.start : span.end] = True
         for token in _CANDIDATE.finditer(text):
-            verdict = formats.judge(token[0], min_bits)
-            if verdict and not covered[token.start() : token.end()].all():
-                spans.append(Span(INFERRED, *token.span(), *verdict))
+            likeliest = formats.best_format(token[0], min_bits)
+            if likeliest and not covered[token.start() : token.end()].all():
+                spans.append(Span(INFERRED, *token.span(), *likeliest))
         yield text, sorted(spans, key=lambda span: span.start)
 
 

@@ -90,7 +90,7 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality score and verdict, and whether its label was held out."""
+    """Each document's quality score and predicted label, and whether its label was held out."""
     docs = read_corpus(spark, data_dir)
     model = quality.train_quality(docs, training_labels(spark, data_dir))
     predicted = f"CAST(score >= {quality.THRESHOLD}D AS int) AS predicted"

@@ -51,12 +51,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     with workspace(pages.sparkSession, "styles") as keep:
         profiled = _map_pages(sited.select("site", "html"), _profile, _PROFILED)
         profiled = keep(profiled.dropDuplicates(["layout", "content"]))
-        verdicts = materialize(_verdicts(profiled, keep(_style_tree(profiled))), "layouts")
+        decisions = materialize(_decisions(profiled, keep(_style_tree(profiled))), "layouts")
 
     parsed = _map_pages(sited, _blocks, _PARSED)
-    judged = parsed.join(broadcast_if_light(verdicts, "48 + size(kept)"), "layout", "left")
+    decided = parsed.join(broadcast_if_light(decisions, "48 + size(kept)"), "layout", "left")
     text = "array_join(filter(blocks, block -> kept[block.node]).text, '\\n') AS text"
-    return judged.selectExpr("page_id", "url", text)
+    return decided.selectExpr("page_id", "url", text)
 
 
 def _style_tree(profiled: DataFrame) -> DataFrame:
@@ -89,18 +89,18 @@ def _style_tree(profiled: DataFrame) -> DataFrame:
     )
 
 
-def _verdicts(profiled: DataFrame, tree: DataFrame) -> DataFrame:
+def _decisions(profiled: DataFrame, tree: DataFrame) -> DataFrame:
     """Which nodes are ``kept``, for each distinct ``layout``: a site's pages of the same nodes."""
 
     @F.udf("array<boolean>", useArrow=True)
-    def judge(branches: list) -> list[bool]:
+    def decide(branches: list) -> list[bool]:
         return main_nodes([Branch(*branch[1:]) for branch in branches])
 
     layouts = profiled.select("layout", "nodes").dropDuplicates(["layout"])
     nodes = layouts.selectExpr("layout", "posexplode(nodes)").select("layout", "pos", "col.*")
     branches = F.sort_array(F.collect_list(F.struct("pos", *Branch._fields))).alias("branches")
     described = nodes.join(tree, "node").groupBy("layout").agg(branches)
-    return described.select("layout", judge("branches").alias("kept"))
+    return described.select("layout", decide("branches").alias("kept"))
 
 
 def _map_pages(pages: DataFrame, describe, columns: str) -> DataFrame:

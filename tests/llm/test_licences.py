@@ -49,7 +49,7 @@ def test_equivalent_forms_match_and_altered_terms_do_not(spark):
         "This is not released under the MIT License.": (None, ""),
     }
     found = scan_licences(documents(spark, enumerate(cases)), known_licences(spark))
-    expected = ((doc_id, *verdict) for doc_id, verdict in enumerate(cases.values()))
+    expected = ((doc_id, *named) for doc_id, named in enumerate(cases.values()))
     assert bag(found, "doc_id", "licence", "licences") == bag(expected)
 
 
