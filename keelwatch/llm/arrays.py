@@ -47,22 +47,27 @@ def rows_as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def released(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Return freed memory after each batch; a reused worker would else keep all it ever had."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into about ``SLICE_BYTES``, which bounds working memory.
 
     ``column`` holds each row's text, its list of numbers, or its size in bytes.
     """
-    for batch in batches:
+    for batch in released(batches):
         sizes = batch[column]
         if pa.types.is_list(sizes.type):
-            sizes = pc.multiply(sizes.value_lengths().fill_null(0), sizes.type.value_type.byte_width)
+            sizes = sizes.value_lengths().fill_null(0).to_numpy() * sizes.type.value_type.byte_width
         elif not pa.types.is_integer(sizes.type):
             sizes = pc.binary_length(sizes)
         firsts = np.unique(offsets_of(sizes)[:-1] // SLICE_BYTES, return_index=True)[1]
         for start, end in pairwise([*firsts, batch.num_rows]):
             yield batch.slice(start, end - start)
-        # Workers are reused, and each would otherwise keep the most that it has ever needed.
-        pa.default_memory_pool().release_unused()
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -126,11 +131,16 @@ def shingles(strings: pa.Array, size: int) -> tuple[Lists, np.ndarray]:
         following = words.values.take(firsts + step, mode="clip")
         following[offsets[:-1][(n_words > 0) & (n_words <= step)]] = 0
         hashes = mix(hashes + following)
+    return tally(Lists(hashes, offsets))
+
 
+def tally(lists: Lists) -> tuple[Lists, np.ndarray]:
+    """Sort each list in place, and return its distinct values and how often each occurs."""
+    values, offsets = lists
     for start, end in pairwise(offsets.tolist()):
-        hashes[start:end].sort()
-    is_new = np.ones(len(hashes) + 1, bool)
-    is_new[1:-1] = hashes[1:] != hashes[:-1]
+        values[start:end].sort()
+    is_new = np.ones(len(values) + 1, bool)
+    is_new[1:-1] = values[1:] != values[:-1]
     is_new[offsets] = True
     news = np.flatnonzero(is_new)
-    return Lists(hashes[news[:-1]], np.searchsorted(news, offsets)), np.diff(news)
+    return Lists(values[news[:-1]], np.searchsorted(news, offsets)), np.diff(news)

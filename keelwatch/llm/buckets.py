@@ -8,6 +8,10 @@ The classes are exactly those that verifying every pair in every bucket would gi
    cut into chunks of bounded size, and a task compares one chunk with another: a tile. The
    bucket's largest class, its core, is never compared with itself, and a tile returns only links
    that merge classes.
+
+Texts that share no more than a template would still fill a bucket with classes of one. So where a
+bucket needs several tiles, the members that have too much of their own to match any other leave it
+first, which takes only a count.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,14 +25,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.functions.sql import exprs
-from keelwatch.llm.arrays import offsets_of, slices
+from keelwatch.llm.arrays import Lists, offsets_of, slices
 from keelwatch.llm.classes import link_classes, with_labels
-from keelwatch.operators.joins import broadcast_if_light, join_on
+from keelwatch.operators.joins import broadcast_if_light
 from keelwatch.sources.scratch import Keep
 
 CHUNK_BYTES = 4 << 20
 CHUNK_MEMBERS = 1024
 
+_CROWDED = "other_chunks > 1"
+
 
 class Matcher(Protocol):
     """Compares the payloads that it was made from, by their positions."""
@@ -41,6 +47,8 @@ class Matcher(Protocol):
 
 
 MakeMatcher = Callable[[pa.Array], Matcher]
+# Gives the hashes of each payload's distinct traits, and how many of them a match may lack.
+Traits = Callable[[pa.Array], tuple[Lists, np.ndarray]]
 
 
 def followers_of(members: DataFrame, keep: Keep) -> DataFrame:
@@ -51,7 +59,11 @@ def followers_of(members: DataFrame, keep: Keep) -> DataFrame:
 
 
 def verified_classes(
-    followers: DataFrame, payloads: DataFrame, make_matcher: MakeMatcher, keep: Keep
+    followers: DataFrame,
+    payloads: DataFrame,
+    make_matcher: MakeMatcher,
+    keep: Keep,
+    traits: Traits | None = None,
 ) -> DataFrame:
     """The ``label`` of every ``node`` that matches another one with which it shares a bucket.
 
@@ -70,18 +82,22 @@ def verified_classes(
     links = keep(pairs.mapInArrow(partial(_verify_pairs, make_matcher), link_schema))
     classes = keep(link_classes(links, keep))
 
-    seats = keep(_seats(followers, with_labels(payloads.drop("payload"), classes), keep))
-    members = "collect_list(struct(node, label, chunk, payload)) AS members"
-    by_tile = seats.join(payloads, "node").groupBy("bucket", "low", "high")
-    tiles = by_tile.agg(*exprs(members, "sum(bytes) AS bytes"))
+    share = f"least(1D, greatest(bytes / {CHUNK_BYTES}, 1D / {CHUNK_MEMBERS})) AS share"
+    members = followers.join(with_labels(payloads.selectExpr("node", share), classes), "node")
+    undecided = keep(_undecided(members))
+    if traits and not undecided.where(_CROWDED).isEmpty():
+        members = keep(_without_loners(members, undecided, payloads, traits))
+        undecided = keep(_undecided(members))
+
+    seated = _seats(members, undecided).join(payloads, "node").groupBy("bucket", "low", "high")
+    gathered = "collect_list(struct(node, label, chunk, payload)) AS members"
+    tiles = seated.agg(*exprs(gathered, "sum(bytes) AS bytes"))
     merges = keep(tiles.mapInArrow(partial(_verify_tiles, make_matcher), link_schema))
     return classes if merges.isEmpty() else keep(link_classes(links.union(merges), keep))
 
 
-def _seats(followers: DataFrame, nodes: DataFrame, keep: Keep) -> DataFrame:
-    """Place the followers of undecided buckets in the tiles ``(bucket, low, high)``."""
-    share = F.expr(f"least(1D, greatest(bytes / {CHUNK_BYTES}, 1D / {CHUNK_MEMBERS}))")
-    members = followers.join(nodes.withColumn("share", share), "node")
+def _undecided(members: DataFrame) -> DataFrame:
+    """The buckets of several classes, with the chunks that their core and their others fill."""
     by_class = members.groupBy("bucket", "pivot", "label").agg(
         *exprs("sum(share) AS share", "bit_xor(xxhash64(node)) AS roster")
     )
@@ -95,7 +111,31 @@ def _seats(followers: DataFrame, nodes: DataFrame, keep: Keep) -> DataFrame:
         )
     )
     # Near-copies meet in many buckets. Of those with the same members, one is enough.
-    undecided = keep(buckets.where("classes > 1").dropDuplicates(["pivot", "roster"]).drop("pivot"))
+    return buckets.where("classes > 1").dropDuplicates(["pivot", "roster"]).drop("pivot")
+
+
+def _without_loners(
+    members: DataFrame, undecided: DataFrame, payloads: DataFrame, traits: Traits
+) -> DataFrame:
+    """Take from crowded buckets each member with more traits to itself than a match may lack."""
+
+    def list_traits(batches) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "bytes"):
+            held, spare = traits(batch["payload"])
+            rows = pa.record_batch({"node": batch["node"], "spare": spare}).take(held.owners())
+            yield rows.append_column("trait", pa.array(held.values.view(np.int64)))
+
+    members = members.join(undecided.selectExpr("bucket", f"{_CROWDED} AS crowded"), "bucket")
+    crowd = payloads.join(members.where("crowded").select("node").distinct(), "node")
+    node_type = crowd.schema["node"].dataType.simpleString()
+    held = crowd.mapInArrow(list_traits, f"node {node_type}, spare long, trait long")
+    holders = held.groupBy("trait").agg(*exprs("count(*) n", "min(node) node", "min(spare) spare"))
+    loners = holders.where("n = 1").groupBy("node", "spare").count().where("count > spare")
+    return members.join(loners.selectExpr("node", "true AS crowded"), ["node", "crowded"], "anti")
+
+
+def _seats(members: DataFrame, undecided: DataFrame) -> DataFrame:
+    """Place the members of undecided buckets in the tiles ``(bucket, low, high)``."""
     chunked = members.join(undecided, "bucket").selectExpr(
         "bucket",
         "node",

@@ -15,11 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.llm.arrays import GOLDEN, Lists, code_points, mix, slices
+from keelwatch.llm.arrays import GOLDEN, Lists, code_points, mix, offsets_of, places, slices, tally
 from keelwatch.llm.buckets import verified_classes
 from keelwatch.sources.scratch import Keep
 
 _HISTOGRAM_BINS = 32
+_GRAM = 12
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,8 @@ def edit_classes(strings: DataFrame, tolerance: Tolerance, keep: Keep) -> DataFr
     # A string's probes include its own segments, so the index needs only one holder of each.
     index = keep(keys(probing=False).groupBy("bucket").agg(F.min("node").alias("pivot")))
     followers = keys(probing=True).join(index, "bucket").where("node != pivot")
-    return verified_classes(followers, strings, partial(Strings, tolerance), keep)
+    matcher, traits = partial(Strings, tolerance), partial(_traits, tolerance)
+    return verified_classes(followers, strings, matcher, keep, traits)
 
 
 def _keys(tolerance: Tolerance, probing: bool, batches) -> Iterator[pa.RecordBatch]:
@@ -89,6 +91,15 @@ def _shifts(edits: int, longer_by: int, segment: int) -> range:
     return range(max(-segment, longer_by - after), min(segment, longer_by + after) + 1)
 
 
+def _traits(tolerance: Tolerance, strings: pa.Array) -> tuple[Lists, np.ndarray]:
+    """Each string's distinct substrings of ``_GRAM`` characters; an edit touches that many."""
+    characters = code_points(strings)
+    offsets = offsets_of(np.maximum(characters.sizes() - _GRAM + 1, 0))
+    starts = np.repeat(characters.offsets[:-1], np.diff(offsets)) + places(offsets)
+    grams, _ = tally(Lists(_Substrings(characters.values).hashes(starts, starts + _GRAM), offsets))
+    return grams, _GRAM * tolerance.edits(characters.sizes())
+
+
 class _Substrings:
     """Polynomial hashes of any substring in constant time. A collision only adds a candidate."""
 

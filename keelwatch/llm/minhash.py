@@ -92,6 +92,7 @@ def _labelled(docs: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
         corpus.selectExpr("node", "text AS payload"),
         partial(ShingleSets, similarity),
         keep,
+        partial(_traits, similarity),
     )
     return with_labels(sketched.drop("bands"), classes)
 
@@ -130,6 +131,11 @@ def _sketch_batches(similarity: Similarity, batches) -> Iterator[pa.RecordBatch]
         yield pa.record_batch(list(columns), ["doc_id", "node", "n_shingles", "bands"])
 
 
+def _traits(similarity: Similarity, strings: pa.Array) -> tuple[Lists, np.ndarray]:
+    sets, _ = shingles(strings, similarity.shingle_words)
+    return sets, sets.sizes() * (100 - similarity.percent) // 100
+
+
 class ShingleSets:
     """Tests pairs of texts for the overlap of their full shingle sets."""
 

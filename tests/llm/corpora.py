@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelwatch.llm import buckets
 from tests.helpers import frame
 
 # Names that the operators use for columns of their own.
@@ -59,3 +60,16 @@ def least_connected(items: Sequence, linked: Callable) -> list[int]:
                 low, high = sorted((least[earlier], least[later]))
                 least = [low if each == high else each for each in least]
     return least
+
+
+def record_seats(monkeypatch) -> list[int]:
+    """Make tiles tiny, and gather how many places in them each similarity join fills."""
+    counts, seats = [], buckets._seats
+
+    def count_seats(*tables: DataFrame) -> DataFrame:
+        counts.append(seats(*tables).count())
+        return seats(*tables)
+
+    monkeypatch.setattr(buckets, "CHUNK_MEMBERS", 8)
+    monkeypatch.setattr(buckets, "_seats", count_seats)
+    return counts

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keelwatch.llm.edit_join import Tolerance, within_edits
 from keelwatch.llm.lines import dedup_lines, drop_repeated_lines
 from tests.helpers import bag
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, least_connected
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, least_connected, record_seats
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -54,6 +54,15 @@ def test_the_first_line_of_each_class_stays(spark, tolerance):
     assert bag(dedup_lines(documents(spark, docs), tolerance), "doc_id", "text") == bag(expected)
 
 
+def test_lines_that_share_only_a_segment_are_not_compared_in_pairs(spark, monkeypatch):
+    chance = random.Random(1)
+    lines = ["Posted in the category of " + chance.randbytes(24).hex() for _ in range(400)]
+    lines += [f"{line[:38]}X{line[39:55]}X{line[56:]}" for line in lines[:6]]
+    seated = record_seats(monkeypatch)
+    assert bag(drop_repeated_lines(documents(spark, enumerate(lines))), "doc_id") == bag(range(400))
+    assert seated[0] < 100
+
+
 def test_odd_rows(spark):
     more = [
         (7, f"X{LONG_TEXT[1:-1]}X\nnew"),

@@ -9,7 +9,7 @@ import pytest
 from keelwatch.llm.arrays import Lists, offsets_of, shingles
 from keelwatch.llm.minhash import drop_near_duplicates, near_duplicates, sketch
 from tests.helpers import bag
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, least_connected, prose
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, least_connected, prose, record_seats
 
 
 def shingle_set(text: str, size: int = 5) -> set:
@@ -17,6 +17,10 @@ def shingle_set(text: str, size: int = 5) -> set:
     return {tuple(words[at : at + size]) for at in range(max(len(words) - size, 0) + 1) if words}
 
 
+def is_linked(one: set, other: set) -> bool:
+    return 100 * len(one & other) >= 80 * len(one | other)
+
+
 def test_shingle_hashes_are_equal_exactly_where_the_shingles_are():
     pieces = ["a", "A", "É", "é", "\0", " ", "\n", "\x0b", "\xa0", "eightchr", "\x1f"]
     chance = random.Random(0)
@@ -51,12 +55,23 @@ def test_components_equal_brute_force(spark):
     corpus += [*at_threshold, "j k l m n o p", "j k l m n o p q"]
 
     sets = list(map(shingle_set, corpus))
-    least = least_connected(sets, lambda a, b: 100 * len(a & b) >= 80 * len(a | b))
+    least = least_connected(sets, is_linked)
     assert least[-4:] == [300, 300, 302, 303]
     expected = [(n, len(sets[n]), least[n], n == least[n]) for n in range(len(corpus))]
     assert bag(near_duplicates(documents(spark, enumerate(corpus)))) == bag(expected)
 
 
+def test_documents_that_share_only_a_template_are_not_compared_in_pairs(spark, monkeypatch):
+    template = prose(1, 70)
+    corpus = [f"{template} {prose(seed, 30 if seed < 200 else seed % 9)}" for seed in range(2, 230)]
+    corpus += [f"{text} again" for text in corpus[:5]]
+    least = least_connected(list(map(shingle_set, corpus)), is_linked)
+    seated = record_seats(monkeypatch)
+    found = near_duplicates(documents(spark, enumerate(corpus)))
+    assert bag(found, "doc_id", "component_id") == bag(enumerate(least))
+    assert seated[0] < 10 * len(corpus)
+
+
 def test_odd_rows(spark):
     copies = [(7, LONG_TEXT + " and more"), (8, "a text without an id"), (9, "")]
     found = near_duplicates(documents(spark, ODD_ROWS + copies))
