@@ -1,7 +1,11 @@
 """From raw documents to training sequences: filter, deduplicate, redact and pack.
 
 Each stage is written as Parquet and read back by the next, so a lost executor costs at most part
-of one stage. All stages but the last return the columns of ``documents``.
+of one stage. All stages but the last return the columns of ``documents``, extra ones included.
+
+A null or blank text is scored like any other; if it passes, later stages leave it as it is and it
+is packed as a lone end token. Repeated rows become one when near-duplicates go, and null ids rank
+last. An empty table stays empty, and without labels the classifier rejects nothing.
 """
 
 import argparse
