@@ -24,15 +24,6 @@ def document_key() -> Column:
     return F.struct(_doc_id(), digest(_text()).alias("digest")).alias("key")
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
-    """``key`` and ``text``, for splitting texts into rows of their parts.
-
-    Generated code computes a column where it is first used, which would be once for every part.
-    Coming out of a generator of its own, the key is computed once for the document.
-    """
-    return texts(docs).select(F.explode(F.array(document_key())).alias("key"), "text")
-
-
 def wrapped(docs: DataFrame, *beside: Column) -> DataFrame:
     """Move all columns into the struct ``doc``, where no working column can clash with them."""
     return docs.select(F.struct("*").alias("doc"), *beside)
