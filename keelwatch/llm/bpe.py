@@ -6,6 +6,7 @@ the table is split by frequency. Its head, of bounded size, is broadcast. Only o
 other words are shuffled to the table, and come back to their documents by position.
 """
 
+import zlib
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -13,11 +14,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.llm.arrays import Lists, offsets_of, slices
+from keelwatch.llm.arrays import Lists, offsets_of, released, slices
 from keelwatch.llm.corpus import texts
 from keelwatch.llm.vocabulary import Vocabulary, split_words
 from keelwatch.sources.scratch import materialize, workspace
@@ -26,6 +28,7 @@ MAX_HEAD_WORDS = 1 << 20
 MAX_HEAD_WORD_BYTES = 32
 
 _KEY = "key struct<doc_id: long, text_hash: long>"
+_RANKED = f"{_KEY}, ranks binary, rare array<string>"
 
 
 def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -52,14 +55,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, head_words: int = MAX_HEAD_W
     with workspace(docs.sparkSession, "bpe"):
         table = materialize(word_table(docs, vocabulary), "words")
     in_head = _head_condition(table, head_words)
-    by_frequency = table.where(in_head).toArrow().sort_by([("count", "descending")])
-    head = docs.sparkSession.sparkContext.broadcast(by_frequency.select(["word", "ids"]))
+    head = _broadcast_by_frequency(table.where(in_head))
 
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
     split = texts(docs).select(key, split_words("text", vocabulary).alias("words"))
-    ranked = split.mapInArrow(partial(_rank_words, head), f"{_KEY}, ranks binary, rare array<string>")
     # Both uses take every column, so they share this shuffle and the texts are split only once.
-    ranked = ranked.repartition("key")
+    ranked = split.mapInArrow(partial(_rank_words, head), _RANKED).repartition("key")
     rare = ranked.mapInArrow(_list_rare_words, f"{_KEY}, position long, word string")
     rare = rare.join(table.where(f"NOT ({in_head})"), "word")
     rare = rare.groupBy("key").agg(F.collect_set(F.struct("position", "ids")).alias("encoded"))
@@ -79,25 +80,42 @@ def _head_condition(table: DataFrame, head_words: int) -> str:
     return f"{short} AND {level} > {excluded}"
 
 
+def _broadcast_by_frequency(words: DataFrame) -> Broadcast:
+    """The words as the bytes of a Parquet file, since every executor keeps a copy on disk."""
+    ordered, file = words.toArrow().sort_by([("count", "descending")]), pa.BufferOutputStream()
+    pq.write_table(ordered.select(["word", "ids"]), file, compression="zstd")
+    return words.sparkSession.sparkContext.broadcast(file.getvalue().to_pybytes())
+
+
+def _head_column(head: Broadcast, name: str) -> pa.Array:
+    file = pq.ParquetFile(pa.BufferReader(head.value))
+    return file.read([name], use_threads=False)[name].combine_chunks()
+
+
 def _rank_words(head: Broadcast, batches) -> Iterator[pa.RecordBatch]:
     """Replace each word by its rank in the head, from 1; a rare word gets 0 and is kept aside."""
-    for batch in batches:
+    frequent = _head_column(head, "word")
+
+    def rank(batch: pa.RecordBatch) -> pa.RecordBatch:
         words, offsets = batch["words"].flatten(), offsets_of(batch["words"].value_lengths())
-        ranks = pc.index_in(words, head.value["word"]).fill_null(-1).to_numpy() + 1
-        missing = np.flatnonzero(ranks == 0)
+        ranks = Lists(pc.index_in(words, frequent).fill_null(-1).to_numpy() + 1, offsets)
+        missing = np.flatnonzero(ranks.values == 0)
         rare = pa.ListArray.from_arrays(np.searchsorted(missing, offsets), words.take(missing))
-        yield pa.record_batch({"key": batch["key"], "ranks": _pack(Lists(ranks, offsets)), "rare": rare})
+        return pa.record_batch({"key": batch["key"], "ranks": _pack(ranks), "rare": rare})
+
+    return map(rank, released(batches))
 
 
 def _pack(ranks: Lists) -> pa.Array:
     """UTF-8 is a ready-made code of variable length, in which frequent words take one byte."""
     each = (ranks.values[start:end].astype("<i4") for start, end in pairwise(ranks.offsets))
     spelled = (str(values, "utf-32-le", "surrogatepass") for values in each)
-    return pa.array([text.encode("utf-8", "surrogatepass") for text in spelled], pa.binary())
+    packed = [zlib.compress(text.encode("utf-8", "surrogatepass"), level=1) for text in spelled]
+    return pa.array(packed, pa.binary())
 
 
 def _unpack(packed: pa.Array) -> Lists:
-    spelled = [ranks.decode("utf-8", "surrogatepass") for ranks in packed.to_pylist()]
+    spelled = [str(zlib.decompress(row), "utf-8", "surrogatepass") for row in packed.to_pylist()]
     ranks = np.frombuffer("".join(spelled).encode("utf-32-le", "surrogatepass"), "<i4")
     return Lists(ranks, offsets_of([len(text) for text in spelled]))
 
@@ -107,17 +125,18 @@ def _list_rare_words(batches) -> Iterator[pa.RecordBatch]:
         ranks = _unpack(batch["ranks"])
         missing = np.flatnonzero(ranks.values == 0)
         owners = np.repeat(np.arange(batch.num_rows), batch["rare"].value_lengths())
-        columns = batch["key"].take(owners), missing - ranks.offsets[owners], batch["rare"].flatten()
-        yield pa.record_batch(list(columns), ["key", "position", "word"])
+        keys, positions = batch["key"].take(owners), missing - ranks.offsets[owners]
+        yield pa.record_batch({"key": keys, "position": positions, "word": batch["rare"].flatten()})
 
 
 def _gather_ids(head: Broadcast, batches) -> Iterator[pa.RecordBatch]:
+    frequent_ids = _head_column(head, "ids")
     for batch in slices(batches, "ranks"):
         ranks, (positions, rare_ids) = _unpack(batch["ranks"]), batch["encoded"].flatten().flatten()
         starts = np.repeat(ranks.offsets[:-1], batch["encoded"].value_lengths().fill_null(0))
         rows = ranks.values - 1
-        rows[starts + positions.to_numpy()] = head.value.num_rows + np.arange(len(rare_ids))
-        word_ids = pa.concat_arrays([*head.value["ids"].chunks, rare_ids]).take(rows)
+        rows[starts + positions.to_numpy()] = len(frequent_ids) + np.arange(len(rare_ids))
+        word_ids = pa.concat_arrays([frequent_ids, rare_ids]).take(rows)
         doc_ids, _ = batch["key"].flatten()
         yield pa.record_batch({"doc_id": doc_ids, "ids": _by_document(word_ids, ranks.offsets)})
 
@@ -136,8 +155,8 @@ def encode_in_place(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         encode_words = vocabulary.word_encoder()
         for batch in batches:
             words = batch["words"].flatten().dictionary_encode()
-            word_ids = encode_words(words.dictionary)
-            rows = pa.ListArray.from_arrays(offsets_of(batch["words"].value_lengths()), words.indices)
+            word_ids, sizes = encode_words(words.dictionary), batch["words"].value_lengths()
+            rows = pa.ListArray.from_arrays(offsets_of(sizes), words.indices)
             for part in slices([batch.select(["doc_id"]).append_column("rows", rows)], "rows"):
                 offsets = offsets_of(part["rows"].value_lengths())
                 ids = _by_document(word_ids.take(part["rows"].flatten()), offsets)

@@ -56,11 +56,12 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     model, splitter, added = file["model"], file["pre_tokenizer"] or {}, file["added_tokens"]
     merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
     merged_ids = [model["vocab"].get("".join(merge), -1) for merge in merges]
-    options = [file["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", 1)]
+    options = [splitter.get("type") != "ByteLevel", splitter.get("use_regex") is False]
+    options += file["normalizer"], splitter.get("add_prefix_space")
     options += map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
     options += (token[name] for token in added for name in ("lstrip", "rstrip", "single_word"))
-    if splitter.get("type") != "ByteLevel" or any(options) or merged_ids != sorted(set(merged_ids)):
-        raise ValueError(f"{path} is not a plain byte-level BPE with ids in the order of its merges")
+    if any(options) or merged_ids != sorted(set(merged_ids)):
+        raise ValueError(f"{path} is not a plain byte-level BPE with ids in merge order")
 
     # The file spells printable bytes as themselves, and the others as code points from 256 on.
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
