@@ -1,6 +1,9 @@
 """Remove the lines that repeat, exactly or nearly, an earlier line of the corpus."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.llm.classes import with_first
@@ -37,10 +40,17 @@ def drop_repeated_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) ->
     A document goes if that leaves it blank. One that loses no line is returned as it came.
     """
     rows = _with_remaining(docs, tolerance)
-    has_content = F.btrim("remaining", F.lit(_PADDING)) != ""
+    has_content = _trimmed("remaining") != ""
     return unwrapped(rows.where(F.col("removed").isNull() | has_content), F.col("remaining"))
 
 
+def _trimmed(name: str) -> Column:
+    # btrim walks the whole string, so it is kept for the few that need it.
+    text = F.col(name)
+    is_padded = reduce(or_, (text.startswith(space) | text.endswith(space) for space in _PADDING))
+    return F.when(is_padded, F.btrim(text, F.lit(_PADDING))).otherwise(text)
+
+
 def _with_remaining(docs: DataFrame, tolerance: Tolerance) -> DataFrame:
     removals = broadcast_if_light(_removals(docs, tolerance), "96 + 4 * size(removed)")
     rows = wrapped(docs, document_key()).join(removals, "key", "left")
@@ -55,7 +65,7 @@ def _removals(docs: DataFrame, tolerance: Tolerance) -> DataFrame:
     numbered = docs.select(document_key(), "text").select(
         "key", F.posexplode(F.split("text", "\n")).alias("number", "line")
     )
-    occurrences = numbered.withColumn("line", F.btrim("line", F.lit(_PADDING))).where("line != ''")
+    occurrences = numbered.withColumn("line", _trimmed("line")).where("line != ''")
 
     with workspace(docs.sparkSession, "lines") as keep:
         counted = occurrences.groupBy("line").count()
