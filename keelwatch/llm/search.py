@@ -34,8 +34,8 @@ def top_k(
     queries: DataFrame,
     vectors: DataFrame,
     k: int,
-    shard_rows: int = 32_768,
-    block_rows: int = 256,
+    shard_rows: int = 16_384,
+    block_rows: int = 4096,
 ) -> DataFrame:
     """Each query's ``k`` highest scores as ``query_id, rank, vec_id, score``, ties to smaller ids.
 
