@@ -105,7 +105,8 @@ def train_quality(
 
 
 def _descend(sample: pa.Table, features: Features, training: Training) -> QualityModel:
-    bags = [bag for part in slices(sample.to_batches(), "text") for bag in _bags(features, part)]
+    parts = slices(sample.to_batches(max_chunksize=32), "text")
+    bags = [bag for part in parts for bag in _bags(features, part)]
     good = sample["quality"].to_numpy()
     targets = np.stack([1 - good, good], axis=1).astype(np.float32)
 

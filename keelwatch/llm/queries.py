@@ -39,16 +39,16 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harmonic_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum."""
-    pieces = token_pieces(read_corpus(spark, data_dir)).drop("ids")
-    return packing.place_pieces(pieces, SEQUENCE_TOKENS)
+    pieces = token_pieces(read_corpus(spark, data_dir))
+    checksum = _crc32("ids").alias("ids_crc32")
+    summed = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
+    return packing.place_pieces(summed, SEQUENCE_TOKENS)
 
 
 def token_pieces(docs: DataFrame) -> DataFrame:
-    """Documents encoded, ended and cut for packing, with the CRC-32 of each piece's ids."""
+    """Documents encoded, ended and cut for packing."""
     encoded = bpe.encode_in_place(docs, load_vocabulary())
-    pieces = packing.cut_pieces(encoded, SEQUENCE_TOKENS, END_ID)
-    checksum = _crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
+    return packing.cut_pieces(encoded, SEQUENCE_TOKENS, END_ID)
 
 
 def _crc32(column: str) -> Column:
