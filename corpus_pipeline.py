@@ -9,6 +9,8 @@ last. An empty table stays empty, and without labels the classifier rejects noth
 """
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,28 +19,51 @@ from keelwatch.llm.corpus import read_corpus
 from keelwatch.session import start_session
 from keelwatch.sources.scratch import materialize, workspace
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+BATCH_BYTES = 8 << 20
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Make the session hand rows to Python in batches of ``BATCH_BYTES``, from this stage on.
+
+    All stages share the executors' Python workers, which grow with the largest batch they see.
+    """
+
+    @wraps(stage)
+    def limited(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return limited
+
+
+@_in_small_batches
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, trained on the folder's labels, rejects."""
     model = quality.train_quality(docs, queries.training_labels(spark, sf_dir))
     return quality.keep_quality(docs, model)
 
 
+@_in_small_batches
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of all like lines, and drop the documents that have none left."""
     return lines.drop_repeated_lines(docs)
 
 
+@_in_small_batches
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group whose five-word shingles overlap by 0.8 or more."""
     return minhash.drop_near_duplicates(docs)
 
 
+@_in_small_batches
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a placeholder."""
     return credentials.redact_secrets(docs, credentials.learn_formats(docs))
 
 
+@_in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every piece of every document, with its sequence and its offset there."""
     return packing.place_pieces(queries.token_pieces(docs), queries.SEQUENCE_TOKENS)
