@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from keelwatch.functions.sql import exprs
 from keelwatch.llm.arrays import Lists, offsets_of, slices
 from keelwatch.llm.classes import link_classes, with_labels
-from keelwatch.operators.joins import broadcast_if_light
+from keelwatch.operators.joins import broadcast_if_light, join_on
 from keelwatch.sources.scratch import Keep
 
 CHUNK_BYTES = 4 << 20
@@ -70,9 +70,10 @@ def verified_classes(
     ``followers`` has ``(bucket, pivot, node)`` and ``payloads`` has ``(node, payload)``, as text
     or bytes. Rows of either may repeat.
     """
-    followers = keep(followers.select("bucket", "pivot", "node").distinct())
+    # An aggregation right after the join that made them would keep a hot bucket from being split.
+    followers = keep(keep(followers.select("bucket", "pivot", "node")).distinct())
     wanted = keep(followers.selectExpr("explode(array(pivot, node)) AS node").distinct())
-    payloads = payloads.join(broadcast_if_light(wanted, 32), "node", "left_semi").distinct()
+    payloads = join_on(payloads, broadcast_if_light(wanted, 32), ["node"], "left_semi").distinct()
     payloads = keep(payloads.withColumn("bytes", F.octet_length("payload").cast("long")))
     link_schema = followers.selectExpr("pivot AS src", "node AS dst").schema
 

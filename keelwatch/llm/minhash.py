@@ -18,7 +18,7 @@ from keelwatch.llm.arrays import GOLDEN, Lists, mix, rows_as_lists, shingles, sl
 from keelwatch.llm.buckets import followers_of, verified_classes
 from keelwatch.llm.classes import with_first, with_labels
 from keelwatch.llm.corpus import digest, document_key, texts, wrapped
-from keelwatch.operators.joins import broadcast_if_light
+from keelwatch.operators.joins import broadcast_if_light, join_on
 from keelwatch.sources.scratch import Keep, materialize, workspace
 
 _EMPTY = np.iinfo(np.uint64).max
@@ -76,7 +76,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     keyed = wrapped(docs, document_key())
     staying = keyed.join(broadcast_if_light(affected.select("key"), 64), "key", "left_anti")
     if not (repeated := affected.where("stays")).isEmpty():
-        once = keyed.join(broadcast_if_light(repeated, 64), "key", "left_semi")
+        once = join_on(keyed, broadcast_if_light(repeated, 64), ["key"], "left_semi")
         staying = staying.unionByName(once.dropDuplicates(["key"]))
     return staying.select("doc.*")
 
