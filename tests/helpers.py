@@ -67,11 +67,9 @@ def land(folder: Path, table: str, rows: Iterable[Mapping]) -> None:
 def run_sql(folder: Path, statement: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a folder."""
     with duckdb.connect() as connection:
-        for table in TABLE_SCHEMAS:
-            path = folder / f"{table}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS FROM '{files}'")
+        for path in folder.glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return connection.sql(statement).to_arrow_table()
 
 
