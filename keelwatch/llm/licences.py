@@ -48,6 +48,7 @@ _COPYRIGHT_LINE = rf"\n{_MARKS}(?:{_CLAIM})[^\n]*(?:\n{_MARKS}(?i:all rights res
 _LIST_NUMBER = rf"\n{_MARKS}(?:\d\d?|[a-zA-Z])[.)][ \t]"
 _PUNCTUATION = r"[^\pL\pN]+"
 _PARAGRAPH_BREAK = r"\n[^\pL\pN]*\n"
+_LINE_BREAK = rf"{_PARAGRAPH_BREAK}|\n"
 
 
 def canonical(text: Column | str) -> Column:
@@ -65,27 +66,68 @@ def canonical_digest(text: Column | str) -> Column:
 
 
 def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """Look up each entire text, and each of its paragraphs and lines, in ``(licence, text)``.
+    """Look up each entire text, and the passages within it, in ``(licence, text)``.
 
     Returns ``doc_id``; the ``canonical_sha256`` of the entire text; ``licence``, if the entire text
     is one; and ``licences``, all that were found, sorted and joined by commas. A text that is
     known under several names has the least as its ``licence``.
 
+    Within a longer text, a licence is found as one paragraph or line, or where all its paragraphs
+    follow each other, in order and with nothing between them, as paragraphs or as lines.
+
     There is one row for each distinct id and text. Null, blank and unknown texts have no licence.
     Known texts without a name or without any letter or digit are ignored.
     """
-    usable = known.where(F.col("licence").isNotNull() & (canonical("text") != ""))
-    digests = usable.select(canonical_digest("text").alias("digest"), "licence").distinct()
-
-    passages = F.concat(F.array("text"), F.split("text", _PARAGRAPH_BREAK), F.split("text", "\n"))
-    passages = texts(docs).select(document_key(), F.array_distinct(passages).alias("passages"))
-    passages = passages.select("key", F.posexplode("passages").alias("place", "passage"))
-    hashed = passages.select("key", "place", canonical_digest("passage").alias("digest"))
-    found = hashed.join(broadcast_if_small(digests), "digest", "left")
+    found = _passages(docs).join(broadcast_if_small(_known_parts(known)), "digest", "left")
+    found = found.where("place = 0 OR licence IS NOT NULL")
+    # The parts of one occurrence agree on the place where it starts.
+    runs = found.groupBy("key", "licence", "wording", F.expr("place - part AS start")).agg(
+        *exprs(
+            "size(collect_set(part)) = max(parts) AS whole",
+            "max(digest) FILTER (WHERE place = 0) AS digest",
+        )
+    )
     summary = exprs(
-        "max(digest) FILTER (WHERE place = 0) AS canonical_sha256",
-        "min(licence) FILTER (WHERE place = 0) AS licence",
-        "array_join(sort_array(collect_set(licence)), ',') AS licences",
+        "max(digest) AS canonical_sha256",
+        "min(licence) FILTER (WHERE whole AND start = 0) AS licence",
+        "array_join(sort_array(collect_set(licence) FILTER (WHERE whole)), ',') AS licences",
     )
-    per_document = found.where("place = 0 OR licence IS NOT NULL").groupBy("key").agg(*summary)
+    per_document = runs.groupBy("key").agg(*summary)
     return per_document.select("key.doc_id", "canonical_sha256", "licence", "licences")
+
+
+def _passages(docs: DataFrame) -> DataFrame:
+    """The ``digest`` of the entire text at ``place`` 0, then of its paragraphs, then of its lines.
+
+    A free place parts the three, and a split that is no finer than the one before is left out.
+    """
+
+    def if_finer(parts: str, than: Column | int) -> Column:
+        after_gap = F.concat(F.array(F.lit(None)), parts)
+        return F.when(F.size(parts) > than, after_gap).otherwise(F.array())
+
+    split = texts(docs).withColumns(
+        {"paragraphs": F.split("text", _PARAGRAPH_BREAK), "lines": F.split("text", _LINE_BREAK)}
+    )
+    finer = if_finer("paragraphs", 1), if_finer("lines", F.size("paragraphs"))
+    listed = split.select(document_key(), F.concat(F.array("text"), *finer).alias("passages"))
+    passages = listed.select("key", F.posexplode("passages").alias("place", "passage"))
+    return passages.select("key", "place", canonical_digest("passage").alias("digest"))
+
+
+def _known_parts(known: DataFrame) -> DataFrame:
+    """The ``digest`` of each ``part`` of each ``wording``: a known text, whole or by paragraph."""
+
+    def digests(passages: Column) -> Column:
+        spelled = F.array_remove(F.transform(passages, canonical), "")
+        return F.transform(spelled, lambda passage: F.sha2(passage, 256))
+
+    ways = F.array_distinct(F.array(F.array("text"), F.split("text", _PARAGRAPH_BREAK)))
+    named = known.select("licence", "text").dropna()
+    wordings = named.select("licence", F.explode(F.transform(ways, digests)).alias("digests"))
+    return wordings.distinct().selectExpr(
+        "licence",
+        "xxhash64(digests) AS wording",
+        "size(digests) AS parts",
+        "posexplode(digests) AS (part, digest)",
+    )

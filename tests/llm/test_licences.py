@@ -53,6 +53,23 @@ def test_equivalent_forms_match_and_altered_terms_do_not(spark):
     assert bag(found, "doc_id", "licence", "licences") == bag(expected)
 
 
+def test_a_licence_of_several_paragraphs_is_found_inside_a_longer_text(spark):
+    grant, condition, warranty = (" ".join(part.split()) for part in MIT.split("\n\n"))
+    commented = textwrap.indent(MIT, " * ", lambda line: True)
+    cases = {
+        f"/*\n * Copyright 2031 Made Up\n *\n{commented} */\nint main() {{}}": "MIT",
+        f"Read me\n\n{BSD}\nAnd for the icons:\n\n{MIT}\n{MIT}\nThanks": "BSD-3-Clause,MIT",
+        "\n".join(["About", grant, condition, warranty, "Contact"]): "MIT",
+        "\n\n".join([condition, grant, condition, warranty]): "MIT",
+        "\n\n".join([grant, "Not for commercial use.", condition, warranty]): "",
+        "\n\n".join([condition, grant, warranty]): "",
+        "\n\n".join(["About", grant, condition]): "",
+    }
+    found = scan_licences(documents(spark, [*enumerate(cases)] * 3), known_licences(spark))
+    expected = ((doc_id, None, names) for doc_id, names in enumerate(cases.values()))
+    assert bag(found, "doc_id", "licence", "licences") == bag(expected)
+
+
 def test_no_two_known_licences_share_a_digest(spark):
     digests = known_licences(spark).select("licence", canonical_digest("text").alias("digest"))
     assert max(bag(digests.distinct(), "digest").values()) == 1
