@@ -1,7 +1,7 @@
 """Reduce a page to its tree of block elements and the blocks of text that they hold."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -36,6 +36,8 @@ _ENDS = {
 }
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _DIGITS = re.compile(r"\d+")
+# Python refuses to read thousands of digits as a number, and eight are past the last code point.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass
@@ -60,7 +62,7 @@ class Block(NamedTuple):
 def parse_page(html: str) -> tuple[list[Node], list[Block]]:
     """A page's nodes, parents first, and its visible blocks in order. Any markup is accepted."""
     reader = _PageReader()
-    reader.feed(html)
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
     reader.end_block()
     return reader.nodes, reader.blocks
@@ -78,7 +80,8 @@ class _PageReader(HTMLParser):
         super().__init__()
         self.nodes, self.blocks = [Node(0, "body")], []
         self._known: dict[tuple, int] = {}
-        self._siblings, self._open_tags = Counter(), Counter()
+        self._siblings: dict[tuple, int] = defaultdict(int)
+        self._open_depths: dict[str, list[int]] = defaultdict(list)
         self._stack = [_Open("body", 0, 0, False)]
         self._text, self._link_chars, self._in_link, self._after_break = [], 0, False, False
 
@@ -91,7 +94,7 @@ class _PageReader(HTMLParser):
                 self._text.append(" ")
                 self._after_break = True
             return
-        if tag in _BLOCKS and not self._open_tags["template"]:
+        if tag in _BLOCKS and not self._open_depths["template"]:
             ended = "p", *_ENDS.get(tag, ())
             while (block := self._stack[self._stack[-1].block_depth]).tag in ended:
                 self._close(block.block_depth)
@@ -101,23 +104,19 @@ class _PageReader(HTMLParser):
         unseen = bool(outer.unseen or hidden or tag in _UNSEEN)
         node = self._enter(outer.node, tag, given) if tag in _BLOCKS and not unseen else outer.node
         block_depth = len(self._stack) if tag in _BLOCKS else outer.block_depth
+        self._open_depths[tag].append(len(self._stack))
         self._stack.append(_Open(tag, node, block_depth, unseen))
-        self._open_tags[tag] += 1
         if tag == "a":
             self._in_link = "href" in given
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
-        if not self._open_tags[tag]:
-            return
         # A misplaced inline end tag must not end the block that it stands in.
-        top = self._stack[-1]
+        top, depths = self._stack[-1], self._open_depths[tag]
         floor = 0 if tag in _BLOCKS or top.unseen else top.block_depth
-        for depth in range(len(self._stack) - 1, floor, -1):
-            if self._stack[depth].tag == tag:
-                self._close(depth)
-                break
+        if depths and depths[-1] > floor:
+            self._close(depths[-1])
 
     def handle_data(self, data: str) -> None:
         if not self._stack[-1].unseen:
@@ -155,6 +154,6 @@ class _PageReader(HTMLParser):
         if self._stack[-1].node != self._stack[depth - 1].node:
             self.end_block()
         for closed in self._stack[depth:]:
-            self._open_tags[closed.tag] -= 1
+            self._open_depths[closed.tag].pop()
         del self._stack[depth:]
-        self._in_link &= self._open_tags["a"] > 0
+        self._in_link &= bool(self._open_depths["a"])

@@ -1,6 +1,7 @@
 """Main-text extraction on sites that are made up for the test."""
 
 import random
+import time
 
 import pytest
 
@@ -71,13 +72,21 @@ def assert_extracts(spark, cases: list[tuple]) -> None:
         ("<p hidden>a<p>b<span style='display: none'><span>c</span>d</span>e", ["be"]),
         ("<ul><li>a<ul><li>b</ul>c<li>d</ul><![x y]><select><option>e</select>", list("abcd")),
         ("<div>" * 5000 + "deep", ["deep"]),
+        (f"<p title='&#{'1' * 5000}'>&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"]),
     ],
-    ids=["references", "scripts", "breaks", "misnested", "hidden", "lists", "deep"],
+    ids=["references", "scripts", "breaks", "misnested", "hidden", "lists", "deep", "digits"],
 )
 def test_blocks(html, expected):
     assert [block.text for block in parse_page(html)[1]] == expected
 
 
+def test_misplaced_end_tags_do_not_search_all_open_elements():
+    started = time.process_time()
+    _, blocks = parse_page("<b><p>" + "<i>" * 15_000 + "x</b>" * 15_000)
+    assert [block.text for block in blocks] == ["x" * 15_000]
+    assert time.process_time() - started < 2
+
+
 def test_any_markup_is_accepted():
     pieces = "<p> </p> <td> </div> <div> <a href> </a> <li> <svg> </svg> <![ <!-- --> & &#x < > x"
     chance = random.Random(0)
