@@ -24,6 +24,7 @@ from keelwatch.llm.arrays import code_points, slices
 from keelwatch.llm.automata import Automaton, infer_automaton
 from keelwatch.llm.corpus import texts, unwrapped, wrapped
 from keelwatch.operators.dedup import top_n_per_key
+from keelwatch.sources.scratch import workspace
 
 _KEY_WORD = "(?i:password|passwd|secret|token|api_?key)"
 # Each kind of secret with its pattern, whose group is the secret, and its least length.
@@ -37,7 +38,9 @@ PLACEHOLDER = "[SECRET]"
 
 _ALPHANUMERIC = string.ascii_letters + string.digits
 _ALPHABET = _ALPHANUMERIC + "+/_-"
-_CANDIDATE = re.compile(f"[{re.escape(_ALPHABET)}]{{16,}}")
+_CANDIDATE_CHARS = 16
+_CANDIDATE = re.compile(f"[{re.escape(_ALPHABET)}]{{{_CANDIDATE_CHARS},}}")
+_PATH_PART = re.compile(f"[^/]{{{_CANDIDATE_CHARS},}}")
 _SYMBOLS = len(_ALPHABET) + 1
 
 # Published token formats: prefixes, and the alphabet and the lengths of the random part.
@@ -47,7 +50,7 @@ _PUBLISHED_FORMATS = {
     "github_fine_grained_token": (("github_pat_",), _ALPHANUMERIC + "_", (82,)),
     "gitlab_token": (("glpat-",), _ALPHANUMERIC + "_-", (20,)),
     "google_api_key": (("AIza",), _ALPHANUMERIC + "_-", (35,)),
-    "json_web_token": (("eyJ",), _ALPHANUMERIC + "_-", (17, 33, 60, 250)),
+    "json_web_token": (("eyJ",), _ALPHANUMERIC + "_-", (17, 33, 60, 250, 4000)),
     "npm_token": (("npm_",), _ALPHANUMERIC, (36,)),
     "slack_token": (("xoxb-", "xoxp-"), _ALPHANUMERIC + "-", (30, 70)),
     "stripe_key": (("sk_live_", "sk_test_"), _ALPHANUMERIC, (24, 99)),
@@ -136,17 +139,22 @@ def learn_formats(
 
     By default the examples are the rules' finds in ``docs`` and the published formats. A kind is
     fitted on a hash sample of at most ``max_examples`` distinct values of up to
-    ``max_example_chars``, and skipped if it has fewer than ``min_examples``. Nulls are ignored.
+    ``max_example_chars``, and skipped if it has fewer than ``min_examples``. Its least and greatest
+    length are those of all its values. Nulls are ignored.
     """
     if labelled is None:
         labelled = labelled_by_rules(docs).unionByName(published_examples(docs.sparkSession))
-    usable = labelled.where(f"kind IS NOT NULL AND length(value) <= {max_example_chars}")
-    distinct = usable.select("kind", "value").distinct()
-    drawn = top_n_per_key(distinct, ["kind"], "xxhash64(value), value", max_examples)
-    samples = drawn.groupBy("kind").agg(F.collect_list("value"))
+    length = F.length("value")
+    with workspace(docs.sparkSession, "formats") as keep:
+        distinct = keep(labelled.select("kind", "value").dropna().distinct())
+        usable = distinct.where(length <= max_example_chars)
+        drawn = top_n_per_key(usable, ["kind"], "xxhash64(value), value", max_examples)
+        samples = drawn.groupBy("kind").agg(F.collect_list("value"))
+        lengths = distinct.groupBy("kind").agg(F.min(length), F.max(length))
+        kinds = sorted(samples.join(lengths, "kind").collect())
     automata = {
-        kind: (infer_automaton(values), range(min(map(len, values)), max(map(len, values)) + 1))
-        for kind, values in sorted(samples.collect())
+        kind: (infer_automaton(values), range(shortest, longest + 1))
+        for kind, values, shortest, longest in kinds
         if len(values) >= min_examples
     }
 
@@ -158,13 +166,18 @@ def learn_formats(
 
 
 def _count_symbol_pairs(batches) -> Iterator[pa.RecordBatch]:
-    """Count neighbouring symbols, where 0 stands for anything that separates tokens."""
+    """Count neighbouring symbols, where 0 stands for anything that separates tokens.
+
+    Candidates count as separators, or a secret that was copied often would look ordinary.
+    """
     symbol_of = np.zeros(256, np.int16)
     symbol_of[list(_ALPHABET.encode())] = range(1, _SYMBOLS)
     counts = np.zeros(_SYMBOLS**2, np.int64)
     for batch in slices(batches, "text"):
         padded = pc.binary_join_element_wise("", batch["text"], "", " ")
         symbols = symbol_of.take(code_points(padded).values, mode="clip")
+        gaps = np.diff(np.flatnonzero(symbols == 0), append=len(symbols))
+        symbols[np.repeat(gaps > _CANDIDATE_CHARS, gaps)] = 0
         counts += np.bincount(symbols[:-1] * _SYMBOLS + symbols[1:], minlength=len(counts))
     seen = np.flatnonzero(counts[1:]) + 1
     yield pa.record_batch({"pair": seen, "count": counts[seen]})
@@ -175,7 +188,8 @@ def find_secrets(docs: DataFrame, formats: Formats, min_bits: float = 12.0) -> D
 
     Each rule gives its leftmost matches that do not overlap, less those that are too short; rules
     may overlap each other. Any other token of 16 or more characters is added as ``inferred`` if
-    a format leads by ``min_bits``. A null text has no spans. Null and repeated ids are passed on.
+    a format leads by ``min_bits``; failing that, its parts between slashes are tried. A null text
+    has no spans. Null and repeated ids are passed on.
     """
     return texts(docs).select("doc_id", _spans("text", formats, min_bits).alias("spans"))
 
@@ -222,13 +236,22 @@ def _with_all_spans(
         covered = np.zeros(len(text), bool)
         for span in spans:
             covered[span.start : span.end] = True
-        for token in _CANDIDATE.finditer(text):
-            likeliest = formats.best_format(token[0], min_bits)
-            if likeliest and not covered[token.start() : token.end()].all():
-                spans.append(Span(INFERRED, *token.span(), *likeliest))
+        inferred = _inferred_spans(_CANDIDATE.finditer(text), formats, min_bits)
+        spans += (span for span in inferred if not covered[span.start : span.end].all())
         yield text, sorted(spans, key=lambda span: span.start)
 
 
+def _inferred_spans(
+    tokens: Iterator[re.Match], formats: Formats, min_bits: float
+) -> Iterator[Span]:
+    for token in tokens:
+        if likeliest := formats.best_format(token[0], min_bits):
+            yield Span(INFERRED, *token.span(), *likeliest)
+        elif "/" in token[0]:
+            parts = _PATH_PART.finditer(token.string, *token.span())
+            yield from _inferred_spans(parts, formats, min_bits)
+
+
 def _redact(text: str, spans: list[Span]) -> str:
     between, done = [], 0
     for span in spans:

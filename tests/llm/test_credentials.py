@@ -74,6 +74,28 @@ def test_inferred_formats_find_unannounced_secrets_and_spare_other_tokens(spark)
     assert list(found.values()) == [[("assign", text[-21:])] for text in announced]
 
 
+def test_a_secret_is_found_as_part_of_a_path(spark):
+    token = f"ghp_{made_up(1, ALPHANUMERIC, 36)}"
+    links = [f"https://host.example/api/{part}/raw" for part in (token, "a-rather-long-page-name")]
+    docs = documents(spark, enumerate(links))
+    assert secrets_in(docs, learn_formats(docs)) == {0: [("github_token", token)]}
+
+
+def test_a_secret_in_many_copies_does_not_pass_for_ordinary_text(spark):
+    token = f"npm_{made_up(1, ALPHANUMERIC, 36)}"
+    docs = documents(spark, [(n, prose(n, 50) if n % 3 else f"use {token}") for n in range(900)])
+    expected = dict.fromkeys(range(0, 900, 3), [("npm_token", token)])
+    assert secrets_in(docs, learn_formats(docs)) == expected
+
+
+def test_a_format_has_the_lengths_of_all_its_values_and_not_only_of_the_sample(spark):
+    values = [f"zq_{made_up(n, HEX, 20 if n else 900)}" for n in range(300)]
+    labelled = frame(spark, "kind string, value string", [("own", value) for value in values])
+    token = f"zq_{made_up(-1, HEX, 500)}"
+    formats = learn_formats(documents(spark), labelled, max_examples=100)
+    assert formats.best_format(token, min_bits=12)[0] == "own"
+
+
 def test_odd_rows(spark):
     nested = f"token=x{made_up(1, HEX, 30)}y and {made_up(2, HEX, 30)}"
     docs = documents(spark, [*ODD_ROWS, (7, f"{LONG_TEXT} password=made-up"), (8, nested)])
