@@ -2,6 +2,7 @@
 
 Operators read the columns that they name and ignore all others. Unless a docstring says otherwise,
 a null text counts as empty, texts are processed whole, and an empty table gives an empty result.
+Bytes that are not valid UTF-8 are read as U+FFFD.
 """
 
 import sys

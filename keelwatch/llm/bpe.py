@@ -38,7 +38,7 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         encode_words = vocabulary.word_encoder()
         return (batch.append_column("ids", encode_words(batch["word"])) for batch in batches)
 
-    words = docs.select(F.explode(split_words("text", vocabulary)).alias("word"))
+    words = texts(docs).select(F.explode(split_words("text", vocabulary)).alias("word"))
     counted = words.groupBy("word").count()
     return counted.mapInArrow(add_ids, "word string, count long, ids array<int>")
 

@@ -9,9 +9,14 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def readable(text: Column | str) -> Column:
+    """A text that Python can take: empty for null, and with U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
 def texts(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and ``text``, with a null text as empty."""
-    return docs.select(_doc_id(), _text())
+    """Only ``doc_id`` and the :func:`readable` ``text``."""
+    return docs.select(_doc_id(), readable("text").alias("text"))
 
 
 def digest(text: Column | str) -> Column:
@@ -21,7 +26,7 @@ def digest(text: Column | str) -> Column:
 
 def document_key() -> Column:
     """``key``, which tells documents apart even where their ids repeat or are null."""
-    return F.struct(_doc_id(), digest(_text()).alias("digest")).alias("key")
+    return F.struct(_doc_id(), digest(readable("text")).alias("digest")).alias("key")
 
 
 def wrapped(docs: DataFrame, *beside: Column) -> DataFrame:
@@ -43,7 +48,3 @@ def unwrapped(rows: DataFrame, text: Column) -> DataFrame:
 
 def _doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
-
-
-def _text() -> Column:
-    return F.coalesce(F.col("text"), F.lit("")).alias("text")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from keelwatch.llm.arrays import code_points, slices
 from keelwatch.llm.automata import Automaton, infer_automaton
-from keelwatch.llm.corpus import texts, unwrapped, wrapped
+from keelwatch.llm.corpus import readable, texts, unwrapped, wrapped
 from keelwatch.operators.dedup import top_n_per_key
 from keelwatch.sources.scratch import workspace
 
@@ -202,11 +202,11 @@ def redact_secrets(docs: DataFrame, formats: Formats, min_bits: float = 12.0) ->
 
     @F.arrow_udf("string")
     def redacted(strings: pa.Array) -> pa.Array:
-        scanned = _with_all_spans(strings.fill_null(""), formats, min_bits)
-        cleaned = [_redact(text, spans) for text, spans in scanned]
-        return pc.if_else(strings.is_valid(), pa.array(cleaned, pa.string()), None)
+        scanned = _with_all_spans(strings, formats, min_bits)
+        changed = [_redact(text, spans) if spans else None for text, spans in scanned]
+        return pa.array(changed, pa.string())
 
-    return unwrapped(wrapped(docs), redacted("doc.text"))
+    return unwrapped(wrapped(docs), F.coalesce(redacted(readable("doc.text")), "doc.text"))
 
 
 def _spans(text: Column | str, formats: Formats, min_bits: float) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.llm.arrays import GOLDEN, code_points, is_space, mix, slices, word_hashes
-from keelwatch.llm.corpus import document_key, texts, wrapped
+from keelwatch.llm.corpus import document_key, readable, texts, wrapped
 from keelwatch.operators.joins import join_on
 
 THRESHOLD = 0.3
@@ -171,10 +171,10 @@ def quality_score(text: Column | str, model: QualityModel) -> Column:
 
     @F.arrow_udf("double")
     def score(strings: pa.Array) -> pa.Array:
-        parts = slices([pa.record_batch({"text": strings.fill_null("")})], "text")
+        parts = slices([pa.record_batch({"text": strings})], "text")
         return pa.array(np.concatenate([[], *(score_slice(part["text"]) for part in parts)]))
 
-    return score(text)
+    return score(readable(text))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

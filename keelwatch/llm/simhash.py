@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from keelwatch.llm.arrays import GOLDEN, mix, shingles, slices
 from keelwatch.llm.buckets import followers_of, verified_classes
 from keelwatch.llm.classes import with_first, with_labels
+from keelwatch.llm.corpus import readable
 from keelwatch.sources.scratch import materialize, workspace
 
 BITS = 128
@@ -31,11 +32,11 @@ def fingerprint(text: Column | str, term_words: int = 2) -> Column:
 
     @F.arrow_udf("string")
     def simhash(strings: pa.Array) -> pa.Array:
-        parts = slices([pa.record_batch({"text": strings.fill_null("")})], "text")
+        parts = slices([pa.record_batch({"text": strings})], "text")
         voted = (row for part in parts for row in _vote(part["text"], term_words))
         return pa.array([row.tobytes().hex() for row in voted], pa.string())
 
-    return simhash(text)
+    return simhash(readable(text))
 
 
 def _vote(strings: pa.Array, term_words: int) -> np.ndarray:

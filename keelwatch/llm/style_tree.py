@@ -18,6 +18,7 @@ from xxhash import xxh3_64_intdigest
 
 from keelwatch.functions.sql import exprs
 from keelwatch.llm.arrays import slices
+from keelwatch.llm.corpus import readable
 from keelwatch.llm.dom import Node, parse_page
 from keelwatch.llm.importance import Branch, main_nodes
 from keelwatch.operators.joins import broadcast_if_light, join_on
@@ -43,7 +44,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     page whose URL is null or has no host is a site of its own. Repeated rows get the same result,
     and copies of a page count once in the tree.
     """
-    url, html = F.col("url").cast("string"), F.coalesce("html", F.lit(""))
+    url, html = F.make_valid_utf8(F.col("url").cast("string")).alias("url"), readable("html")
     host = F.nullif(F.regexp_extract(F.lower(url), _HOST, 1), F.lit(""))
     site = F.xxhash64(F.coalesce(host, html))
     sited = pages.select(F.col("page_id").cast("long"), url, site.alias("site"), html.alias("html"))
