@@ -4,6 +4,7 @@ Intermediate results are written to the shared scratch folder. That keeps plans
 of an executor costs at most the work since the last write. Nodes must not be null.
 """
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
@@ -117,26 +118,45 @@ def page_rank(
     solution of ``score = 1 + damping * inflow``, and no step needs a sum over all nodes. The 1
     comes from an extra node that keeps a score of 1 and links to every node.
 
-    Scores only grow, and their growth shrinks by ``damping`` or more in each step. So the last
-    growth bounds all that is still to come, and the steps end once that is within ``tolerance``.
+    Each step shrinks the summed error by ``damping`` or more, wherever it starts. So the last
+    change bounds all that is still to come, and the steps end once that is within ``tolerance``.
     """
-    decay = damping**_STEPS_PER_WRITE
     with workspace(edges.sparkSession, "ranks") as keep:
         # Nodes are numbered so that the many shuffles move numbers, whatever the nodes are.
         nodes = edges.selectExpr("explode(array(src, dst)) AS node").distinct()
         nodes = keep(nodes.selectExpr("node", "monotonically_increasing_id() AS id"))
         with _in_lanes(_rank_links(edges, nodes, damping), links_per_lane, keep) as links:
-            state = links.where(f"src = {_RESTART}").selectExpr("dst", "lanes", "share AS score")
-            total, growth = 0.0, 1.0
-            while growth * decay / (1 - decay) > tolerance * total:
-                for _ in range(_STEPS_PER_WRITE):
-                    state = _pass_scores(state, links)
-                state = keep(state)
-                summed = state.where(f"dst != {_RESTART}").selectExpr("coalesce(sum(score), 0D)")
-                growth = summed.first()[0] - total
-                total += growth
-        scored = nodes.join(state.withColumnRenamed("dst", "id"), "id")
-        return materialize(scored.select("node", (F.col("score") / total).alias("score")), "ranks")
+            scores = _settle_scores(links, damping**_STEPS_PER_WRITE, tolerance, keep)
+        return materialize(nodes.join(scores, "id").drop("id"), "ranks")
+
+
+def _settle_scores(links: DataFrame, decay: float, tolerance: float, keep: Keep) -> DataFrame:
+    """Run batches of steps until each ``id`` has its ``score``, as a share of the total.
+
+    A batch starts from the blend of the last two results whose changes cancel best (Anderson,
+    JACM 1965). Should that ever fall far behind plain steps, those take over for good.
+    """
+    state = links.where(f"src = {_RESTART}").selectExpr(
+        "dst", "lanes", "share AS start", "share AS score", "double(NULL) AS change"
+    )
+    last_change, blending = math.inf, True
+    while True:
+        stepped = state.selectExpr("dst", "lanes", "start AS score")
+        for _ in range(_STEPS_PER_WRITE):
+            stepped = _pass_scores(stepped, links)
+        before = state.selectExpr("dst", "start", "score AS last_score", "change AS last_change")
+        state = keep(stepped.join(before, "dst").withColumn("change", F.expr("score - start")))
+        sums = state.where(f"dst != {_RESTART}").selectExpr(
+            "sum(score) AS total",
+            "sum(abs(change)) AS moved",
+            "try_divide(sum(change * (change - last_change)), sum(pow(change - last_change, 2))) w",
+        )
+        total, change, weight = sums.fillna(0).first()
+        if change * decay / (1 - decay) <= tolerance * total:
+            return state.select(F.col("dst").alias("id"), (F.col("score") / total).alias("score"))
+        last_change, blending = change, blending and change <= math.sqrt(decay) * last_change
+        blend = F.col("score") + (weight if blending else 0) * F.expr("last_score - score")
+        state = state.withColumn("start", blend)
 
 
 def _rank_links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:

@@ -91,6 +91,14 @@ def test_page_rank_stops_at_convergence_and_never_shuffles_its_links_again(spark
     assert not re.search(r"Exchange .*\n(.*Filter .*\n)?.*InMemoryTableScan", stepping[-1])
 
 
+def test_page_rank_skips_ahead_where_scores_circle_in_a_trap(spark):
+    edges = [(1, 2, 1), (2, 3, 1), (3, 2, 1)]
+    with written_plans() as plans:
+        scores = graph.page_rank(frame(spark, f"{EDGES}, weight long", edges))
+    assert dict(scores.collect()) == pytest.approx(exact_page_rank(edges), rel=1e-8)
+    assert sum("InMemoryTableScan" in plan for plan in plans) <= 5
+
+
 def test_page_rank_of_no_edges_is_empty(spark):
     assert graph.page_rank(frame(spark, f"{EDGES}, weight long")).isEmpty()
 
