@@ -48,7 +48,6 @@ _COPYRIGHT_LINE = rf"\n{_MARKS}(?:{_CLAIM})[^\n]*(?:\n{_MARKS}(?i:all rights res
 _LIST_NUMBER = rf"\n{_MARKS}(?:\d\d?|[a-zA-Z])[.)][ \t]"
 _PUNCTUATION = r"[^\pL\pN]+"
 _PARAGRAPH_BREAK = r"\n[^\pL\pN]*\n"
-_LINE_BREAK = rf"{_PARAGRAPH_BREAK}|\n"
 
 
 def canonical(text: Column | str) -> Column:
@@ -73,7 +72,7 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     known under several names has the least as its ``licence``.
 
     Within a longer text, a licence is found as one paragraph or line, or where all its paragraphs
-    follow each other, in order and with nothing between them, as paragraphs or as lines.
+    follow each other, in order and with nothing between them, as paragraphs or as lines of one.
 
     There is one row for each distinct id and text. Null, blank and unknown texts have no licence.
     Known texts without a name or without any letter or digit are ignored.
@@ -97,22 +96,23 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _passages(docs: DataFrame) -> DataFrame:
-    """The ``digest`` of the entire text at ``place`` 0, then of its paragraphs, then of its lines.
+    """The ``digest`` of the entire text at ``place`` 0, of its paragraphs, and of their lines.
 
-    A free place parts the three, and a split that is no finer than the one before is left out.
+    Places are consecutive only among the paragraphs of a text, and among the lines of a paragraph.
     """
 
-    def if_finer(parts: str, than: Column | int) -> Column:
-        after_gap = F.concat(F.array(F.lit(None)), parts)
-        return F.when(F.size(parts) > than, after_gap).otherwise(F.array())
-
-    split = texts(docs).withColumns(
-        {"paragraphs": F.split("text", _PARAGRAPH_BREAK), "lines": F.split("text", _LINE_BREAK)}
-    )
-    finer = if_finer("paragraphs", 1), if_finer("lines", F.size("paragraphs"))
-    listed = split.select(document_key(), F.concat(F.array("text"), *finer).alias("passages"))
-    passages = listed.select("key", F.posexplode("passages").alias("place", "passage"))
-    return passages.select("key", "place", canonical_digest("passage").alias("digest"))
+    def with_parts(whole: str, parts: Column) -> Column:
+        several = F.when(F.size(parts) > 1, parts).otherwise(F.array())
+        return F.posexplode(F.concat(F.array(whole), several))
+
+    split = texts(docs).withColumn("paragraphs", F.split("text", _PARAGRAPH_BREAK))
+    split = split.select("*", document_key(), (F.size("paragraphs") == 1).alias("undivided"))
+    numbered = with_parts("text", F.col("paragraphs")).alias("number", "paragraph")
+    paragraphs = split.select("key", "undivided", numbered)
+    lines = F.when(F.expr("number > 0 OR undivided"), F.split("paragraph", "\n"))
+    passages = paragraphs.select("*", with_parts("paragraph", lines).alias("line", "passage"))
+    place = "if(line = 0, number + int(number > 0), shiftleft(number + 1L, 32) + line) AS place"
+    return passages.select("key", F.expr(place), canonical_digest("passage").alias("digest"))
 
 
 def _known_parts(known: DataFrame) -> DataFrame:
