@@ -1,45 +1,57 @@
-"""Classes of strings within a small edit distance, by a segment-partition join.
+"""Classes of strings within an edit distance, by a segment-partition join.
 
 This is Pass-Join (Li, Deng, Wang and Feng, VLDB 2011). ``k`` edits cannot touch all of ``k + 1``
 segments, so one segment of the shorter string occurs intact, and near its place, in the longer.
+
+Its probes grow with the cube of ``k``, so they are shuffled only for strings that are allowed few
+edits. The others meet in tiles of like length, where a task seeks their segments in memory.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.llm.arrays import GOLDEN, Lists, code_points, mix, offsets_of, places, slices, tally
 from keelwatch.llm.buckets import verified_classes
+from keelwatch.llm.classes import link_classes
+from keelwatch.llm.segment_search import SegmentSearch
 from keelwatch.sources.scratch import Keep
 
+TILE_BYTES = 64 << 20
+
+_FEW_EDITS = 2
 _HISTOGRAM_BINS = 32
 _GRAM = 12
+_FIRST_BAND = 256
+_PIECE = 4
 
 
 @dataclass(frozen=True)
 class Tolerance:
-    """One edit for every ``chars_per_edit`` code points of the shorter string, up to ``max_edits``.
+    """One edit for every ``chars_per_edit`` code points of the shorter string.
 
-    Without the first limit, all very short strings would be alike.
+    There is no ceiling, unless one is given as ``max_edits``.
     """
 
-    max_edits: int = 2
+    max_edits: int | None = None
     chars_per_edit: int = 10
 
     def __post_init__(self):
-        if self.max_edits < 0 or self.chars_per_edit < 2:
+        if (self.max_edits or 0) < 0 or self.chars_per_edit < 2:
             raise ValueError("max_edits must be at least 0, and chars_per_edit at least 2")
 
     def edits(self, shorter):
         """The edits allowed for each length of the shorter string."""
-        return np.minimum(self.max_edits, shorter // self.chars_per_edit)
+        edits = shorter // self.chars_per_edit
+        return edits if self.max_edits is None else np.minimum(self.max_edits, edits)
 
 
 def edit_classes(strings: DataFrame, tolerance: Tolerance, keep: Keep) -> DataFrame:
@@ -47,7 +59,57 @@ def edit_classes(strings: DataFrame, tolerance: Tolerance, keep: Keep) -> DataFr
 
     ``strings`` is a written table of distinct strings with long ids. No link is missed.
     """
+    if tolerance.max_edits is not None and tolerance.max_edits <= _FEW_EDITS:
+        return _probed_classes(strings, tolerance, keep)
+    # A pair goes by the length of its shorter string, so the two tables overlap.
+    least_long = (_FEW_EDITS + 1) * tolerance.chars_per_edit
+    short = strings.where(F.length("payload") < least_long + _FEW_EDITS)
+    long = strings.where(F.length("payload") >= least_long)
+    classes = _probed_classes(keep(short), replace(tolerance, max_edits=_FEW_EDITS), keep)
+    links = _tiled_links(long, tolerance, keep).union(classes.select("label", "node"))
+    return keep(link_classes(keep(links), keep))
+
+
+def _tiled_links(strings: DataFrame, tolerance: Tolerance, keep: Keep) -> DataFrame:
+    """Links ``(src, dst)`` that span every class.
+
+    A string belongs to a band of lengths, and is a guest in any lower band that could hold a match.
+    A band too large for one tile is dealt into chunks, with a tile for every two of them.
+    """
 
+    def band(length: str) -> str:
+        return f"floor(log({1 + 1 / tolerance.chars_per_edit}D, {length}))"
+
+    own, lowest = band("chars"), band(f"chars - chars DIV {tolerance.chars_per_edit + 1}")
+    banded = strings.withColumn("chars", F.length("payload")).selectExpr(
+        "node", "payload", f"{own} AS own", f"explode(sequence({lowest}, {own})) AS band"
+    )
+    chunks = f"greatest(2, ceil(2 * sum(octet_length(payload)) / {TILE_BYTES})) AS chunks"
+    bands = keep(banded.groupBy("band").agg(F.expr(chunks)))
+    chunked = banded.join(F.broadcast(bands), "band").selectExpr(
+        "*", "pmod(xxhash64(node), chunks) AS chunk", "explode(sequence(0, chunks - 1)) AS partner"
+    )
+    tile = ("band", "least(chunk, partner) AS low", "greatest(chunk, partner) AS high")
+    seated = chunked.where("chunk != partner").selectExpr(*tile, "own", "node", "payload")
+    # Left to itself, Spark would merge these partitions by their bytes rather than their work.
+    tiles = bands.selectExpr("sum(chunks * (chunks - 1) DIV 2)").first()[0] or 1
+    grouped = seated.repartition(tiles, "band", "low", "high").groupBy("band", "low", "high")
+    return grouped.applyInArrow(lambda rows: _link_tile(tolerance, rows), "src long, dst long")
+
+
+def _link_tile(tolerance: Tolerance, tile: pa.Table) -> pa.Table:
+    lengths = pc.utf8_length(tile["payload"]).to_numpy().astype(np.int64)
+    order = np.argsort(lengths)
+    nodes = leaders = tile["node"].to_numpy()[order]
+    if seeking := pc.sum(pc.equal(tile["own"], tile["band"])).as_py():
+        strings = tile["payload"].combine_chunks().take(order)
+        edits, matcher = tolerance.edits(lengths[order]), Strings(tolerance, strings)
+        leaders = nodes[SegmentSearch(strings, edits, matcher).labels(seeking)]
+    pa.default_memory_pool().release_unused()
+    return pa.table({"src": leaders, "dst": nodes}).filter(leaders != nodes)
+
+
+def _probed_classes(strings: DataFrame, tolerance: Tolerance, keep: Keep) -> DataFrame:
     def keys(probing: bool) -> DataFrame:
         return strings.mapInArrow(partial(_keys, tolerance, probing), "bucket long, node long")
 
@@ -114,16 +176,21 @@ class _Substrings:
         return (self._sums[ends] - self._sums[starts]) * self._to_end[starts] * self._from_end
 
 
+def _histograms(strings: pa.Array) -> np.ndarray:
+    characters = code_points(strings)
+    cells = characters.owners() * _HISTOGRAM_BINS + characters.values % _HISTOGRAM_BINS
+    counts = np.bincount(cells, minlength=len(strings) * _HISTOGRAM_BINS)
+    return counts.astype(np.int32).reshape(-1, _HISTOGRAM_BINS)
+
+
 class Strings:
     """Tests pairs of strings for their edit distance."""
 
     def __init__(self, tolerance: Tolerance, strings: pa.Array):
-        self._tolerance, self._strings = tolerance, strings.to_pylist()
-        characters = code_points(strings)
-        self._lengths = characters.sizes()
-        cells = characters.owners() * _HISTOGRAM_BINS + characters.values % _HISTOGRAM_BINS
-        counts = np.bincount(cells, minlength=len(strings) * _HISTOGRAM_BINS)
-        self._histograms = counts.astype(np.int32).reshape(-1, _HISTOGRAM_BINS)
+        self._tolerance, self._strings = tolerance, strings
+        self._lengths = pc.utf8_length(strings).to_numpy().astype(np.int64)
+        parts = slices([pa.record_batch({"text": strings})], "text")
+        self._histograms = np.concatenate([_histograms(part["text"]) for part in parts])
 
     def could_match(self, left: np.ndarray | int, right: np.ndarray) -> np.ndarray:
         """Whether the character counts are close enough; an edit changes at most two by one."""
@@ -133,22 +200,42 @@ class Strings:
 
     def matches(self, left: int, right: int) -> bool:
         """Whether the strings are within the tolerance."""
-        one, other = self._strings[left], self._strings[right]
+        one, other = self._strings[left].as_py(), self._strings[right].as_py()
         return within_edits(one, other, int(self._tolerance.edits(min(len(one), len(other)))))
 
 
 def within_edits(one: str, other: str, limit: int) -> bool:
-    """Whether the Levenshtein distance is at most ``limit``.
+    """Whether the Levenshtein distance is at most ``limit``."""
+    for _ in range(2):
+        shared = len(commonprefix([one, other]))
+        one, other = one[shared:][::-1], other[shared:][::-1]
+    short, long = sorted((one, other), key=len)
+    # Narrow bands come first, so that a very long near-copy costs its distance and not its limit.
+    tried = _FIRST_BAND
+    while tried < limit:
+        if _within_band(short, long, tried):
+            return True
+        tried *= 4
+    return _holds_pieces(short, long, limit) and _within_band(short, long, limit)
+
+
+def _holds_pieces(short: str, long: str, limit: int) -> bool:
+    """Whether all but ``limit`` pieces of ``short`` are near their place; an edit spoils one."""
+    missing = (
+        long.find(short[at : at + _PIECE], max(at - limit, 0), at + _PIECE + limit) < 0
+        for at in range(0, len(short), _PIECE)
+    )
+    return sum(missing) <= limit
+
+
+def _within_band(short: str, long: str, limit: int) -> bool:
+    """Whether ``limit`` edits turn ``short`` into ``long``.
 
     Myers' bit-vector algorithm on a band of ``2 * limit + 1`` diagonals that moves down one row
     with each column (Hyyro, 2003). ``rises`` and ``falls`` hold the differences between the
     band's neighbouring cells. The distance is followed along the diagonal that ends in the last
     cell, on which it never decreases.
     """
-    for _ in range(2):
-        shared = len(commonprefix([one, other]))
-        one, other = one[shared:][::-1], other[shared:][::-1]
-    short, long = sorted((one, other), key=len)
     distance = len(long) - len(short)
     if distance > limit:
         return False

@@ -2,13 +2,16 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from keelwatch.llm.edit_join import Tolerance, within_edits
+from keelwatch.llm import edit_join, segment_search
+from keelwatch.llm.edit_join import Strings, Tolerance, within_edits
 from keelwatch.llm.lines import dedup_lines, drop_repeated_lines
 from tests.helpers import bag
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, least_connected, record_seats
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, least_connected, prose, record_seats
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -36,9 +39,9 @@ def test_the_banded_bit_parallel_distance_equals_the_full_table():
         assert [within_edits(one, other, k) for k in range(7)] == [distance <= k for k in range(7)]
 
 
-@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(4, 4), Tolerance(0)])
+@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(2), Tolerance(4, 4), Tolerance(0)])
 def test_the_first_line_of_each_class_stays(spark, tolerance):
-    chance = random.Random(tolerance.max_edits)
+    chance = random.Random(tolerance.max_edits or 0)
     lines = ["".join(chance.choices("abcé😀", k=length)) for length in range(6, 30)]
     while len(lines) < 240:
         lines.append(edited(chance, chance.choice(lines), chance.randrange(6), "abcé😀") or "a")
@@ -54,15 +57,75 @@ def test_the_first_line_of_each_class_stays(spark, tolerance):
     assert bag(dedup_lines(documents(spark, docs), tolerance), "doc_id", "text") == bag(expected)
 
 
-def test_lines_that_share_only_a_segment_are_not_compared_in_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(2)])
+def test_lines_that_share_only_a_segment_are_not_compared_in_pairs(spark, monkeypatch, tolerance):
     chance = random.Random(1)
     lines = ["Posted in the category of " + chance.randbytes(24).hex() for _ in range(400)]
     lines += [f"{line[:38]}X{line[39:55]}X{line[56:]}" for line in lines[:6]]
     seated = record_seats(monkeypatch)
-    assert bag(drop_repeated_lines(documents(spark, enumerate(lines))), "doc_id") == bag(range(400))
+    kept = drop_repeated_lines(documents(spark, enumerate(lines)), tolerance)
+    assert bag(kept, "doc_id") == bag(range(400))
     assert seated[0] < 100
 
 
+def test_the_edits_allowed_grow_with_the_length_of_a_line(spark, monkeypatch):
+    monkeypatch.setattr(edit_join, "TILE_BYTES", 4000)
+    kept, copies = [], []
+    for length in (29, 30, 31, 99, 200, 1000, 6000):
+        line, limit = prose(length, length)[: length - 1] + ".", length // 10
+        kept += [line, "#" * (limit + 1) + line]
+        copies += [line + "%" * limit, "&" * limit + line[limit:]]
+    words = prose(1, 150).split()
+    kept.append(" ".join(words))
+    for at in (20, 120):
+        words[at] = "replaced"
+        copies.append(" ".join(words))
+    found = drop_repeated_lines(documents(spark, enumerate(kept + copies)))
+    assert bag(found, "text") == bag(kept)
+
+
+def searched(lines: list[str], tolerance: Tolerance = Tolerance()) -> list[int]:
+    """The least row of the class of each line; the lines are sorted by length."""
+    strings, edits = pa.array(lines), tolerance.edits(np.array([len(line) for line in lines]))
+    search = segment_search.SegmentSearch(strings, edits, Strings(tolerance, strings))
+    labels = search.labels(len(lines)).tolist()
+    return [labels.index(label) for label in labels]
+
+
+@pytest.mark.parametrize("block_chars", [3000, 1 << 20])
+@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(5), Tolerance(None, 3)])
+def test_the_segment_search_equals_trying_every_pair(monkeypatch, tolerance, block_chars):
+    monkeypatch.setattr(segment_search, "BLOCK_CHARS", block_chars)
+    chance = random.Random(2)
+    lines = [prose(n, 10 + 3 * n) for n in range(12)] + ["a" * 150, "ab\0" * 40]
+    while len(lines) < 250:
+        line = chance.choice(lines)
+        edits = chance.randint(0, 2 * tolerance.edits(len(line)))
+        lines.append(edited(chance, line, edits, "ab😀"))
+    lines.sort(key=len)
+    least = least_connected(lines, lambda a, b: within_edits(a, b, int(tolerance.edits(len(a)))))
+    assert searched(lines, tolerance) == least
+
+
+@pytest.mark.parametrize(
+    "shared, own_bytes",
+    [("Posted in the category of ", 24), (prose(1, 30), 4)],
+    ids=["template", "near_copies"],
+)
+def test_the_segment_search_does_not_list_the_pairs_of_a_crowd(monkeypatch, shared, own_bytes):
+    chance, listed, candidates = random.Random(3), [], segment_search._candidates
+
+    def counted(*arguments):
+        for pairs in candidates(*arguments):
+            listed.append(pairs.shape[1])
+            yield pairs
+
+    monkeypatch.setattr(segment_search, "_candidates", counted)
+    classes = set(searched([shared + chance.randbytes(own_bytes).hex() for _ in range(2000)]))
+    assert len(classes) == (2000 if own_bytes == 24 else 1)
+    assert sum(listed) < 3 * 2000
+
+
 def test_odd_rows(spark):
     more = [
         (7, f"X{LONG_TEXT[1:-1]}X\nnew"),
