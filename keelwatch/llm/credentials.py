@@ -2,7 +2,7 @@
 
 The rules catch what announces itself, such as ``password=...``. Their finds, with examples of
 published token formats, are the labelled credentials from which an automaton is inferred for each
-kind. Every long token of the corpus is then scored by how much likelier its best format makes it
+kind. Every token that could fit one is then scored by how much likelier its best format makes it
 than ordinary text does, which catches the same kinds of secret where nothing announces them.
 """
 
@@ -10,8 +10,10 @@ import math
 import random
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache, partial
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -38,9 +40,8 @@ PLACEHOLDER = "[SECRET]"
 
 _ALPHANUMERIC = string.ascii_letters + string.digits
 _ALPHABET = _ALPHANUMERIC + "+/_-"
-_CANDIDATE_CHARS = 16
-_CANDIDATE = re.compile(f"[{re.escape(_ALPHABET)}]{{{_CANDIDATE_CHARS},}}")
-_PATH_PART = re.compile(f"[^/]{{{_CANDIDATE_CHARS},}}")
+_UNBROKEN = frozenset(_ALPHABET) - {"/"}
+_LONGEST_WORD = 15
 _SYMBOLS = len(_ALPHABET) + 1
 
 # Published token formats: prefixes, and the alphabet and the lengths of the random part.
@@ -92,11 +93,26 @@ class Formats:
         as_random = -(len(token) + 1) * math.log2(11 if token.isdigit() else _SYMBOLS)
         if best - as_random < min_bits:
             return None
-        symbols = [0, *(_ALPHABET.index(character) + 1 for character in token), 0]
+        symbols = [0, *(_ALPHABET.find(character) + 1 for character in token), 0]
         lead = best - max(as_random, float(self.ordinary[symbols[:-1], symbols[1:]].sum()))
         return (name, lead) if lead >= min_bits else None
 
 
+def _least_length(automata: dict[str, tuple[Automaton, range]]) -> int:
+    shortest = (max(lengths.start, 1) for _, lengths in automata.values())
+    return min(shortest, default=_LONGEST_WORD + 1)
+
+
+def _characters(automata: dict[str, tuple[Automaton, range]]) -> set[str]:
+    states = (state for automaton, _ in automata.values() for state in automaton.moves)
+    return set(_ALPHABET).union(*map("".join, states))
+
+
+def _token_pattern(automata: dict[str, tuple[Automaton, range]]) -> str:
+    """Matches the runs of characters that could hold a secret of some format."""
+    return f"[{re.escape(''.join(sorted(_characters(automata))))}]{{{_least_length(automata)},}}"
+
+
 def labelled_by_rules(docs: DataFrame) -> DataFrame:
     """The ``kind`` and ``value`` of every secret that the rules find."""
 
@@ -158,18 +174,28 @@ def learn_formats(
         if len(values) >= min_examples
     }
 
-    tallies = texts(docs).select("text").mapInArrow(_count_symbol_pairs, "pair long, count long")
+    counted = _with_tokens_once(texts(docs).select("text"), automata)
+    tallies = counted.mapInArrow(_count_symbol_pairs, "pair long, count long")
     counts = np.ones((_SYMBOLS, _SYMBOLS))
     for pair, count in tallies.groupBy("pair").sum("count").collect():
         counts.flat[pair] += count
-    return Formats(automata, np.log2(counts / counts.sum(axis=1, keepdims=True)))
+    ordinary = np.log2(counts / counts.sum(axis=1, keepdims=True))
+    # Runs of separators are not counted, which must not make a word with a full stop look rare.
+    ordinary[0, 0] = -math.log2(_SYMBOLS)
+    return Formats(automata, ordinary)
 
 
-def _count_symbol_pairs(batches) -> Iterator[pa.RecordBatch]:
-    """Count neighbouring symbols, where 0 stands for anything that separates tokens.
+def _with_tokens_once(rows: DataFrame, automata: dict[str, tuple[Automaton, range]]) -> DataFrame:
+    """The texts with just one copy of each token, as many would make a secret look ordinary."""
+    if _least_length(automata) > _LONGEST_WORD and _characters(automata) == set(_ALPHABET):
+        return rows
+    pattern = F.lit(_token_pattern(automata))
+    tokens = rows.select(F.explode(F.regexp_extract_all("text", pattern, 0))).distinct()
+    return rows.select(F.regexp_replace("text", pattern, F.lit(" ")).alias("text")).union(tokens)
 
-    Candidates count as separators, or a secret that was copied often would look ordinary.
-    """
+
+def _count_symbol_pairs(batches) -> Iterator[pa.RecordBatch]:
+    """Count neighbouring symbols, where 0 stands for separators and runs too long for a word."""
     symbol_of = np.zeros(256, np.int16)
     symbol_of[list(_ALPHABET.encode())] = range(1, _SYMBOLS)
     counts = np.zeros(_SYMBOLS**2, np.int64)
@@ -177,7 +203,7 @@ def _count_symbol_pairs(batches) -> Iterator[pa.RecordBatch]:
         padded = pc.binary_join_element_wise("", batch["text"], "", " ")
         symbols = symbol_of.take(code_points(padded).values, mode="clip")
         gaps = np.diff(np.flatnonzero(symbols == 0), append=len(symbols))
-        symbols[np.repeat(gaps > _CANDIDATE_CHARS, gaps)] = 0
+        symbols[np.repeat(gaps > _LONGEST_WORD + 1, gaps)] = 0
         counts += np.bincount(symbols[:-1] * _SYMBOLS + symbols[1:], minlength=len(counts))
     seen = np.flatnonzero(counts[1:]) + 1
     yield pa.record_batch({"pair": seen, "count": counts[seen]})
@@ -187,9 +213,9 @@ def find_secrets(docs: DataFrame, formats: Formats, min_bits: float = 12.0) -> D
     """For each row, ``doc_id`` and its ``spans`` (see :class:`Span`), by start and then by rule.
 
     Each rule gives its leftmost matches that do not overlap, less those that are too short; rules
-    may overlap each other. Any other token of 16 or more characters is added as ``inferred`` if
-    a format leads by ``min_bits``; failing that, its parts between slashes are tried. A null text
-    has no spans. Null and repeated ids are passed on.
+    may overlap each other. Any other token, in the formats' own lengths and characters, is added
+    as ``inferred`` if a format leads by ``min_bits``; failing that, its parts between slashes, dots
+    and the like are tried. A null text has no spans. Null and repeated ids are passed on.
     """
     return texts(docs).select("doc_id", _spans("text", formats, min_bits).alias("spans"))
 
@@ -232,24 +258,49 @@ def _with_rule_spans(strings: pa.Array) -> Iterator[tuple[str, list[Span]]]:
 def _with_all_spans(
     strings: pa.Array, formats: Formats, min_bits: float
 ) -> Iterator[tuple[str, list[Span]]]:
+    tokens, least = re.compile(_token_pattern(formats.automata)), _least_length(formats.automata)
+    best_format = lru_cache(1 << 16)(partial(formats.best_format, min_bits=min_bits))
     for text, spans in _with_rule_spans(strings):
         covered = np.zeros(len(text), bool)
         for span in spans:
             covered[span.start : span.end] = True
-        inferred = _inferred_spans(_CANDIDATE.finditer(text), formats, min_bits)
-        spans += (span for span in inferred if not covered[span.start : span.end].all())
+        for span in _inferred_spans(tokens.finditer(text), least, best_format):
+            if not covered[span.start : span.end].all():
+                covered[span.start : span.end] = True
+                spans.append(span)
         yield text, sorted(spans, key=lambda span: span.start)
 
 
 def _inferred_spans(
-    tokens: Iterator[re.Match], formats: Formats, min_bits: float
+    tokens: Iterator[re.Match], least: int, best_format: Callable[[str], tuple[str, float] | None]
 ) -> Iterator[Span]:
     for token in tokens:
-        if likeliest := formats.best_format(token[0], min_bits):
-            yield Span(INFERRED, *token.span(), *likeliest)
-        elif "/" in token[0]:
-            parts = _PATH_PART.finditer(token.string, *token.span())
-            yield from _inferred_spans(parts, formats, min_bits)
+        for start, end in _stretches(token, least):
+            if likeliest := best_format(token.string[start:end]):
+                yield Span(INFERRED, start, end, *likeliest)
+
+
+def _stretches(token: re.Match, least: int) -> list[tuple[int, int]]:
+    """Where in a token a secret could lie, longest first.
+
+    A mark may belong to the secret or delimit it. It may also do both, as in ``name=value==`` or
+    at the end of a sentence, so each part is also tried without its first and last field.
+    """
+    if _UNBROKEN.issuperset(token[0]):
+        return [token.span()]
+    text, pending, parts, found = token.string, {token.span()}, set(), set()
+    while pending:
+        start, end = part = pending.pop()
+        parts.add(part)
+        starts, ends = {start}, {end}
+        for mark in set(text[start:end]) - _UNBROKEN:
+            fields = re.compile(f"[^{re.escape(mark)}]+").finditer(text, start, end)
+            spans = [field.span() for field in fields]
+            starts.update(first for first, _ in spans[:2])
+            ends.update(last for _, last in spans[-2:])
+            pending |= {(first, last) for first, last in spans if last - first >= least} - parts
+        found.update(span for span in product(starts, ends) if span[1] - span[0] >= least)
+    return sorted(found, key=lambda span: (span[0] - span[1], span))
 
 
 def _redact(text: str, spans: list[Span]) -> str:

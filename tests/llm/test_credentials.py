@@ -74,6 +74,21 @@ def test_inferred_formats_find_unannounced_secrets_and_spare_other_tokens(spark)
     assert list(found.values()) == [[("assign", text[-21:])] for text in announced]
 
 
+def test_short_dotted_and_padded_secrets_of_learned_formats_are_found_whole(spark):
+    shapes = {
+        "short": lambda n: f"zq_{made_up(n, HEX, 6)}",
+        "dotted": lambda n: f"SG.{made_up(n, HEX, 8)}.{made_up(n, 'WXYZ', 8)}",
+        "padded": lambda n: f"Qk{made_up(n, HEX, 20)}==",
+    }
+    examples = [(kind, shape(n)) for kind, shape in shapes.items() for n in range(1, 400)]
+    settings = ["see {} now", "see {}.", "name={}", "https://host.example/api/{}/raw"] * 50
+    leaks = [(kind, shape(0), setting) for kind, shape in shapes.items() for setting in settings]
+    texts = [setting.format(secret) for _, secret, setting in leaks]
+    docs = documents(spark, enumerate([*texts, prose(1, 2000), "www.example.org a==b v1.2.3"]))
+    formats = learn_formats(docs, frame(spark, "kind string, value string", examples))
+    assert secrets_in(docs, formats) == {n: [leak[:2]] for n, leak in enumerate(leaks)}
+
+
 def test_a_secret_is_found_as_part_of_a_path(spark):
     token = f"ghp_{made_up(1, ALPHANUMERIC, 36)}"
     links = [f"https://host.example/api/{part}/raw" for part in (token, "a-rather-long-page-name")]
