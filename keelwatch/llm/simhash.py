@@ -67,21 +67,25 @@ def likeness(one: str, other: str) -> Column:
     return 1 - distance(one, other) / BITS
 
 
-def hamming_classes(prints: DataFrame, radius: int = 6, key_blocks: int = 2) -> DataFrame:
+def hamming_classes(prints: DataFrame, radius: int = 20, key_blocks: int = 1) -> DataFrame:
     """Give each distinct ``fingerprint`` a ``class_id``: the least ``doc_id`` that links lead to.
 
     Fingerprints are linked if they differ in at most ``radius`` bits. They are cut into
     ``radius + key_blocks`` blocks, so linked ones agree on ``key_blocks`` of them, and there is a
     table for each way to move that many to the front. No link is missed. More key blocks give more
-    tables with longer keys; keys should have about ``log2(rows)`` bits, and by default have 32.
+    tables with longer keys; with fewer than ``log2(rows)`` bits, work grows with the square of the
+    rows. By default they have 6 or 7.
+
+    The default radius is wide enough for near-copies: texts that share 0.8 of their five-word
+    shingles differ in about 12 bits, give or take 4, and unrelated ones in about 64.
 
     Null fingerprints are left out. A null id names no class, unless the class has no other.
     """
     blocks = radius + key_blocks
-    if radius < 0 or key_blocks < 1 or blocks > _DIGITS:
+    if radius < 0 or key_blocks < 1 or blocks > BITS:
         raise ValueError(f"Fingerprints cannot be cut into {radius} + {key_blocks} blocks")
-    cuts = pairwise(_DIGITS * block // blocks for block in range(blocks + 1))
-    parts = [f"substring(node, {start + 1}, {end - start})" for start, end in cuts]
+    cuts = pairwise(BITS * block // blocks for block in range(blocks + 1))
+    parts = [_block(start, end) for start, end in cuts]
     tables = enumerate(combinations(parts, key_blocks))
     keys = ", ".join(f"xxhash64({table}, {', '.join(front)})" for table, front in tables)
 
@@ -99,16 +103,26 @@ def hamming_classes(prints: DataFrame, radius: int = 6, key_blocks: int = 2) ->
         return materialize(firsts.selectExpr("node AS fingerprint", "first AS class_id"), "classes")
 
 
+def _block(start: int, end: int) -> str:
+    """SQL for the bits of ``node`` from ``start`` up to ``end``, as a list of numbers."""
+    if end - start > 32:
+        return f"{_block(start, start + 32)}, {_block(start + 32, end)}"
+    digits = f"substring(node, {start // 4 + 1}, {(end + 3) // 4 - start // 4})"
+    return f"shiftright(bigint(conv({digits}, 16, 10)), {-end % 4}) & {(1 << end - start) - 1}"
+
+
 class Fingerprints:
     """Tests pairs of fingerprints for their Hamming distance."""
 
     def __init__(self, radius: int, prints: pa.Array):
         self._radius = radius
-        self._bits = np.frombuffer(b"".join(prints.to_pylist()), np.uint64).reshape(len(prints), -1)
+        halves = np.frombuffer(b"".join(prints.to_pylist()), np.uint64).reshape(-1, 2)
+        self._halves = list(halves.T.copy())
 
     def could_match(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
         """Which pairs lie within the radius."""
-        return np.bitwise_count(self._bits[left] ^ self._bits[right]).sum(axis=-1) <= self._radius
+        high, low = (np.bitwise_count(half[left] ^ half[right]) for half in self._halves)
+        return high + low <= self._radius
 
     def matches(self, left: int, right: int) -> bool:
         """Whether one pair lies within the radius."""

@@ -37,7 +37,7 @@ def test_likeness_falls_with_the_share_of_a_whole_long_text_that_is_replaced(spa
     assert 1 == same > near > half > unrelated == pytest.approx(0.5, abs=0.15)
 
 
-@pytest.mark.parametrize("radius, key_blocks", [(6, 2), (2, 1)])
+@pytest.mark.parametrize("radius, key_blocks", [(6, 2), (2, 1), (20, 1)])
 def test_the_tables_find_every_fingerprint_within_the_radius(spark, radius, key_blocks):
     chance = random.Random(radius)
     prints = [chance.getrandbits(128) for _ in range(15)]
@@ -53,6 +53,15 @@ def test_the_tables_find_every_fingerprint_within_the_radius(spark, radius, key_
     assert bag(found) == bag(expected)
 
 
+def test_near_copies_share_a_class_and_unrelated_texts_do_not(spark):
+    originals = [prose(seed, 300).split() for seed in range(20)]
+    copies = [[w if at % 75 != 30 else "new" for at, w in enumerate(each)] for each in originals]
+    docs = documents(spark, enumerate(map(" ".join, originals + copies)))
+    prints = docs.select("doc_id", fingerprint("text").alias("fingerprint"))
+    found = prints.join(hamming_classes(prints), "fingerprint")
+    assert bag(found, "doc_id", "class_id") == bag((n, n % 20) for n in range(40))
+
+
 def test_odd_rows(spark):
     found = [row[0] for row in documents(spark, ODD_ROWS).select(fingerprint("text")).collect()]
     assert found[:3] == ["0" * 32] * 3
