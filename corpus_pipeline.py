@@ -47,7 +47,11 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 @_in_small_batches
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of all like lines, and drop the documents that have none left."""
+    """Keep the first of all like lines, and drop the documents that have none left.
+
+    Lines are alike within one edit for every ten characters, however long they are. A near-copy
+    must lose its edited lines too, as they alone would no longer resemble the original.
+    """
     return lines.drop_repeated_lines(docs)
 
 

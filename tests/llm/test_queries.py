@@ -9,7 +9,7 @@ from keelwatch.llm.corpus import read_corpus
 from keelwatch.llm.vocabulary import load_vocabulary
 from keelwatch.sources.scratch import materialize
 from tests.helpers import assert_same_table, bag, frame
-from tests.llm.corpora import ODD_ROWS, documents, with_clashes
+from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashes
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +47,7 @@ def test_every_stage_takes_effect(spark, tables):
     planted = {
         5001: " ".join(words[:200]),
         5002: " ".join(words[:200]) + "x\n" + " ".join(words[200:300]),
-        5003: " ".join(words[:197]),
+        5003: " ".join(words[:100]) + "\n" + " ".join(words[100:197]),
         5004: " ".join(words[300:400]) + " password=made-up",
         5005: " | ".join(words),
     }
@@ -75,6 +75,15 @@ def test_every_stage_takes_effect(spark, tables):
     assert tokens.count() == unpacked.count() and tokens.exceptAll(unpacked).isEmpty()
 
 
+def test_a_copy_with_a_few_replaced_words_is_not_packed(spark, tmp_path):
+    lines = [prose(seed, 80).split() for seed in range(1, 6)]
+    copied = [[*words[:40], "replaced", *words[41:]] for words in lines[:3]] + lines[3:]
+    texts = ["\n".join(map(" ".join, each)) for each in (lines, copied)] + [prose(9, 80)]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    frame(spark, "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert set(bag(corpus_pipeline.run(spark, str(tmp_path)), "doc_id")) == {0, 2}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "a text"), (2, "a text")]], ids=["empty", "copies"])
 def test_the_pipeline_runs_without_labels(spark, tmp_path, rows):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
