@@ -54,8 +54,10 @@ def released(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pa.default_memory_pool().release_unused()
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into about ``SLICE_BYTES``, which bounds working memory.
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str, slice_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows into about ``slice_bytes``, which bounds working memory.
 
     ``column`` holds each row's text, its list of numbers, or its size in bytes.
     """
@@ -65,7 +67,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Record
             sizes = sizes.value_lengths().fill_null(0).to_numpy() * sizes.type.value_type.byte_width
         elif not pa.types.is_integer(sizes.type):
             sizes = pc.binary_length(sizes)
-        firsts = np.unique(offsets_of(sizes)[:-1] // SLICE_BYTES, return_index=True)[1]
+        firsts = np.unique(offsets_of(sizes)[:-1] // slice_bytes, return_index=True)[1]
         for start, end in pairwise([*firsts, batch.num_rows]):
             yield batch.slice(start, end - start)
 
@@ -95,15 +97,40 @@ def code_points(strings: pa.Array) -> Lists:
     return Lists(values, offsets_of(pc.utf8_length(strings)))
 
 
-def word_hashes(strings: pa.Array) -> Lists:
-    """A 64-bit hash of each run between ASCII white space, with A-Z in lower case."""
-    data = _joined(strings).lower()
+class Words(NamedTuple):
+    """Word ``i`` is ``data[starts[i]:ends[i]]``, and ``offsets`` divides the words into texts."""
+
+    data: bytes
+    starts: np.ndarray
+    ends: np.ndarray
+    offsets: np.ndarray
+
+    def hashes(self) -> Lists:
+        """A 64-bit hash of each word."""
+        return Lists(_hash_spans(self.data, self.starts, self.ends - self.starts), self.offsets)
+
+    def strings(self) -> pa.Array:
+        """All words in order."""
+        cuts = pa.py_buffer(np.append(np.stack([self.starts, self.ends], axis=1), len(self.data)))
+        buffers = [None, cuts, pa.py_buffer(self.data)]
+        words_and_gaps = pa.Array.from_buffers(pa.large_string(), 2 * len(self.starts), buffers)
+        return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2))
+
+
+def split_words(strings: pa.Array, lower: bool = False, is_gap=is_space) -> Words:
+    """The runs between the bytes that ``is_gap`` picks, with A-Z in ``lower`` case if asked."""
+    data = _joined(strings).lower() if lower else _joined(strings)
     bounds = offsets_of(pc.binary_length(strings))
-    inside = np.concatenate([[False], ~is_space(np.frombuffer(data, np.uint8)), [False]])
+    inside = np.concatenate([[False], ~is_gap(np.frombuffer(data, np.uint8)), [False]])
     edge = inside[1:] != inside[:-1]
     edge[bounds] = True
     starts, ends = np.flatnonzero(edge & inside[1:]), np.flatnonzero(edge & inside[:-1])
-    return Lists(_hash_spans(data, starts, ends - starts), np.searchsorted(starts, bounds))
+    return Words(data, starts, ends, np.searchsorted(starts, bounds))
+
+
+def word_hashes(strings: pa.Array) -> Lists:
+    """A 64-bit hash of each run between ASCII white space, with A-Z in lower case."""
+    return split_words(strings, lower=True).hashes()
 
 
 def _hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from keelwatch.llm import bpe, credentials, lines, minhash, packing, quality, search
 from keelwatch.llm.corpus import read_corpus
+from keelwatch.llm.divergence import audit_sources
 from keelwatch.llm.known_licences import known_licences
 from keelwatch.llm.licences import scan_licences
 from keelwatch.llm.style_tree import extract_main_text
+from keelwatch.llm.substrings import dedup_substrings
 from keelwatch.llm.vocabulary import load_vocabulary
 
 SEQUENCE_TOKENS = 1024
@@ -119,3 +121,17 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, without the site's furniture."""
     extracted = extract_main_text(read_corpus(spark, data_dir, "pages"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in repeated runs of 35, and a digest of the others."""
+    deduplicated = dedup_substrings(read_corpus(spark, data_dir))
+    # Single spaces need no replacing, and are nearly all the white space that there is.
+    spaced = F.trim(F.regexp_replace("text", r"\s(?:\s+|(?<! ))", " "))
+    kept = F.sha2(spaced, 256).alias("kept_sha256")
+    return deduplicated.select("doc_id", "n_words", "n_removed", kept)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source lies from the others of its language, and its 50 most telling terms."""
+    return audit_sources(read_corpus(spark, data_dir))

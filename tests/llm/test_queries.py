@@ -22,8 +22,10 @@ def tables(samples):
     [
         (queries.nearest_vectors, definitions.NEAREST_VECTORS_SQL),
         (queries.near_duplicate_components, definitions.NEAR_DUPLICATE_COMPONENTS_SQL),
+        (queries.substring_dedup, definitions.SUBSTRING_DEDUP_SQL),
+        (queries.source_divergence, definitions.SOURCE_DIVERGENCE_SQL),
     ],
-    ids=["nearest_vectors", "near_duplicate_components"],
+    ids=["nearest_vectors", "near_duplicate_components", "substring_dedup", "source_divergence"],
 )
 def test_a_query_matches_its_definition(spark, tables, query, sql):
     with duckdb.connect() as connection:
