@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from keelwatch.functions.labels import LIST_SEPARATOR, quantity_label, sorted_list
 from keelwatch.functions.sql import exprs, text_literal
 from keelwatch.operators.joins import join_on, look_up
+from keelwatch.operators.sieve import Sieve
 from keelwatch.schemas import SHIPMENT
 from keelwatch.sources.tables import Sources
 
@@ -92,12 +93,14 @@ def with_rollups(movements: DataFrame, sources: Sources) -> DataFrame:
 
 
 def with_open_children(sources: Sources) -> Sources:
-    """Keep only the containers and legs of open exports, a shrinking share of all history."""
-    ids = open_exports(sources.movements).select("movement_id")
-    return sources._replace(
-        movement_equipment=join_on(sources.movement_equipment, ids, ["movement_id"], "left_semi"),
-        movement_legs=join_on(sources.movement_legs, ids, ["movement_id"], "left_semi"),
-    )
+    """Cut services, containers and legs down to those of open exports, a sliver of all history.
+
+    No child row is shuffled for that. Where the open exports outgrow a broadcast, the children of a
+    few other movements remain, and go when they find no movement to join.
+    """
+    sieve = Sieve(open_exports(sources.movements).select("movement_id"))
+    children = "movement_services", "movement_equipment", "movement_legs"
+    return sources._replace(**{name: sieve.candidates(getattr(sources, name)) for name in children})
 
 
 def with_booking_names(movements: DataFrame, sources: Sources) -> DataFrame:
@@ -130,6 +133,7 @@ def shipment_view(sources: Sources) -> DataFrame:
     Outer joins run in the order written. Services come late because they can multiply a movement,
     and ports and contacts come last so that their text is never shuffled.
     """
-    rows = with_rollups(open_exports(sources.movements), with_open_children(sources))
+    sources = with_open_children(sources)
+    rows = with_rollups(open_exports(sources.movements), sources)
     rows = with_carriers(with_booking_names(rows, sources), sources)
     return with_ports_and_contacts(rows, sources).select(*VIEW_COLUMNS)

@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType
 from keelwatch.functions.labels import HIGH_FROM, severity
 from keelwatch.functions.sql import exprs
 from keelwatch.operators.dedup import top_n_per_key
+from keelwatch.operators.sieve import Sieve
 from keelwatch.schemas import LONG, TEXT, TIME, schema_of
 from keelwatch.sources.file_store import FileStore, FileTransaction
 from keelwatch.sources.store import Table
@@ -45,7 +46,7 @@ def _update(batch: DataFrame, change: FileTransaction) -> None:
         F.expr("collect_list(logged_at) AS new_earliest")
     )
     # A left join alone would shuffle the whole stored table, however small the batch is.
-    stored = change.read(_SEVERITY).join(totals.select("process_code"), "process_code", "left_semi")
+    stored = Sieve(totals.select("process_code")).candidates(change.read(_SEVERITY))
     all_times = "sort_array(concat(coalesce(earliest, array()), new_earliest))"
     merged = (
         totals.join(first_times, "process_code")

@@ -52,6 +52,16 @@ def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def large(spark):
+    """A session in which every table counts as too large to broadcast, and plans stay as made."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return session
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> FileStore:
     return FileStore(spark, str(tmp_path / "state"))

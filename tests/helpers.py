@@ -101,13 +101,31 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of(rows: DataFrame) -> list[tuple[set[str], int]]:
+    """Run a plan that isn't adaptive, and give the columns and the row count of each shuffle."""
+    rows.collect()
+    found, steps = [], [rows._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        steps += (step.children().apply(at) for at in range(step.children().size()))
+        if step.nodeName() == "Exchange":
+            written = step.metrics().apply("shuffleRecordsWritten").value()
+            found.append((set(step.schema().fieldNames()), written))
+    return found
+
+
+def rows_shuffled(shuffles: Iterable[tuple[set[str], int]], column: str) -> int:
+    """The most rows that any of the shuffles with a column has carried."""
+    return max((rows for columns, rows in shuffles if column in columns), default=0)
+
+
 @contextmanager
-def written_plans() -> Iterator[list[str]]:
-    """Gather the physical plan of everything that is written meanwhile."""
+def written_plans(describe=plan_of) -> Iterator[list]:
+    """Gather the physical plan, or another description, of everything that is written meanwhile."""
     plans, start_writer = [], DataFrameWriter.__init__
 
     def record(writer: DataFrameWriter, rows: DataFrame) -> None:
-        plans.append(plan_of(rows))
+        plans.append(describe(rows))
         start_writer(writer, rows)
 
     with patch.object(DataFrameWriter, "__init__", record):

@@ -8,11 +8,21 @@ import pytest
 from keelwatch.operators.joins import broadcast_if_light, broadcast_if_small
 from keelwatch.plans.gates import apply_confirmation_gate
 from keelwatch.plans.report import change_report, with_change_count
-from keelwatch.plans.view import open_exports, with_booking_names, with_open_children
+from keelwatch.plans.view import open_exports, shipment_view, with_booking_names, with_open_children
 from keelwatch.queries import mail, monitor, polls, reports
+from keelwatch.queries.definitions import definition
 from keelwatch.schemas import CHANGE_LOG
 from keelwatch.sources.tables import read_sources, read_table
-from tests.helpers import bag, entry, frame, plan_of
+from tests.helpers import (
+    assert_same_table,
+    bag,
+    entry,
+    frame,
+    plan_of,
+    rows_shuffled,
+    run_sql,
+    shuffles_of,
+)
 
 
 @pytest.fixture
@@ -57,7 +67,27 @@ def test_the_view_aggregates_only_the_children_of_open_exports(spark, tables):
         assert kept == open_ids & set(bag(getattr(sources, name), "movement_id"))
     plan = plan_of(monitor.shipment_view(spark, tables))
     order = [step for step, _ in groupby(re.findall(r"listagg|collect_set|LeftSemi", plan))]
-    assert order == ["listagg", "LeftSemi", "collect_set", "LeftSemi"]
+    assert order == ["LeftSemi", "listagg", "LeftSemi", "collect_set", "LeftSemi"]
+
+
+def test_beyond_a_broadcast_the_shuffled_children_follow_the_open_exports(large, samples):
+    tables = samples / "sf0.01"
+    sources = read_sources(large, str(tables))
+    view = shipment_view(sources)
+    shuffles = shuffles_of(view)
+    open_ids = set(bag(open_exports(sources.movements), "movement_id"))
+    children = {
+        "supplier_id": sources.movement_services.where("service_type = 1"),
+        "equipment_type_id": sources.movement_equipment,
+        "port": sources.movement_legs,
+    }
+    of_children = [(columns, rows) for columns, rows in shuffles if "movement_id" in columns]
+    for column, rows in children.items():
+        parents = bag(rows, "movement_id")
+        needed = sum(parents[each] for each in open_ids)
+        assert needed < parents.total() / 2
+        assert needed <= rows_shuffled(of_children, column) < needed + parents.total() / 50
+    assert_same_table(view, run_sql(tables, definition("shipment_view")))
 
 
 def test_only_transshipment_changes_look_up_their_confirmation(spark, tables):
