@@ -1,9 +1,16 @@
-"""Work through the inboxes: store the PDFs of matching messages and mark those read."""
+"""Work through the inboxes: store the PDFs of matching messages and mark those read.
+
+Attachments are nearly all of the bytes, so they are written once and then left where they are.
+Read flags have a narrow table of their own, every choice is made on narrow columns, and bytes are
+fetched last, for the chosen attachments alone.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelwatch.operators.dedup import greatest_per_key
 from keelwatch.operators.joins import join_on
+from keelwatch.operators.sieve import Sieve
 from keelwatch.plans.mail import (
     MESSAGE_KEY,
     PAGE_SIZE,
@@ -17,10 +24,12 @@ from keelwatch.plans.mail import (
 from keelwatch.schemas import BYTES, LONG, MAIL_MESSAGES, TEXT, TIME, schema_of
 from keelwatch.sources.dated_table import DatedTable
 from keelwatch.sources.file_store import FileStore
-from keelwatch.sources.scratch import materialize
+from keelwatch.sources.scratch import workspace
 from keelwatch.sources.store import Table
 
+# The messages as they landed, and those that were marked read since; see :func:`read_messages`.
 MESSAGES = Table("messages", MAIL_MESSAGES, keys=MESSAGE_KEY)
+READ_MARKS = Table("read_marks", MESSAGES.key_schema)
 DOCUMENTS = Table("documents", schema_of(document_id=TEXT, content=BYTES))
 FILING = Table(
     "filing",
@@ -67,17 +76,23 @@ def land_messages(store: FileStore, messages: DataFrame) -> None:
         change.append(MESSAGES, messages)
 
 
+def read_messages(store: FileStore) -> DataFrame:
+    """Every stored copy of every message, with ``is_read`` as it stands."""
+    commit = store.latest()
+    marks = store.read(READ_MARKS, commit).selectExpr("*", "true AS is_marked")
+    marked = join_on(store.read(MESSAGES, commit), marks, MESSAGE_KEY, "left")
+    return marked.withColumn("is_read", F.coalesce("is_marked", "is_read")).drop("is_marked")
+
+
 def mark_read(store: FileStore, listed: DataFrame) -> None:
-    """Set ``is_read`` on every copy of the listed messages. Repeats and unknown ids are ignored.
+    """Set ``is_read`` on every copy of the listed messages, also on those that land later.
 
-    Only the listed messages that aren't read yet are rewritten, not the table.
+    Repeats and unknown ids are ignored. Only the ids of messages that aren't read yet are written.
     """
     with store.transaction() as change:
-        messages = change.read(MESSAGES)
-        unread = messages.where("is_read IS NOT TRUE").select(*MESSAGE_KEY).distinct()
-        due = unread.join(listed.select(*MESSAGE_KEY).distinct(), list(MESSAGE_KEY), "left_semi")
-        copies = join_on(messages, due, MESSAGE_KEY, "left_semi")
-        change.upsert(MESSAGES, copies.withColumn("is_read", F.lit(True)))
+        unread = change.read(MESSAGES).where("is_read IS NOT TRUE").select(*MESSAGE_KEY)
+        due = unread.intersect(listed.select(*MESSAGE_KEY))
+        change.append(READ_MARKS, due.subtract(change.read(READ_MARKS)))
 
 
 def take_in_pdfs(
@@ -88,20 +103,29 @@ def take_in_pdfs(
     Messages are paged and selected without their attachments. A run that stops between the two
     steps selects the same messages again, and the archive ignores what it already has.
     """
-    messages = store.read(MESSAGES)
-    matches = matching(messages, term)
-    page = first_page(messages, page_size).select(*MESSAGE_KEY)
-    on_page = page.join(matches.select(*MESSAGE_KEY).distinct(), list(MESSAGE_KEY))
-    selected = materialize(on_page, "selected")
-    archive.add(join_on(matches, selected, MESSAGE_KEY, "left_semi"))
-    mark_read(store, selected)
+    landed = store.read(MESSAGES)
+    matches = matching(landed, term)
+    page = first_page(landed, page_size).select(*MESSAGE_KEY)
+    on_page = page.intersect(matches.select(*MESSAGE_KEY))
+    with workspace(store.spark, "intake") as keep:
+        selected = keep(on_page.subtract(store.read(READ_MARKS)))
+        archive.add(Sieve(selected).join(matches))
+        mark_read(store, selected)
 
 
 def file_documents(store: FileStore, messages: DataFrame, movements: DataFrame) -> None:
-    """Store the bytes of each PDF that the store lacks, and file all PDFs under their shipments."""
-    with store.transaction() as change:
-        mailed, stored = mailed_documents(messages), change.read(DOCUMENTS).select("document_id")
-        distinct = mailed.select(*DOCUMENTS.schema.names).dropDuplicates(["document_id"])
-        change.append(DOCUMENTS, distinct.join(stored, "document_id", "left_anti"))
-        sent = materialize(mailed.drop("content"), "mailed")
+    """Store the bytes of each PDF that the store lacks, and file all PDFs under their shipments.
+
+    Each attachment is hashed once. For every new digest one attachment is then chosen to supply the
+    bytes, so those of stored and of forwarded documents never enter a shuffle.
+    """
+    attachment = [*MESSAGE_KEY, "position"]
+    with store.transaction() as change, workspace(store.spark, "filing") as keep:
+        sent = keep(mailed_documents(messages).drop("content"))
+        suppliers = greatest_per_key(sent, ["document_id"], attachment)
+        stored = change.read(DOCUMENTS).select("document_id")
+        new = keep(suppliers.join(stored, "document_id", "left_anti"))
+        if not new.isEmpty():
+            fetched = Sieve(new, attachment).join(pdf_listings(messages), "inner")
+            change.append(DOCUMENTS, fetched.dropDuplicates(["document_id"]))
         change.replace(FILING, document_filing(sent, messages, movements))

@@ -9,6 +9,7 @@ from keelwatch.jobs.mail_intake import (
     file_documents,
     land_messages,
     mark_read,
+    read_messages,
     take_in_pdfs,
 )
 from keelwatch.plans import mail
@@ -50,9 +51,9 @@ def messages_mark_read(
 ) -> DataFrame:
     """The stored messages after marking those that list a PDF as read."""
     store = _message_store(spark, data_dir, work_dir or fresh_folder(spark, "mail"))
-    mark_read(store, mail.pdf_listings(store.read(MESSAGES)))
+    mark_read(store, mail.pdf_names(store.read(MESSAGES)))
     flags = "is_read", "has_attachments"
-    return store.read(MESSAGES).select(*mail.MESSAGE_KEY, "received_at", "subject", *flags)
+    return read_messages(store).select(*mail.MESSAGE_KEY, "received_at", "subject", *flags)
 
 
 def mail_pdf_intake(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -2,10 +2,30 @@
 
 import pytest
 
-from keelwatch.jobs.mail_intake import MESSAGES, PdfArchive, land_messages, mark_read, take_in_pdfs
-from keelwatch.plans.mail import matching
-from keelwatch.schemas import MAIL_MESSAGES
-from tests.helpers import at, bag, failing_commit, frame
+from keelwatch.jobs.mail_intake import (
+    DOCUMENTS,
+    MESSAGES,
+    READ_MARKS,
+    PdfArchive,
+    file_documents,
+    land_messages,
+    mark_read,
+    read_messages,
+    take_in_pdfs,
+)
+from keelwatch.plans.mail import matching, pdf_names
+from keelwatch.schemas import MAIL_MESSAGES, MOVEMENTS
+from keelwatch.sources.file_store import FileStore
+from tests.helpers import (
+    at,
+    bag,
+    failing_commit,
+    frame,
+    plan_of,
+    rows_shuffled,
+    shuffles_of,
+    written_plans,
+)
 
 FILES = [
     {"name": "a.pdf.txt", "content": b"text"},
@@ -33,7 +53,7 @@ def test_marking_changes_only_the_flag_of_every_copy(spark, store):
     expected = [row | {"is_read": True} for row in rows[:2]] + rows[2:]
     for _ in range(2):
         mark_read(store, listed)
-        stored = store.read(MESSAGES).orderBy("mailbox").collect()
+        stored = read_messages(store).orderBy("mailbox").collect()
         assert stored == frame(spark, MAIL_MESSAGES, expected).collect()
 
 
@@ -44,10 +64,49 @@ def test_intake_pages_first_and_survives_a_stop_before_marking(spark, store, tmp
 
     with failing_commit(), pytest.raises(OSError):
         take_in_pdfs(store, archive, page_size=2)
-    assert store.read(MESSAGES).where("is_read").isEmpty()
+    assert read_messages(store).where("is_read").isEmpty()
     for _ in range(2):
         take_in_pdfs(store, archive, page_size=2)
 
     assert bag(archive.documents.read(), "message_id", "position", "size") == bag([("m", 2, 4)])
     assert bag(archive.missing.read(), "message_id", "name") == bag([("m", "failed.pdf")])
-    assert bag(store.read(MESSAGES).where("is_read"), "message_id") == bag(["m", "m"])
+    assert bag(read_messages(store).where("is_read"), "message_id") == bag(["m", "m"])
+
+
+def test_marking_neither_reads_nor_writes_attachments(spark, store):
+    land_messages(store, frame(spark, MAIL_MESSAGES, [message("m1"), message("m2")]))
+    landed = store.latest().folders[MESSAGES.name]
+    with written_plans() as by_list:
+        mark_read(store, frame(spark, READ_MARKS.schema, [("desk", "m1")]))
+    with written_plans() as by_name:
+        mark_read(store, pdf_names(store.read(MESSAGES)))
+    flags = read_messages(store).select("message_id", "is_read")
+
+    assert "attachments" not in "".join([*by_list, plan_of(flags)])
+    assert "attachments:array<struct<name:string>>" in by_name[0]
+    assert store.latest().folders[MESSAGES.name] == landed
+    assert bag(store.read(READ_MARKS), "message_id") == bag(["m1", "m2"])
+
+
+def test_a_copy_that_lands_after_marking_is_read_and_an_unknown_id_is_forgotten(spark, store):
+    land_messages(store, frame(spark, MAIL_MESSAGES, [message("m1")]))
+    mark_read(store, frame(spark, READ_MARKS.schema, [("desk", "m1"), ("desk", "m2")]))
+    land_messages(store, frame(spark, MAIL_MESSAGES, [message("m1"), message("m2")]))
+    flags = bag(read_messages(store), "message_id", "is_read")
+    assert flags == bag([("m1", True), ("m1", True), ("m2", False)])
+
+
+def test_only_the_bytes_of_new_documents_are_shuffled(large, tmp_path):
+    def mailed(number: int, document: int) -> dict:
+        return message(f"m{number}", attachments=[{"name": "a.pdf", "content": bytes([document])}])
+
+    def shuffled_contents(rows: list[dict]) -> int:
+        with written_plans(shuffles_of) as plans:
+            file_documents(store, frame(large, MAIL_MESSAGES, rows), frame(large, MOVEMENTS))
+        return max(rows_shuffled(plan, "content") for plan in plans)
+
+    store, forwarded = FileStore(large, str(tmp_path)), [mailed(n, n % 3) for n in range(60)]
+    assert shuffled_contents(forwarded) == 3
+    assert shuffled_contents([*forwarded, mailed(60, 9), mailed(61, 9)]) == 1
+    assert shuffled_contents(forwarded) == 0
+    assert bag(store.read(DOCUMENTS), "content") == bag(bytes([n]) for n in (0, 1, 2, 9))
