@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.functions.sql import exprs
+from keelwatch.operators.frames import empty_frame
 from keelwatch.operators.joins import join_on
 from keelwatch.sources.scratch import Keep, materialize, workspace
 
@@ -34,21 +35,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     both_ways = edges.where("src != dst").selectExpr(
         "inline(array(struct(src, dst), struct(dst AS src, src AS dst)))"
     )
-    remaining = materialize(both_ways.distinct(), "edges")
-    merges = []
-    while not remaining.isEmpty():
-        leaders = materialize(_pick_leaders(remaining, seed=len(merges)), "leaders")
-        merges.append(leaders)
-        renamed = join_on(remaining, leaders.toDF("src", "new_src"), ["src"])
-        renamed = join_on(renamed, leaders.toDF("dst", "new_dst"), ["dst"])
-        contracted = renamed.selectExpr("new_src AS src", "new_dst AS dst").where("src != dst")
-        remaining = materialize(contracted.distinct(), "edges")
-
-    components = (merges.pop() if merges else remaining).toDF("node", "component")
-    for leaders in reversed(merges):
-        followed = join_on(leaders, components.toDF("leader", "component"), ["leader"], "left")
-        components = followed.selectExpr("node", "coalesce(component, leader) AS component")
-    return components
+    with workspace(edges.sparkSession, "components") as keep:
+        remaining, merges = keep(both_ways.distinct()), []
+        while not remaining.isEmpty():
+            leaders = keep(_pick_leaders(remaining, seed=len(merges)))
+            merges.append(leaders)
+            renamed = join_on(remaining, leaders.toDF("src", "new_src"), ["src"])
+            renamed = join_on(renamed, leaders.toDF("dst", "new_dst"), ["dst"])
+            contracted = renamed.selectExpr("new_src AS src", "new_dst AS dst").where("src != dst")
+            remaining = keep(contracted.distinct())
+        if not merges:
+            return empty_frame(edges.sparkSession, remaining.toDF("node", "component").schema)
+
+        components = merges.pop().toDF("node", "component")
+        for leaders in reversed(merges):
+            followed = join_on(leaders, components.toDF("leader", "component"), ["leader"], "left")
+            components = followed.selectExpr("node", "coalesce(component, leader) AS component")
+        return materialize(components, "components")
 
 
 def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
