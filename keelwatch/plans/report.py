@@ -1,12 +1,13 @@
 """The change report and its variants, all derived from the change log."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.functions.labels import names_that_apply, severity
-from keelwatch.functions.sql import exprs, quote, text_literal
+from keelwatch.functions.sql import exprs, quote, quoted, text_literal
 from keelwatch.functions.times import next_report_time
 from keelwatch.operators.joins import broadcast_if_small, join_on
 from keelwatch.operators.running import with_running
@@ -140,14 +141,19 @@ def with_title(report: DataFrame, generated_at: datetime, title: str = REPORT_TI
     return report.withColumn("report_title", F.lit(f"{title} {generated_at:%Y-%m-%d %H:%M:%S}"))
 
 
-def column_widths(rows: DataFrame) -> DataFrame:
-    """Size every column of a table to its longest value or its header."""
+def longest_values(columns: Sequence[str]) -> list[Column]:
+    """Aggregates, named like the columns, for the characters of each one's longest value."""
+    return exprs(*(f"max(length(CAST({name} AS STRING))) AS {name}" for name in quoted(columns)))
+
+
+def column_widths(longest: DataFrame) -> DataFrame:
+    """Size each column to its longest value or its header, from the :func:`longest_values`."""
     lengths = (
         f"struct({text_literal(name)} AS column_name, {position}L AS position,"
-        f" greatest(max(length(CAST({quote(name)} AS STRING))), {len(name)}L) AS longest)"
-        for position, name in enumerate(rows.columns, start=1)
+        f" greatest({quote(name)}, {len(name)}L) AS longest)"
+        for position, name in enumerate(longest.columns, start=1)
     )
-    measured = rows.selectExpr(f"inline(array({', '.join(lengths)}))")
+    measured = longest.selectExpr(f"inline(array({', '.join(lengths)}))")
     width = f"least(greatest(longest + {WIDTH_PADDING}, {MIN_WIDTH}), {MAX_WIDTH})"
     return measured.selectExpr("*", f"{width} AS width")
 
@@ -159,15 +165,16 @@ def report_column_widths(log: DataFrame) -> DataFrame:
     to them, and the log's text is never shuffled.
     """
     cells = widen(log).unionByName(change_counts(log), allowMissingColumns=True)
-    return column_widths(cells.select(*REPORT_COLUMNS))
+    return column_widths(cells.agg(*longest_values(REPORT_COLUMNS)))
 
 
-def sheet_layout(sheet: DataFrame, counts: DataFrame) -> DataFrame:
+def sheet_layout(longest: DataFrame, counts: DataFrame) -> DataFrame:
     """A row for each column of the sheet, and for each shipment's range of rows below the header.
 
-    ``counts`` has each code's ``change_count``, and a ``part`` that never falls as codes rise.
+    ``longest`` is the sheet's row of :func:`longest_values`. ``counts`` has each code's
+    ``change_count``, and a ``part`` that never falls as codes rise.
     """
-    columns = column_widths(sheet).selectExpr(
+    columns = column_widths(longest).selectExpr(
         "'column' AS kind",
         "column_name AS name",
         "position AS first_position",

@@ -15,11 +15,11 @@ from keelwatch.jobs.report import (
     send_report,
     sent_editions,
 )
-from keelwatch.plans.report import REPORT_COLUMNS, outline
+from keelwatch.plans.report import REPORT_COLUMNS, outline, report_column_widths
 from keelwatch.schemas import CHANGE_LOG
 from keelwatch.sources.exports import LABEL_FILE, find_export, publish, read_export
 from keelwatch.sources.file_store import FileStore
-from tests.helpers import bag, entry, failing_commit, frame
+from tests.helpers import bag, entry, failing_commit, frame, written_plans
 
 FRIDAY, MONDAY = datetime(2026, 3, 6, 11, 30), datetime(2026, 3, 9, 11, 30)
 
@@ -83,6 +83,18 @@ def test_a_sheet_in_several_files_is_in_order_and_matches_its_layout(spark, tmp_
     assert bag(shipments, "name", "first_position", "last_position") == bag(expected)
 
 
+def test_widths_are_measured_while_the_sheet_is_written(spark, store, exports):
+    rows = [entry("EM1", client="é😀\n" * 9, new="x" * 70), entry("EM2", field="voyage")]
+    log = frame(spark, CHANGE_LOG, rows)
+    with written_plans() as plans:
+        export = send_report(log, store, exports, FRIDAY, formatted=True)
+    assert sum("CollectMetrics" in plan for plan in plans) == 1
+    assert not any("FileScan csv" in plan or "partial_max(length" in plan for plan in plans)
+    widths = bag(read_layout(spark, export.path).where("kind = 'column'"), "name", "width")
+    assert widths == bag(report_column_widths(log), "column_name", "width")
+    assert {("client", 29), ("vessel_new", 50), ("field", 10)} < set(widths)
+
+
 def test_an_empty_sheet_has_a_layout_of_columns_only(spark, store, exports):
     export = send_report(frame(spark, CHANGE_LOG), store, exports, FRIDAY, formatted=True)
     assert bag(read_layout(spark, export.path), "name") == bag(REPORT_COLUMNS)
@@ -141,6 +153,14 @@ def test_each_edition_goes_out_once(spark, store, exports):
     assert state.last_sent(store) == MONDAY
 
 
+def test_sending_an_old_edition_again_leaves_the_marker_where_it_is(spark, store, exports):
+    log = [entry("EM1", logged_at=FRIDAY), entry("EM2", logged_at=MONDAY)]
+    send_editions(frame(spark, CHANGE_LOG, log), store, exports)
+    log.append(entry("EM3", logged_at=FRIDAY))
+    assert send_editions(frame(spark, CHANGE_LOG, log), store, exports, until=FRIDAY)
+    assert state.last_sent(store) == MONDAY
+
+
 def test_valid_editions_add_up_to_the_log_however_late_its_rows_land(spark, store, exports):
     def exported_changes(log: list[dict]) -> dict[str, int]:
         send_editions(frame(spark, CHANGE_LOG, log), store, exports)
