@@ -10,15 +10,15 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.functions.times import time_literal
+from keelwatch.jobs.snapshots import Snapshot, align_changes, replace_snapshot, stored_snapshot
 from keelwatch.jobs.state import LOG, SNAPSHOT, CycleRecord, finished_cycles, record_cycles
-from keelwatch.operators.diff import align
 from keelwatch.operators.history import align_history, calendar_of, polls_between
-from keelwatch.operators.joins import join_on
 from keelwatch.plans.findings import (
     COLUMNS_FOR_LOGGING,
     change_documents,
@@ -26,6 +26,7 @@ from keelwatch.plans.findings import (
     last_removals,
     log_entries,
     summarize,
+    surviving,
 )
 from keelwatch.plans.gates import GatePolicy
 from keelwatch.schemas import POLL, SHIPMENT
@@ -88,18 +89,16 @@ def run_cycle(
             cycle_id = last.cycle_id + 1 if last else 1
 
         # The view is computed once, so what is compared is exactly what is stored.
-        previous = change.read(SNAPSHOT)
-        current = change.replace(SNAPSHOT, as_poll(view, cycle_id, polled_at))
-        no_snapshot, no_view = run_together(store.spark, previous.isEmpty, current.isEmpty)
+        previous = stored_snapshot(store)
+        current = replace_snapshot(change, as_poll(view, cycle_id, polled_at))
+        no_snapshot, no_view = previous.is_empty(), current.is_empty()
         if no_view:
             logger.warning("The view has no rows; the stored snapshot is kept")
             change.discard(SNAPSHOT)
 
         counts: Counts = {}
         if not no_snapshot and (not no_view or on_empty == OnEmpty.PURGE):
-            aligned = align(previous, current, ["process_code"], COLUMNS_FOR_LOGGING)
-            aligned = aligned.selectExpr("*", f"{cycle_id:d}L AS cycle_id")
-            with _noteworthy(aligned, policy) as found:
+            with _noteworthy(_changes(previous, current, cycle_id), policy) as found:
                 counts = _update_log(change, found, movements, policy).get(cycle_id, {})
                 if documents_dir:
                     documents = change_documents(found).select("document").hint("rebalance")
@@ -129,7 +128,9 @@ def run_next_polls(
         backlog = polls_between(polls, last.cycle_id if last else None, None)
         times = backlog.groupBy("cycle_id").agg(F.max("polled_at"))
         batch = dict(times.orderBy("cycle_id").take(limit))
-        records = _run_batch(change, backlog, batch, movements, policy) if batch else []
+        if not batch:
+            return []
+        records = _run_batch(store, change, backlog, batch, movements, policy)
     for record in records:
         logger.info("Finished %s", record)
     return records
@@ -165,29 +166,39 @@ def _is_finished(last: CycleRecord, cycle_id: int | None, polled_at: datetime) -
     return last.polled_at is not None and polled_at.isoformat() <= last.polled_at
 
 
+def _changes(previous: Snapshot, current: Snapshot, cycle_id: int) -> DataFrame:
+    return align_changes(previous, current).selectExpr("*", f"{cycle_id:d}L AS cycle_id")
+
+
 def _run_batch(
+    store: Store,
     change: Transaction,
     backlog: DataFrame,
     poll_times: Mapping[int, datetime],
     movements: DataFrame,
     policy: GatePolicy,
 ) -> list[CycleRecord]:
-    """Compare consecutive polls with each other, and the first with the stored snapshot."""
+    """Compare consecutive polls with each other, and the first with the stored snapshot.
+
+    A single poll, as a stream that keeps up brings them, is compared by its digests.
+    """
     spark, ids = backlog.sparkSession, list(poll_times)
     polls = polls_between(backlog, None, ids[-1]).select(*POLL.names)
-    newest = polls.where(f"cycle_id = {ids[-1]}")
-
     previous = change.read(SNAPSHOT)
     if not previous.isEmpty():
         ids = [ids[0] - 1, *ids]
+
+    if len(poll_times) == 1:
+        current, writes = replace_snapshot(change, polls), []
+        aligned = _changes(stored_snapshot(store) if len(ids) > 1 else current, current, ids[-1])
+    else:
+        writes = [partial(change.replace, SNAPSHOT, polls.where(f"cycle_id = {ids[-1]}"))]
         polls = polls.union(previous.withColumn("cycle_id", F.lit(ids[0])))
-    aligned = align_history(polls, ["process_code"], COLUMNS_FOR_LOGGING, calendar_of(spark, ids))
-    with _noteworthy(aligned.where("previous_cycle IS NOT NULL"), policy) as found:
-        counts, _ = run_together(
-            spark,
-            lambda: _update_log(change, found, movements, policy),
-            lambda: change.replace(SNAPSHOT, newest),
-        )
+        aligned = align_history(polls, LOG.keys, COLUMNS_FOR_LOGGING, calendar_of(spark, ids))
+        aligned = aligned.where("previous_cycle IS NOT NULL")
+    with _noteworthy(aligned, policy) as found:
+        update = partial(_update_log, change, found, movements, policy)
+        counts, *_ = run_together(spark, update, *writes)
 
     records = [
         CycleRecord(
@@ -223,7 +234,7 @@ def _update_log(
     entries = log_entries(found, movements, policy)
     if len(counts) > 1:
         # A removal also takes the entries of earlier cycles in the same transaction.
-        entries = join_on(entries, removals, ["process_code"], "left_anti", "cycle_id < removed_in")
+        entries = surviving(entries, removals)
 
     writes = []
     if any(cycle["changed"] for cycle in counts.values()):

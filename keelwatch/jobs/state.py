@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 
 from keelwatch.functions.sql import exprs
 from keelwatch.functions.times import time_literal
+from keelwatch.jobs.snapshots import SNAPSHOT, replace_snapshot
 from keelwatch.operators.frames import empty_frame
 from keelwatch.operators.joins import join_on
-from keelwatch.schemas import CHANGE_LOG, POLL, SHIPMENT, TIME, schema_of
+from keelwatch.schemas import CHANGE_LOG, SHIPMENT, TIME, schema_of
 from keelwatch.session import run_together
 from keelwatch.sources.store import Notes, Store, Table
 
-SNAPSHOT = Table("snapshot", POLL)
 LOG = Table("change_log", CHANGE_LOG, keys=("process_code",))
 MARKER = Table("sent_marker", schema_of(last_sent=TIME))
 
@@ -71,7 +71,7 @@ def import_state(store: Store, poll: DataFrame, log: DataFrame) -> None:
             raise ValueError("The store already holds monitor state")
         cycle_id, stored_log = run_together(
             store.spark,
-            lambda: _highest_cycle(change.replace(SNAPSHOT, poll)),
+            lambda: _highest_cycle(replace_snapshot(change, poll).rows),
             lambda: change.replace(LOG, log),
         )
         if cycle_id is None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from keelwatch.functions.sql import exprs
 from keelwatch.operators.diff import compare, with_document
 from keelwatch.operators.history import align_history
+from keelwatch.operators.joins import join_on
 from keelwatch.plans.gates import GatePolicy, apply_confirmation_gate, apply_reason_gate
 from keelwatch.schemas import CHANGE_LOG, TRACKED_FIELDS
 
@@ -34,9 +35,11 @@ def findings(aligned: DataFrame, policy: GatePolicy) -> DataFrame:
     return apply_reason_gate(compare(aligned, TRACKED_FIELDS), policy)
 
 
-def history_findings(polls: DataFrame, policy: GatePolicy = GatePolicy.AS_WRITTEN) -> DataFrame:
+def history_findings(
+    polls: DataFrame, calendar: DataFrame | None = None, policy: GatePolicy = GatePolicy.AS_WRITTEN
+) -> DataFrame:
     """The findings of every poll. The first only sets the baseline, so it finds nothing."""
-    aligned = align_history(polls, ["process_code"], [*TRACKED_FIELDS, "transfer_reason"])
+    aligned = align_history(polls, ["process_code"], [*TRACKED_FIELDS, "transfer_reason"], calendar)
     seeded = aligned.withColumn("old", F.expr("IF(previous_cycle IS NULL, new, old)"))
     return findings(seeded, policy)
 
@@ -74,6 +77,11 @@ def last_removals(found: DataFrame) -> DataFrame:
     return removed.groupBy("process_code").agg(F.expr("max(cycle_id) AS removed_in"))
 
 
+def surviving(entries: DataFrame, removals: DataFrame) -> DataFrame:
+    """The entries that none of the :func:`last_removals` has come after."""
+    return join_on(entries, removals, ["process_code"], "left_anti", "cycle_id < removed_in")
+
+
 def change_documents(found: DataFrame) -> DataFrame:
     """One JSON document for each change set that passes the reason gate."""
     documented = with_document(found.where("change_type = 'changed'"), "process_code")

@@ -1,13 +1,15 @@
 """A dry run of the next cycle, step by step, for tracing why a change is or isn't logged.
 
-The old side is the last archived poll and the new side is the current view. Nothing is stored.
+The old side is the last archived poll and the new side is the current view. No state is changed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keelwatch.functions.text import non_blank, value_to_text
 from keelwatch.functions.times import time_literal
-from keelwatch.operators import diff
+from keelwatch.jobs import snapshots
+from keelwatch.jobs.monitor import as_poll
+from keelwatch.operators import diff, digests
 from keelwatch.operators.dedup import greatest_per_key
 from keelwatch.operators.history import last_poll
 from keelwatch.plans import findings, gates
@@ -16,6 +18,8 @@ from keelwatch.plans.view import watched_movements
 from keelwatch.queries.settings import POLLED_AT
 from keelwatch.queries.view_steps import next_snapshot
 from keelwatch.schemas import SHIPMENT, TRACKED_FIELDS
+from keelwatch.sources.bucketed import bucket_count
+from keelwatch.sources.scratch import materialize, temporary_folder
 from keelwatch.sources.tables import read_table, read_tables
 
 _KEY = ["process_code"]
@@ -31,6 +35,15 @@ def _findings(spark: SparkSession, data_dir: str, policy: GatePolicy) -> DataFra
     return findings.findings(aligned.withColumn("cycle_id", next_cycle), policy)
 
 
+def _digested_sides(spark: SparkSession, data_dir: str) -> list[snapshots.Snapshot]:
+    """Both sides as a cycle holds them, in scratch space."""
+    old = last_poll(read_table(spark, data_dir, "shipment_snapshots"))
+    new = materialize(as_poll(next_snapshot(spark, data_dir), 0, POLLED_AT), "view")
+    folder, buckets = temporary_folder(spark, "digests"), bucket_count(new.count())
+    sides = {"old": old, "new": new}
+    return [snapshots.digested(rows, f"{folder}/{side}", buckets) for side, rows in sides.items()]
+
+
 def _memberships(spark: SparkSession, data_dir: str) -> DataFrame:
     polls, movements, services = read_tables(
         spark, data_dir, "shipment_snapshots", "movements", "movement_services"
@@ -77,12 +90,18 @@ def common_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classified_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every code as added, removed, changed or unchanged, before any gate."""
-    return _findings(spark, data_dir, GatePolicy.UNGATED).select(*_KEY, "change_type")
+    old, new = _digested_sides(spark, data_dir)
+    matched = digests.match_digests(old.digests, new.digests)
+    sieve = digests.unsettled_keys(matched)
+    fetched = diff.align(sieve.join(old.rows), sieve.join(new.rows), _KEY, TRACKED_FIELDS)
+    same = matched.where("_same").selectExpr(*_KEY, "'unchanged' AS change_type")
+    return same.union(diff.compare(fetched, TRACKED_FIELDS).select(*same.columns))
 
 
 def differing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracked fields that differ for each changed shipment."""
-    changed = _findings(spark, data_dir, GatePolicy.UNGATED).where("change_type = 'changed'")
+    aligned = snapshots.align_changes(*_digested_sides(spark, data_dir))
+    changed = diff.compare(aligned, TRACKED_FIELDS).where("change_type = 'changed'")
     return changed.selectExpr(*_KEY, "array_join(changes.field, '+') AS fields")
 
 
