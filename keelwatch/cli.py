@@ -11,11 +11,12 @@ from pyspark.sql import SparkSession
 
 from keelwatch.jobs.monitor import OnEmpty, run_cycle
 from keelwatch.jobs.report import send_report
-from keelwatch.jobs.state import LOG
+from keelwatch.jobs.state import LOG, SNAPSHOT
 from keelwatch.plans.gates import GatePolicy
 from keelwatch.plans.report import REPORT_TITLE
 from keelwatch.plans.view import shipment_view
 from keelwatch.session import start_session
+from keelwatch.sources.archive import archive_polls
 from keelwatch.sources.locations import CATALOG, open_sources, open_store
 
 
@@ -57,8 +58,9 @@ def run_command(parser: argparse.ArgumentParser, argv: Sequence[str] | None) ->
 
 def _monitor(spark: SparkSession, arguments: argparse.Namespace) -> None:
     sources = open_sources(spark, arguments.sources, arguments.mapping)
+    store = open_store(spark, arguments.state)
     run_cycle(
-        open_store(spark, arguments.state),
+        store,
         shipment_view(sources),
         sources.movements,
         arguments.at,
@@ -67,6 +69,8 @@ def _monitor(spark: SparkSession, arguments: argparse.Namespace) -> None:
         on_empty=arguments.on_empty,
         documents_dir=arguments.documents,
     )
+    if arguments.archive:
+        archive_polls(store.read(SNAPSHOT), arguments.archive)
 
 
 def _send_report(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -93,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     add_cycle_arguments(monitor)
     monitor.add_argument("--cycle-id", type=int, help="default: the last cycle's id plus 1")
     monitor.add_argument("--documents", help="folder that receives the change sets as JSON")
+    monitor.add_argument("--archive", help="folder that keeps every poll, each in a partition")
     monitor.add_argument(
         "--on-empty",
         type=OnEmpty,

@@ -129,7 +129,9 @@ def align_history(
     )
 
 
-def diff_history(polls: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def diff_history(
+    polls: DataFrame, keys: Sequence[str], columns: Sequence[str], calendar: DataFrame | None = None
+) -> DataFrame:
     """Every addition, removal and changed field that comparing consecutive polls would find."""
-    aligned = align_history(polls, keys, columns).where("previous_cycle IS NOT NULL")
+    aligned = align_history(polls, keys, columns, calendar).where("previous_cycle IS NOT NULL")
     return unpivot_changes(compare(aligned, columns), ["cycle_id", *keys])

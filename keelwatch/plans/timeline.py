@@ -22,17 +22,17 @@ SHORT_NOTICE_HOURS = 72
 _BY_CYCLE = "OVER (PARTITION BY process_code ORDER BY cycle_id)"
 
 
-def key_sets(polls: DataFrame) -> DataFrame:
+def key_sets(polls: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
     """Whether each shipment was added, removed or stayed, for every poll after the first."""
-    aligned = align_history(polls, ["process_code"]).where("previous_cycle IS NOT NULL")
-    return aligned.selectExpr(
+    aligned = align_history(polls, ["process_code"], calendar=calendar)
+    return aligned.where("previous_cycle IS NOT NULL").selectExpr(
         "cycle_id", "previous_cycle", "process_code", f"{MEMBERSHIP} AS membership"
     )
 
 
-def presence_spans(polls: DataFrame) -> DataFrame:
+def presence_spans(polls: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
     """The runs of consecutive polls that hold a shipment, and the polls missed in between."""
-    numbered = sightings(polls, ["process_code"]).selectExpr(
+    numbered = sightings(polls, ["process_code"], calendar=calendar).selectExpr(
         "*", f"count_if(old IS NULL) {_BY_CYCLE} AS span"
     )
     spans = numbered.groupBy("process_code", "span").agg(
@@ -56,9 +56,10 @@ def presence_spans(polls: DataFrame) -> DataFrame:
     )
 
 
-def versions(polls: DataFrame) -> DataFrame:
+def versions(polls: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
     """Each schedule that a shipment had, valid from ``from_cycle`` until before ``to_cycle``."""
-    compared = compare(align_history(polls, ["process_code"], TRACKED_FIELDS), TRACKED_FIELDS)
+    aligned = align_history(polls, ["process_code"], TRACKED_FIELDS, calendar)
+    compared = compare(aligned, TRACKED_FIELDS)
     turning_points = compared.where("change_type != 'unchanged'").selectExpr(
         "process_code",
         f"count(new) {_BY_CYCLE} AS version",
@@ -70,10 +71,10 @@ def versions(polls: DataFrame) -> DataFrame:
     return turning_points.where("new IS NOT NULL").select("*", "new.*").drop("new")
 
 
-def change_feed(polls: DataFrame) -> DataFrame:
+def change_feed(polls: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
     """The inserts, updates and deletes from which :func:`replay_feed` rebuilds any poll."""
     action = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END"
-    aligned = align_history(polls, ["process_code"], SHIPMENT_VALUES)
+    aligned = align_history(polls, ["process_code"], SHIPMENT_VALUES, calendar)
     return aligned.where("NOT (old <=> new)").selectExpr(
         "cycle_id", "process_code", f"{action} AS action", "new.*"
     )

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from keelwatch.jobs import last_known
 from keelwatch.operators.dedup import greatest_per_key
 from keelwatch.operators.diff import diff_tables
-from keelwatch.operators.history import diff_history, first_poll, last_poll
-from keelwatch.plans import findings, timeline
+from keelwatch.operators.history import diff_history
+from keelwatch.plans import findings, timeline, week_bridge
 from keelwatch.schemas import SHIPMENT, TRACKED_FIELDS
+from keelwatch.sources.archive import PollArchive, archive_polls
 from keelwatch.sources.exports import publish
 from keelwatch.sources.file_store import FileStore
 from keelwatch.sources.scratch import fresh_folder, write_table
@@ -20,6 +21,11 @@ def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "shipment_snapshots")
 
 
+def _history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    archive = PollArchive(spark, data_dir)
+    return archive.rows, archive.calendar()
+
+
 def snapshot_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every poll with one row per shipment, and the number of rows that it stands for."""
     keys = ["process_code", "cycle_id"]
@@ -28,7 +34,7 @@ def snapshot_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_key_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipments that each poll added, removed and kept."""
-    return timeline.key_sets(_polls(spark, data_dir))
+    return timeline.key_sets(*_history(spark, data_dir))
 
 
 def keyed_diff(
@@ -38,26 +44,41 @@ def keyed_diff(
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """What separates the first poll from the last, by any key and by default in every column."""
-    polls = _polls(spark, data_dir)
+    archive = PollArchive(spark, data_dir)
     if columns is None:
         columns = [name for name in SHIPMENT.names if name not in keys]
-    return diff_tables(first_poll(polls), last_poll(polls), keys, columns)
+    return diff_tables(archive.first_poll(), archive.last_poll(), keys, columns)
 
 
 def history_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every addition, removal and tracked change between consecutive polls, before any gate."""
-    return diff_history(_polls(spark, data_dir), ["process_code"], TRACKED_FIELDS)
+    polls, calendar = _history(spark, data_dir)
+    return diff_history(polls, ["process_code"], TRACKED_FIELDS, calendar)
+
+
+def archived_history_diff(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """The history diff in one scan of an archive with a folder per poll, after adding new polls."""
+    archive_dir = f"{work_dir or fresh_folder(spark, 'polls')}/archive"
+    archive_polls(_polls(spark, data_dir), archive_dir)
+    return history_diff(spark, archive_dir)
+
+
+def departure_week_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each port's departures per week changed with every poll: added, removed and rolled."""
+    return week_bridge.departure_week_bridge(*_history(spark, data_dir))
 
 
 def cycle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the monitor finds in each poll."""
-    return findings.summarize(findings.history_findings(_polls(spark, data_dir)))
+    return findings.summarize(findings.history_findings(*_history(spark, data_dir)))
 
 
 def diff_json(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each change set as a JSON document, also published as text files with one per line."""
     work_dir = work_dir or fresh_folder(spark, "documents")
-    found = findings.history_findings(_polls(spark, data_dir))
+    found = findings.history_findings(*_history(spark, data_dir))
     documents = write_table(findings.change_documents(found), f"{work_dir}/change_sets")
     publish(documents.select("document"), f"{work_dir}/exports", "documents", "text")
     return documents
@@ -75,7 +96,7 @@ def snapshot_merge(
 def shipment_versions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """A written table of each shipment's schedules with their validity ranges."""
     path = f"{work_dir or fresh_folder(spark, 'versions')}/shipment_versions"
-    return write_table(timeline.versions(_polls(spark, data_dir)), path)
+    return write_table(timeline.versions(*_history(spark, data_dir)), path)
 
 
 def snapshot_change_feed(
@@ -83,7 +104,7 @@ def snapshot_change_feed(
 ) -> DataFrame:
     """A written table of the inserts, updates and deletes from which any poll can be rebuilt."""
     path = f"{work_dir or fresh_folder(spark, 'feed')}/change_feed"
-    return write_table(timeline.change_feed(_polls(spark, data_dir)), path)
+    return write_table(timeline.change_feed(*_history(spark, data_dir)), path)
 
 
 def snapshot_from_feed(
@@ -100,7 +121,7 @@ def snapshot_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shipment_presence_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long shipments stay in the view, and which leave and return."""
-    return timeline.presence_spans(_polls(spark, data_dir))
+    return timeline.presence_spans(*_history(spark, data_dir))
 
 
 def short_notice_changes(spark: SparkSession, data_dir: str) -> DataFrame:

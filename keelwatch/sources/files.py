@@ -4,11 +4,14 @@ They go through the session's Hadoop configuration, so they reach every file sys
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# A Parquet file without rows has only its schema, and is far smaller than this.
+_SURELY_ROWS_BYTES = 1 << 20
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
@@ -40,6 +43,30 @@ class Folder:
         """The bytes of a file, or of all files in a folder."""
         return self._files.getContentSummary(self._locate(name)).getLength()
 
+    def holds_rows(self, name: str) -> bool:
+        """Whether any Parquet file that Spark would read in a folder has a row, by its footer."""
+        for entry in self._files.listStatus(self._locate(name)) if self.exists(name) else []:
+            inner = entry.getPath().getName()
+            if not inner.startswith(("_", ".")) and (
+                self.holds_rows(f"{name}/{inner}") if entry.isDirectory() else self._has_row(entry)
+            ):
+                return True
+        return False
+
+    def _has_row(self, file) -> bool:
+        if not 0 < file.getLen() < _SURELY_ROWS_BYTES:
+            return file.getLen() > 0
+        parquet = self._jvm.org.apache.parquet.hadoop
+        source = parquet.util.HadoopInputFile.fromStatus(file, self._files.getConf())
+        with closing(parquet.ParquetFileReader.open(source)) as reader:
+            return reader.getRecordCount() > 0
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that nothing has yet."""
+        target = self._locate(new_name)
+        if self._files.exists(target) or not self._files.rename(self._locate(name), target):
+            raise FileExistsError(f"{self.path}/{new_name} already exists")
+
     def make_temporary(self, label: str) -> str:
         """Make a new folder inside this one that is removed when the application ends."""
         name = f"{label}-{uuid4().hex}"
