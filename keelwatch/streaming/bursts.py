@@ -1,8 +1,9 @@
 """Bundle quick successions of edits to a shipment, so that each causes one notification.
 
 Spark's ``session_window`` needs a watermark to emit updates, and would drop the rows behind it.
-Here a batch is merged with the stored bursts of its shipments instead, so that a row of any age
-can still extend a burst or join two.
+Here a batch is merged with stored bursts instead, so that a row of any age can still extend a burst
+or join two. Only the bursts within a gap of its rows are read and written again, so a batch costs
+the same however long a shipment's history is.
 """
 
 from pyspark.sql import DataFrame
@@ -10,19 +11,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keelwatch.functions.sql import exprs
+from keelwatch.functions.times import time_literal
+from keelwatch.operators.joins import join_on
 from keelwatch.schemas import LONG, TEXT, TIME, schema_of
 from keelwatch.sources.file_store import FileTransaction
+from keelwatch.sources.scratch import workspace
 from keelwatch.sources.store import Table
 from keelwatch.streaming.runner import start_updates
 
 BURSTS = Table(
     "bursts",
     schema_of(process_code=TEXT, first_at=TIME, last_at=TIME, log_rows=LONG),
-    keys=("process_code",),
+    keys=("process_code", "first_at"),
 )
 
 GAP_MINUTES = 60
 
+# A batch is cut into this many stretches of time, whose bounds let the scan skip all other bursts.
+_STRETCHES = 32
 _SPAN = ("min(first_at) AS first_at", "max(last_at) AS last_at", "sum(log_rows) AS log_rows")
 
 
@@ -32,29 +38,69 @@ def start_bursts(
     """Keep :data:`BURSTS` current: runs of changes with at most ``gap_minutes`` between them."""
 
     def update(batch: DataFrame, change: FileTransaction) -> None:
-        change.upsert(BURSTS, extend_bursts(change.read(BURSTS), batch, gap_minutes))
+        with workspace(batch.sparkSession, "bursts") as keep:
+            spans = keep(change_spans(batch, gap_minutes))
+            touched = keep(bursts_near(change.read(BURSTS), spans, gap_minutes))
+            merged = merge_spans(spans.unionByName(touched), gap_minutes)
+            change.append(BURSTS, merged.sortWithinPartitions("first_at"))
+            change.delete(BURSTS, touched)
 
     return start_updates(changes.select("process_code", "logged_at"), folder, update, every)
 
 
-def extend_bursts(bursts: DataFrame, changes: DataFrame, gap_minutes: int) -> DataFrame:
-    """All bursts of the shipments in ``changes``, once those changes are counted in.
+def change_spans(changes: DataFrame, gap_minutes: int) -> DataFrame:
+    """Reduce changes to one span for each shipment and period of the gap's length.
 
-    Changes in the same period of the gap's length are in the same burst, so they are aggregated
-    first. The window then sees at most one new row per period, however hot the shipment is.
+    Changes in the same period are in the same burst, so a hot shipment shrinks before any shuffle.
     """
-    spans = (
+    return (
         changes.selectExpr("*", "logged_at AS first_at", "logged_at AS last_at", "1L AS log_rows")
         .groupBy("process_code", F.window("logged_at", f"{gap_minutes:d} minutes"))
         .agg(*exprs(*_SPAN))
         .drop("window")
     )
-    touched = bursts.join(changes.select("process_code").distinct(), "process_code", "left_semi")
+
+
+def bursts_near(bursts: DataFrame, spans: DataFrame, gap_minutes: int) -> DataFrame:
+    """The bursts that lie within the gap of a span of their shipment.
+
+    They are matched day by day, so that a hot shipment's bursts never meet all its spans.
+    """
+    gap = f"INTERVAL {gap_minutes:d} MINUTES"
+    reach = spans.selectExpr("process_code", f"first_at - {gap} AS since", f"last_at + {gap} AS to")
+
+    def by_day(rows: DataFrame, start: str, end: str) -> DataFrame:
+        return rows.selectExpr("*", f"explode(sequence(date({start}), date({end}))) AS day")
+
+    near = join_on(
+        by_day(bursts.where(_in_any_stretch(reach)), "first_at", "last_at"),
+        by_day(reach, "since", "to"),
+        ["process_code", "day"],
+        "left_semi",
+        "last_at >= since AND first_at <= to",
+    )
+    return near.drop("day").distinct()
+
+
+def _in_any_stretch(reach: DataFrame) -> str:
+    """SQL with literal times, which Parquet can apply, for the bursts that may be within reach."""
+    days = reach.selectExpr("since", "to", "unix_date(date(since)) AS day")
+    length = days.selectExpr(f"(max(day) - min(day)) DIV {_STRETCHES} + 1").first()[0] or 1
+    stretches = days.groupBy(F.expr(f"day DIV {length}")).agg(*exprs("min(since)", "max(to)"))
+    overlaps = [
+        f"last_at >= {time_literal(since)} AND first_at <= {time_literal(to)}"
+        for _, since, to in stretches.collect()
+    ]
+    return " OR ".join(overlaps or ["false"])
+
+
+def merge_spans(spans: DataFrame, gap_minutes: int) -> DataFrame:
+    """Join each shipment's spans into bursts wherever at most the gap lies between them."""
     in_time = "PARTITION BY process_code ORDER BY first_at, last_at"
     reached = f"max(last_at) OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    after_gap = f"first_at > {reached} + INTERVAL {gap_minutes:d} MINUTES AS after_gap"
     return (
-        spans.unionByName(touched)
-        .selectExpr("*", f"first_at > {reached} + INTERVAL {gap_minutes:d} MINUTES AS after_gap")
+        spans.selectExpr("*", after_gap)
         .selectExpr("*", f"count_if(after_gap) OVER ({in_time}) AS burst")
         .groupBy("process_code", "burst")
         .agg(*exprs(*_SPAN))

@@ -5,21 +5,24 @@ as many as were announced for it. Complete polls are then compared in order. The
 depends on how rows were batched, and a stop in the middle of a poll changes nothing.
 
 An announcement can be wrong. If a row of a finished poll still comes, the state goes back to before
-that poll and the cycles from there on run again.
+that poll and the cycles from there on run again. Rows that come too late for that never stop the
+stream, and nor need a poll that is held up: they are kept for :mod:`keelwatch.jobs.replay`.
 """
 
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keelwatch.jobs.monitor import catch_up
+from keelwatch.jobs.replay import keep_late_rows, late_polls, replay_count, replay_late_polls
 from keelwatch.jobs.state import LOG, SNAPSHOT, last_cycle
-from keelwatch.operators.history import polls_between
+from keelwatch.operators.history import cycle_ids, polls_between
 from keelwatch.plans.gates import GatePolicy
 from keelwatch.schemas import POLL
+from keelwatch.sources.archive import PollArchive
 from keelwatch.sources.file_store import Commit, FileStore, FileTransaction
 from keelwatch.sources.store import Notes, Table
 from keelwatch.streaming.runner import commit_once, start_stream
@@ -31,6 +34,7 @@ INBOX = Table("inbox", POLL)
 # How many batches back the state can go. The folders that this takes never count as unused.
 REWIND_BATCHES = 12
 _HELD = "held_for_rewind"
+_IS_COMPLETE = "(coalesce(row_count, 0) >= expected) IS TRUE"
 
 
 def count_polls(polls: DataFrame) -> DataFrame:
@@ -46,29 +50,47 @@ def start_monitor(
     *,
     policy: GatePolicy = GatePolicy.AS_WRITTEN,
     every: str | None = None,
+    patience: int | None = None,
+    open_archive: Callable[[], PollArchive] | None = None,
 ) -> StreamingQuery:
-    """Run a cycle for every poll that has become complete.
+    """Run a cycle for every poll that has become complete; see :func:`run_complete_polls`.
 
     Announcements have ``cycle_id`` and ``row_count``, and must be made in the order of the cycles.
     They and the movements are read afresh for each batch: a DataFrame keeps the file list that it
     started with, and would miss what has been added since.
+
+    Given an archive, usually the very table that is streamed, late rows are replayed as soon as
+    they can be. Otherwise they wait for the ``replay`` command.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store = FileStore(polls.sparkSession, state_dir)
-        commit_once(store, batch, batch_id, lambda rows, change: _receive(store, rows, change))
-        run_complete_polls(store, read_announced(), read_movements(), policy)
+        receive(store, batch, batch_id)
+        announced, movements = read_announced(), read_movements()
+        run_complete_polls(store, announced, movements, policy, patience)
+        if open_archive and any(poll.is_waiting for poll in late_polls(store.notes())):
+            replay_late_polls(store, open_archive(), announced, movements, policy)
 
     return start_stream(polls, state_dir, handle, every)
 
 
+def receive(store: FileStore, batch: DataFrame, batch_id: int) -> None:
+    """Store a batch of poll rows, unless it is the one that was stored last."""
+    commit_once(store, batch, batch_id, lambda rows, change: _receive(store, rows, change))
+
+
 def run_complete_polls(
     store: FileStore,
     announced: DataFrame,
     movements: DataFrame,
     policy: GatePolicy = GatePolicy.AS_WRITTEN,
+    patience: int | None = None,
 ) -> None:
-    """Run the waiting polls up to the first that lacks rows or has not been announced."""
+    """Run the waiting polls up to the first that lacks rows or has not been announced.
+
+    With a ``patience``, such a poll is passed over once more than that many complete ones wait
+    behind it. The log is then provisional until that poll has been replayed.
+    """
     notes = store.notes()
     if all(_is_finished(cycle_id, notes) for cycle_id in notes.get("inbox", {}).values()):
         return
@@ -76,10 +98,30 @@ def run_complete_polls(
     expected = announced.groupBy("cycle_id").agg(F.expr("max(row_count) AS expected"))
     progress = expected.join(count_polls(waiting), "cycle_id", "full")
     unfinished = polls_between(progress, last.cycle_id if last else None, None)
-    short = unfinished.where("expected IS NULL OR coalesce(row_count, 0) < expected")
+    unfinished = unfinished.selectExpr("cycle_id", f"{_IS_COMPLETE} AS is_complete")
+    if patience is not None:
+        _pass_over(store, unfinished.where(~_is_set_aside(notes)), patience)
+
+    is_due = ~_is_set_aside(store.notes())
+    short = unfinished.where(is_due).where("NOT is_complete")
     blocked_at = short.selectExpr("min(cycle_id)").first()[0]
     through = None if blocked_at is None else blocked_at - 1
-    catch_up(store, waiting, movements, through=through, policy=policy)
+    catch_up(store, waiting.where(is_due), movements, through=through, policy=policy)
+
+
+def _pass_over(store: FileStore, unfinished: DataFrame, patience: int) -> None:
+    """Set aside the incomplete polls that more than ``patience`` complete ones come after."""
+    ahead = cycle_ids(unfinished.where("is_complete"), patience + 1, newest_first=True)
+    if len(ahead) <= patience:
+        return
+    held_up = unfinished.where(f"NOT is_complete AND cycle_id < {ahead[-1]}")
+    if ids := [row.cycle_id for row in held_up.collect()]:
+        with store.transaction() as change:
+            keep_late_rows(change, change.read(INBOX).where(F.col("cycle_id").isin(ids)), ids)
+
+
+def _is_set_aside(notes: Notes) -> Column:
+    return F.col("cycle_id").isin([poll.cycle_id for poll in late_polls(notes)])
 
 
 def _is_finished(cycle_id: int, notes: Notes) -> bool:
@@ -93,12 +135,20 @@ def _receive(store: FileStore, batch: DataFrame, change: FileTransaction) -> Non
     The note ``inbox`` has the highest cycle in each of the inbox's folders, and ``receipts`` has
     the commits that received the latest batches, newest first.
     """
-    landed = change.replace(INBOX, batch)
-    lowest, highest = landed.selectExpr("min(cycle_id)", "max(cycle_id)").first()
+    receipts = [store.commit(number) for number in change.notes.get("receipts", [])]
+    # Going back to before a replay would undo it.
+    receipts = [each for each in receipts if replay_count(each.notes) == replay_count(change.notes)]
+    is_late = _is_set_aside(change.notes)
+    if settled := last_cycle(receipts[-1].notes if receipts else change.notes):
+        is_late |= F.col("cycle_id") <= settled.cycle_id
+
+    landed, in_time = change.replace(INBOX, batch), F.when(~is_late, F.col("cycle_id"))
+    lowest, highest, any_late = landed.agg(F.min(in_time), F.max(in_time), F.max(is_late)).first()
+    if any_late:
+        keep_late_rows(change, landed.where(is_late))
     if lowest is None:
         change.discard(INBOX)
         return
-    receipts = [store.commit(number) for number in change.notes.get("receipts", [])]
     waiting = {**change.notes.get("inbox", {}), change.folders[INBOX.name][0]: highest}
     if _is_finished(lowest, change.notes):
         logger.warning("Rows of finished cycle %d arrived; running it again", lowest)
@@ -123,5 +173,5 @@ def _rewind(receipts: list[Commit], change: FileTransaction, cycle_id: int) -> d
             change.restore(SNAPSHOT, receipt)
             change.restore(LOG, receipt)
             change.notes["cycles"] = receipt.notes.get("cycles", [])
-            return received
-    raise ValueError(f"Rows of cycle {cycle_id} arrived too long after it was finished")
+            break
+    return received

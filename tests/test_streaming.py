@@ -1,18 +1,19 @@
 """Streams give the same result however rows are batched, delayed, repeated or interrupted."""
 
+import re
 from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from keelwatch.jobs import state
+from keelwatch.jobs import replay, state
 from keelwatch.queries import streams
 from keelwatch.queries.definitions import definition
 from keelwatch.schemas import MOVEMENTS, SOURCE_SCHEMAS
 from keelwatch.sources.dated_table import DatedTable
 from keelwatch.sources.file_store import FileStore
 from keelwatch.sources.tables import stream_table
-from keelwatch.streaming import landing, monitor, severity
+from keelwatch.streaming import bursts, landing, monitor, severity
 from tests.awkward_tables import awkward_tables
 from tests.helpers import (
     assert_same_table,
@@ -24,6 +25,7 @@ from tests.helpers import (
     land,
     run_sql,
     shipment,
+    written_plans,
 )
 
 STREAMED_TABLES = ("change_log", "shipment_snapshots", "mail_messages")
@@ -178,13 +180,27 @@ def test_a_count_that_was_too_low_is_repaired_from_folders_in_use(
     assert not removable & {f"{work}/{folder}" for folders in rewound for folder in folders}
 
 
-def test_a_row_beyond_the_reach_of_a_rewind_stops_the_stream(
+def test_a_row_beyond_the_reach_of_a_rewind_is_kept_and_replayed(
     spark, data, work, batches_with_a_late_row, monkeypatch
 ):
     monkeypatch.setattr(monitor, "REWIND_BATCHES", 1)
-    for batch in batches_with_a_late_row[:2]:
+    store, (*early, late) = FileStore(spark, work), batches_with_a_late_row
+    fifth, sixth = ([shipment("EM1", n, vessel=name)] for n, name in ((5, "C"), (6, "D")))
+    for batch in [*early, fifth, late + sixth]:
         land(data, "shipment_snapshots", batch)
-        streams.stream_monitor(spark, str(data), work)
-    land(data, "shipment_snapshots", [shipment("EM3", 1)])
-    with pytest.raises(StreamingQueryException, match="too long after"):
-        streams.stream_monitor(spark, str(data), work)
+        log = streams.stream_monitor(spark, str(data), work)
+    assert bag(log, "new_value") == bag("BCD")
+    assert bag(store.read(replay.LATE_ROWS), "cycle_id", "process_code") == bag([(3, "EM1")])
+    assert replay.late_polls(store.notes()) == [replay.LatePoll(3, 1, 1)]
+
+
+def test_a_new_row_rewrites_only_the_bursts_beside_it(spark, data, work):
+    store, hot = FileStore(spark, work), [entry("EM-DRAFT", 12 * n) for n in range(200)]
+    for batch in ([*hot, entry("EM1", 1206)], [entry("EM-DRAFT", 1206), entry("EM2", 5)]):
+        land(data, "change_log", batch)
+        with written_plans() as plans:
+            found = streams.stream_change_bursts(spark, str(data), work)
+    written = [("EM-DRAFT", at(1200), at(1212), 3), ("EM2", at(5), at(5), 1)]
+    assert bag(store.read_last_written(bursts.BURSTS)) == bag(written)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(last_at", "".join(plans))
+    assert_same_table(found, run_sql(data, definition("stream_change_bursts")))
