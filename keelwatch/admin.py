@@ -2,32 +2,41 @@
 
 import argparse
 import json
+import os
 from collections.abc import Sequence
 from dataclasses import asdict
+from functools import partial
+from importlib import import_module
 from itertools import islice
 
 from pyspark.sql import SparkSession
 
 from keelwatch.cli import add_cycle_arguments, add_sources_argument, add_state_argument, run_command
-from keelwatch.jobs import state
+from keelwatch.jobs import compaction, replay, state
+from keelwatch.jobs.lookup import look_up_values
 from keelwatch.jobs.monitor import POLLS_PER_COMMIT, catch_up
 from keelwatch.jobs.statement import run_statement
-from keelwatch.operators.history import first_poll, last_poll
+from keelwatch.operators.frames import small_frame
+from keelwatch.sources.archive import PollArchive, archive_polls
 from keelwatch.sources.file_store import FileStore
 from keelwatch.sources.locations import open_sources, open_store
-from keelwatch.sources.tables import read_table, read_tables
+from keelwatch.sources.tables import read_table
+
+# It may hold a password, so it is never on a command line.
+_DSN_VARIABLE = "KEELWATCH_DB_DSN"
 
 
 def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    polls, log = read_tables(spark, arguments.archive, "shipment_snapshots", "change_log")
-    poll = first_poll(polls) if arguments.poll == "first" else last_poll(polls)
+    archive = PollArchive(spark, arguments.archive)
+    poll = archive.first_poll() if arguments.poll == "first" else archive.last_poll()
+    log = read_table(spark, arguments.archive, "change_log")
     state.import_state(open_store(spark, arguments.state), poll, log)
 
 
 def _catch_up(spark: SparkSession, arguments: argparse.Namespace) -> None:
     catch_up(
         open_store(spark, arguments.state),
-        read_table(spark, arguments.archive, "shipment_snapshots"),
+        PollArchive(spark, arguments.archive).rows,
         open_sources(spark, arguments.sources, arguments.mapping).movements,
         through=arguments.through,
         policy=arguments.policy,
@@ -35,6 +44,26 @@ def _catch_up(spark: SparkSession, arguments: argparse.Namespace) -> None:
     )
 
 
+def _partition(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    print(json.dumps(archive_polls(PollArchive(spark, arguments.archive).rows, arguments.output)))
+
+
+def _late(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    for poll in replay.late_polls(open_store(spark, arguments.state).notes()):
+        print(json.dumps(asdict(poll)))
+
+
+def _replay(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    replayed = replay.replay_late_polls(
+        open_store(spark, arguments.state),
+        PollArchive(spark, arguments.archive),
+        spark.read.parquet(arguments.announced),
+        open_sources(spark, arguments.sources, arguments.mapping).movements,
+        arguments.policy,
+    )
+    print(json.dumps(replayed))
+
+
 def _reset(spark: SparkSession, arguments: argparse.Namespace) -> None:
     state.clear_snapshot(open_store(spark, arguments.state))
 
@@ -45,8 +74,17 @@ def _cycles(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    with FileStore(spark, arguments.folder).transaction() as change:
-        change.compact(state.LOG)
+    store, partition_bytes = FileStore(spark, arguments.folder), arguments.partition_mb << 20
+    remaining = compaction.compact(store, state.LOG, arguments.limit, partition_bytes)
+    if remaining:
+        print(f"{remaining} partitions remain to be compacted")
+
+
+def _history(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    codes = [{"process_code": code} for code in arguments.codes]
+    keys = small_frame(spark, codes, state.LOG.key_schema)
+    entries = compaction.read_keys(FileStore(spark, arguments.folder), state.LOG, keys)
+    entries.write.parquet(arguments.output)
 
 
 def _unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -58,6 +96,13 @@ def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
     run_statement(spark, arguments.sources, arguments.statement).write.parquet(arguments.output)
 
 
+def _lookup(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    connect = partial(import_module(arguments.module).connect, os.environ[_DSN_VARIABLE])
+    values = spark.read.parquet(arguments.values)
+    found = look_up_values(connect, arguments.statement, values, arguments.answer)
+    found.write.parquet(arguments.output)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="keelwatch.admin", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -73,22 +118,38 @@ def _parser() -> argparse.ArgumentParser:
     add_cycle_arguments(backlog)
     backlog.add_argument("--through", type=int, help="stop after this cycle")
     backlog.add_argument("--polls-per-commit", type=int, default=POLLS_PER_COMMIT)
+    partition = command("partition", _partition, "copy polls into an archive with a folder each")
+    partition.add_argument("--output", required=True, help="folder of that archive")
+    late = command("late", _late, "print the polls whose rows came late as JSON lines")
+    replays = command("replay", _replay, "correct the log for the rows that came late")
+    add_cycle_arguments(replays)
+    replays.add_argument("--announced", required=True, help="Parquet with cycle_id and row_count")
     reset = command("reset", _reset, "clear the snapshot, so that the next cycle reseeds it")
     cycles = command("cycles", _cycles, "print the latest cycles' records as JSON lines")
     cycles.add_argument("--last", type=int, default=20)
     compact = command("compact", _compact, "rewrite the log without its purged rows")
+    compact.add_argument("--limit", type=int, help="stop after this many partitions")
+    compact.add_argument("--partition-mb", type=int, default=compaction.PARTITION_BYTES >> 20)
+    history = command("history", _history, "fetch the logged changes of some shipments")
+    history.add_argument("codes", nargs="+")
     unused = command("unused", _unused, "print the folders that can be removed")
     unused.add_argument("--keep-commits", type=int, default=1000)
     sql = command("sql", _sql, "run a query over the source tables")
     add_sources_argument(sql)
-    sql.add_argument("--output", required=True, help="new folder for the rows, as Parquet")
     sql.add_argument("statement", nargs="?", help="default: the shipment view")
-
-    for each in (imports, backlog):
+    lookup = command("lookup", _lookup, "have a database answer a query for a table of values")
+    lookup.add_argument("--module", required=True, help=f"Python driver for ${_DSN_VARIABLE}")
+    lookup.add_argument("--values", required=True, help="Parquet with a column per placeholder")
+    lookup.add_argument("--answer", required=True, help='its columns, such as "id long, at date"')
+    lookup.add_argument("statement")
+
+    for each in (history, sql, lookup):
+        each.add_argument("--output", required=True, help="new folder for the rows, as Parquet")
+    for each in (imports, backlog, partition, replays):
         each.add_argument("--archive", required=True, help="folder of the archived polls and log")
-    for each in (imports, backlog, reset, cycles):
+    for each in (imports, backlog, late, replays, reset, cycles):
         add_state_argument(each)
-    for each in (compact, unused):
+    for each in (compact, history, unused):
         each.add_argument("--folder", required=True, help="folder of a file store")
     return parser
 

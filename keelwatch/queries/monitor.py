@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from keelwatch.jobs import state
+from keelwatch.jobs.compaction import compact
 from keelwatch.jobs.monitor import OnEmpty, catch_up, run_cycle, run_next_polls
 from keelwatch.jobs.statement import run_statement
 from keelwatch.operators.frames import empty_frame
@@ -16,10 +17,11 @@ from keelwatch.plans.gates import GatePolicy
 from keelwatch.queries.settings import POLLED_AT
 from keelwatch.schemas import MOVEMENTS
 from keelwatch.session import run_together
+from keelwatch.sources.archive import PollArchive
 from keelwatch.sources.file_store import FileStore
 from keelwatch.sources.scratch import fresh_folder
 from keelwatch.sources.store import Store
-from keelwatch.sources.tables import read_sources, read_tables
+from keelwatch.sources.tables import read_sources, read_table, read_tables
 
 CONFIRMATIONS_BY_CODE = """
     SELECT process_code,
@@ -40,8 +42,12 @@ def state_store(spark: SparkSession, work_dir: str | None) -> FileStore:
 def import_archive(store: Store, data_dir: str) -> None:
     """Start a store from the last archived poll and the log, unless it has been started."""
     if not store.has(state.LOG):
-        polls, log = read_tables(store.spark, data_dir, "shipment_snapshots", "change_log")
-        state.import_state(store, last_poll(polls), log)
+        poll, log = run_together(
+            store.spark,
+            lambda: PollArchive(store.spark, data_dir).last_poll(),
+            lambda: read_table(store.spark, data_dir, "change_log"),
+        )
+        state.import_state(store, poll, log)
 
 
 def cycle_after_archive(
@@ -130,11 +136,12 @@ def snapshot_reset(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
 
 def change_log_purge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The stored log after deleting the history of every shipment that ever left the polls."""
+    """The stored log, compacted after deleting the history of every shipment that ever left."""
     store = state_store(spark, work_dir)
     polls, log = read_tables(spark, data_dir, "shipment_snapshots", "change_log")
     if not store.has(state.LOG):
         with store.transaction() as change:
             change.replace(state.LOG, log)
     state.purge_log(store, last_removals(align_history(polls, ["process_code"])))
+    compact(store, state.LOG)
     return store.read(state.LOG)

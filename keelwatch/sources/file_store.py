@@ -4,9 +4,9 @@ Every write goes to a new folder. A numbered JSON record, created last, lists th
 up each table, and readers follow the highest record. A run that stops early therefore leaves only
 folders that nobody reads. Nothing is overwritten or removed, so lazy readers stay valid.
 
-Deleting writes the keys concerned, which readers subtract with an anti-join. A change thus costs
-in proportion to its own size. A table that has gathered many folders gets its small ones merged,
-within a fixed budget; it is rewritten whole only on request.
+Deleting writes the keys concerned, which readers subtract from the folders that may hold them. A
+change thus costs in proportion to its own size. A table that has gathered many folders gets its
+small ones merged, within a fixed budget; the rest is left to :mod:`keelwatch.jobs.compaction`.
 """
 
 import json
@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keelwatch.operators.frames import empty_frame, require_columns
-from keelwatch.operators.joins import join_on
+from keelwatch.operators.sieve import Sieve
 from keelwatch.schemas import LONG, schema_of
 from keelwatch.sources.files import Folder
+from keelwatch.sources.partitions import Partition, finest_count, partition_of, remainder_of
 from keelwatch.sources.store import Notes, Table
 
 # One day of ten-minute cycles.
@@ -41,16 +42,22 @@ class Commit:
     folders: dict[str, list[str]] = field(default_factory=dict)
     notes: Notes = field(default_factory=dict)
 
+    def with_folders(self, table: Table, folders: Sequence[str]) -> "Commit":
+        """This commit with only some folders of a table, for reading those."""
+        return Commit(self.number, {**self.folders, table.name: list(folders)}, self.notes)
+
 
 def _record_name(number: int) -> str:
     return f"_commits/{number:012d}.json"
 
 
-def _deletions_of(table: Table) -> str:
+def deletions_of(table: Table) -> str:
+    """The name under which a commit lists the folders of a table's deleted keys."""
     return f"{table.name}_deleted"
 
 
-def _written_by(folder: str) -> int:
+def written_by(folder: str) -> int:
+    """The number of the commit that a folder was written for."""
     return int(folder.rsplit("-", 2)[1])
 
 
@@ -117,13 +124,37 @@ class FileStore:
 
     def read_stamped(self, table: Table, as_of: Commit) -> DataFrame:
         """The rows of a table, each with the number of the commit that wrote it as ``_commit``."""
-        rows = self.scan(as_of.folders.get(table.name), schema_of(*table.schema, _commit=LONG))
-        deletions = as_of.folders.get(_deletions_of(table))
-        if not deletions:
-            return rows
-        keys = self.scan(deletions, schema_of(*table.key_schema, _commit=LONG))
+        stamped = schema_of(*table.schema, _commit=LONG)
+        outdated = self.outdated_folders(table, as_of)
+        whole = sorted(set(as_of.folders.get(table.name, ())).difference(outdated))
+        if not outdated:
+            return self.scan(whole, stamped)
+        keys = self._deleted_keys(table, as_of)
+        if (count := finest_count(outdated)) > 1:
+            concerned = {each for folder in outdated for each in partition_of(folder).among(count)}
+            keys = keys.where(remainder_of(table.keys, count).isin(concerned))
         deleted = keys.groupBy(*table.keys).agg(F.expr("max(_commit) AS _deleted_by"))
-        return join_on(rows, deleted, table.keys, "left_anti", "_commit < _deleted_by")
+        rows = self.scan(outdated, stamped)
+        remaining = Sieve(deleted, table.keys).join(rows, "left_anti", "_commit < _deleted_by")
+        return remaining.union(self.scan(whole, stamped)) if whole else remaining
+
+    def outdated_folders(self, table: Table, as_of: Commit) -> list[str]:
+        """The folders of a table in whose partition a key has been deleted since they were made."""
+        newest = max(map(written_by, as_of.folders.get(deletions_of(table), ())), default=0)
+        older = [each for each in as_of.folders.get(table.name, ()) if written_by(each) <= newest]
+        if (count := finest_count(older)) == 1:
+            return older
+        by_partition = self._deleted_keys(table, as_of).groupBy(remainder_of(table.keys, count))
+        last = dict(by_partition.max("_commit").collect())
+        return [
+            each
+            for each in older
+            if any(last.get(at, 0) >= written_by(each) for at in partition_of(each).among(count))
+        ]
+
+    def _deleted_keys(self, table: Table, as_of: Commit) -> DataFrame:
+        stamped = schema_of(*table.key_schema, _commit=LONG)
+        return self.scan(as_of.folders[deletions_of(table)], stamped)
 
     def scan(self, folders: Sequence[str] | None, schema: StructType) -> DataFrame:
         """Read some of the store's folders as they are, without subtracting deleted keys."""
@@ -150,14 +181,16 @@ class FileStore:
         kept = list(islice(self.commits(), max(keep_commits, 1)))
         used = {name for commit in kept for names in commit.folders.values() for name in names}
         newest = kept[0].number if kept else 0
-        return [
-            f"{self.root.path}/{table}/{name}"
+        written = [
+            f"{table}/{name}"
             for table in self.root.subfolders()
             for name in self.root.subfolders(table)
-            if name.startswith("commit-")
-            and _written_by(name) <= newest
-            and f"{table}/{name}" not in used
+            if name.startswith("commit-") and written_by(name) <= newest
         ]
+        # A folder of partitions goes piece by piece while any of them is in use.
+        divided = sorted({name.rpartition("/")[0] for name in used}.intersection(written))
+        written += (f"{each}/{name}" for each in divided for name in self.root.subfolders(each))
+        return [f"{self.root.path}/{name}" for name in sorted(set(written) - used - set(divided))]
 
 
 class FileTransaction:
@@ -181,7 +214,8 @@ class FileTransaction:
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Put ``rows`` in the place of all rows, and return them as written."""
         folder = self._write(table.name, self._stamp(rows, table.schema))
-        self._start_over(table, folder)
+        self.folders[table.name] = [folder]
+        self.folders.pop(deletions_of(table), None)
         return self._store.scan([folder], table.schema)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -192,14 +226,14 @@ class FileTransaction:
 
     def delete(self, table: Table, keys: DataFrame) -> None:
         """Delete the rows with these keys that earlier transactions stored."""
-        name = _deletions_of(table)
+        name = deletions_of(table)
         self._add(table, name, self._write(name, self._stamp(keys, table.key_schema)))
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Put ``rows`` in the place of earlier rows with their keys, and return them as written."""
         written = self.append(table, rows)
         if self._base.folders.get(table.name):
-            self._add(table, _deletions_of(table), self.folders[table.name][-1])
+            self._add(table, deletions_of(table), self.folders[table.name][-1])
         return written
 
     def discard(self, table: Table) -> None:
@@ -208,26 +242,21 @@ class FileTransaction:
 
     def restore(self, table: Table, commit: Commit) -> None:
         """Bring a table back to what it was at an earlier commit."""
-        for name in (table.name, _deletions_of(table)):
+        for name in (table.name, deletions_of(table)):
             self.folders.pop(name, None)
             if name in commit.folders:
                 self.folders[name] = list(commit.folders[name])
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table into one folder, leaving its deleted rows behind."""
-        live = self._store.read_stamped(table, self.draft())
-        self._start_over(table, self._write(table.name, live))
-
     def merge_small_folders(self) -> None:
         """Merge rows, and deleted keys, of the changed tables that have too many folders."""
         for table in self._touched.values():
             if small := self._small_folders(table.name):
-                part = Commit(folders={**self.folders, table.name: small})
+                part = self.draft().with_folders(table, small)
                 self._merge(table.name, small, self._store.read_stamped(table, part))
-            if small := self._small_folders(_deletions_of(table)):
+            if small := self._small_folders(deletions_of(table)):
                 keys = self._store.scan(small, schema_of(*table.key_schema, _commit=LONG))
                 latest = keys.groupBy(*table.keys).agg(F.expr("max(_commit) AS _commit"))
-                self._merge(_deletions_of(table), small, latest)
+                self._merge(deletions_of(table), small, latest)
 
     def claim(self, name: str) -> str:
         """A new path for output in any format, which replaces ``name`` at the commit."""
@@ -240,9 +269,10 @@ class FileTransaction:
 
     def _small_folders(self, name: str) -> list[str]:
         """The smallest folders of a crowded table that fit the budget, but never its largest."""
-        if len(self.folders.get(name, ())) <= self._store.max_folders:
+        appended = [f for f in self.folders.get(name, ()) if partition_of(f) == Partition()]
+        if len(appended) <= self._store.max_folders:
             return []
-        sized = sorted((self._store.root.size(folder), folder) for folder in self.folders[name])
+        sized = sorted((self._store.root.size(folder), folder) for folder in appended)
         totals = accumulate(size for size, _ in sized[:-1])
         small = [folder for (_, folder), total in zip(sized, totals) if total <= MAX_MERGED_BYTES]
         return small if len(small) > 1 else []
@@ -254,10 +284,6 @@ class FileTransaction:
     def _new_folder(self, name: str) -> str:
         return f"{name}/commit-{self.draft().number}-{uuid4().hex[:12]}"
 
-    def _start_over(self, table: Table, folder: str) -> None:
-        self.folders[table.name] = [folder]
-        self.folders.pop(_deletions_of(table), None)
-
     def _stamp(self, rows: DataFrame, schema: StructType) -> DataFrame:
         require_columns(rows, schema.names, "What is to be stored")
         return rows.to(schema).selectExpr("*", f"{self.draft().number}L AS _commit")

@@ -16,7 +16,7 @@ from keelwatch.sources.jdbc import Database
 from keelwatch.sources.locations import open_store
 from keelwatch.sources.mapping import CODE_KINDS
 from keelwatch.sources.tables import SchemaError, read_sources
-from tests.helpers import assert_same_table, run_sql
+from tests.helpers import assert_same_table, bag, run_sql
 
 
 @pytest.fixture
@@ -101,6 +101,10 @@ def test_catching_up_and_tidying(store, tables, capsys):
     admin.main(["import", *common, "--poll", "first"])
     admin.main(["catch-up", *common, "--sources", str(tables)])
     admin.main(["compact", "--folder", folder])
+    code = store.read(state.LOG).first().process_code
+    admin.main(["history", "--folder", folder, "--output", f"{folder}-history", code])
+    history = store.spark.read.parquet(f"{folder}-history")
+    assert bag(history) == bag(store.read(state.LOG).where(f"process_code = '{code}'"))
     admin.main(["reset", "--state", folder])
     assert_same_table(store.read(state.LOG), run_sql(tables, definition("monitor_catch_up")))
     assert state.read_snapshot(store).isEmpty()
