@@ -28,9 +28,14 @@ REFERENCES = {
 }
 
 
-def _known_ids(sources: Sources, target: str) -> DataFrame:
+def entries_of(sources: Sources, target: str) -> DataFrame:
+    """The source table or code list that ids refer to, with the id as its first column."""
     is_table = target in Sources._fields
-    rows = getattr(sources, target) if is_table else code_names(sources.code_lists, target)
+    return getattr(sources, target) if is_table else code_names(sources.code_lists, target)
+
+
+def _known_ids(sources: Sources, target: str) -> DataFrame:
+    rows = entries_of(sources, target)
     return rows.selectExpr(rows.columns[0], "true")
 
 

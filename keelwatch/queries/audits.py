@@ -1,9 +1,11 @@
 """Audits of the sources, the polls, the gates and the log."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keelwatch.operators.history import first_poll
-from keelwatch.plans import coverage, gates, log_history, quality, references
+from keelwatch.plans import cadence, coverage, gates, log_history, master_data, quality, references
 from keelwatch.sources.scratch import fresh_folder, write_table
 from keelwatch.sources.tables import read_sources, read_table, read_tables
 
@@ -29,6 +31,11 @@ def dangling_references(
     return references.reference_summary(sources, quarantine)
 
 
+def master_data_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vessels, ports and parties entered under several ids, each with the id to keep."""
+    return master_data.duplicate_entries(read_sources(spark, data_dir))
+
+
 def conflicting_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipments whose repeated rows disagree, so that reading order could fake a change."""
     return quality.conflicting_codes(read_table(spark, data_dir, "shipment_snapshots"))
@@ -52,6 +59,13 @@ def lost_changes(
     return gates.lost_changes(polls, movements, policy)
 
 
+def polling_cadence(
+    spark: SparkSession, data_dir: str, intervals: Sequence[int] = cadence.INTERVAL_MINUTES
+) -> DataFrame:
+    """How many changes slower polling would miss or lose to the gate, and how late it would be."""
+    return cadence.polling_cadence(read_table(spark, data_dir, "change_log"), intervals)
+
+
 def log_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places where a change never reached the log."""
     return log_history.chain_breaks(read_table(spark, data_dir, "change_log"))
