@@ -31,14 +31,19 @@ def link_classes(links: DataFrame, keep: Keep, links_per_task: int = LINKS_PER_T
 
 def _contract(links: pa.Table) -> pa.Table:
     nodes = pa.concat_arrays([*links["src"].chunks, *links["dst"].chunks]).dictionary_encode()
-    ends = nodes.indices.to_numpy().reshape(2, -1)
-    root = np.arange(len(nodes.dictionary))
+    root = merged_roots(np.arange(len(nodes.dictionary)), nodes.indices.to_numpy().reshape(2, -1))
+    return pa.table({"node": nodes.dictionary, "root": nodes.dictionary.take(root)})
+
+
+def merged_roots(root: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """The least member of each item's class, once the pairs in two rows of ``links`` are joined."""
+    root, ends = root.copy(), root[links]
     while (ends := ends[:, ends[0] != ends[1]]).size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(jumped := root[root], root):
             root = jumped
         ends = root[ends]
-    return pa.table({"node": nodes.dictionary, "root": nodes.dictionary.take(root)})
+    return root
 
 
 def with_labels(rows: DataFrame, classes: DataFrame) -> DataFrame:

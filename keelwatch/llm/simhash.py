@@ -1,23 +1,26 @@
 """SimHash fingerprints, and the search for all that lie within a Hamming radius of each other.
 
-Fingerprints follow Charikar (STOC 2002), and the permuted block tables follow Manku, Jain and
-Das Sarma, "Detecting Near-Duplicates for Web Crawling" (WWW 2007).
+Fingerprints follow Charikar (STOC 2002); the tables are in :mod:`keelwatch.llm.block_tables`.
 """
 
-from itertools import combinations, pairwise
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelwatch.functions.sql import exprs
 from keelwatch.llm.arrays import GOLDEN, mix, shingles, slices
-from keelwatch.llm.buckets import followers_of, verified_classes
-from keelwatch.llm.classes import with_first, with_labels
+from keelwatch.llm.block_tables import BITS, TableSearch, tables_for
+from keelwatch.llm.classes import link_classes, with_first, with_labels
 from keelwatch.llm.corpus import readable
-from keelwatch.sources.scratch import materialize, workspace
+from keelwatch.operators.joins import broadcast_if_light
+from keelwatch.sources.scratch import Keep, materialize, workspace
+
+# The fingerprints of a bucket that one task takes. A larger bucket is cut into chunks of this size.
+BUCKET_ROWS = 1 << 18
 
-BITS = 128
 _DIGITS = BITS // 4
 
 
@@ -67,63 +70,82 @@ def likeness(one: str, other: str) -> Column:
     return 1 - distance(one, other) / BITS
 
 
-def hamming_classes(prints: DataFrame, radius: int = 20, key_blocks: int = 1) -> DataFrame:
+def hamming_classes(prints: DataFrame, radius: int = 20) -> DataFrame:
     """Give each distinct ``fingerprint`` a ``class_id``: the least ``doc_id`` that links lead to.
 
-    Fingerprints are linked if they differ in at most ``radius`` bits. They are cut into
-    ``radius + key_blocks`` blocks, so linked ones agree on ``key_blocks`` of them, and there is a
-    table for each way to move that many to the front. No link is missed. More key blocks give more
-    tables with longer keys; with fewer than ``log2(rows)`` bits, work grows with the square of the
-    rows. By default they have 6 or 7.
+    Fingerprints are linked if they differ in at most ``radius`` bits, and no link is missed. The
+    default is wide enough for near-copies: texts that share 0.8 of their five-word shingles differ
+    in about 12 bits, give or take 4, and unrelated ones in about 64.
 
-    The default radius is wide enough for near-copies: texts that share 0.8 of their five-word
-    shingles differ in about 12 bits, give or take 4, and unrelated ones in about 64.
+    A fingerprint is shuffled, as two longs, only by the leading blocks of the keys. The task that
+    gets it sorts its bucket by one table's key after the other.
 
     Null fingerprints are left out. A null id names no class, unless the class has no other.
     """
-    blocks = radius + key_blocks
-    if radius < 0 or key_blocks < 1 or blocks > BITS:
-        raise ValueError(f"Fingerprints cannot be cut into {radius} + {key_blocks} blocks")
-    cuts = pairwise(BITS * block // blocks for block in range(blocks + 1))
-    parts = [_block(start, end) for start, end in cuts]
-    tables = enumerate(combinations(parts, key_blocks))
-    keys = ", ".join(f"xxhash64({table}, {', '.join(front)})" for table, front in tables)
+
+    def half(first: int) -> str:
+        eight_digits = "bigint(conv(substring(fingerprint, {}, 8), 16, 10))"
+        return f"({eight_digits.format(first)} << 32) | {eight_digits.format(first + 8)}"
 
     with workspace(prints.sparkSession, "simhash") as keep:
-        named = prints.selectExpr("fingerprint AS node", "doc_id").where("node IS NOT NULL")
-        distinct = keep(named.groupBy("node").agg(F.min("doc_id").alias("doc_id")))
-        members = distinct.selectExpr("node", f"explode(array({keys})) AS bucket")
-        classes = verified_classes(
-            followers_of(members, keep),
-            distinct.selectExpr("node", "unhex(node) AS payload"),
-            lambda payloads: Fingerprints(radius, payloads),
-            keep,
-        )
-        firsts = with_first(with_labels(distinct, classes), "doc_id")
-        return materialize(firsts.selectExpr("node AS fingerprint", "first AS class_id"), "classes")
-
-
-def _block(start: int, end: int) -> str:
-    """SQL for the bits of ``node`` from ``start`` up to ``end``, as a list of numbers."""
-    if end - start > 32:
-        return f"{_block(start, start + 32)}, {_block(start + 32, end)}"
-    digits = f"substring(node, {start // 4 + 1}, {(end + 3) // 4 - start // 4})"
-    return f"shiftright(bigint(conv({digits}, 16, 10)), {-end % 4}) & {(1 << end - start) - 1}"
-
-
-class Fingerprints:
-    """Tests pairs of fingerprints for their Hamming distance."""
-
-    def __init__(self, radius: int, prints: pa.Array):
-        self._radius = radius
-        halves = np.frombuffer(b"".join(prints.to_pylist()), np.uint64).reshape(-1, 2)
-        self._halves = list(halves.T.copy())
-
-    def could_match(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
-        """Which pairs lie within the radius."""
-        high, low = (np.bitwise_count(half[left] ^ half[right]) for half in self._halves)
-        return high + low <= self._radius
-
-    def matches(self, left: int, right: int) -> bool:
-        """Whether one pair lies within the radius."""
-        return bool(self.could_match(left, right))
+        named = prints.where("fingerprint IS NOT NULL").groupBy("fingerprint")
+        distinct = named.agg(F.min("doc_id").alias("doc_id"))
+        bits = f"{half(1)} AS high", f"{half(17)} AS low"
+        distinct = keep(distinct.selectExpr("*", "monotonically_increasing_id() AS node", *bits))
+        links = keep(_links(distinct.select("node", "high", "low"), radius, keep))
+        firsts = with_first(with_labels(distinct, keep(link_classes(links, keep))), "doc_id")
+        return materialize(firsts.selectExpr("fingerprint", "first AS class_id"), "classes")
+
+
+def _links(nodes: DataFrame, radius: int, keep: Keep) -> DataFrame:
+    """Links ``(src, dst)`` that span every class.
+
+    A bucket outgrows a task only if it holds a crowd. Most of that lies within the radius of any
+    one member, the pivot, and this core is never compared with itself.
+    """
+    rows = nodes.count()
+    routes = tables_for(radius, rows).routes((4 * rows // BUCKET_ROWS).bit_length())
+    members = nodes.select("*", _buckets(list(routes)))
+
+    sized = members.groupBy("route", "bucket").agg(*exprs("count(*) AS size", "min(node) AS node"))
+    pivots = keep(sized.where(f"size > {BUCKET_ROWS}")).join(nodes, "node")
+    pivots = keep(pivots.selectExpr("route", "bucket", "struct(node, high, low) AS pivot"))
+    in_core = f"bit_count(high ^ pivot.high) + bit_count(low ^ pivot.low) <= {radius} AS in_core"
+    crowds = members.join(broadcast_if_light(pivots, 96), ["route", "bucket"])
+    crowds = crowds.selectExpr("*", in_core).groupBy(*pivots.columns)
+    cores = f"ceil(count_if(in_core) / {BUCKET_ROWS}) AS cores"
+    others = f"ceil(count_if(NOT in_core) / {BUCKET_ROWS}) AS others"
+    crowds = broadcast_if_light(keep(crowds.agg(*exprs(cores, others))), 128)
+    members = members.join(crowds, ["route", "bucket"], "left").selectExpr("*", in_core)
+
+    seated = members.fillna({"in_core": False, "cores": 0, "others": 1}).where("others > 0")
+    seated = seated.selectExpr(
+        "*",
+        "IF(in_core, others + pmod(hash(node), cores), pmod(hash(node), others)) AS chunk",
+        "explode(sequence(0, others + IF(in_core, 0, cores) - 1)) AS partner",
+    )
+    tile = "xxhash64(bucket, least(chunk, partner), greatest(chunk, partner)) AS tile"
+    keys = list(routes.values())
+    # Left to itself, Spark would merge these partitions by their bytes rather than their work.
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = seated.selectExpr("route", tile, *nodes.columns).repartition(tasks, "route", "tile")
+    found = dealt.groupBy("route", "tile").applyInArrow(
+        lambda bucket: _search(keys, radius, bucket), "src long, dst long"
+    )
+    return found.union(members.where("in_core").select("pivot.node", "node"))
+
+
+def _buckets(routes: Sequence[int]) -> Column:
+    """A row for each ``route``, with a hash of the fingerprint's bits there as its ``bucket``."""
+    halves = np.array([divmod(mask, 1 << 64) for mask in routes], np.uint64).view(np.int64)
+    highs, lows = (f"array({', '.join(f'{mask}L' for mask in half)})" for half in halves.T)
+    hashes = f"zip_with({highs}, {lows}, (upper, lower) -> xxhash64(high & upper, low & lower))"
+    return F.posexplode(F.expr(hashes)).alias("route", "bucket")
+
+
+def _search(keys: Sequence[Sequence[int]], radius: int, bucket: pa.Table) -> pa.Table:
+    tables = TableSearch(bucket["high"].to_numpy(), bucket["low"].to_numpy(), radius)
+    for mask in keys[bucket["route"][0].as_py()]:
+        tables.search(mask)
+    nodes = bucket["node"].to_numpy()
+    return pa.table({"src": nodes[tables.roots], "dst": nodes}).filter(nodes[tables.roots] != nodes)

@@ -2,10 +2,13 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
+from keelwatch.llm import simhash
 from keelwatch.llm.arrays import GOLDEN, mix, shingles
+from keelwatch.llm.block_tables import TableSearch, tables_for
 from keelwatch.llm.simhash import fingerprint, hamming_classes, likeness
 from tests.helpers import bag, frame
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, least_connected, prose, with_clashes
@@ -37,8 +40,31 @@ def test_likeness_falls_with_the_share_of_a_whole_long_text_that_is_replaced(spa
     assert 1 == same > near > half > unrelated == pytest.approx(0.5, abs=0.15)
 
 
-@pytest.mark.parametrize("radius, key_blocks", [(6, 2), (2, 1), (20, 1)])
-def test_the_tables_find_every_fingerprint_within_the_radius(spark, radius, key_blocks):
+@pytest.mark.parametrize("radius", [0, 3, 20, 127])
+@pytest.mark.parametrize("rows", [10, 10**5, 10**7])
+def test_some_key_escapes_any_bits_within_the_radius(radius, rows):
+    keys = [key for each in tables_for(radius, rows).routes(8).values() for key in each]
+    chance, evenly = random.Random(rows), [128 * n // radius for n in range(radius)]
+    for flips in [evenly, *(chance.sample(range(128), radius) for _ in range(200))]:
+        flipped = sum(1 << bit for bit in flips)
+        assert any(not key & flipped for key in keys)
+
+
+def test_the_tables_compare_neither_all_strangers_nor_a_crowd_with_itself():
+    chance, size = np.random.default_rng(1), 30_000
+    halves = chance.integers(0, 2**64, (2, size), np.uint64)
+    noise = np.packbits(chance.random((2, size // 3, 64)) < 0.05, axis=2).view(np.uint64)[:, :, 0]
+    halves[:, : size // 3] = halves[:, :1] ^ noise
+    tables = TableSearch(*halves, radius=20)
+    for blocks in tables_for(20, size).keys():
+        tables.search(sum(blocks))
+    assert len(set(tables.roots)) == size - size // 3 + 1
+    assert tables.comparisons < size**2 / 2 / 50
+
+
+@pytest.mark.parametrize("radius, bucket_rows", [(6, 8), (2, 1000), (20, 1000)])
+def test_the_tables_find_all_within_the_radius(spark, monkeypatch, radius, bucket_rows):
+    monkeypatch.setattr(simhash, "BUCKET_ROWS", bucket_rows)
     chance = random.Random(radius)
     prints = [chance.getrandbits(128) for _ in range(15)]
     while len(prints) < 300:
@@ -48,7 +74,7 @@ def test_the_tables_find_every_fingerprint_within_the_radius(spark, radius, key_
 
     rows = [(doc_id, f"{bits:032x}") for doc_id, bits in enumerate(prints)]
     odd = [(-1, None), (None, rows[5][1]), (None, "f" * 32), rows[0]]
-    found = hamming_classes(with_clashes(frame(spark, PRINTS, rows + odd)), radius, key_blocks)
+    found = hamming_classes(with_clashes(frame(spark, PRINTS, rows + odd)), radius)
     expected = {(text, least[doc_id]) for doc_id, text in rows} | {("f" * 32, None)}
     assert bag(found) == bag(expected)
 
