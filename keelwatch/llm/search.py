@@ -3,13 +3,17 @@
 Each dimension's postings are grouped into segments of equal quantised value. A query takes whole
 segments in descending order of what they add to or take from a score (Anh and Moffat, SIGIR 2006).
 It stops once the segments left provably cannot lift any but a few vectors into the top k, and
-those few are scored exactly.
+those few are scored exactly. The rare vectors whose scores could overflow 64 bits are scored in
+Python's unbounded integers instead.
 """
 
+from math import isqrt
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from keelwatch.llm.arrays import offsets_of
 from keelwatch.sources.scratch import materialize
@@ -17,17 +21,21 @@ from keelwatch.sources.scratch import materialize
 _LEVELS = 64
 # The share of a shard that may be left to rescore, beside the k best, when a search stops.
 _RESCORED_SHARE = 1 / 32
-_MAX_SQUARED_LENGTH = float(2**60)
+# The greatest score that the index could meet, with room for the bounds that it adds to one.
+_MAX_INDEXED_SCORE = 2**60
+_FOUND = "query_id long, vec_id long, score long, overflow long"
 
 
 def quantise(embeddings: DataFrame, scale: float) -> DataFrame:
     """``vec_id`` and ``vector``, the components of ``embedding`` as ``floor(scale * x)``.
 
-    Vectors that are null or hold a null or non-finite component are left out.
+    They are doubles, which hold such whole numbers exactly at any size. Vectors that are null or
+    hold a null or non-finite component are left out.
     """
     finite = "forall(embedding, x -> abs(CAST(x AS double)) < double('inf'))"
-    scaled = f"transform(embedding, x -> floor({float(scale)}D * CAST(x AS double))) AS vector"
-    return embeddings.where(finite).selectExpr("vec_id", scaled)
+    scaled = f"transform(embedding, x -> {float(scale)}D * CAST(x AS double))"
+    floored = f"transform({scaled}, x -> IF(abs(x) < {2**52}D, double(floor(x)), x)) AS vector"
+    return embeddings.where(finite).selectExpr("vec_id", floored)
 
 
 def top_k(
@@ -39,10 +47,10 @@ def top_k(
 ) -> DataFrame:
     """Each query's ``k`` highest scores as ``query_id, rank, vec_id, score``, ties to smaller ids.
 
-    Both inputs have ``vec_id`` and an integer ``vector``. A query never finds its own id. Shorter
-    vectors count as padded with zeros. Rows that share an id count once, as their greatest vector.
-    Rows with a null take no part, nor do vectors longer than ``2 ** 30``, whose scores could
-    overflow.
+    Both inputs have ``vec_id`` and a ``vector`` of whole numbers. A query never finds its own id.
+    Shorter vectors count as padded with zeros. Rows that share an id count once, as their greatest
+    vector, and rows with a null take no part. Vectors of any size do; only a score that would be
+    returned and doesn't fit a long raises.
 
     A task indexes about ``shard_rows`` vectors and answers about ``block_rows`` queries.
     """
@@ -62,39 +70,72 @@ def top_k(
     def search_tile(asked: pa.Table, stored: pa.Table) -> pa.Table:
         return _search_tile(asked, stored, k)
 
-    found = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score long")
-    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-    return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+    rank = "row_number() OVER (PARTITION BY query_id ORDER BY overflow DESC, score DESC, vec_id)"
+    found = tiles.applyInArrow(search_tile, _FOUND).selectExpr("*", f"{rank} AS rank")
+    too_large = "raise_error(concat('A score of query ', query_id, ' does not fit a long'))"
+    score = f"IF(overflow = 0, score, {too_large}) AS score"
+    return found.where(f"rank <= {k}").selectExpr("query_id", "rank", "vec_id", score)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    bounded = f"aggregate(vector, 0D, (sum, x) -> sum + pow(x, 2)) <= {_MAX_SQUARED_LENGTH}D"
-    usable = typed.where(f"vec_id IS NOT NULL AND {bounded}")
+    is_integral = isinstance(rows.schema["vector"].dataType.elementType, IntegralType)
+    vector = F.col("vector").cast("array<long>" if is_integral else "array<double>")
+    typed = rows.select(F.col("vec_id").cast("long"), vector)
+    usable = typed.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
     return usable.groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
 
 def _search_tile(asked: pa.Table, stored: pa.Table, k: int) -> pa.Table:
-    found = [np.empty((3, 0), np.int64)]
+    """Each query's best rows. A score is split into the long that it wraps to and its overflow."""
+    found = []
     if asked.num_rows and stored.num_rows:
         stored = stored.sort_by("vec_id")
-        ids = stored["vec_id"].to_numpy()
-        matrix = _padded(pa.concat_arrays([*stored["vector"].chunks, *asked["vector"].chunks]))
-        index = ImpactIndex(matrix[: len(ids)])
-        for query_id, query in zip(asked["vec_id"].to_numpy(), matrix[len(ids) :]):
-            rows, scores, _ = index.search(query, k + 1)
-            hits = np.stack([np.full(len(rows), query_id), ids[rows], scores])
-            found.append(hits[:, ids[rows] != query_id][:, :k])
-    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
-
-
-def _padded(vectors: pa.ListArray) -> np.ndarray:
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max(initial=1)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
+        lists = [rows["vector"].combine_chunks() for rows in (asked, stored)]
+        width = max(each.value_lengths().to_numpy().max(initial=1) for each in lists)
+        queries, vectors = (_padded(each, width) for each in lists)
+        shard = _Shard(stored["vec_id"].to_numpy(), vectors)
+        for query_id, query in zip(asked["vec_id"].to_pylist(), queries):
+            others = [hit for hit in shard.best(query, k + 1) if hit[1] != query_id]
+            for score, vec_id in others[:k]:
+                overflow, wrapped = divmod(score + 2**63, 2**64)
+                found.append((query_id, vec_id, wrapped - 2**63, max(-1, min(overflow, 1))))
+    columns = np.array(found, np.int64).reshape(-1, 4).T
+    return pa.table(list(columns), ["query_id", "vec_id", "score", "overflow"])
+
+
+def _padded(vectors: pa.ListArray, width: int) -> np.ndarray:
+    values = vectors.flatten().to_numpy()
+    matrix = np.zeros((len(vectors), width), values.dtype)
+    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = values
     return matrix
 
 
+def _can_be_indexed(vectors: np.ndarray) -> np.ndarray:
+    limit = isqrt(_MAX_INDEXED_SCORE // vectors.shape[-1])
+    return ((-limit <= vectors) & (vectors <= limit)).all(axis=-1)
+
+
+class _Shard:
+    """Vectors in the order of their ids, all but the very large ones in an index."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        self._ids, self._vectors, indexed = ids, vectors, _can_be_indexed(vectors)
+        self._indexed, self._others = np.flatnonzero(indexed), np.flatnonzero(~indexed)
+        self._index = ImpactIndex(vectors[indexed].astype(np.int64)) if indexed.any() else None
+
+    def best(self, query: np.ndarray, k: int) -> list[tuple[int, int]]:
+        """The ``k`` highest scores with their ids."""
+        hits, unscored = [], slice(None)
+        if self._index and _can_be_indexed(query):
+            rows, scores, _ = self._index.search(query.astype(np.int64), k)
+            hits += zip(scores.tolist(), self._ids[self._indexed[rows]].tolist())
+            unscored = self._others
+        if ids := self._ids[unscored].tolist():
+            unbounded = np.frompyfunc(int, 1, 1)
+            hits += zip(unbounded(self._vectors[unscored]) @ unbounded(query), ids)
+        return sorted(hits, key=lambda hit: (-hit[0], hit[1]))[:k]
+
+
 class ImpactIndex:
     """The postings of a shard's vectors, in segments of one dimension and one quantised value."""
 

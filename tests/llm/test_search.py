@@ -1,6 +1,7 @@
 """Top-k search against scoring every pair."""
 
 import math
+from operator import mul
 
 import numpy as np
 import pytest
@@ -46,7 +47,7 @@ def test_shards_and_blocks_give_the_result_of_brute_force(spark):
 
 def test_odd_rows(spark):
     usable = [(1, [1.0, -0.001]), (2, [-1.0]), (2, [-1.0]), (3, []), (4, [0.0, 1.0, 5.0])]
-    unusable = [None, [None, 1.0], [math.nan], [math.inf], [-math.inf], [3e38]]
+    unusable = [None, [None, 1.0], [math.nan], [math.inf], [-math.inf]]
     rows = [*usable, (4, [-1.0]), (None, [1.0]), *enumerate(unusable, start=5)]
     vectors = quantise(with_clashes(frame(spark, "vec_id long, embedding array<float>", rows)), 256)
     found = top_k(vectors, vectors, 5)
@@ -55,6 +56,24 @@ def test_odd_rows(spark):
     assert bag(found.where("query_id = 1")) == bag(expected)
 
 
+def test_huge_vectors_take_part_and_only_a_returned_overflow_raises(spark):
+    huge = [[5e6, 0], [-3e38, 0], [2.0**70, -(2.0**70)], [-1, -3e38], [4e6, -5e6]]
+    rows = list(enumerate([[1, 1], [0.5, 0.5], [0, 2], [-7e6, -7e6], *huge]))
+    embeddings = frame(spark, "vec_id long, embedding array<double>", rows)
+    whole = [[math.floor(256 * x) for x in vector] for _, vector in rows]
+    expected = []
+    for asked in (0, 2):
+        scores = [sum(map(mul, whole[asked], vector)) for vector in whole]
+        ranked = sorted(set(range(len(rows))) - {asked}, key=lambda n: (-scores[n], n))
+        expected += [(asked, rank, n, scores[n]) for rank, n in enumerate(ranked[:6], start=1)]
+
+    vectors = quantise(embeddings, 256)
+    assert bag(top_k(vectors.where("vec_id IN (0, 2)"), vectors, 6, shard_rows=3)) == bag(expected)
+    assert bag(top_k(vectors.where("vec_id = 6"), vectors.where("vec_id < 3"), 2), "score")[0] == 2
+    with pytest.raises(Exception, match="query 0 does not fit a long"):
+        top_k(vectors.where("vec_id = 0"), vectors, 7).collect()
+
+
 def test_empty_tables(spark):
     some, none = frame(spark, VECTORS, [(1, [1])]), frame(spark, VECTORS)
     assert top_k(some, none, 5).isEmpty()
