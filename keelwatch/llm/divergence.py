@@ -27,7 +27,7 @@ from keelwatch.operators.joins import broadcast_if_light, join_on
 from keelwatch.sources.scratch import Keep, materialize, workspace
 
 SCALE = 1_000_000_000
-TILE_TERMS = 16_384
+TILE_TERMS = 2048
 TILE_SOURCES = 32
 
 _COUNTED_BYTES = 16 << 20
