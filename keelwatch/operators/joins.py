@@ -4,10 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, StructType
 
 from keelwatch.functions.sql import quote
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_NARROW_ROW_BYTES = 256
 MAX_BROADCAST_BYTES = 16 << 20
 
 
@@ -44,12 +46,27 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     """Compute a narrow summary now and mark it for broadcast if it has at most ``max_rows``.
 
     The planner cannot tell that a summary of a large table is small, and would shuffle the other
-    side of the join before finding out. A larger summary is returned as it is.
+    side of the join before finding out. A larger summary is returned as it is, and so is one with a
+    row of over ``MAX_NARROW_ROW_BYTES``, which is never fetched.
     """
-    fetched = rows.limit(max_rows + 1).toArrow()
-    if fetched.num_rows > max_rows:
+    is_narrow = F.expr(f"{_row_bytes(rows.schema)} <= {MAX_NARROW_ROW_BYTES}")
+    values = (F.when(is_narrow, F.col(quote(name))).alias(name) for name in rows.columns)
+    fetched = rows.select(*values, is_narrow.alias("_is_narrow")).limit(max_rows + 1).toArrow()
+    if fetched.num_rows > max_rows or not fetched["_is_narrow"].to_numpy().all():
         return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema))
+    return F.broadcast(rows.sparkSession.createDataFrame(fetched.select(rows.columns), rows.schema))
+
+
+def _row_bytes(schema: StructType) -> str:
+    """SQL for about the size of a row."""
+
+    def size(field: StructField) -> str:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            return f"coalesce(octet_length({quote(field.name)}), 0)"
+        is_plain = isinstance(field.dataType, AtomicType)
+        return "8" if is_plain else f"octet_length(to_json(struct({quote(field.name)})))"
+
+    return " + ".join(map(size, schema))
 
 
 def broadcast_if_light(table: DataFrame, row_bytes: int | str) -> DataFrame:

@@ -14,7 +14,8 @@ from keelwatch.functions.sql import exprs, is_one_of
 from keelwatch.functions.text import non_blank
 from keelwatch.operators.diff import compare, differs
 from keelwatch.operators.history import steps
-from keelwatch.operators.joins import broadcast_if_small, join_on
+from keelwatch.operators.joins import broadcast_if_small
+from keelwatch.operators.sieve import Sieve
 from keelwatch.schemas import DATE_FIELDS, TRACKED_FIELDS, TRANSSHIP_FIELDS
 
 
@@ -58,11 +59,11 @@ def with_confirmation(
 ) -> DataFrame:
     """Add the latest ``confirmed_at`` among all movements, open or not, with the row's code.
 
-    Given ``codes``, only their movements are aggregated, and other rows get null.
+    Given ``codes``, hardly any but their movements are aggregated, and other rows may get null.
     """
     confirmed = movements.where("confirmed_at IS NOT NULL")
     if codes is not None:
-        confirmed = join_on(confirmed, codes, ["process_code"], "left_semi")
+        confirmed = Sieve(codes).candidates(confirmed)
     latest = confirmed.groupBy("process_code").agg(F.expr("max(confirmed_at) AS confirmed_at"))
     return changes.join(latest, "process_code", "left")
 

@@ -122,6 +122,13 @@ def test_a_summary_is_broadcast_only_below_the_limit(crowded):
     assert bag(small) == bag(large) == bag(range(10))
 
 
+@pytest.mark.parametrize("value", ["repeat('x', 150 * id)", "array_repeat(id, 70 * int(id))"])
+def test_a_summary_with_a_wide_row_is_not_broadcast(crowded, value):
+    summaries = (crowded.range(rows).selectExpr("id", f"{value} AS value") for rows in (2, 3))
+    plans = (plan_of(crowded.range(9).join(broadcast_if_small(each), "id")) for each in summaries)
+    assert ["BroadcastHashJoin" in plan for plan in plans] == [True, False]
+
+
 def test_the_view_forces_no_broadcast(crowded, tables):
     assert "Broadcast" not in plan_of(monitor.shipment_view(crowded, tables))
 
