@@ -185,17 +185,19 @@ def _run_batch(
     spark, ids = backlog.sparkSession, list(poll_times)
     polls = polls_between(backlog, None, ids[-1]).select(*POLL.names)
     previous = change.read(SNAPSHOT)
-    if not previous.isEmpty():
-        ids = [ids[0] - 1, *ids]
+    is_seeded = not previous.isEmpty()
 
-    if len(poll_times) == 1:
-        current, writes = replace_snapshot(change, polls), []
-        aligned = _changes(stored_snapshot(store) if len(ids) > 1 else current, current, ids[-1])
+    if is_seeded and len(ids) == 1:
+        aligned = _changes(stored_snapshot(store), replace_snapshot(change, polls), ids[0])
+        writes = []
     else:
-        writes = [partial(change.replace, SNAPSHOT, polls.where(f"cycle_id = {ids[-1]}"))]
-        polls = polls.union(previous.withColumn("cycle_id", F.lit(ids[0])))
-        aligned = align_history(polls, LOG.keys, COLUMNS_FOR_LOGGING, calendar_of(spark, ids))
+        if is_seeded:
+            ids = [ids[0] - 1, *ids]
+        history = polls.union(previous.withColumn("cycle_id", F.lit(ids[0])))
+        calendar = calendar_of(spark, ids)
+        aligned = align_history(history, ["process_code"], COLUMNS_FOR_LOGGING, calendar)
         aligned = aligned.where("previous_cycle IS NOT NULL")
+        writes = [partial(change.replace, SNAPSHOT, polls.where(f"cycle_id = {ids[-1]}"))]
     with _noteworthy(aligned, policy) as found:
         update = partial(_update_log, change, found, movements, policy)
         counts, *_ = run_together(spark, update, *writes)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keelwatch.jobs import last_known
 from keelwatch.operators.dedup import greatest_per_key
 from keelwatch.operators.diff import diff_tables
+from keelwatch.operators.digests import diff_by_digests
 from keelwatch.operators.history import diff_history
 from keelwatch.plans import findings, timeline, week_bridge
 from keelwatch.schemas import SHIPMENT, TRACKED_FIELDS
@@ -42,12 +43,17 @@ def keyed_diff(
     data_dir: str,
     keys: Sequence[str] = ("process_code", "carrier"),
     columns: Sequence[str] | None = None,
+    mostly_alike: bool = False,
 ) -> DataFrame:
-    """What separates the first poll from the last, by any key and by default in every column."""
+    """What separates the first poll from the last, by any key and by default in every column.
+
+    Polls that are ``mostly_alike`` are compared faster by digests. These two lie far apart.
+    """
     archive = PollArchive(spark, data_dir)
     if columns is None:
         columns = [name for name in SHIPMENT.names if name not in keys]
-    return diff_tables(archive.first_poll(), archive.last_poll(), keys, columns)
+    diff = diff_by_digests if mostly_alike else diff_tables
+    return diff(archive.first_poll(), archive.last_poll(), keys, columns)
 
 
 def history_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ def test_a_partitioned_history_is_diffed_in_one_scan(spark, tmp_path, capsys):
     changes = diff_history(archive.rows, ["process_code"], TRACKED_FIELDS, calendar)
     assert plan_of(changes).count("FileScan") == 1
     assert_same_table(changes, run_sql(flat, definition("history_diff")))
-    assert_same_table(polls.keyed_diff(spark, target), run_sql(flat, definition("keyed_diff")))
+    ends = polls.keyed_diff(spark, target, mostly_alike=True)
+    assert_same_table(ends, run_sql(flat, definition("keyed_diff")))
     assert re.search(rf"PartitionFilters: .* = {CYCLES[-1]}\)", plan_of(archive.last_poll()))
 
 
