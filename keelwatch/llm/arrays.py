@@ -84,7 +84,8 @@ def is_space(characters: np.ndarray) -> np.ndarray:
     return (characters == 0x20) | ((characters >= 0x09) & (characters <= 0x0D))
 
 
-def _joined(strings: pa.Array) -> bytes:
+def joined_bytes(strings: pa.Array) -> bytes:
+    """The UTF-8 of all strings, end to end."""
     wide = strings.cast(pa.large_binary())
     _, offsets, data = wide.buffers()
     start, end = np.frombuffer(offsets, np.int64)[[wide.offset, wide.offset + len(wide)]]
@@ -93,7 +94,7 @@ def _joined(strings: pa.Array) -> bytes:
 
 def code_points(strings: pa.Array) -> Lists:
     """The code points of each string."""
-    values = np.frombuffer(_joined(strings).decode().encode("utf-32-le"), np.uint32)
+    values = np.frombuffer(joined_bytes(strings).decode().encode("utf-32-le"), np.uint32)
     return Lists(values, offsets_of(pc.utf8_length(strings)))
 
 
@@ -119,7 +120,7 @@ class Words(NamedTuple):
 
 def split_words(strings: pa.Array, lower: bool = False, is_gap=is_space) -> Words:
     """The runs between the bytes that ``is_gap`` picks, with A-Z in ``lower`` case if asked."""
-    data = _joined(strings).lower() if lower else _joined(strings)
+    data = joined_bytes(strings).lower() if lower else joined_bytes(strings)
     bounds = offsets_of(pc.binary_length(strings))
     inside = np.concatenate([[False], ~is_gap(np.frombuffer(data, np.uint8)), [False]])
     edge = inside[1:] != inside[:-1]

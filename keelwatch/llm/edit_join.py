@@ -4,14 +4,15 @@ This is Pass-Join (Li, Deng, Wang and Feng, VLDB 2011). ``k`` edits cannot touch
 segments, so one segment of the shorter string occurs intact, and near its place, in the longer.
 
 Its probes grow with the cube of ``k``, so they are shuffled only for strings that are allowed few
-edits. The others meet in tiles of like length, where a task seeks their segments in memory.
+edits. The others meet in tiles of like length, where a task seeks their segments in memory: first
+to screen out most strings quickly, and then to link the rest.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
-from os.path import commonprefix
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -19,19 +20,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelwatch.functions.sql import exprs
 from keelwatch.llm.arrays import GOLDEN, Lists, code_points, mix, offsets_of, places, slices, tally
 from keelwatch.llm.buckets import verified_classes
 from keelwatch.llm.classes import link_classes
+from keelwatch.llm.edit_distance import FIRST_BAND, within_bands, within_edits
+from keelwatch.llm.segment_screen import suspects
 from keelwatch.llm.segment_search import SegmentSearch
+from keelwatch.operators.frames import empty_frame, small_frame
+from keelwatch.schemas import LONG, schema_of
 from keelwatch.sources.scratch import Keep
 
 TILE_BYTES = 64 << 20
+# A wave of tiles shuffles at most about this share of what all bands hold.
+WAVE_SHARE = 0.7
 
+_BANDS = schema_of(band=LONG, chunks=LONG, first_tile=LONG)
+_LINKS = schema_of(src=LONG, dst=LONG)
 _FEW_EDITS = 2
 _HISTOGRAM_BINS = 32
 _GRAM = 12
-_FIRST_BAND = 256
-_PIECE = 4
+_VERIFIED_CHARS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -57,14 +66,15 @@ class Tolerance:
 def edit_classes(strings: DataFrame, tolerance: Tolerance, keep: Keep) -> DataFrame:
     """The ``label`` of each ``node`` whose ``payload`` is within the tolerance of another.
 
-    ``strings`` is a written table of distinct strings with long ids. No link is missed.
+    ``strings`` is a written table of distinct strings with long ids, and with their sizes in
+    ``chars`` and ``bytes``. No link is missed.
     """
     if tolerance.max_edits is not None and tolerance.max_edits <= _FEW_EDITS:
-        return _probed_classes(strings, tolerance, keep)
+        return _probed_classes(strings.select("node", "payload"), tolerance, keep)
     # A pair goes by the length of its shorter string, so the two tables overlap.
     least_long = (_FEW_EDITS + 1) * tolerance.chars_per_edit
-    short = strings.where(F.length("payload") < least_long + _FEW_EDITS)
-    long = strings.where(F.length("payload") >= least_long)
+    short = strings.where(f"chars < {least_long + _FEW_EDITS}").select("node", "payload")
+    long = strings.where(f"chars >= {least_long}")
     classes = _probed_classes(keep(short), replace(tolerance, max_edits=_FEW_EDITS), keep)
     links = _tiled_links(long, tolerance, keep).union(classes.select("label", "node"))
     return keep(link_classes(keep(links), keep))
@@ -74,39 +84,59 @@ def _tiled_links(strings: DataFrame, tolerance: Tolerance, keep: Keep) -> DataFr
     """Links ``(src, dst)`` that span every class.
 
     A string belongs to a band of lengths, and is a guest in any lower band that could hold a match.
-    A band too large for one tile is dealt into chunks, with a tile for every two of them.
+    A band too large for one tile is dealt into chunks, with a tile for every two of them. Each tile
+    is a task of its own, and they run in waves that bound the shuffle files on disk at any time.
     """
 
     def band(length: str) -> str:
         return f"floor(log({1 + 1 / tolerance.chars_per_edit}D, {length}))"
 
     own, lowest = band("chars"), band(f"chars - chars DIV {tolerance.chars_per_edit + 1}")
-    banded = strings.withColumn("chars", F.length("payload")).selectExpr(
-        "node", "payload", f"{own} AS own", f"explode(sequence({lowest}, {own})) AS band"
-    )
-    chunks = f"greatest(2, ceil(2 * sum(octet_length(payload)) / {TILE_BYTES})) AS chunks"
-    bands = keep(banded.groupBy("band").agg(F.expr(chunks)))
-    chunked = banded.join(F.broadcast(bands), "band").selectExpr(
+    banded = strings.selectExpr("*", f"{own} AS own", f"explode(sequence({lowest}, {own})) AS band")
+    # Bands widen with the length, so there are few.
+    sized = banded.groupBy("band").agg(*exprs("sum(bytes) AS bytes", "any(band = own) AS is_home"))
+    bands, tiles, held, shipped = [], 0, 1, 0
+    for row in sized.where("is_home").collect():
+        chunks = max(2, -(-2 * row.bytes // TILE_BYTES))
+        bands.append({"band": row.band, "chunks": chunks, "first_tile": tiles})
+        tiles += comb(chunks, 2)
+        held, shipped = held + row.bytes, shipped + (chunks - 1) * row.bytes
+
+    plan = small_frame(strings.sparkSession, bands, _BANDS)
+    chunked = banded.join(F.broadcast(plan), "band").selectExpr(
         "*", "pmod(xxhash64(node), chunks) AS chunk", "explode(sequence(0, chunks - 1)) AS partner"
     )
-    tile = ("band", "least(chunk, partner) AS low", "greatest(chunk, partner) AS high")
-    seated = chunked.where("chunk != partner").selectExpr(*tile, "own", "node", "payload")
-    # Left to itself, Spark would merge these partitions by their bytes rather than their work.
-    tiles = bands.selectExpr("sum(chunks * (chunks - 1) DIV 2)").first()[0] or 1
-    grouped = seated.repartition(tiles, "band", "low", "high").groupBy("band", "low", "high")
-    return grouped.applyInArrow(lambda rows: _link_tile(tolerance, rows), "src long, dst long")
-
-
-def _link_tile(tolerance: Tolerance, tile: pa.Table) -> pa.Table:
+    high = "greatest(chunk, partner)"
+    tile = f"first_tile + {high} * ({high} - 1) DIV 2 + least(chunk, partner) AS tile"
+    seated = chunked.where("chunk != partner").selectExpr(tile, "band = own AS is_own", "*")
+
+    waves, links = min(int(shipped / held / WAVE_SHARE) + 1, tiles), []
+    for wave in range(waves):
+        task = F.expr(f"int(tile DIV {waves})")
+        rows = seated.where(f"tile % {waves} = {wave}").select("tile", "is_own", "node", "payload")
+        dealt = rows.repartitionById(len(range(wave, tiles, waves)), task)
+        links.append(keep(dealt.mapInArrow(partial(_link_tile, tolerance), _LINKS)))
+    return reduce(DataFrame.union, links, empty_frame(strings.sparkSession, _LINKS))
+
+
+def _link_tile(tolerance: Tolerance, batches) -> Iterator[pa.RecordBatch]:
+    if not (tile := list(batches)):
+        return
+    tile = pa.concat_batches(tile)
     lengths = pc.utf8_length(tile["payload"]).to_numpy().astype(np.int64)
     order = np.argsort(lengths)
-    nodes = leaders = tile["node"].to_numpy()[order]
-    if seeking := pc.sum(pc.equal(tile["own"], tile["band"])).as_py():
-        strings = tile["payload"].combine_chunks().take(order)
-        edits, matcher = tolerance.edits(lengths[order]), Strings(tolerance, strings)
-        leaders = nodes[SegmentSearch(strings, edits, matcher).labels(seeking)]
+    tile, lengths = tile.take(order), lengths[order]
     pa.default_memory_pool().release_unused()
-    return pa.table({"src": leaders, "dst": nodes}).filter(leaders != nodes)
+
+    edits, seeking = tolerance.edits(lengths), tile["is_own"].true_count
+    rows = suspects(tile["payload"], lengths, edits, seeking) if seeking else order[:0]
+    tile = tile.take(rows)
+    pa.default_memory_pool().release_unused()
+    if seeking := tile["is_own"].true_count:
+        search = SegmentSearch(tile["payload"], edits[rows], Strings(tolerance, tile["payload"]))
+        nodes = tile["node"].to_numpy()
+        leaders = nodes[search.labels(seeking)]
+        yield pa.record_batch({"src": leaders, "dst": nodes}).filter(leaders != nodes)
 
 
 def _probed_classes(strings: DataFrame, tolerance: Tolerance, keep: Keep) -> DataFrame:
@@ -203,63 +233,15 @@ class Strings:
         one, other = self._strings[left].as_py(), self._strings[right].as_py()
         return within_edits(one, other, int(self._tolerance.edits(min(len(one), len(other)))))
 
-
-def within_edits(one: str, other: str, limit: int) -> bool:
-    """Whether the Levenshtein distance is at most ``limit``."""
-    for _ in range(2):
-        shared = len(commonprefix([one, other]))
-        one, other = one[shared:][::-1], other[shared:][::-1]
-    short, long = sorted((one, other), key=len)
-    # Narrow bands come first, so that a very long near-copy costs its distance and not its limit.
-    tried = _FIRST_BAND
-    while tried < limit:
-        if _within_band(short, long, tried):
-            return True
-        tried *= 4
-    return _holds_pieces(short, long, limit) and _within_band(short, long, limit)
-
-
-def _holds_pieces(short: str, long: str, limit: int) -> bool:
-    """Whether all but ``limit`` pieces of ``short`` are near their place; an edit spoils one."""
-    missing = (
-        long.find(short[at : at + _PIECE], max(at - limit, 0), at + _PIECE + limit) < 0
-        for at in range(0, len(short), _PIECE)
-    )
-    return sum(missing) <= limit
-
-
-def _within_band(short: str, long: str, limit: int) -> bool:
-    """Whether ``limit`` edits turn ``short`` into ``long``.
-
-    Myers' bit-vector algorithm on a band of ``2 * limit + 1`` diagonals that moves down one row
-    with each column (Hyyro, 2003). ``rises`` and ``falls`` hold the differences between the
-    band's neighbouring cells. The distance is followed along the diagonal that ends in the last
-    cell, on which it never decreases.
-    """
-    distance = len(long) - len(short)
-    if distance > limit:
-        return False
-
-    band, followed = (2 << 2 * limit) - 1, 1 << (limit + distance)
-    falls = (1 << limit) - 1
-    rises = band ^ falls
-    # For each character, the rows of the band that hold it, as of the column that last added one.
-    seen: dict[str, tuple[int, int]] = {}
-
-    def rows_with(character: str, column: int) -> int:
-        rows, since = seen.get(character, (0, column))
-        return rows >> (column - since)
-
-    for column in range(-limit, len(short)):
-        if entering := long[column + limit : column + limit + 1]:
-            seen[entering] = rows_with(entering, column) | 1 << 2 * limit, column
-        if column < 0:
-            continue
-        equal = rows_with(short[column], column)
-        level = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
-        distance += not level & followed
-        if distance > limit:
-            return False
-        gains, losses = falls | ~(level | rises), level & rises
-        rises, falls = (losses | ~(level >> 1 | gains)) & band, level >> 1 & gains
-    return True
+    def which_match(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """:meth:`matches` for many pairs at once."""
+        in_order = self._lengths[left] <= self._lengths[right]
+        short, long = np.where(in_order, [left, right], [right, left])
+        limits = self._tolerance.edits(self._lengths[short])
+        if limits.max() > FIRST_BAND:
+            return np.array(list(map(self.matches, left, right)))
+        found, at_once = [], _VERIFIED_CHARS // int(self._lengths[long].max()) + 1
+        for part in (slice(first, first + at_once) for first in range(0, len(left), at_once)):
+            texts = (self._strings.take(rows[part]).to_pylist() for rows in (short, long))
+            found.append(within_bands(*texts, limits[part]))
+        return np.concatenate(found)

@@ -70,8 +70,10 @@ def _removals(docs: DataFrame, tolerance: Tolerance) -> DataFrame:
     with workspace(docs.sparkSession, "lines") as keep:
         counted = occurrences.groupBy("line").count()
         identity = {"node": F.monotonically_increasing_id(), "digest": digest("line")}
-        distinct = keep(counted.withColumns(identity))
-        classes = edit_classes(distinct.selectExpr("node", "line AS payload"), tolerance, keep)
+        sizes = {"chars": F.length("line"), "bytes": F.octet_length("line")}
+        distinct = keep(counted.withColumns(identity | sizes))
+        strings = distinct.selectExpr("node", "line AS payload", *sizes)
+        classes = edit_classes(strings, tolerance, keep)
 
         linked = distinct.drop("line").join(broadcast_if_light(classes, 32), "node", "left")
         repeated = linked.where("count > 1 OR label IS NOT NULL")

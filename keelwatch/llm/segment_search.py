@@ -7,7 +7,7 @@ followed up, and only strings that hold ``c`` of them are verified. No link is m
 
 from collections.abc import Iterator
 from functools import cache, partial
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from keelwatch.llm.arrays import GOLDEN, offsets_of
 from keelwatch.llm.buckets import Matcher
+from keelwatch.llm.classes import merged_roots
 
 BLOCK_CHARS = 4 << 20
 _HITS_AT_ONCE = 1 << 17
@@ -23,6 +24,13 @@ _CROWDED_HITS = 8
 _HASH_BITS = np.uint64(0xFFFFFFFF << 32)
 
 
+class BatchMatcher(Matcher, Protocol):
+    """A matcher that is fastest on many pairs at once."""
+
+    def which_match(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The exact test of each pair."""
+
+
 class _Segments(NamedTuple):
     """The segments of ``rows`` in the order of their hashes, by owner and number."""
 
@@ -56,11 +64,10 @@ class _Hits(NamedTuple):
 class SegmentSearch:
     """Finds the classes of ``strings``, which are sorted by length and allowed ``edits`` each."""
 
-    def __init__(self, strings: pa.Array, edits: np.ndarray, matcher: Matcher):
+    def __init__(self, strings: pa.Array, edits: np.ndarray, matcher: BatchMatcher):
         self._strings, self._edits, self._matcher = strings, edits, matcher
         self._lengths = pc.utf8_length(strings).to_numpy().astype(np.int64)
         self._labels = np.arange(len(strings))
-        self._members: dict[int, list[int]] = {}
 
     def labels(self, seeking: int) -> np.ndarray:
         """A row of each row's class, from all links of the first ``seeking`` rows."""
@@ -151,7 +158,8 @@ class SegmentSearch:
         totals = hits.sizes.sum(axis=1)
         # The first holder of each segment joins most of such a group into one class.
         crowd = hits.only(totals > _CROWDED_HITS * hits.sizes.shape[1])
-        self._verify(crowd._replace(sizes=np.minimum(crowd.sizes, 1)), index.holders)
+        firsts = crowd._replace(sizes=np.minimum(crowd.sizes, 1))
+        self._verify(firsts, index.holders, either_way=True)
 
         labels = self._labels[hits.rows]
         large = np.flatnonzero(np.bincount(labels, totals) > len(index.keys))
@@ -162,18 +170,18 @@ class SegmentSearch:
             self._verify(group._replace(starts=starts, sizes=ends - starts), index.holders[foreign])
         self._verify(hits.only(~np.isin(labels, large)), index.holders)
 
-    def _verify(self, hits: _Hits, holders: np.ndarray) -> None:
-        labels = self._labels
+    def _verify(self, hits: _Hits, holders: np.ndarray, either_way: bool = False) -> None:
+        """Verify a few pairs of each row at first, since their links may settle the others."""
         for pairs in _candidates(hits, holders):
-            left, right = pairs
-            pairs = pairs[:, labels[left] != labels[right]]
-            for one, other in pairs[:, self._matcher.could_match(*pairs)].T.tolist():
-                if labels[one] != labels[other] and self._matcher.matches(one, other):
-                    both = (self._members.pop(label, [label]) for label in labels[[one, other]])
-                    smaller, larger = sorted(both, key=len)
-                    labels[smaller] = larger[0]
-                    larger += smaller
-                    self._members[larger[0]] = larger
+            # Every pair is found from its shorter string, which comes first.
+            pairs = pairs if either_way else pairs[:, pairs[0] < pairs[1]]
+            pairs = pairs[:, np.not_equal(*self._labels[pairs])]
+            pairs, quota = pairs[:, self._matcher.could_match(*pairs)], 1
+            while pairs.size:
+                is_due = np.arange(pairs.shape[1]) - np.searchsorted(pairs[0], pairs[0]) < quota
+                due, later = pairs[:, is_due], pairs[:, ~is_due]
+                self._labels = merged_roots(self._labels, due[:, self._matcher.which_match(*due)])
+                pairs, quota = later[:, np.not_equal(*self._labels[later])], 8 * quota
 
 
 def _parts(sizes: np.ndarray, total: int) -> list[np.ndarray]:

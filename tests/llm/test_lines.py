@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelwatch.llm import edit_join, segment_search
-from keelwatch.llm.edit_join import Strings, Tolerance, within_edits
+from keelwatch.llm.edit_distance import within_bands, within_edits
+from keelwatch.llm.edit_join import Strings, Tolerance
 from keelwatch.llm.lines import dedup_lines, drop_repeated_lines
+from keelwatch.llm.segment_screen import suspects
 from tests.helpers import bag
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, least_connected, prose, record_seats
 
@@ -39,6 +41,39 @@ def test_the_banded_bit_parallel_distance_equals_the_full_table():
         assert [within_edits(one, other, k) for k in range(7)] == [distance <= k for k in range(7)]
 
 
+def test_many_bands_side_by_side_equal_the_full_table():
+    chance, pairs = random.Random(0), []
+    for _ in range(600):
+        one = "".join(chance.choices("ab\0😀", k=chance.randrange(90)))
+        pairs.append(sorted([one, edited(chance, one, chance.randrange(30), "ab\0😀")], key=len))
+    distances = np.array([edit_distance(*pair) for pair in pairs])
+    for limits in (distances, np.maximum(distances - 1, 0), distances + 70, distances * 0):
+        assert np.array_equal(within_bands(*zip(*pairs), limits), distances <= limits)
+
+
+@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(3), Tolerance(None, 8)])
+@pytest.mark.parametrize("length", [30, 47, 130, 600])
+def test_the_screen_keeps_every_line_with_a_match_and_hardly_any_other(tolerance, length):
+    chance, linked, alphabet = random.Random(length), [], "abcdefgé😀"
+    lines = ["".join(chance.choices(alphabet, k=length + n % 12)) for n in range(900)]
+    for line in lines[:600]:
+        copy, limit = line, int(tolerance.edits(len(line)))
+        # All edits are spent, half of the time evenly, so that as few segments as possible survive.
+        stride, first = len(line) // limit, chance.randrange(len(line) // limit)
+        even, random_places = range(first, len(line), stride), chance.sample(range(length), limit)
+        kinds = chance.choice([["#"], [""], ["#{}"], ["#", "", "#{}"]])
+        for at in sorted(chance.choice([even[:limit], random_places]), reverse=True):
+            copy = copy[:at] + chance.choice(kinds).format(copy[at]) + copy[at + 1 :]
+        if within_edits(line, copy, int(tolerance.edits(min(len(line), len(copy))))):
+            linked += line, copy
+
+    every = sorted({*linked, *lines[600:]}, key=len)
+    lengths = np.array(list(map(len, every)))
+    rows = suspects(pa.array(every), lengths, tolerance.edits(lengths), len(every))
+    assert len(linked) > 600 and {every[row] for row in rows} >= set(linked)
+    assert len(rows) <= len(linked) + 3
+
+
 @pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(2), Tolerance(4, 4), Tolerance(0)])
 def test_the_first_line_of_each_class_stays(spark, tolerance):
     chance = random.Random(tolerance.max_edits or 0)
