@@ -36,6 +36,13 @@ _ENDS = {
 }
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _DIGITS = re.compile(r"\d+")
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A name that opens with one of these words says what an element has or is about, not what it is.
+_QUALIFIERS = frozenset("cat category has hide no show tag topic with without".split())
+# The words by which names declare an advert.
+ADVERT_WORDS = frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split()
+)
 # Python refuses to read thousands of digits as a number, and eight are past the last code point.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -68,6 +75,12 @@ def parse_page(html: str) -> tuple[list[Node], list[Block]]:
     return reader.nodes, reader.blocks
 
 
+def declared_words(names: str) -> set[str]:
+    """The words, in lower case, by which classes, ids and roles say what an element is."""
+    spelled = ([word.lower() for word in _WORD.findall(name)] for name in names.split())
+    return {word for words in spelled if _QUALIFIERS.isdisjoint(words[:1]) for word in words}
+
+
 class _Open(NamedTuple):
     tag: str
     node: int
@@ -101,7 +114,10 @@ class _PageReader(HTMLParser):
 
         given, outer = dict(attrs), self._stack[-1]
         hidden = "hidden" in given or _INVISIBLE.search(given.get("style") or "")
-        unseen = bool(outer.unseen or hidden or tag in _UNSEEN)
+        # An advert within a line of text is no node, so the style tree could not remove it.
+        names = tag not in _BLOCKS and given.get("class")
+        is_advert = names and declared_words(names) & ADVERT_WORDS
+        unseen = bool(outer.unseen or hidden or is_advert or tag in _UNSEEN)
         node = self._enter(outer.node, tag, given) if tag in _BLOCKS and not unseen else outer.node
         block_depth = len(self._stack) if tag in _BLOCKS else outer.block_depth
         self._open_depths[tag].append(len(self._stack))

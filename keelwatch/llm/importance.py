@@ -1,11 +1,10 @@
 """Decide which branches of a page layout hold its main text, from the site's style tree."""
 
-import re
 from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from keelwatch.llm.dom import CONTAINERS, HEADINGS
+from keelwatch.llm.dom import ADVERT_WORDS, CONTAINERS, HEADINGS, Block, Node, declared_words
 
 # The weight that a node's descendants keep with each further style that it is seen in.
 ATTENUATION = 0.9
@@ -15,19 +14,21 @@ NOISE_SHARE = 0.3
 # share together with the page's title.
 MAIN_SHARE = 0.6
 TITLED_SHARE = 0.25
+# A branch whose name declares it furniture counts with this share of its importance.
+DECLARED_SHARE = 0.5
+# A titled block with this share of a page's text is what makes the page a copy of another.
+COPIED_SHARE = 0.8
 
 # Tags, and words of classes, ids and roles, by which authors declare page furniture.
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
-    "disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo related replies reply respond share sharing sidebar signup social "
-    "sponsor sponsored subscribe toolbar".split()
+_FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies copyright disqus footer gdpr masthead menu modal nav navbar navigation newsletter "
+    "notice pager pagination popup related replies reply respond share sharing sidebar signup "
+    "social subscribe toolbar".split()
 )
 # Labels may well be the same on every page, so they stay or go with the text around them.
 _LABELS = frozenset("caption dt h2 h3 h4 h5 h6 summary th thead".split())
-_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Branch(NamedTuple):
@@ -45,22 +46,52 @@ class Branch(NamedTuple):
 def main_nodes(nodes: Sequence[Branch]) -> list[bool]:
     """Whether each node's own text belongs to the main text. Parents come first.
 
+    Composite importance decides: branches far below their parent's go, and so do those beside the
+    one that carries most of the important text. A page without any important text has no main text.
+
     Entropy cannot tell adverts and reader comments from an article, since all differ from page to
-    page, and it says nothing about a site's only page. So declared furniture has no importance to
-    begin with, and branches beside the one that carries most of the important text go as well.
+    page. A name that declares furniture therefore removes a branch, unless it is the main one.
     """
     kept = _without_furniture(nodes)
     chars, weight = _important_text(nodes, kept)
+    if not weight[0]:
+        return [False] * len(nodes)
     for at, node in enumerate(nodes[1:], start=1):
         is_low = weight[at] * chars[node.parent] < NOISE_SHARE * weight[node.parent] * chars[at]
         is_label = node.tag in _LABELS and not node.names
         kept[at] = kept[at] and kept[node.parent] and (is_label or not is_low)
 
-    for at in _side_branches(nodes, kept, weight if weight[0] else chars):
+    for at in _side_branches(nodes, kept, weight):
         kept[at] = False
     return _inherited(nodes, kept)
 
 
+def telling_text(nodes: Sequence[Node], blocks: Sequence[Block]) -> str:
+    """What tells a page from the others of its site, whichever adverts it was served with.
+
+    That is its main block, if it plainly has one, and else all text outside declared furniture.
+    """
+    is_free = _inherited(nodes, [not _is_declared(node) for node in nodes])
+    free = [block for block in blocks if is_free[block.node]]
+    # Where most of the text is declared furniture, one of those names may belong to the article.
+    if 2 * sum(len(block.text) for block in free) > sum(len(block.text) for block in blocks):
+        blocks = free
+    titled = _holders(nodes, [node.tag in ("article", "h1") for node in nodes])
+    chars = [0] * len(nodes)
+    for block in blocks:
+        chars[block.node] += len(block.text)
+    for at in range(len(nodes) - 1, 0, -1):
+        chars[nodes[at].parent] += chars[at]
+    holders = (at for at, own in enumerate(chars) if titled[at] and own >= COPIED_SHARE * chars[0])
+    main = max(holders, default=0)
+    outside = _inherited(nodes, [at != main for at in range(len(nodes))])
+    return "\n".join(block.text for block in blocks if not outside[block.node])
+
+
+def _is_declared(node: Node | Branch) -> bool:
+    return node.tag in _FURNITURE_TAGS or bool(declared_words(node.names) & _FURNITURE_WORDS)
+
+
 def _important_text(nodes: Sequence[Branch], kept: list[bool]) -> tuple[list[float], list[float]]:
     """Each branch's characters on an average page, and those times its composite importance."""
     chars = [node.chars * stays for node, stays in zip(nodes, kept)]
@@ -68,7 +99,7 @@ def _important_text(nodes: Sequence[Branch], kept: list[bool]) -> tuple[list[flo
     for at in range(len(nodes) - 1, 0, -1):
         node = nodes[at]
         variety = (1 - ATTENUATION**node.styles) * node.presentation
-        weight[at] += variety * (chars[at] - weight[at])
+        weight[at] += variety * (chars[at] - weight[at]) if weight[at] else 0
         chars[node.parent] += chars[at]
         weight[node.parent] += weight[at]
     return chars, weight
@@ -77,20 +108,42 @@ def _important_text(nodes: Sequence[Branch], kept: list[bool]) -> tuple[list[flo
 def _without_furniture(nodes: Sequence[Branch]) -> list[bool]:
     allowed = _inherited(nodes, [node.tag not in _FURNITURE_TAGS for node in nodes])
     outside = _inherited(nodes, [node.tag not in ("article", "main") for node in nodes])
-    chars, _ = _important_text(nodes, allowed)
+    _, weight = _important_text(nodes, allowed)
     titled = _holders(nodes, [ok and _is_title(node) for node, ok in zip(nodes, allowed)])
     holds_main = _holders(nodes, [ok and node.tag == "main" for node, ok in zip(nodes, allowed)])
 
+    named = set()
     for at, node in enumerate(nodes):
-        words = {word.lower() for word in _WORD.findall(node.names)}
+        words = declared_words(node.names)
         heads_page = (node.tag == "header" or "header" in words) and outside[at] and not titled[at]
-        # A wrapper of the article may be a form, or have a class such as "has-sidebar".
-        wraps = holds_main[at] or chars[at] > chars[0] / 2 and (titled[at] or node.tag == "form")
-        if (words & _FURNITURE_WORDS or heads_page or node.tag == "form") and not wraps:
+        # A wrapper of the article may be a form, or have a class such as "sidebar-layout".
+        wraps = holds_main[at] or weight[at] > weight[0] / 2 and (titled[at] or node.tag == "form")
+        if allowed[at] and (_is_declared(node) or heads_page or node.tag == "form") and not wraps:
             allowed[at] = False
+            if words & _FURNITURE_WORDS and words - _FURNITURE_WORDS:
+                named.add(at)
+
+    while main := _misnamed_main(nodes, _inherited(nodes, list(allowed)), named, weight):
+        allowed[main] = True
+        named.remove(main)
     return _inherited(nodes, allowed)
 
 
+def _misnamed_main(
+    nodes: Sequence[Branch], kept: list[bool], named: set[int], weight: list[float]
+) -> int | None:
+    """The branch that is ``named`` partly like furniture, but outweighs all that is kept.
+
+    It must precede every important paragraph, as an article precedes its comments.
+    """
+    _, others = _important_text(nodes, kept)
+    prose = (at for at, node in enumerate(nodes) if node.tag == "p" and node.content >= NOISE_SHARE)
+    first = next((at for at in prose if kept[at]), len(nodes))
+    open_to = (at for at in sorted(named) if kept[nodes[at].parent] and at < first)
+    main = max(open_to, key=weight.__getitem__, default=None)
+    return main if main and DECLARED_SHARE * weight[main] > others[0] else None
+
+
 def _side_branches(nodes: Sequence[Branch], kept: list[bool], weight: list[float]) -> list[int]:
     """Follow the main branch down to the article, and list what is passed by, apart from titles."""
     children = [[] for _ in nodes]

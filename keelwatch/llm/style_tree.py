@@ -8,6 +8,7 @@ no task ever holds a whole site.
 
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,9 +21,9 @@ from keelwatch.functions.sql import exprs
 from keelwatch.llm.arrays import slices
 from keelwatch.llm.corpus import readable
 from keelwatch.llm.dom import Node, parse_page
-from keelwatch.llm.importance import Branch, main_nodes
+from keelwatch.llm.importance import Branch, main_nodes, telling_text
 from keelwatch.operators.joins import broadcast_if_light, join_on
-from keelwatch.sources.scratch import materialize, workspace
+from keelwatch.sources.scratch import Keep, materialize, workspace
 
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 _PHRASE_END = re.compile(r"[.!?|·•] ")
@@ -42,7 +43,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by line feeds. Null html is empty, and a page without main text gives an empty text. A
     page whose URL is null or has no host is a site of its own. Repeated rows get the same result,
-    and copies of a page count once in the tree.
+    and pages with the same article count once in the tree, whatever else they differ in.
     """
     url, html = F.make_valid_utf8(F.col("url").cast("string")).alias("url"), readable("html")
     host = F.nullif(F.regexp_extract(F.lower(url), _HOST, 1), F.lit(""))
@@ -52,7 +53,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     with workspace(pages.sparkSession, "styles") as keep:
         profiled = _map_pages(sited.select("site", "html"), _profile, _PROFILED)
         profiled = keep(profiled.dropDuplicates(["layout", "content"]))
-        decisions = materialize(_decisions(profiled, keep(_style_tree(profiled))), "layouts")
+        tree = keep(_style_tree(_with_shares(profiled, keep)))
+        decisions = materialize(_decisions(profiled, tree), "layouts")
 
     parsed = _map_pages(sited, _blocks, _PARSED)
     decided = parsed.join(broadcast_if_light(decisions, "48 + size(kept)"), "layout", "left")
@@ -60,6 +62,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     return decided.selectExpr("page_id", "url", text)
 
 
+def _with_shares(profiled: DataFrame, keep: Keep) -> DataFrame:
+    """Add the ``share`` of a page that each row counts as: 1, unless its article has others."""
+    layouts = keep(profiled.groupBy("site", "content").count().where("count > 1"))
+    counted = join_on(profiled, broadcast_if_light(layouts, 48), ["site", "content"], "left")
+    return counted.selectExpr("site", "nodes", "phrases", "1D / coalesce(count, 1) AS share")
+
+
 def _style_tree(profiled: DataFrame) -> DataFrame:
     """For each ``node``, the entropy of its ``presentation`` and the importance of its ``content``.
 
@@ -67,8 +76,9 @@ def _style_tree(profiled: DataFrame) -> DataFrame:
     entropy ``log n``, and content importance is one minus the mean entropy of a node's characters.
     Link text has none.
     """
-    sites = profiled.groupBy("site").agg(F.expr("ln(greatest(count(*), 2)) AS base"))
-    styles = profiled.select("site", F.inline("nodes")).groupBy("site", "node", "style").count()
+    sites = profiled.groupBy("site").agg(F.expr("ln(greatest(sum(share), 2)) AS base"))
+    styles = profiled.select("site", "share", F.inline("nodes")).groupBy("site", "node", "style")
+    styles = styles.agg(F.expr("sum(share) AS count"))
     presentation = styles.groupBy("site", "node").agg(
         *exprs(
             "sum(count) AS pages",
@@ -76,9 +86,10 @@ def _style_tree(profiled: DataFrame) -> DataFrame:
             "ln(sum(count)) - sum(count * ln(count)) / sum(count) AS style_entropy",
         )
     )
-    phrases = profiled.select(F.inline("phrases")).groupBy("node", "phrase")
+    phrases = profiled.select("share", F.inline("phrases")).groupBy("node", "phrase")
+    shares = exprs("sum(share * chars) AS chars", "sum(share * unlinked) AS unlinked")
+    phrases = phrases.agg(*shares, F.expr("greatest(sum(share), 1) AS pages"))
     sums = exprs("sum(chars) AS chars", "sum(unlinked) AS unlinked")
-    phrases = phrases.agg(*sums, F.expr("count(*) AS pages"))
     content = phrases.groupBy("node").agg(*sums, F.expr("sum(unlinked * ln(pages)) AS entropy"))
     # Rounding keeps the order of summation from deciding anything.
     return join_on(presentation.join(content, "node", "left"), sites, ["site"]).selectExpr(
@@ -93,9 +104,12 @@ def _style_tree(profiled: DataFrame) -> DataFrame:
 def _decisions(profiled: DataFrame, tree: DataFrame) -> DataFrame:
     """Which nodes are ``kept``, for each distinct ``layout``: a site's pages of the same nodes."""
 
-    @F.udf("array<boolean>", useArrow=True)
-    def decide(branches: list) -> list[bool]:
-        return main_nodes([Branch(*branch[1:]) for branch in branches])
+    @F.arrow_udf("array<boolean>")
+    def decide(layouts: pa.Array) -> pa.Array:
+        _, *columns = layouts.flatten().flatten()
+        branches = map(Branch, *(column.to_pylist() for column in columns))
+        kept = [main_nodes(list(islice(branches, n))) for n in layouts.value_lengths().to_pylist()]
+        return pa.array(kept, pa.list_(pa.bool_()))
 
     layouts = profiled.select("layout", "nodes").dropDuplicates(["layout"])
     nodes = layouts.selectExpr("layout", "posexplode(nodes)").select("layout", "pos", "col.*")
@@ -128,7 +142,7 @@ def _profile(site: int, html: str) -> dict:
     return {
         "site": site,
         "layout": _hash(repr(ids)),
-        "content": _hash("\n".join(block.text for block in blocks)),
+        "content": _hash(telling_text(nodes, blocks)),
         "nodes": [
             (node_id, node.parent, node.tag, node.names, _hash(repr(node.style)))
             for node_id, node in zip(ids, nodes)

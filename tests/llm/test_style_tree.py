@@ -2,9 +2,13 @@
 
 import random
 import time
+from collections import Counter, defaultdict
+from math import log
 
 import pytest
+from pyspark.sql import functions as F
 
+from keelwatch.llm import style_tree
 from keelwatch.llm.dom import parse_page
 from keelwatch.llm.style_tree import extract_main_text
 from tests.helpers import bag, frame
@@ -28,6 +32,19 @@ TEMPLATES = {
     "parts": """<h1>{fixed}</h1><div><h2>{title}</h2><div class="k">{body}</div><div>{other}</div>
         <div class="k"></div><h3>{other}</h3></div>""",
     "flat": """{menu}<div>{fixed}</div><h1>{title}</h1>{body}<div class="x">{fixed}</div>""",
+    "category": """{menu}<main><article class="post category-social"><h2>{title}</h2>{body}
+        </article></main>""",
+    "has_sidebar": """{menu}<div class="content has-sidebar"><h2>{title}</h2>{body}</div>
+        <div class="sidebar">{other}</div>""",
+    "no_ads": """<article><h1>{title}</h1><div class="entry-content no-ads">{body}</div>
+        </article>""",
+    "inline_advert": """{menu}<article><h1>{title}<span class="ad"><b>{other}</b></span></h1>{body}
+        </article>""",
+    "misnamed": """{menu}<div class="cookie-wall"><p>{long_fixed}</div>
+        <div class="story social-layout"><h2>{title}</h2>{body}<div class="share-row">{other}</div>
+        </div><div class="comment-list"><p>{other}</div>""",
+    "long_comments": """<div><h2>{title}</h2>{body}</div>
+        <div class="comment-list">{replies}{replies}{replies}</div>""",
     "long_notice": """<div><p>{fixed} {fixed}. {long_fixed}</div>
         <div><h1>{title}</h1>{body}</div>""",
 }
@@ -111,6 +128,55 @@ def test_copies_of_a_page_do_not_make_its_article_a_template(spark):
     assert_extracts(spark, pages + pages[:1] * 40 + site("semantic", 1) * 2)
 
 
+def test_an_article_is_no_template_for_being_served_with_different_adverts(spark):
+    title, body = prose(1, 5), prose(2, 200)
+    story = f"<h1>{title}</h1><p>{body}</p>"
+    pairs = [
+        [f"<article>{story}<div class=ad>{prose(n, 9)}</div></article>" for n in (3, 4)],
+        [f"<div>{prose(n, 9)}</div><div>{story}</div>" for n in (3, 4)],
+        [f"<div>{story}</div><{tag}>{prose(len(tag), 9)}</{tag}>" for tag in ("div", "section")],
+    ]
+    text = f"{title}\n{body}"
+    assert_extracts(spark, [(f"//{n}", html, text) for n, two in enumerate(pairs) for html in two])
+
+
+def test_a_page_of_nothing_but_furniture_has_no_main_text(spark):
+    menu = "<ul><li><a href=/>Home</a><li><a href=/about>About</a></ul>"
+    pages = [menu, f"{menu}<div class=comments><p>{prose(1, 50)}</div>"]
+    assert_extracts(spark, [("//a.example", html, "") for html in pages])
+
+
+def test_without_entropy_the_wrong_branch_would_be_taken(spark, monkeypatch):
+    def without_entropy(profiled):
+        return measured(profiled).withColumns({"presentation": F.lit(0.0), "content": F.lit(1.0)})
+
+    measured = style_tree._style_tree
+    monkeypatch.setattr(style_tree, "_style_tree", without_entropy)
+    with pytest.raises(AssertionError):
+        assert_extracts(spark, site("misnamed", 3))
+
+
+def test_the_merged_tree_equals_entropies_counted_page_by_page(spark):
+    pages = [style_tree._profile(1, html) for _, html, _ in site("opaque", 5) + site("flat", 3)]
+    styles, phrases = defaultdict(Counter), defaultdict(list)
+    for page in pages:
+        for node, *_, style in page["nodes"]:
+            styles[node][style] += 1
+        for node, *phrase in page["phrases"]:
+            phrases[node].append(phrase)
+
+    profiled = frame(spark, style_tree._PROFILED, pages).selectExpr("*", "1D AS share")
+    tree = style_tree._style_tree(profiled).collect()
+    assert bag(row.node for row in tree) == bag(styles.keys())
+    for row in tree:
+        shares = [count / styles[row.node].total() for count in styles[row.node].values()]
+        held, on_pages = phrases[row.node], Counter(phrase for phrase, *_ in phrases[row.node])
+        telling = sum(own * (1 - log(on_pages[phrase], len(pages))) for phrase, _, own in held)
+        content = telling / sum(chars for _, chars, _ in held) if held else 0
+        presentation = -sum(share * log(share, len(pages)) for share in shares)
+        assert (row.presentation, row.content) == pytest.approx((presentation, content), abs=1e-5)
+
+
 def test_odd_rows(spark):
     rows = [(1, "https://a.example", None), (2, None, ""), (None, None, "<p>x"), (3, "?", "<nav>y")]
     rows += [(4, "//b.example", "plain")] * 2 + [(4, "//c.example", f"<p>{LONG_TEXT}")]
