@@ -70,6 +70,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Sequences are numbered from 0 and filled without gaps. Other columns are passed on, and only
     they are worth dropping beforehand: placement itself shuffles three numbers for each piece.
     Repeated rows are separate pieces. Pieces of a class are taken in the order of the input.
+    Columns that are already named ``sequence_id`` or ``offset`` are replaced.
     """
     spark = pieces.sparkSession
     numbered = pieces.selectExpr(
@@ -121,11 +122,16 @@ def _plan_sequences(counts: Mapping[int, int], capacity: int) -> list[dict]:
 
 
 def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
-    """A row per ``sequence_id``: padded ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
-    in_order = "sort_array(collect_list(struct(offset, doc_id, length, ids))) AS pieces"
+    """A row per ``sequence_id``: padded ``ids``, and its pieces' ``doc_ids`` and ``lengths``.
+
+    A repeated row counts once, and one with a null place or null ids is left out. A null ``doc_id``
+    is passed on, and other columns are ignored.
+    """
+    in_order = "sort_array(collect_set(struct(offset, doc_id, length, ids))) AS pieces"
     padding = f"array_repeat({pad_id}, {capacity} - size(flatten(pieces.ids)))"
     return (
-        placed.groupBy("sequence_id")
+        placed.dropna(subset=["sequence_id", "offset", "ids"])
+        .groupBy("sequence_id")
         .agg(F.expr(in_order))
         .selectExpr(
             "sequence_id",

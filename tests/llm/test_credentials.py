@@ -3,6 +3,7 @@
 import math
 import random
 import string
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -41,6 +42,20 @@ def test_states_that_differ_only_further_on_stay_apart():
     assert [automaton.log_likelihood(text) for text in ("ab1", "cb2", "ab2")] == [-1, -1, -math.inf]
 
 
+def test_merged_counts_equal_walking_every_example_through_the_automaton():
+    kinds = {"a_": "xyz", "b_": "01"}
+    examples = [kind + made_up(n, kinds[kind], 1 + n % 7) for kind in kinds for n in range(300)]
+    automaton, counts = infer_automaton(examples), defaultdict(Counter)
+    for example in examples:
+        state = 0
+        for symbol in (*example, ""):
+            counts[state][symbol] += 1
+            state, _ = automaton.moves[state][symbol]
+    for state, moves in enumerate(automaton.moves):
+        shares = {symbol: n / counts[state].total() for symbol, n in counts[state].items()}
+        assert {symbol: 2**bits for symbol, (_, bits) in moves.items()} == pytest.approx(shares)
+
+
 def test_the_rules(spark):
     access, digits = "AKIA" + "Z9" * 8, made_up(1, HEX, 24)
     cases = {

@@ -1,7 +1,7 @@
 """Packing loses no token, overfills no sequence and keeps to the harmonic classes."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -44,6 +44,30 @@ def test_a_sequence_of_class_k_holds_k_whole_documents(spark):
     assert Counter(map(len, held)) == {1: 2, 2: 2, 3: 1, 10: 2}
 
 
+def test_full_sequences_are_those_of_filling_bins_one_piece_at_a_time(spark):
+    lengths, open_bins, closed = random.Random(1).choices(range(1, 65), k=500), {}, set()
+    for number, length in enumerate(lengths):
+        held = open_bins.setdefault(64 // length, [])
+        held.append((number, sum(lengths[other] for other, _ in held)))
+        if len(held) == 64 // length:
+            closed.add(tuple(open_bins.pop(64 // length)))
+
+    found, pieces = defaultdict(list), frame(spark, "number long, length long", enumerate(lengths))
+    for piece in place_pieces(pieces, 64).orderBy("offset").collect():
+        found[piece.sequence_id].append((piece.number, piece.offset))
+    assert closed <= set(map(tuple, found.values()))
+    assert len(found) <= len(closed) + len(open_bins)
+
+
+def test_assembling_odd_rows(spark):
+    rows = [(0, 0, None, 2, [7, 8])] * 2 + [(0, 2, 1, 1, None), (None, 0, 2, 1, [9])]
+    schema = "sequence_id long, offset long, doc_id long, length long, ids array<int>"
+    placed = frame(spark, schema, rows)
+    (sequence,) = assemble_sequences(with_clashes(placed), 3, PAD).collect()
+    assert tuple(sequence) == (0, [7, 8, PAD], [None], [2])
+    assert assemble_sequences(placed.limit(0), 3, PAD).isEmpty()
+
+
 def test_odd_rows(spark):
     docs = frame(spark, ENCODED, [(1, None), (2, []), (3, [7]), (3, [7]), (None, [8, 9])])
     placed = place_pieces(cut_pieces(docs, 16, END), 16)

@@ -49,6 +49,14 @@ def test_unseen_junk_goes_and_unseen_prose_stays(docs, model):
     assert bag(kept, "doc_id") == bag(n for n in range(200, 400) if example(n)[1])
 
 
+def test_a_score_is_the_softmax_of_the_plain_average_of_all_vectors(docs, model):
+    for doc_id, score in score_quality(docs.where("doc_id % 25 = 0"), model).collect():
+        families = model.features.of(pa.array([example(doc_id)[0]]))
+        buckets = [bucket for _, found, weight in families for bucket in found.tolist() * weight]
+        logits = model.vectors[buckets].mean(axis=0, dtype=np.float64) @ model.output + model.bias
+        assert score == pytest.approx(np.exp(logits[1]) / np.exp(logits).sum(), rel=1e-4)
+
+
 def test_the_model_ignores_partitioning_repeats_and_unusable_labels(spark, docs, labels, model):
     unusable = frame(spark, LABELS, [(None, 1), (300, None), (301, 7), (999, 0)])
     messy = docs.union(docs).repartition(5), labels.union(labels).union(unusable)
