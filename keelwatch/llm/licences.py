@@ -1,7 +1,7 @@
 """Recognise licences by the digest of their canonical text.
 
 Two texts are the same licence if they differ only as the SPDX matching guidelines allow: in case,
-white space, punctuation, comment marks, list numbers, copyright lines and equivalent spellings.
+white space, punctuation, comment marks, list numbers, copyright claims and equivalent spellings.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -43,16 +43,45 @@ SPELLINGS = {
 
 # Whatever opens a comment or a bullet.
 _MARKS = r"[^\pL\pN\n]*"
-_CLAIM = r"©|\([cC]\) *\d{4}|(?i:copyright):? *(?:©|\([cC]\)|[\d<\[])|Copyright \p{Lu}"
-_COPYRIGHT_LINE = rf"\n{_MARKS}(?:{_CLAIM})[^\n]*(?:\n{_MARKS}(?i:all rights reserved))?"
 _LIST_NUMBER = rf"\n{_MARKS}(?:\d\d?|[a-zA-Z])[.)][ \t]"
 _PUNCTUATION = r"[^\pL\pN]+"
 _PARAGRAPH_BREAK = r"\n[^\pL\pN]*\n"
 
+# The parts of a copyright claim. Whatever else stands on its line belongs to the terms.
+_SIGN_OR_YEAR = r"©|\([cC]\)|\d\d(?:\d\d|xx|yy)(?: ?[-–] ?(?:\d+|present))?\b|[<\[]y\w+[>\]]"
+_ADDRESS = r"<[^<>\n]{0,80}>|\[[^\[\]\n]{0,80}\]|\([^()\s]{0,80}[./@][^()\s]{0,80}\)|[\w.+-]++@\S++"
+_LINKING_WORDS = r"(?:(?:&|and|and/or|by|de|der|for|its|of|other|the|van|von)[ \t]++)*+"
+_GROUPS = r"(?:affiliates|authors|contributors|developers|others|team)\b"
+_NAME = r"(?:\p{Lu}\.)++|(?:Co|Corp|Inc|Ltd)\.(?=,| and )|[\p{Lu}\p{Lo}](?:[.'’&-]?[\pL\pN])*+"
+# A capitalised word that lower case follows opens a sentence, and is no part of a name.
+_HOLDER = (
+    rf"{_LINKING_WORDS}(?:{_GROUPS}|(?>{_NAME}))"
+    rf"(?![ \t]++{_LINKING_WORDS}(?!{_GROUPS}|{_ADDRESS})\p{{Ll}})"
+)
+_HANDLE = r"(?:[ \t,]++[\pL\pN_-]++){1,2}+(?=[ \t.\r]*+(?:\n|\z|<))"
+_OPENING = (
+    rf"(?:(?i:copyright):?(?:[ \t,]*+(?:{_SIGN_OR_YEAR}))++|©|\([cC]\)(?= *\d{{4}}))(?:{_HANDLE})?"
+    rf"|Copyright(?<![\pL\pN][^\pL\pN\n]{{0,8}}Copyright)(?= (?!(?i:holder|owner|notice))\p{{Lu}})"
+    rf"(?= {_HOLDER})"
+)
+_CLAIM = (
+    rf"(?=[Cc©(])(?:{_OPENING})"
+    rf"(?:[ \t,]*+(?:{_SIGN_OR_YEAR}|{_HOLDER})|\.?[ \t,]*+(?:{_ADDRESS})){{0,24}}+"
+    r"(?:[^\pL\pN]*+(?i:(?:all )?rights reserved))?"
+)
+
 
 def canonical(text: Column | str) -> Column:
     """The letters and digits of a text that make it the licence it is."""
-    body = F.regexp_replace(F.concat(F.lit("\n"), text), f"{_COPYRIGHT_LINE}|{_LIST_NUMBER}", "")
+    return _spelled(_without_claims(text))
+
+
+def _without_claims(text: Column | str) -> Column:
+    return F.regexp_replace(text, _CLAIM, "")
+
+
+def _spelled(text: Column | str) -> Column:
+    body = F.regexp_replace(F.concat(F.lit("\n"), text), _LIST_NUMBER, "")
     body = F.regexp_replace(F.replace(F.lower(body), F.lit("&"), F.lit("and")), _PUNCTUATION, "")
     for variant, spelling in SPELLINGS.items():
         body = F.replace(body, F.lit(variant), F.lit(spelling))
@@ -67,6 +96,8 @@ def canonical_digest(text: Column | str) -> Column:
 def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     """Look up each entire text, and the passages within it, in ``(licence, text)``.
 
+    A row of ``known`` may have a ``digest`` in place of a text: its :func:`canonical_digest`.
+
     Returns ``doc_id``; the ``canonical_sha256`` of the entire text; ``licence``, if the entire text
     is one; and ``licences``, all that were found, sorted and joined by commas. A text that is
     known under several names has the least as its ``licence``.
@@ -105,26 +136,31 @@ def _passages(docs: DataFrame) -> DataFrame:
         several = F.when(F.size(parts) > 1, parts).otherwise(F.array())
         return F.posexplode(F.concat(F.array(whole), several))
 
-    split = texts(docs).withColumn("paragraphs", F.split("text", _PARAGRAPH_BREAK))
-    split = split.select("*", document_key(), (F.size("paragraphs") == 1).alias("undivided"))
+    # Claims go first, so that the reservation of rights that ends one is no line of its own.
+    terms = texts(docs).select(document_key(), _without_claims("text").alias("text"))
+    split = terms.withColumn("paragraphs", F.split("text", _PARAGRAPH_BREAK))
+    split = split.withColumn("undivided", F.size("paragraphs") == 1)
     numbered = with_parts("text", F.col("paragraphs")).alias("number", "paragraph")
     paragraphs = split.select("key", "undivided", numbered)
     lines = F.when(F.expr("number > 0 OR undivided"), F.split("paragraph", "\n"))
     passages = paragraphs.select("*", with_parts("paragraph", lines).alias("line", "passage"))
     place = "if(line = 0, number + int(number > 0), shiftleft(number + 1L, 32) + line) AS place"
-    return passages.select("key", F.expr(place), canonical_digest("passage").alias("digest"))
+    return passages.select("key", F.expr(place), F.sha2(_spelled("passage"), 256).alias("digest"))
 
 
 def _known_parts(known: DataFrame) -> DataFrame:
     """The ``digest`` of each ``part`` of each ``wording``: a known text, whole or by paragraph."""
 
     def digests(passages: Column) -> Column:
-        spelled = F.array_remove(F.transform(passages, canonical), "")
+        spelled = F.array_remove(F.transform(passages, _spelled), "")
         return F.transform(spelled, lambda passage: F.sha2(passage, 256))
 
     ways = F.array_distinct(F.array(F.array("text"), F.split("text", _PARAGRAPH_BREAK)))
-    named = known.select("licence", "text").dropna()
+    named = known.select("licence", _without_claims("text").alias("text")).dropna()
     wordings = named.select("licence", F.explode(F.transform(ways, digests)).alias("digests"))
+    if "digest" in known.columns:
+        given = known.select("licence", "digest").dropna()
+        wordings = wordings.union(given.select("licence", F.array("digest")))
     return wordings.distinct().selectExpr(
         "licence",
         "xxhash64(digests) AS wording",

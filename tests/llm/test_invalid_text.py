@@ -4,6 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelwatch.llm import bpe, credentials, lines, minhash, quality, simhash, style_tree
+from keelwatch.llm.divergence import Audit, audit_sources
+from keelwatch.llm.licences import scan_licences
+from keelwatch.llm.substrings import dedup_substrings
 from keelwatch.llm.vocabulary import load_vocabulary
 from tests.helpers import bag, frame
 
@@ -26,7 +29,15 @@ def main_texts(docs):
     return style_tree.extract_main_text(pages)
 
 
+def licences(docs):
+    known = frame(docs.sparkSession, "licence string, text string", [("Own", "a sound text")])
+    return scan_licences(docs, known)
+
+
 OPERATORS = {
+    "licences": licences,
+    "substrings": lambda docs: dedup_substrings(docs, 3).drop("spans"),
+    "sources": lambda docs: audit_sources(docs.selectExpr("*", "'' lang", "text source"), Audit(2)),
     "secrets": lambda docs: credentials.redact_secrets(docs, credentials.learn_formats(docs)),
     "lines": lambda docs: lines.dedup_lines(docs).selectExpr("doc_id", "size(removed_lines)"),
     "minhash": lambda docs: minhash.drop_near_duplicates(docs).select("doc_id"),

@@ -1,9 +1,13 @@
 """A licence is recognised in any equivalent form, and in no other."""
 
+import random
+import re
 import textwrap
 from importlib.resources import files
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from keelwatch.llm.known_licences import known_licences
 from keelwatch.llm.licences import canonical, canonical_digest, scan_licences
@@ -11,6 +15,7 @@ from tests.helpers import bag, frame
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents
 
 TEXTS = files("keelwatch.llm") / "licence_texts"
+PUBLISHED = Path("/usr/share/common-licenses")
 MIT, BSD = ((TEXTS / f"{name}.txt").read_text() for name in ("MIT", "BSD-3-Clause"))
 
 
@@ -70,8 +75,61 @@ def test_a_licence_of_several_paragraphs_is_found_inside_a_longer_text(spark):
     assert bag(found, "doc_id", "licence", "licences") == bag(expected)
 
 
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="This system keeps no licence texts")
+def test_published_licences_match_as_entire_texts(spark):
+    names = {"GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0", "BSD": "BSD-3-Clause"}
+    names |= {name: name for name in ("Apache-2.0", "CC0-1.0", "LGPL-2.1", "MPL-1.1", "MPL-2.0")}
+    cases = {(PUBLISHED / file).read_text(): licence for file, licence in names.items()}
+    for text, licence in list(cases.items()):
+        # The holder is made up.
+        filled_in = text.replace("[yyyy] [name of copyright owner]", "2031 Made Up Ltd.")
+        cases[textwrap.indent(filled_in.replace("License", "Licence"), "# ")] = licence
+    found = scan_licences(documents(spark, enumerate(cases)), known_licences(spark)).collect()
+    assert bag((row.doc_id, row.licence) for row in found) == bag(enumerate(cases.values()))
+    assert not any("Reserved" in row.licences for row in found)
+
+
+def test_only_the_claim_itself_is_taken_from_a_copyright_line(spark):
+    # The holders are made up.
+    cases = {
+        "Copyright (c) 2020 Made Up " + " ".join(MIT.split()): ("MIT", "MIT"),
+        "MIT License Copyright (c) 2020 Made Up. " + " ".join(MIT.split()): ("MIT", "MIT"),
+        f"Copyright 2013-present, Foo, Inc. and its affiliates.\n© 2020 jd\n{MIT}": ("MIT", "MIT"),
+        "Copyright 2020 Foo. Licensed under the MIT License.": ("MIT", "MIT"),
+        f"{MIT}\nCopyright Holder forbids all commercial use.": (None, "MIT"),
+        f"Copyright 2020 Foo. NO COMMERCIAL USE\n\n{MIT}": (None, "MIT"),
+        "Prose.\nCopyright 2020 Foo\nAll rights reserved.": (None, ""),
+        "Prose.\nAll rights reserved.": (None, "LicenseRef-All-Rights-Reserved"),
+    }
+    found = scan_licences(documents(spark, enumerate(cases)), known_licences(spark))
+    expected = ((doc_id, *named) for doc_id, named in enumerate(cases.values()))
+    assert bag(found, "doc_id", "licence", "licences") == bag(expected)
+
+
+def test_the_join_finds_what_comparing_every_run_of_paragraphs_does(spark):
+    def plain(paragraphs: list[str]) -> list[str]:
+        return [re.sub("[^a-z]", "", paragraph.lower()) for paragraph in paragraphs]
+
+    # Made-up terms.
+    chance, terms = random.Random(1), ["Use it", "use-it!", "Share it", "SHARE IT.", "Keep it"]
+    known = {"A": terms[4:], "B": terms[1:3], "C": terms[::2], "D": terms[:2]}
+    docs = [chance.choices(terms, k=chance.randint(1, 6)) for _ in range(200)]
+    expected = []
+    for doc_id, own in enumerate(map(plain, docs)):
+        runs = [own[start:end] for end in range(len(own) + 1) for start in range(end)]
+        held = [name for name, paragraphs in known.items() if plain(paragraphs) in runs]
+        whole = next((name for name in held if plain(known[name]) == own), None)
+        expected.append((doc_id, whole, ",".join(held)))
+
+    catalogue = [(name, "\n\n".join(paragraphs)) for name, paragraphs in known.items()]
+    texts = documents(spark, enumerate(map("\n\n".join, docs)))
+    found = scan_licences(texts, frame(spark, "licence string, text string", catalogue))
+    assert bag(found, "doc_id", "licence", "licences") == bag(expected)
+
+
 def test_no_two_known_licences_share_a_digest(spark):
-    digests = known_licences(spark).select("licence", canonical_digest("text").alias("digest"))
+    digest = F.coalesce("digest", canonical_digest("text")).alias("digest")
+    digests = known_licences(spark).select("licence", digest)
     assert max(bag(digests.distinct(), "digest").values()) == 1
 
 
