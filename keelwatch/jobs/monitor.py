@@ -229,11 +229,14 @@ def _update_log(
     change: Transaction, found: DataFrame, movements: DataFrame, policy: GatePolicy
 ) -> dict[int, Counts]:
     """Append and purge what the findings call for, and return the counts of each cycle."""
-    summary = summarize(found).drop("unchanged", "has_changes").toArrow().to_pylist()
-    counts = {cycle.pop("cycle_id"): cycle for cycle in summary}
+    summary, entries = run_together(
+        found.sparkSession,
+        summarize(found).drop("unchanged", "has_changes").toArrow,
+        partial(log_entries, found, movements, policy),
+    )
+    counts = {cycle.pop("cycle_id"): cycle for cycle in summary.to_pylist()}
 
     removals = last_removals(found)
-    entries = log_entries(found, movements, policy)
     if len(counts) > 1:
         # A removal also takes the entries of earlier cycles in the same transaction.
         entries = surviving(entries, removals)
