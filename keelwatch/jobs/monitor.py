@@ -185,14 +185,13 @@ def _run_batch(
     spark, ids = backlog.sparkSession, list(poll_times)
     polls = polls_between(backlog, None, ids[-1]).select(*POLL.names)
     previous = change.read(SNAPSHOT)
-    is_seeded = not previous.isEmpty()
+    if has_snapshot := not previous.isEmpty():
+        ids = [ids[0] - 1, *ids]
 
-    if is_seeded and len(ids) == 1:
-        aligned = _changes(stored_snapshot(store), replace_snapshot(change, polls), ids[0])
+    if has_snapshot and len(poll_times) == 1:
+        aligned = _changes(stored_snapshot(store), replace_snapshot(change, polls), ids[-1])
         writes = []
     else:
-        if is_seeded:
-            ids = [ids[0] - 1, *ids]
         history = polls.union(previous.withColumn("cycle_id", F.lit(ids[0])))
         calendar = calendar_of(spark, ids)
         aligned = align_history(history, ["process_code"], COLUMNS_FOR_LOGGING, calendar)

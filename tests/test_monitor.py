@@ -184,6 +184,13 @@ def test_an_interrupted_catch_up_equals_one_run_per_poll(spark, store, tmp_path)
     assert list(state.finished_cycles(store)) == list(state.finished_cycles(one_by_one))
 
 
+def test_a_backlog_can_be_taken_one_poll_at_a_time(spark, store):
+    polls = frame(spark, POLL, [shipment("EM1", n, vessel=name) for n, name in enumerate("AAB")])
+    records = catch_up(store, polls, frame(spark, MOVEMENTS), polls_per_commit=1)
+    assert [record.outcome for record in records] == ["seeded", "compared", "compared"]
+    assert logged(store, "cycle_id", "new_value") == bag([(2, "B")])
+
+
 def test_merging_writes_only_changes_and_ignores_merged_polls(spark, store):
     courses = {"steady": "AAA", "returns": "A-B", "leaves": "AB-"}
     rows = [
