@@ -10,7 +10,7 @@ A stray row may undo a purge, so its code alone is followed through the whole ar
 
 import logging
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,11 +40,15 @@ CORRECTIONS = Table("corrections", schema_of(*schema_of(replay=LONG, status=TEXT
 
 @dataclass(frozen=True)
 class LatePoll:
-    """How many rows of a poll came late, and how many of them the log reflects."""
+    """How many rows of a poll came late, and how many of them the log reflects.
+
+    A poll ``was_passed_over`` if the monitor knew it to be incomplete and went on without it.
+    """
 
     cycle_id: int
     kept_rows: int = 0
     replayed_rows: int = 0
+    was_passed_over: bool = False
 
     @property
     def is_waiting(self) -> bool:
@@ -62,7 +66,7 @@ def replay_count(notes: Notes) -> int:
     return notes.get("replays", 0)
 
 
-def keep_late_rows(change: Transaction, rows: DataFrame, passed_over: Iterable[int] = ()) -> None:
+def keep_late_rows(change: Transaction, rows: DataFrame, passed_over: Sequence[int] = ()) -> None:
     """Store rows for a replay, and note the polls that are ``passed_over``, with rows or not.
 
     Strays of the latest finished poll also join the snapshot, so that the next cycle sees them.
@@ -73,9 +77,9 @@ def keep_late_rows(change: Transaction, rows: DataFrame, passed_over: Iterable[i
         change.append(SNAPSHOT, kept.where(f"cycle_id = {last.cycle_id}"))
     polls = {poll.cycle_id: poll for poll in late_polls(change.notes)}
     for cycle_id, count in counts.items():
-        logger.warning("Going on without cycle %d; %d of its rows await a replay", cycle_id, count)
-        poll = polls.get(cycle_id, LatePoll(cycle_id))
-        polls[cycle_id] = LatePoll(cycle_id, poll.kept_rows + count, poll.replayed_rows)
+        logger.warning("Cycle %d is late; %d more of its rows await a replay", cycle_id, count)
+        poll = polls.get(cycle_id, LatePoll(cycle_id, was_passed_over=cycle_id in passed_over))
+        polls[cycle_id] = replace(poll, kept_rows=poll.kept_rows + count)
     _note(change.notes, polls.values())
 
 
@@ -91,14 +95,18 @@ def replay_late_polls(
     A poll is complete once it has the ``row_count`` that is ``announced`` for its ``cycle_id``.
     The polls that came in time are read from the ``archive``. Rows stay waiting if it lacks a poll
     from their predecessor on, or if the snapshot was reset or imported since. Entries from before
-    the archive's reach can be withdrawn, but not brought back.
+    the archive's reach can be withdrawn, but not brought back. Departures count as confirmed if
+    they are by now.
 
     The snapshot and the records of finished cycles stay as they are. Log, corrections and the list
     of what is waiting change together, so a retry loses and repeats nothing.
     """
     late = late_polls(store.notes())
-    waiting = {poll.cycle_id: poll.kept_rows for poll in late if poll.is_waiting}
-    if not waiting:
+    waiting = {poll.cycle_id: poll for poll in late if poll.is_waiting}
+    expected = announced.where(F.col("cycle_id").isin(list(waiting)))
+    expected = expected.groupBy("cycle_id").max("row_count").collect()
+    complete = {cycle_id for cycle_id, rows in expected if waiting[cycle_id].kept_rows >= rows}
+    if not complete and all(poll.was_passed_over for poll in waiting.values()):
         return []
     in_time, from_start = _comparable_cycles(store, set(archive.cycle_ids()))
 
@@ -106,9 +114,7 @@ def replay_late_polls(
         return bool(in_time) and (from_start or cycle_id > in_time[0]) and cycle_id <= in_time[-1]
 
     strays = sorted(filter(in_reach, waiting.keys() & in_time))
-    expected = announced.where(F.col("cycle_id").isin(list(waiting.keys() - set(in_time))))
-    expected = expected.groupBy("cycle_id").max("row_count").collect()
-    whole = sorted(cycle for cycle, rows in expected if in_reach(cycle) and waiting[cycle] >= rows)
+    whole = sorted(filter(in_reach, complete.difference(in_time)))
 
     replayed = (poll.cycle_id for poll in late if poll.replayed_rows and in_reach(poll.cycle_id))
     ids, polls = sorted({*in_time, *replayed, *whole}), archive.rows.union(store.read(LATE_ROWS))
@@ -131,7 +137,7 @@ def corrected_log(store: Store) -> DataFrame:
 
 
 def _note(notes: Notes, polls: Iterable[LatePoll]) -> None:
-    notes["late_polls"] = sorted([p.cycle_id, p.kept_rows, p.replayed_rows] for p in polls)
+    notes["late_polls"] = sorted(list(astuple(poll)) for poll in polls)
 
 
 def _comparable_cycles(store: Store, archived: set[int]) -> tuple[list[int], bool]:
@@ -166,8 +172,8 @@ def _replay(
         corrections = _corrections(log, found, ids[0], movements, policy, keep)
         _apply(change, change.append(CORRECTIONS, corrections.withColumn("replay", F.lit(number))))
         done = (
-            LatePoll(p.cycle_id, p.kept_rows, p.kept_rows) if p.cycle_id in cycles else p
-            for p in late_polls(change.notes)
+            replace(poll, replayed_rows=poll.kept_rows) if poll.cycle_id in cycles else poll
+            for poll in late_polls(change.notes)
         )
         _note(change.notes, done)
     logger.info("Replayed the late rows of cycles %s", cycles)

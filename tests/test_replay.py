@@ -62,7 +62,7 @@ def test_a_replay_splits_moves_uncovers_and_purges(store, tmp_path):
     feed = Feed(store, tmp_path / "data", rows)
     feed.deliver(feed.polls(1, 2, 4))
     feed.deliver(feed.polls(3))
-    assert late_polls(store.notes()) == [LatePoll(3, kept_rows=4)]
+    assert late_polls(store.notes()) == [LatePoll(3, kept_rows=4, was_passed_over=True)]
     assert bag(store.read(replay.LATE_ROWS)) == bag(frame(store.spark, POLL, feed.polls(3)))
 
     snapshot = store.latest().folders[state.SNAPSHOT.name]
@@ -112,7 +112,7 @@ def test_a_poll_is_passed_over_only_when_patience_runs_out(store, tmp_path):
     assert state.last_cycle(store.notes()).cycle_id == 1 and not late_polls(store.notes())
     feed.deliver(feed.polls(4), patience=1)
     assert bag(store.read(state.LOG), "old_value", "new_value") == bag([("a", "c"), ("c", "d")])
-    assert late_polls(store.notes()) == [LatePoll(2)]
+    assert late_polls(store.notes()) == [LatePoll(2, was_passed_over=True)]
 
 
 def test_a_stray_of_the_latest_poll_joins_the_snapshot_and_undoes_no_replay(store, tmp_path):
@@ -140,5 +140,5 @@ def test_the_commands_replay_only_what_follows_an_import(store, tmp_path, capsys
     admin.main(["late", "--state", store.root.path])
     replayed, *late = map(json.loads, capsys.readouterr().out.splitlines())
     assert replayed == [3]
-    assert [LatePoll(**each) for each in late] == [LatePoll(1, 2, 0), LatePoll(3, 1, 1)]
+    assert [LatePoll(**each) for each in late] == [LatePoll(1, 2, 0), LatePoll(3, 1, 1, True)]
     assert bag(store.read(state.LOG), "process_code") == bag(["stays", "stays"])
