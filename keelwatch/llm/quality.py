@@ -101,7 +101,9 @@ def train_quality(
     averaged, and repeated rows count once. Without any example every score is 0.5. The same rows
     give the same model, however they are partitioned.
     """
-    return _descend(_sample(docs, labels, training), features, training)
+    model = _descend(_sample(docs, labels, training), features, training)
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def _descend(sample: pa.Table, features: Features, training: Training) -> QualityModel:
@@ -147,7 +149,15 @@ def _bags(features: Features, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarra
     owners, buckets = np.divmod(cells, 1 << features.bits)
     shares = counts / np.bincount(owners, counts)[owners]
     cuts = np.flatnonzero(np.diff(owners)) + 1
-    return zip(np.split(buckets.astype(np.int32), cuts), np.split(shares.astype(np.float32), cuts))
+    columns = _in_pool(buckets, np.int32), _in_pool(shares, np.float32)
+    return zip(*(np.split(column, cuts) for column in columns))
+
+
+def _in_pool(values: np.ndarray, dtype: type) -> np.ndarray:
+    """A copy in Arrow's memory, which unlike NumPy's can be handed back to the system."""
+    copy = np.frombuffer(pa.allocate_buffer(len(values) * np.dtype(dtype).itemsize), dtype)
+    copy[:] = values
+    return copy
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

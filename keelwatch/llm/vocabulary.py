@@ -19,6 +19,7 @@ from tokenizers import Regex, normalizers
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 _WORDS_AT_ONCE = 10_000
+_CODES_AT_ONCE = 0x800
 
 
 @dataclass(frozen=True)
@@ -95,9 +96,11 @@ def split_words(text: Column | str, vocabulary: Vocabulary) -> Column:
 @cache
 def _unicode_class(category: str) -> str:
     """A general category as the tokenizers library knows it, whose Unicode is newer than Java's."""
-    codes = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4")
     only_members = normalizers.Replace(Regex(rf"\P{{{category}}}+"), "")
-    members = only_members.normalize_str(codes.tobytes().decode("utf-32-le"))
+    # The library takes about a hundred bytes for each character that it is given at once.
+    starts = [*range(0, 0xD800, _CODES_AT_ONCE), *range(0xE000, sys.maxunicode, _CODES_AT_ONCE)]
+    blocks = (np.arange(at, at + _CODES_AT_ONCE, dtype="<u4").tobytes() for at in starts)
+    members = "".join(only_members.normalize_str(block.decode("utf-32-le")) for block in blocks)
     codes = np.frombuffer(members.encode("utf-32-le"), "<u4")
     runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
     ranges = "".join(rf"\x{{{run[0]:x}}}-\x{{{run[-1]:x}}}" for run in runs)
