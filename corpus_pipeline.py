@@ -3,9 +3,9 @@
 Each stage is written as Parquet and read back by the next, so a lost executor costs at most part
 of one stage. All stages but the last return the columns of ``documents``, extra ones included.
 
-A null or blank text is scored like any other; if it passes, later stages leave it as it is and it
-is packed as a lone end token. Repeated rows become one when near-duplicates go, and null ids rank
-last. An empty table stays empty, and without labels the classifier rejects nothing.
+A null or blank text is scored like any other; if it passes, later stages leave it as it is, and its
+white space, if any, is packed with an end token. Repeated rows become one when near-duplicates go,
+and null ids rank last. An empty table stays empty, and without labels nothing is rejected.
 """
 
 import argparse
@@ -23,16 +23,19 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 BATCH_BYTES = 8 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def _in_small_batches(stage: Stage) -> Stage:
     """Make the session hand rows to Python in batches of ``BATCH_BYTES``, from this stage on.
 
-    All stages share the executors' Python workers, which grow with the largest batch they see.
+    All stages share the executors' Python workers, which grow with the largest batch they see. A
+    stage's rows are computed after it returns, so it is :func:`run` that restores the setting.
     """
 
     @wraps(stage)
     def limited(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
         return stage(spark, docs, sf_dir)
 
     return limited
@@ -85,11 +88,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a folder."""
     *filters, (last_name, last_stage) = STAGES
-    docs = read_corpus(spark, sf_dir)
-    with workspace(spark, "pipeline") as keep:
-        for _, stage in filters:
-            docs = keep(stage(spark, docs, sf_dir))
-        return materialize(last_stage(spark, docs, sf_dir), last_name)
+    docs, batch_bytes = read_corpus(spark, sf_dir), spark.conf.get(_BATCH_SETTING)
+    try:
+        with workspace(spark, "pipeline") as keep:
+            for _, stage in filters:
+                docs = keep(stage(spark, docs, sf_dir))
+            return materialize(last_stage(spark, docs, sf_dir), last_name)
+    finally:
+        spark.conf.set(_BATCH_SETTING, batch_bytes)
 
 
 def main() -> None:
