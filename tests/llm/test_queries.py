@@ -92,3 +92,15 @@ def test_the_pipeline_runs_without_labels(spark, tmp_path, rows):
     frame(spark, "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert set(bag(packed, "doc_id")) == {doc_id for doc_id, _ in rows[:1]}
+
+
+def test_the_command_writes_padded_sequences_and_restores_the_session(spark, tmp_path, monkeypatch):
+    documents(spark, [(1, "a text"), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    frame(spark, "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", str(tmp_path), str(tmp_path / "packed")])
+    spark.conf.unset(corpus_pipeline._BATCH_SETTING)
+    before = spark.conf.get(corpus_pipeline._BATCH_SETTING)
+    corpus_pipeline.main()
+    (sequence,) = spark.read.parquet(str(tmp_path / "packed")).collect()
+    assert (sorted(sequence.doc_ids), len(sequence.ids)) == ([1, 2], queries.SEQUENCE_TOKENS)
+    assert spark.conf.get(corpus_pipeline._BATCH_SETTING) == before
