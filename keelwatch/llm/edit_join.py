@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import pairwise
-from math import comb
+from math import comb, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -28,15 +28,19 @@ from keelwatch.llm.edit_distance import FIRST_BAND, within_bands, within_edits
 from keelwatch.llm.segment_screen import suspects
 from keelwatch.llm.segment_search import SegmentSearch
 from keelwatch.operators.frames import empty_frame, small_frame
-from keelwatch.schemas import LONG, schema_of
+from keelwatch.operators.joins import broadcast_if_light
+from keelwatch.schemas import FLAG, LONG, schema_of
 from keelwatch.sources.scratch import Keep
 
 TILE_BYTES = 64 << 20
+# The hits in its index that a tile follows up before it is cut again: a few seconds of work.
+TILE_HITS = 30_000_000
 # A wave of tiles shuffles at most about this share of what all bands hold.
 WAVE_SHARE = 0.7
 
-_BANDS = schema_of(band=LONG, chunks=LONG, first_tile=LONG)
-_LINKS = schema_of(src=LONG, dst=LONG)
+_LEAST_WAVE_BYTES = 128 << 20
+_PLAN = schema_of(group=LONG, chunks=LONG, first_tile=LONG)
+_FOUND = schema_of(tile=LONG, is_own=FLAG, src=LONG, dst=LONG, chunks=LONG)
 _FEW_EDITS = 2
 _HISTOGRAM_BINS = 32
 _GRAM = 12
@@ -84,42 +88,61 @@ def _tiled_links(strings: DataFrame, tolerance: Tolerance, keep: Keep) -> DataFr
     """Links ``(src, dst)`` that span every class.
 
     A string belongs to a band of lengths, and is a guest in any lower band that could hold a match.
-    A band too large for one tile is dealt into chunks, with a tile for every two of them. Each tile
-    is a task of its own, and they run in waves that bound the shuffle files on disk at any time.
+    Bands are first cut into tiles by their bytes. Near-copies cost a tile little, but a crowd that
+    is alike without matching costs its square. Such a tile only reports its suspects and its work,
+    and is then cut again by that.
     """
 
     def band(length: str) -> str:
         return f"floor(log({1 + 1 / tolerance.chars_per_edit}D, {length}))"
 
     own, lowest = band("chars"), band(f"chars - chars DIV {tolerance.chars_per_edit + 1}")
-    banded = strings.selectExpr("*", f"{own} AS own", f"explode(sequence({lowest}, {own})) AS band")
-    # Bands widen with the length, so there are few.
-    sized = banded.groupBy("band").agg(*exprs("sum(bytes) AS bytes", "any(band = own) AS is_home"))
-    bands, tiles, held, shipped = [], 0, 1, 0
-    for row in sized.where("is_home").collect():
-        chunks = max(2, -(-2 * row.bytes // TILE_BYTES))
-        bands.append({"band": row.band, "chunks": chunks, "first_tile": tiles})
-        tiles += comb(chunks, 2)
-        held, shipped = held + row.bytes, shipped + (chunks - 1) * row.bytes
-
-    plan = small_frame(strings.sparkSession, bands, _BANDS)
-    chunked = banded.join(F.broadcast(plan), "band").selectExpr(
-        "*", "pmod(xxhash64(node), chunks) AS chunk", "explode(sequence(0, chunks - 1)) AS partner"
+    banded = strings.selectExpr("*", f"explode(sequence({lowest}, {own})) AS group")
+    banded = banded.selectExpr("*", f"group = {own} AS is_own")
+    by_bytes = f"greatest(2, ceil(2 * sum(bytes) / {TILE_BYTES}))"
+    found = _in_tiles(banded, by_bytes, partial(_link_tile, tolerance, TILE_HITS), keep)
+
+    links = found.where("chunks = 0").select("src", "dst")
+    unfinished = found.where("chunks > 0").selectExpr("tile group", "dst node", "is_own", "chunks")
+    if unfinished.isEmpty():
+        return links
+    crowds = keep(strings.join(broadcast_if_light(unfinished, 48), "node"))
+    found = _in_tiles(crowds, "max(chunks)", partial(_link_tile, tolerance, np.inf), keep)
+    return links.union(found.select("src", "dst"))
+
+
+def _in_tiles(members: DataFrame, chunks: str, search, keep: Keep) -> DataFrame:
+    """Deal each ``group`` into as many ``chunks`` as that SQL gives, and search every two of them.
+
+    Each tile is a task of its own. They run in waves, which bounds the shuffle files on disk.
+    """
+    sizes = f"{chunks} AS chunks", "sum(bytes) AS bytes", "any(is_own) AS is_home"
+    plan, tiles, held, shipped = [], 0, 1, 0
+    # There are no more groups than tasks.
+    for row in members.groupBy("group").agg(*exprs(*sizes)).where("is_home").collect():
+        plan.append({"group": row.group, "chunks": row.chunks, "first_tile": tiles})
+        tiles += comb(row.chunks, 2)
+        held, shipped = held + row.bytes, shipped + (row.chunks - 1) * row.bytes
+
+    planned = F.broadcast(small_frame(members.sparkSession, plan, _PLAN))
+    chunked = members.drop("chunks").join(planned, "group")
+    chunked = chunked.selectExpr(
+        "*", "pmod(xxhash64(node, group), chunks) chunk", "explode(sequence(0, chunks - 1)) partner"
     )
     high = "greatest(chunk, partner)"
     tile = f"first_tile + {high} * ({high} - 1) DIV 2 + least(chunk, partner) AS tile"
-    seated = chunked.where("chunk != partner").selectExpr(tile, "band = own AS is_own", "*")
+    seated = chunked.where("chunk != partner").selectExpr(tile, "is_own", "node", "payload")
 
-    waves, links = min(int(shipped / held / WAVE_SHARE) + 1, tiles), []
+    waves, found = min(int(shipped / max(WAVE_SHARE * held, _LEAST_WAVE_BYTES)) + 1, tiles), []
     for wave in range(waves):
-        task = F.expr(f"int(tile DIV {waves})")
-        rows = seated.where(f"tile % {waves} = {wave}").select("tile", "is_own", "node", "payload")
+        rows, task = seated.where(f"tile % {waves} = {wave}"), F.expr(f"int(tile DIV {waves})")
         dealt = rows.repartitionById(len(range(wave, tiles, waves)), task)
-        links.append(keep(dealt.mapInArrow(partial(_link_tile, tolerance), _LINKS)))
-    return reduce(DataFrame.union, links, empty_frame(strings.sparkSession, _LINKS))
+        found.append(keep(dealt.mapInArrow(search, _FOUND)))
+    return reduce(DataFrame.union, found, empty_frame(members.sparkSession, _FOUND))
 
 
-def _link_tile(tolerance: Tolerance, batches) -> Iterator[pa.RecordBatch]:
+def _link_tile(tolerance: Tolerance, max_hits: float, batches) -> Iterator[pa.RecordBatch]:
+    """A tile's links. If it takes too many hits, all its suspects with the ``chunks`` they need."""
     if not (tile := list(batches)):
         return
     tile = pa.concat_batches(tile)
@@ -133,10 +156,13 @@ def _link_tile(tolerance: Tolerance, batches) -> Iterator[pa.RecordBatch]:
     tile = tile.take(rows)
     pa.default_memory_pool().release_unused()
     if seeking := tile["is_own"].true_count:
-        search = SegmentSearch(tile["payload"], edits[rows], Strings(tolerance, tile["payload"]))
-        nodes = tile["node"].to_numpy()
+        strings, nodes = tile["payload"], tile["node"].to_numpy()
+        search = SegmentSearch(strings, edits[rows], Strings(tolerance, strings), max_hits)
         leaders = nodes[search.labels(seeking)]
-        yield pa.record_batch({"src": leaders, "dst": nodes}).filter(leaders != nodes)
+        # Two of n chunks have a share of 4 / n ** 2 of the pairs.
+        chunks = search.skipped_hits and 3 + int(2 * sqrt(search.skipped_hits / max_hits))
+        columns = tile["tile"], tile["is_own"], leaders, nodes, np.full(len(nodes), chunks)
+        yield pa.record_batch(list(columns), _FOUND.names).filter((leaders != nodes) | (chunks > 0))
 
 
 def _probed_classes(strings: DataFrame, tolerance: Tolerance, keep: Keep) -> DataFrame:

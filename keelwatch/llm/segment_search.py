@@ -62,10 +62,17 @@ class _Hits(NamedTuple):
 
 
 class SegmentSearch:
-    """Finds the classes of ``strings``, which are sorted by length and allowed ``edits`` each."""
+    """Finds the classes of ``strings``, which are sorted by length and allowed ``edits`` each.
 
-    def __init__(self, strings: pa.Array, edits: np.ndarray, matcher: BatchMatcher):
+    Strings that are much alike without matching hit each other in pairs. Hits beyond ``max_hits``
+    are only counted, as ``skipped_hits``, and the classes are then incomplete.
+    """
+
+    def __init__(
+        self, strings: pa.Array, edits: np.ndarray, matcher: BatchMatcher, max_hits: float = np.inf
+    ):
         self._strings, self._edits, self._matcher = strings, edits, matcher
+        self._hits_left, self.skipped_hits = max_hits, 0
         self._lengths = pc.utf8_length(strings).to_numpy().astype(np.int64)
         self._labels = np.arange(len(strings))
 
@@ -167,8 +174,16 @@ class SegmentSearch:
             group = hits.only(labels == label)
             foreign = np.flatnonzero(self._labels[index.holders] != self._labels[label])
             starts, ends = np.searchsorted(foreign, [group.starts, group.starts + group.sizes])
-            self._verify(group._replace(starts=starts, sizes=ends - starts), index.holders[foreign])
-        self._verify(hits.only(~np.isin(labels, large)), index.holders)
+            self._spend(group._replace(starts=starts, sizes=ends - starts), index.holders[foreign])
+        self._spend(hits.only(~np.isin(labels, large)), index.holders)
+
+    def _spend(self, hits: _Hits, holders: np.ndarray) -> None:
+        cost = int(np.minimum(hits.sizes.sum(axis=1), len(holders)).sum())
+        self._hits_left -= cost
+        if self._hits_left < 0:
+            self.skipped_hits += cost
+        else:
+            self._verify(hits, holders)
 
     def _verify(self, hits: _Hits, holders: np.ndarray, either_way: bool = False) -> None:
         """Verify a few pairs of each row at first, since their links may settle the others."""

@@ -119,6 +119,22 @@ def test_the_edits_allowed_grow_with_the_length_of_a_line(spark, monkeypatch):
     assert bag(found, "text") == bag(kept)
 
 
+def test_a_crowd_that_is_alike_without_matching_is_cut_again_and_loses_no_link(spark, monkeypatch):
+    def counted(*arguments):
+        found = in_tiles(*arguments)
+        passes.append(bag(found, "tile"))
+        return found
+
+    chance, passes, in_tiles = random.Random(1), [], edit_join._in_tiles
+    monkeypatch.setattr(edit_join, "TILE_HITS", 100_000)
+    monkeypatch.setattr(edit_join, "_in_tiles", counted)
+    lines = [prose(1, 40)[:200] + chance.randbytes(21).hex() for _ in range(300)]
+    lines += [f"#{line[:-3]}" for line in lines[::5]]
+    kept = drop_repeated_lines(documents(spark, enumerate(lines)))
+    assert bag(kept, "doc_id") == bag(range(300))
+    assert len(passes[1]) > 10
+
+
 def searched(lines: list[str], tolerance: Tolerance = Tolerance()) -> list[int]:
     """The least row of the class of each line; the lines are sorted by length."""
     strings, edits = pa.array(lines), tolerance.edits(np.array([len(line) for line in lines]))
