@@ -39,6 +39,8 @@ TILE_HITS = 30_000_000
 WAVE_SHARE = 0.7
 
 _LEAST_WAVE_BYTES = 128 << 20
+# A shorter string takes a task as much memory.
+_LEAST_ROW_BYTES = 200
 _PLAN = schema_of(group=LONG, chunks=LONG, first_tile=LONG)
 _FOUND = schema_of(tile=LONG, is_own=FLAG, src=LONG, dst=LONG, chunks=LONG)
 _FEW_EDITS = 2
@@ -99,7 +101,7 @@ def _tiled_links(strings: DataFrame, tolerance: Tolerance, keep: Keep) -> DataFr
     own, lowest = band("chars"), band(f"chars - chars DIV {tolerance.chars_per_edit + 1}")
     banded = strings.selectExpr("*", f"explode(sequence({lowest}, {own})) AS group")
     banded = banded.selectExpr("*", f"group = {own} AS is_own")
-    by_bytes = f"greatest(2, ceil(2 * sum(bytes) / {TILE_BYTES}))"
+    by_bytes = f"greatest(2, ceil(2 * sum(greatest(bytes, {_LEAST_ROW_BYTES})) / {TILE_BYTES}))"
     found = _in_tiles(banded, by_bytes, partial(_link_tile, tolerance, TILE_HITS), keep)
 
     links = found.where("chunks = 0").select("src", "dst")
