@@ -66,8 +66,8 @@ def main_nodes(nodes: Sequence[Branch]) -> list[bool]:
     return _inherited(nodes, kept)
 
 
-def telling_text(nodes: Sequence[Node], blocks: Sequence[Block]) -> str:
-    """What tells a page from the others of its site, whichever adverts it was served with.
+def telling_nodes(nodes: Sequence[Node], blocks: Sequence[Block]) -> set[int]:
+    """The nodes whose text tells a page from others, whichever adverts it was served with.
 
     That is its main block, if it plainly has one, and else all text outside declared furniture.
     """
@@ -85,7 +85,7 @@ def telling_text(nodes: Sequence[Node], blocks: Sequence[Block]) -> str:
     holders = (at for at, own in enumerate(chars) if titled[at] and own >= COPIED_SHARE * chars[0])
     main = max(holders, default=0)
     outside = _inherited(nodes, [at != main for at in range(len(nodes))])
-    return "\n".join(block.text for block in blocks if not outside[block.node])
+    return {block.node for block in blocks if not outside[block.node]}
 
 
 def _is_declared(node: Node | Branch) -> bool:

@@ -21,7 +21,7 @@ from keelwatch.functions.sql import exprs
 from keelwatch.llm.arrays import slices
 from keelwatch.llm.corpus import readable
 from keelwatch.llm.dom import Node, parse_page
-from keelwatch.llm.importance import Branch, main_nodes, telling_text
+from keelwatch.llm.importance import Branch, main_nodes, telling_nodes
 from keelwatch.operators.joins import broadcast_if_light, join_on
 from keelwatch.sources.scratch import Keep, materialize, workspace
 
@@ -139,10 +139,11 @@ def _profile(site: int, html: str) -> dict:
             # Dates and counters change within what is otherwise the same notice.
             key = node, _hash(phrase.encode().translate(None, _DIGITS) or phrase)
             phrases[key] = *key, len(phrase), len(phrase) * unlinked
+    telling = {ids[at] for at in telling_nodes(nodes, blocks)}
     return {
         "site": site,
         "layout": _hash(repr(ids)),
-        "content": _hash(telling_text(nodes, blocks)),
+        "content": _hash(str(sum({phrase for node, phrase in phrases if node in telling}))),
         "nodes": [
             (node_id, node.parent, node.tag, node.names, _hash(repr(node.style)))
             for node_id, node in zip(ids, nodes)

@@ -140,6 +140,11 @@ def test_an_article_is_no_template_for_being_served_with_different_adverts(spark
     assert_extracts(spark, [(f"//{n}", html, text) for n, two in enumerate(pairs) for html in two])
 
 
+def test_articles_that_differ_only_in_their_numbers_are_kept(spark):
+    texts = [f"{prose(1, 50)} {year}" for year in (2031, 2032)]
+    assert_extracts(spark, [("//a.example", f"<article><p>{text}", text) for text in texts])
+
+
 def test_a_page_of_nothing_but_furniture_has_no_main_text(spark):
     menu = "<ul><li><a href=/>Home</a><li><a href=/about>About</a></ul>"
     pages = [menu, f"{menu}<div class=comments><p>{prose(1, 50)}</div>"]
