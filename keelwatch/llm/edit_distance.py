@@ -6,7 +6,6 @@ The distance is followed along the diagonal that ends in the last cell, on which
 """
 
 from collections.abc import Sequence
-from os.path import commonprefix
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -16,6 +15,7 @@ FIRST_BAND = 256
 
 _PIECE = 4
 _COLUMNS_AT_ONCE = 32
+_CELLS_AT_ONCE = 1 << 17
 
 
 def within_bands(shorts: Sequence[str], longs: Sequence[str], limits: np.ndarray) -> np.ndarray:
@@ -83,10 +83,7 @@ def _next_column(equal: int, rises: int, falls: int, band: int) -> tuple[int, in
 
 def within_edits(one: str, other: str, limit: int) -> bool:
     """Whether the Levenshtein distance is at most ``limit``."""
-    for _ in range(2):
-        shared = len(commonprefix([one, other]))
-        one, other = one[shared:][::-1], other[shared:][::-1]
-    short, long = sorted((one, other), key=len)
+    short, long = _differing_parts(*sorted((one, other), key=len))
     # Narrow bands come first, so that a very long near-copy costs its distance and not its limit.
     tried = FIRST_BAND
     while tried < limit:
@@ -96,6 +93,16 @@ def within_edits(one: str, other: str, limit: int) -> bool:
     return _holds_pieces(short, long, limit) and _within_band(short, long, limit)
 
 
+def _differing_parts(short: str, long: str) -> tuple[str, str]:
+    """Two strings without the start and the end that they share, which take no edit."""
+    for _ in range(2):
+        differs = np.not_equal(*_code_matrix([short, long], len(short) + 1))
+        differs[-1] = True
+        shared = differs.argmax()
+        short, long = short[shared:][::-1], long[shared:][::-1]
+    return short, long
+
+
 def _holds_pieces(short: str, long: str, limit: int) -> bool:
     """Whether all but ``limit`` pieces of ``short`` are near their place; an edit spoils one."""
     missing = (
@@ -106,28 +113,23 @@ def _holds_pieces(short: str, long: str, limit: int) -> bool:
 
 
 def _within_band(short: str, long: str, limit: int) -> bool:
-    """Whether ``limit`` edits turn ``short`` into ``long``, on ``2 * limit + 1`` diagonals."""
+    """Whether ``limit`` edits turn ``short`` into ``long``, on ``limit + 1`` diagonals."""
     distance = len(long) - len(short)
     if distance > limit:
         return False
 
-    band, followed = (2 << 2 * limit) - 1, 1 << (limit + distance)
-    falls = (1 << limit) - 1
-    rises = band ^ falls
-    # For each character, the rows of the band that hold it, as of the column that last added one.
-    seen: dict[str, tuple[int, int]] = {}
-
-    def rows_with(character: str, column: int) -> int:
-        rows, since = seen.get(character, (0, column))
-        return rows >> (column - since)
-
-    for column in range(-limit, len(short)):
-        if entering := long[column + limit : column + limit + 1]:
-            seen[entering] = rows_with(entering, column) | 1 << 2 * limit, column
-        if column < 0:
-            continue
-        level, rises, falls = _next_column(rows_with(short[column], column), rises, falls, band)
-        distance += not level & followed
-        if distance > limit:
-            return False
+    above, width = (limit - distance) // 2, limit + 1
+    band, followed, falls = (1 << width) - 1, 1 << above + distance, (1 << above) - 1
+    rises, at_once = band ^ falls, _CELLS_AT_ONCE // width + 1
+    across, down = _code_matrix([short, "\0" * above + long], len(short) + width)
+    down[:above] = 0
+    windows = sliding_window_view(down, width)
+    for first in range(0, len(short), at_once):
+        columns = slice(first, min(first + at_once, len(short)))
+        same = windows[columns] == across[columns, None]
+        for column in np.packbits(same, axis=1, bitorder="little"):
+            level, rises, falls = _next_column(int.from_bytes(column, "little"), rises, falls, band)
+            distance += not level & followed
+            if distance > limit:
+                return False
     return True

@@ -5,25 +5,29 @@ string then probes the index with all its substrings near a segment's place. In
 probes hit something by chance, so the pigeonhole principle is used in its stronger form: with the
 segments laid in a ring, some run of them starts with no edit, has at most one in its first two, at
 most two in its first three, and so on (Qin and Xiao, "Pigeonring", VLDB 2018). Chance hits fail
-that within a few characters. Strings with a hit that holds are suspects; no match is missed.
+that within a few characters, and a shared phrase soon after its end. Strings with a hit that holds
+are suspects, as are those whose hits are too many to follow; no match is missed.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 
-from keelwatch.llm.arrays import GOLDEN, joined_bytes, offsets_of
+from keelwatch.llm.arrays import GOLDEN, SLICE_BYTES, joined_bytes, offsets_of
 
 # Narrower segments would hit nearly everywhere, and two words of memory hold the widest.
 _NARROWEST, _WIDEST = 6, 16
-# How far a run of segments is followed, and the characters that every string is continued by.
-_RUN_CHARS = 40
-_RING_CHARS = 56
-_PROBES_AT_ONCE = 1 << 15
+# Every string is continued from its start, so that a word can be read after any probe.
+_RING_CHARS = _WIDEST + 8
+# A run that holds for so many segments is not followed further.
+_RUN_SEGMENTS = 24
+# Beyond so many steps for each of its characters, a string is cheaper to link than to screen.
+_STEPS_PER_CHAR = 6
+_PROBES_AT_ONCE = 1 << 16
+_RUNS_AT_ONCE = 1 << 14
 
 
 def suspects(strings: pa.Array, lengths: np.ndarray, edits: np.ndarray, seeking: int) -> np.ndarray:
@@ -35,130 +39,192 @@ def suspects(strings: pa.Array, lengths: np.ndarray, edits: np.ndarray, seeking:
     if width < _NARROWEST:
         return np.arange(len(strings))
     screen = _Screen(strings, lengths, edits[:seeking], int(width))
-    for first, end in pairwise([*range(0, lengths[-1], max(edits[0], _WIDEST)), lengths[-1]]):
-        screen.probe(first, int(end))
-    return np.flatnonzero(screen.is_suspect)
+    windows = pairwise([*range(0, lengths[-1], max(edits[0] * 2 // 3, _WIDEST)), int(lengths[-1])])
+    for hits in _gathered(hits for window in windows for hits in screen.probe(*window)):
+        screen.follow(hits)
+    return np.flatnonzero(screen.credit < 0)
+
+
+def _gathered(pairs: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The columns of many matrices, in batches of at most ``_RUNS_AT_ONCE``."""
+    waiting = np.zeros((2, 0), np.int64)
+    for more in pairs:
+        waiting = np.hstack([waiting, more])
+        while waiting.shape[1] >= _RUNS_AT_ONCE:
+            batch, waiting = np.hsplit(waiting, [_RUNS_AT_ONCE])
+            yield batch
+    yield waiting
 
 
 class _Index:
-    """Segments by their slots in a hash table. ``slots`` gives those for a number of bits.
+    """A hash table of segments, whose ``order`` puts those of one slot side by side.
 
     All who hold or hit a very ``common`` slot are suspects, so its pairs are never listed.
     """
 
-    def __init__(self, segments: np.ndarray, slots: Callable[[int], np.ndarray]):
-        self._bits = (4 * len(segments) + 1).bit_length()
-        ordered = np.sort(slots(self._bits) << 32 | segments)
-        self.segments = ordered & 0xFFFFFFFF
+    def __init__(self, hashes: np.ndarray):
+        self._bits = (6 * len(hashes) + 1).bit_length()
+        ordered = np.sort(self._slots(hashes) << 32 | np.arange(len(hashes)))
+        self.order = ordered & 0xFFFFFFFF
         starts = np.flatnonzero(np.diff(ordered >> 32, prepend=-1) > 0)
         sizes = np.diff(starts, append=len(ordered))
 
         # An entry has the slot's start, from 1, and below that its size, or 0 if it is common.
-        self._size_bits = 32 - len(segments).bit_length()
-        is_common = sizes >= min(max(64, len(segments) // 1024), 1 << self._size_bits)
-        self.common = self.segments[np.repeat(is_common, sizes)]
+        self._size_bits = 32 - len(hashes).bit_length()
+        is_common = sizes >= min(max(64, len(hashes) // 1024), 1 << self._size_bits)
+        self.common = self.order[np.repeat(is_common, sizes)]
         self._entries = np.zeros(1 << self._bits, np.uint32)
         self._entries[ordered[starts] >> 32] = starts + 1 << self._size_bits | sizes * ~is_common
 
-    def find(self, slots: Callable[[int], np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Which probes hit a slot, and where and how many its segments are, unless common."""
-        found = self._entries.take(slots(self._bits))
+        found = self._entries.take(self._slots(hashes), mode="clip")
         hitting = np.flatnonzero(found > 0)
         found = found.take(hitting).astype(np.int64)
         return hitting, (found >> self._size_bits) - 1, found & (1 << self._size_bits) - 1
 
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> 64 - self._bits).view(np.int64)
+
 
 class _Screen:
-    """Strings as the rows of a matrix of bytes, in which a substring is known by its address."""
+    """Strings as the rows of a matrix of bytes, in which a substring is known by its address.
+
+    The strings are centred, so ``k`` edits move a segment by at most ``(k + 1) // 2`` columns.
+    ``credit`` has the steps that may still be spent on each; it is negative for a suspect.
+    """
 
     def __init__(self, strings: pa.Array, lengths: np.ndarray, edits: np.ndarray, width: int):
         self._lengths, self._edits, self._width = lengths, edits, width
-        self._pitch = int(lengths[-1]) + _RING_CHARS
-        self._bytes = _rings(strings, lengths, self._pitch).ravel()
+        self._margins = (lengths[-1] - lengths) // 2
+        rings = _rings(strings, lengths, self._margins)
+        self._bytes, self._pitch = rings.ravel(), rings.shape[1]
         self._eight_at = np.ndarray(len(self._bytes) - 7, "<u8", self._bytes, strides=1)
-        self.is_suspect = np.zeros(len(strings), bool)
+        self.credit = _STEPS_PER_CHAR * lengths
 
-    def probe(self, first: int, end: int) -> None:
-        """Look up the substrings that start at the places from ``first`` up to ``end``."""
+    def probe(self, first: int, end: int) -> Iterator[np.ndarray]:
+        """Look up the substrings that start in some columns, and give both ends of each hit."""
         segments, width = self._segments_near(first, end)
-        index = _Index(segments, partial(_slots, lambda at: self._eight_at[segments + at], width))
-        ends = index.segments + width
-        following = self._eight_at[ends]
-        self.is_suspect[index.common // self._pitch] = True
+        index = _Index(_hashes(lambda after: self._eight_at[segments + after], width))
+        self.credit[segments[index.common] // self._pitch] = -1
+        ends = segments + width
+        ends, following = ends.take(index.order), self._eight_at[ends].take(index.order)
 
         at_once = _PROBES_AT_ONCE // (end - first) + 1
-        addresses = (np.arange(at_once)[:, None] * self._pitch + np.arange(first, end)).ravel()
-        for row in range(self._lengths.searchsorted(first + width), len(self._lengths), at_once):
-            eight_from = partial(self._block, row, at_once, first, end)
-            hitting, starts, counts = index.find(partial(_slots, eight_from, width))
-            self.is_suspect[row + hitting[counts == 0] // (end - first)] = True
-
-            probe, stops = np.repeat(hitting, counts), np.cumsum(counts)
-            hit = np.repeat(starts + counts - stops, counts) + np.arange(len(probe))
-            words = following.take(hit), eight_from(width).take(probe)
+        too_short = (self._margins >= end) | (self._margins + self._lengths < first + width)
+        for row in range(np.count_nonzero(too_short), len(self._lengths), at_once):
+            rows = min(at_once, len(self._lengths) - row)
+            eight_from = partial(_shifted, self._block(row, rows, first, end + width), end - first)
+            hitting, starts, counts = index.find(_hashes(eight_from, width))
+            self.credit[row + hitting[counts == 0] % rows] = -1
+
+            slots = np.repeat(np.arange(len(counts)), counts)
+            hit = (starts + counts - np.cumsum(counts)).take(slots) + np.arange(len(slots))
+            words = following.take(hit, mode="clip"), eight_from(width).take(hitting).take(slots)
             holding = np.flatnonzero(_within_one_edit(*words, self._width))
-            probed = addresses.take(probe.take(holding)) + (row * self._pitch + width)
-            pairs = np.stack([ends.take(hit.take(holding)), probed])
-            self._follow(pairs.compress(pairs[0] < pairs[1], axis=1))
+            columns, longer = np.divmod(hitting.take(slots.take(holding)), rows)
+            held, longer = ends.take(hit.take(holding)), longer + row
+            shorter, probed = held // self._pitch, longer * self._pitch + columns + first + width
+            is_open = np.maximum(self.credit.take(shorter), self.credit.take(longer)) >= 0
+            yield np.stack([held, probed]).compress(is_open & (shorter < longer), axis=1)
 
     def _segments_near(self, first: int, end: int) -> tuple[np.ndarray, int]:
-        """The addresses of the segments that edits could move to these places, and their width.
+        """The addresses of the segments that edits could move to these columns, and their width.
 
         A string's wider segments come first, so that most places are probed with that width.
         """
-        edits = self._edits
+        edits, margins = self._edits, self._margins[: len(self._edits)]
         narrow, wide_ones = np.divmod(self._lengths[: len(edits)], edits + 1)
 
         def first_from(place: np.ndarray) -> np.ndarray:
             number = np.maximum(-(-place // (narrow + 1)), -((wide_ones - place) // narrow))
             return np.clip(number, 0, edits + 1)
 
-        low, high = first_from(first - edits), first_from(end + edits // 2)
+        sway = (edits + 1) // 2
+        low, high = first_from(first - margins - sway), first_from(end - margins + sway)
         rows, offsets = np.repeat(np.arange(len(edits)), high - low), offsets_of(high - low)
         numbers = np.arange(offsets[-1]) + (low - offsets[:-1])[rows]
         places = numbers * narrow[rows] + np.minimum(numbers, wide_ones[rows])
         width = (narrow + (high <= wide_ones)).min(initial=_WIDEST, where=low < high)
-        return rows * self._pitch + places, int(width)
-
-    def _block(self, row: int, rows: int, first: int, end: int, after: int) -> np.ndarray:
-        """The eight bytes that lie so far ``after`` each of some places, in consecutive rows."""
-        shape = min(rows, len(self._lengths) - row), end - first
-        offset = row * self._pitch + first + after
-        return np.ndarray(shape, "<u8", self._bytes, offset, (self._pitch, 1)).ravel()
-
-    def _follow(self, pairs: np.ndarray) -> None:
-        """Make suspects of both strings of each hit, given by its two ends, whose run holds."""
-        (shorter, longer), (place, moved_to) = np.divmod(pairs, self._pitch)
-        shift, longer_by = moved_to - place, self._lengths[longer] - self._lengths[shorter]
-        in_reach = abs(shift) + abs(longer_by - shift) <= self._edits[shorter]
-        is_open = ~(self.is_suspect[shorter] & self.is_suspect[longer])
-        hits = np.flatnonzero((shorter < longer) & in_reach & is_open)
-        if len(hits):
-            hits = hits[_runs_hold(self._bytes, *pairs[:, hits], self._width)]
-            self.is_suspect[shorter[hits]] = self.is_suspect[longer[hits]] = True
-
-
-def _slots(eight_from: Callable[[int], np.ndarray], width: int, bits: int) -> np.ndarray:
+        return rows * self._pitch + margins[rows] + places, int(width)
+
+    def _block(self, row: int, rows: int, first: int, end: int) -> np.ndarray:
+        """The eight bytes from each of some columns on, by column and then by row."""
+        offset = row * self._pitch + first
+        return np.ndarray((end - first, rows), "<u8", self._bytes, offset, (1, self._pitch)).copy()
+
+    def follow(self, hits: np.ndarray) -> None:
+        """Make suspects of both strings of each hit whose run holds.
+
+        That is so while every further edit gets through a further segment. ``reach`` has the
+        characters that so many edits get through on each diagonal.
+        """
+        rows, columns = np.divmod(hits, self._pitch)
+        places, lengths = columns - self._margins[rows], self._lengths[rows]
+        shift, longer_by = places[1] - places[0], lengths[1] - lengths[0]
+        holds = abs(shift) + abs(longer_by - shift) <= self._edits[rows[0]]
+        reach, goal = np.zeros((1, len(holds)), np.int64), _RUN_SEGMENTS * self._width
+        for edits in range(_RUN_SEGMENTS + 1):
+            is_open = holds & (self.credit[rows] >= 0).any(axis=0)
+            if not is_open.any():
+                break
+            rows, places, reach = (each.compress(is_open, axis=1) for each in (rows, places, reach))
+            np.subtract.at(self.credit, rows.ravel(), len(reach))
+            reach = self._slid(rows, places, reach, goal)
+            furthest = reach.max(axis=0)
+            self.credit[rows[:, furthest >= goal]] = -1
+            holds, wider = furthest >= edits * self._width, np.pad(reach + 1, [(2, 2), (0, 0)])
+            reach = np.maximum(wider[:-2] - 1, np.maximum(wider[1:-1], wider[2:]))
+
+    def _slid(
+        self, rows: np.ndarray, places: np.ndarray, reach: np.ndarray, goal: int
+    ) -> np.ndarray:
+        """Each ``reach`` moved on over equal characters, round the rings, as far as the goal."""
+        starts, lengths = rows * self._pitch + self._margins[rows], self._lengths[rows]
+        at = places[:, None] + reach
+        at[1] += np.arange(len(reach))[:, None] - len(reach) // 2
+        equal = self._equal_bytes(starts[:, None] + at % lengths[:, None])
+        diagonals, runs = np.nonzero(equal == 8)
+        at, slid = at[:, diagonals, runs], reach + equal
+        while len(runs):
+            at += 8
+            equal = self._equal_bytes(starts.take(runs, axis=1) + at % lengths.take(runs, axis=1))
+            slid[diagonals, runs] += equal
+            goes_on = np.flatnonzero((equal == 8) & (slid[diagonals, runs] < goal))
+            at, diagonals, runs = (each.take(goes_on, axis=-1) for each in (at, diagonals, runs))
+        return slid
+
+    def _equal_bytes(self, addresses: np.ndarray) -> np.ndarray:
+        """How many bytes, up to eight, are equal from each two addresses on."""
+        differing = np.bitwise_xor(*self._eight_at[addresses])
+        return np.bitwise_count(~differing & differing - 1) >> 3
+
+
+def _shifted(block: np.ndarray, columns: int, after: int) -> np.ndarray:
+    return block[after : after + columns].ravel()
+
+
+def _hashes(eight_from: Callable[[int], np.ndarray], width: int) -> np.ndarray:
     """Hash substrings of a width, whose eight bytes from an offset on a function reads."""
     if width > 8:
-        hashes = (eight_from(0) * GOLDEN + eight_from(width - 8)) * GOLDEN
-    else:
-        hashes = (eight_from(0) & (1 << 8 * width) - 1) * GOLDEN
-    return (hashes >> 64 - bits).view(np.int64)
+        return (eight_from(0) * GOLDEN + eight_from(width - 8)) * GOLDEN
+    return (eight_from(0) & (1 << 8 * width) - 1) * GOLDEN
 
 
-def _rings(strings: pa.Array, lengths: np.ndarray, pitch: int) -> np.ndarray:
+def _rings(strings: pa.Array, lengths: np.ndarray, margins: np.ndarray) -> np.ndarray:
     """A row for each string, continued from its start, with the last byte of each character.
 
     Characters that end in the same byte become equal, which can only bring strings closer.
     """
-    rings, at_once = np.zeros((len(strings), pitch), np.uint8), (1 << 20) // pitch + 1
-    for first in range(0, len(strings), at_once):
-        part, sizes = rings[first : first + at_once], lengths[first : first + at_once, None]
-        data = np.frombuffer(joined_bytes(strings.slice(first, at_once)) + b" ", np.uint8)
-        part[np.arange(pitch) < sizes] = data[:-1][data[1:] & 0xC0 != 0x80]
-        again = np.arange(_RING_CHARS)
-        np.put_along_axis(part, sizes + again, np.take_along_axis(part, again % sizes, 1), 1)
+    rings = np.zeros((len(strings), lengths[-1] + _RING_CHARS), np.uint8)
+    is_cut = np.diff(lengths, prepend=0) > 0
+    is_cut[:: SLICE_BYTES // rings.shape[1] + 1] = True
+    for first, end in pairwise([*np.flatnonzero(is_cut), len(strings)]):
+        data = np.frombuffer(joined_bytes(strings[first:end]) + b" ", np.uint8)
+        characters = data[:-1][data[1:] & 0xC0 != 0x80].reshape(end - first, -1)
+        part, length = rings[first:end, margins[first] :], lengths[first]
+        part[:, :length] = characters
+        part[:, length : length + _RING_CHARS] = characters[:, np.arange(_RING_CHARS) % length]
     return rings
 
 
@@ -170,25 +236,3 @@ def _within_one_edit(one: np.ndarray, other: np.ndarray, width: int) -> np.ndarr
     inserted = (one ^ other >> 8) & from_first
     replaced, deleted = differing & after_first, (one ^ other << 8) & after_first
     return (replaced == 0) | (inserted == 0) | (deleted == 0)
-
-
-def _runs_hold(data: np.ndarray, one: np.ndarray, other: np.ndarray, width: int) -> np.ndarray:
-    """Whether, from two addresses on, every further edit gets through a further segment.
-
-    ``reach`` has the characters that so many edits get through on each diagonal.
-    """
-    runs, most = sliding_window_view(data, _RUN_CHARS), _RUN_CHARS // width - 1
-    unequal = np.ones((2 * most + 1, len(one), 64), bool)
-    unequal[:, :, :_RUN_CHARS] = runs[other + np.arange(-most, most + 1)[:, None]] != runs[one]
-    mismatches = np.packbits(unequal, bitorder="little").view("<i8").reshape(-1, len(one))
-
-    reach, holds = np.full(mismatches.shape, -_RUN_CHARS), np.ones(len(one), bool)
-    reach[most] = 0
-    for edits in range(most + 1):
-        ahead = mismatches >> np.maximum(reach, 0)
-        reach += np.where(reach < 0, 0, np.bitwise_count(~ahead & ahead - 1))
-        holds &= reach.max(axis=0) >= edits * width
-        before, reach = reach, reach + 1
-        reach[1:] = np.maximum(reach[1:], before[:-1])
-        reach[:-1] = np.maximum(reach[:-1], before[1:] + 1)
-    return holds

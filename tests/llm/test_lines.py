@@ -7,7 +7,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from keelwatch.llm import edit_join, segment_search
+from keelwatch.llm import edit_distance as bands
+from keelwatch.llm import edit_join, segment_screen, segment_search
 from keelwatch.llm.edit_distance import within_bands, within_edits
 from keelwatch.llm.edit_join import Strings, Tolerance
 from keelwatch.llm.lines import dedup_lines, drop_repeated_lines
@@ -41,6 +42,17 @@ def test_the_banded_bit_parallel_distance_equals_the_full_table():
         assert [within_edits(one, other, k) for k in range(7)] == [distance <= k for k in range(7)]
 
 
+def test_a_band_is_carried_from_one_block_of_columns_to_the_next(monkeypatch):
+    monkeypatch.setattr(bands, "_CELLS_AT_ONCE", 50)
+    monkeypatch.setattr(bands, "FIRST_BAND", 2)
+    chance = random.Random(4)
+    for _ in range(300):
+        one = "".join(chance.choices("ab\0😀", k=chance.randrange(90)))
+        other = edited(chance, one, chance.randrange(30), "ab\0😀")
+        distance = edit_distance(one, other)
+        assert within_edits(one, other, distance) and not within_edits(one, other, distance - 1)
+
+
 def test_many_bands_side_by_side_equal_the_full_table():
     chance, pairs = random.Random(0), []
     for _ in range(600):
@@ -74,6 +86,43 @@ def test_the_screen_keeps_every_line_with_a_match_and_hardly_any_other(tolerance
     assert len(rows) <= len(linked) + 3
 
 
+def screened(lines: list[str]) -> set[str]:
+    """The lines that the screen keeps at the default tolerance."""
+    lines = sorted(lines, key=len)
+    lengths = np.array(list(map(len, lines)))
+    return {lines[row] for row in suspects(pa.array(lines), lengths, lengths // 10, len(lines))}
+
+
+@pytest.mark.parametrize("length", [30, 59, 250, 331, 1000])
+def test_the_screen_keeps_a_line_that_is_moved_as_far_as_its_edits_allow(length):
+    line, limit = random.Random(length).randbytes(length).hex()[:length], length // 10
+    for cut in range(limit // 2 + 1):
+        added = "#" * (limit - cut)
+        for copy in (added + line[: length - cut], line[cut:] + added):
+            for longest in (0, 1):
+                assert screened([line, copy, "-" * (length + limit + longest)]) >= {line, copy}
+
+
+def test_the_screen_passes_over_lines_that_share_only_a_phrase():
+    own = random.Random(5).randbytes
+    phrases = [own(30).hex() for _ in range(100)] * 2
+    assert not screened([own(150).hex() + phrase + own(150).hex() for phrase in phrases])
+
+
+def test_the_screen_hands_over_a_crowd_rather_than_follow_its_pairs(monkeypatch):
+    def counted(screen, rows, places, reach, goal):
+        steps.append(reach.size)
+        return slid(screen, rows, places, reach, goal)
+
+    own, steps, slid = random.Random(6).randbytes, [], segment_screen._Screen._slid
+    monkeypatch.setattr(segment_screen._Screen, "_slid", counted)
+    template = own(50).hex()
+    # Too few to make a slot common, so it is the bound on steps that has to end the search.
+    lines = [template + own(100).hex() for _ in range(30)]
+    assert screened(lines) == set(lines)
+    assert 0 < sum(steps) < 10 * sum(map(len, lines))
+
+
 @pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(2), Tolerance(4, 4), Tolerance(0)])
 def test_the_first_line_of_each_class_stays(spark, tolerance):
     chance = random.Random(tolerance.max_edits or 0)
