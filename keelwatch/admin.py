@@ -21,10 +21,16 @@ from keelwatch.sources.archive import PollArchive, archive_polls
 from keelwatch.sources.file_store import FileStore
 from keelwatch.sources.locations import open_sources, open_store
 from keelwatch.sources.tables import read_table
+from keelwatch.streaming.aggregates import CHANGE_WINDOWS, LATEST_STATE
+from keelwatch.streaming.bursts import BURSTS
+from keelwatch.streaming.severity import SEVERITY
 
 # It may hold a password, so it is never on a command line.
 _DSN_VARIABLE = "KEELWATCH_DB_DSN"
 
+# The tables whose rows are purged or replaced, and which therefore gather rows that nobody reads.
+_COMPACTABLE = {t.name: t for t in (state.LOG, SEVERITY, BURSTS, CHANGE_WINDOWS, LATEST_STATE)}
+
 
 def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:
     archive = PollArchive(spark, arguments.archive)
@@ -75,7 +81,8 @@ def _cycles(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
     store, partition_bytes = FileStore(spark, arguments.folder), arguments.partition_mb << 20
-    remaining = compaction.compact(store, state.LOG, arguments.limit, partition_bytes)
+    table = _COMPACTABLE[arguments.table]
+    remaining = compaction.compact(store, table, arguments.limit, partition_bytes)
     if remaining:
         print(f"{remaining} partitions remain to be compacted")
 
@@ -127,7 +134,8 @@ def _parser() -> argparse.ArgumentParser:
     reset = command("reset", _reset, "clear the snapshot, so that the next cycle reseeds it")
     cycles = command("cycles", _cycles, "print the latest cycles' records as JSON lines")
     cycles.add_argument("--last", type=int, default=20)
-    compact = command("compact", _compact, "rewrite the log without its purged rows")
+    compact = command("compact", _compact, "rewrite a table without its purged or replaced rows")
+    compact.add_argument("--table", choices=_COMPACTABLE, default=state.LOG.name)
     compact.add_argument("--limit", type=int, help="stop after this many partitions")
     compact.add_argument("--partition-mb", type=int, default=compaction.PARTITION_BYTES >> 20)
     history = command("history", _history, "fetch the logged changes of some shipments")

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from keelwatch.functions.sql import quoted
 from keelwatch.operators.sieve import Sieve
 from keelwatch.sources.file_store import FileStore, deletions_of, written_by
 from keelwatch.sources.partitions import (
@@ -89,7 +90,7 @@ def _rewrite(store: FileStore, table: Table, folders: Sequence[str], count: int)
         others = [folder for folder in change.folders[table.name] if folder not in folders]
         path, made = change.claim(table.name), change.folders[table.name]
         if count == 1:
-            rows.write.parquet(path)
+            rows.sortWithinPartitions(*quoted(table.keys)).write.parquet(path)
         else:
             write_partitions(rows, path, table.keys, count)
             made = [f"{made[0]}/{name}" for name in store.root.subfolders(made[0])]

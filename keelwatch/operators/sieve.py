@@ -6,6 +6,8 @@ bytes a key, whatever their width, and is tested while the other side is scanned
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import Literal
 
 import numpy as np
@@ -24,6 +26,9 @@ MAX_FILTER_BYTES = 32 << 20
 _BITS_PER_KEY = 5
 _KEYS_PER_WORD = 4
 
+MAX_PREFIXES = 48
+_LONGEST_PREFIX = 24
+
 
 class Sieve:
     """Picks from other tables the rows that have the ``keys`` of ``table``; null matches null.
@@ -78,6 +83,25 @@ def bloom_test(keys: DataFrame) -> Column:
     return in_range & (unset.bitwiseAND(mask) == 0)
 
 
+def prefix_test(keys: DataFrame, column: str, max_prefixes: int = MAX_PREFIXES) -> Column:
+    """A test that is true wherever an equally named text column holds one of these keys.
+
+    It lists the keys' longest prefixes of which there are at most ``max_prefixes``. Parquet applies
+    that itself, so of a table sorted by the column it reads only the pages around a few keys, and
+    for many keys skips old history if they rise with time. Null always passes.
+    """
+    name = quote(column)
+    # Bytes that are not UTF-8 would not survive as a literal; the empty prefix covers them.
+    readable = keys.selectExpr(f"if(is_valid_utf8({name}), {name}, left({name}, 0)) AS key")
+    readable = readable.where("key IS NOT NULL")
+    cut = readable.selectExpr("key", f"explode(sequence(0, {_LONGEST_PREFIX})) AS chars")
+    counts = cut.groupBy("chars").agg(F.expr("count(DISTINCT left(key, chars)) AS prefixes"))
+    chars = counts.where(f"prefixes <= {max_prefixes:d}").agg(F.max("chars")).first()[0] or 0
+    prefixes = readable.selectExpr(f"left(key, {chars})").distinct().collect()
+    key = F.col(name)
+    return reduce(or_, (key.startswith(prefix) for (prefix,) in prefixes), key.isNull())
+
+
 def _extent(keys: DataFrame) -> tuple[int, Column]:
     """The number of rows, and a test for the range of each integer column."""
     numbers = quoted(f.name for f in keys.schema if isinstance(f.dataType, IntegralType))

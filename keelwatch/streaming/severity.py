@@ -1,4 +1,10 @@
-"""Keep each shipment's severity current, and raise one alert when it turns high."""
+"""Keep each shipment's severity current, and raise one alert when it turns high.
+
+A batch looks up only its own shipments. The table is stored in the order of its codes, so that the
+scan can skip the others, and the keys that earlier batches have replaced are not read at all.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +14,10 @@ from pyspark.sql.types import ArrayType
 from keelwatch.functions.labels import HIGH_FROM, severity
 from keelwatch.functions.sql import exprs
 from keelwatch.operators.dedup import top_n_per_key
-from keelwatch.operators.sieve import Sieve
+from keelwatch.operators.sieve import Sieve, prefix_test
 from keelwatch.schemas import LONG, TEXT, TIME, schema_of
 from keelwatch.sources.file_store import FileStore, FileTransaction
+from keelwatch.sources.scratch import workspace
 from keelwatch.sources.store import Table
 from keelwatch.streaming.runner import start_updates
 
@@ -19,7 +26,7 @@ _SHOWN = schema_of(
 )
 
 # A late row can move high_since back, so each shipment also keeps its four earliest times.
-_SEVERITY = Table(
+SEVERITY = Table(
     "severity",
     schema_of(*_SHOWN, earliest=ArrayType(TIME), previous_count=LONG),
     keys=("process_code",),
@@ -28,16 +35,28 @@ ALERTS = Table("alerts", schema_of(process_code=TEXT, change_count=LONG, high_si
 
 
 def start_severity(changes: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Update the severity table and :data:`ALERTS` together as changes arrive."""
-    return start_updates(changes.select("process_code", "logged_at"), folder, _update, every)
+    """Update :data:`SEVERITY` and :data:`ALERTS` together as changes arrive."""
+    update = partial(_update, folder)
+    return start_updates(changes.select("process_code", "logged_at"), folder, update, every)
 
 
 def read_severity(store: FileStore) -> DataFrame:
     """The current row of every shipment."""
-    return store.read(_SEVERITY).select(*_SHOWN.names)
+    return store.read(SEVERITY).select(*_SHOWN.names)
+
+
+def _update(folder: str, batch: DataFrame, change: FileTransaction) -> None:
+    store, folders = FileStore(batch.sparkSession, folder), change.folders.get(SEVERITY.name)
+    with workspace(store.spark, "severity") as keep:
+        news, stored = _summarised(batch), store.scan(folders, SEVERITY.schema)
+        if folders:
+            news = keep(news)
+            stored = _latest_versions(stored, news.select("process_code"))
+        written = change.upsert(SEVERITY, _merged(news, stored))
+    change.append(ALERTS, written.where(f"previous_count < {HIGH_FROM} AND severity = 'high'"))
 
 
-def _update(batch: DataFrame, change: FileTransaction) -> None:
+def _summarised(batch: DataFrame) -> DataFrame:
     totals = batch.groupBy("process_code").agg(
         *exprs("count(*) AS new_rows", "max(logged_at) AS new_latest")
     )
@@ -45,12 +64,20 @@ def _update(batch: DataFrame, change: FileTransaction) -> None:
     first_times = first_rows.groupBy("process_code").agg(
         F.expr("collect_list(logged_at) AS new_earliest")
     )
-    # A left join alone would shuffle the whole stored table, however small the batch is.
-    stored = Sieve(totals.select("process_code")).candidates(change.read(_SEVERITY))
+    return totals.join(first_times, "process_code")
+
+
+def _latest_versions(versions: DataFrame, codes: DataFrame) -> DataFrame:
+    """The current rows of some codes. Every version of a row has a higher count than the last."""
+    wanted = Sieve(codes).candidates(versions.where(prefix_test(codes, "process_code")))
+    latest = F.expr("max(struct(change_count, last_logged_at, earliest)) AS latest")
+    return wanted.groupBy("process_code").agg(latest).select("process_code", "latest.*")
+
+
+def _merged(news: DataFrame, stored: DataFrame) -> DataFrame:
     all_times = "sort_array(concat(coalesce(earliest, array()), new_earliest))"
-    merged = (
-        totals.join(first_times, "process_code")
-        .join(stored, "process_code", "left")
+    return (
+        news.join(stored, "process_code", "left")
         .selectExpr(
             "process_code",
             "coalesce(change_count, 0) AS previous_count",
@@ -63,6 +90,5 @@ def _update(batch: DataFrame, change: FileTransaction) -> None:
             f"{severity('change_count')} AS severity",
             f"try_element_at(earliest, {HIGH_FROM}) AS high_since",
         )
+        .sortWithinPartitions("process_code")
     )
-    written = change.upsert(_SEVERITY, merged)
-    change.append(ALERTS, written.where(f"previous_count < {HIGH_FROM} AND severity = 'high'"))

@@ -47,3 +47,29 @@ def test_the_range_of_the_keys_reaches_the_scan(large):
 def test_keys_that_will_be_broadcast_need_no_filter(spark):
     plan = plan_of(Sieve(spark.range(10)).candidates(spark.range(100)))
     assert "BroadcastHashJoin" in plan and "xxhash64" not in plan
+
+
+@pytest.mark.parametrize("max_prefixes", [1, 3, 48])
+@pytest.mark.parametrize(
+    "keys",
+    [[], [None], ["EM1", "EM12", "em1", "É😀", "%_\\'", "E" * 9000, None], ["", "EM1"]],
+    ids=["none", "null", "odd", "empty"],
+)
+def test_prefixes_let_every_key_through(spark, keys, max_prefixes):
+    wanted = spark.createDataFrame(zip(keys), "`a key` string")
+    assert wanted.where(sieve.prefix_test(wanted, "a key", max_prefixes)).count() == len(keys)
+
+
+def test_prefixes_let_through_a_key_that_is_not_text(spark):
+    wanted = spark.sql("SELECT CAST(key AS string) AS key FROM VALUES (X'45FF'), (X'46') AS t(key)")
+    assert wanted.where(sieve.prefix_test(wanted, "key")).count() == 2
+
+
+def test_prefixes_spare_the_scan_of_older_codes(large, tmp_path):
+    codes = large.range(400_000, numPartitions=1).selectExpr("id", "printf('EM%07d', id) AS code")
+    codes.write.parquet(str(tmp_path / "codes"))
+    test = sieve.prefix_test(codes.where("id >= 390000 AND id % 10 = 0 OR id = 7"), "code")
+    found = large.read.parquet(str(tmp_path / "codes")).where(test)
+    assert len(found.collect()) == 11_000
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 60_000

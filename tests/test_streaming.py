@@ -6,6 +6,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from keelwatch import admin
 from keelwatch.jobs import replay, state
 from keelwatch.queries import streams
 from keelwatch.queries.definitions import definition
@@ -13,7 +14,7 @@ from keelwatch.schemas import MOVEMENTS, SOURCE_SCHEMAS
 from keelwatch.sources.dated_table import DatedTable
 from keelwatch.sources.file_store import FileStore
 from keelwatch.sources.tables import stream_table
-from keelwatch.streaming import bursts, landing, monitor, severity
+from keelwatch.streaming import aggregates, bursts, landing, monitor, severity
 from tests.awkward_tables import awkward_tables
 from tests.helpers import (
     assert_same_table,
@@ -121,6 +122,38 @@ def test_a_shipment_alerts_once_although_late_rows_move_its_date(spark, data, wo
     assert bag(current) == bag(expected)
 
 
+def test_a_severity_batch_reads_only_its_codes_and_no_replaced_keys(spark, data, work):
+    for codes in (["EM1", "EM2", "EM3"], ["EM1", "EM2"], ["EM2"]):
+        land(data, "change_log", [entry(code) for code in codes])
+        with written_plans() as plans:
+            current = streams.stream_severity(spark, str(data), work)
+    (update,) = (plan for plan in plans if "StringStartsWith(process_code,EM2)" in plan)
+    assert "_deleted_by" not in update
+    assert bag(current, "process_code", "change_count") == bag([("EM1", 2), ("EM2", 3), ("EM3", 1)])
+
+
+@pytest.mark.parametrize(
+    "query, table",
+    [
+        (streams.stream_severity, severity.SEVERITY),
+        (streams.stream_change_bursts, bursts.BURSTS),
+        (streams.stream_change_windows, aggregates.CHANGE_WINDOWS),
+        (streams.stream_latest_state, aggregates.LATEST_STATE),
+    ],
+)
+def test_a_stream_resumes_after_its_table_is_compacted(spark, data, work, query, table):
+    tables, store = awkward_tables(seed=3), FileStore(spark, work)
+    for part in range(3):
+        for name in STREAMED_TABLES:
+            land(data, name, tables[name][part::3])
+        result = query(spark, str(data), work)
+        if part == 1:
+            admin.main(["compact", "--folder", work, "--table", table.name])
+            on_disk = store.scan(store.latest().folders[table.name], table.schema)
+            assert on_disk.count() == result.count()
+    assert_same_table(result, run_sql(data, definition(query.__name__)))
+
+
 def test_a_running_monitor_waits_until_a_poll_is_complete(spark, data, work):
     store, movements = FileStore(spark, work), frame(spark, MOVEMENTS)
     first_rows = [shipment("EM1", 1), shipment("EM2", 1), shipment("EM1", 2), shipment("EM1", 3)]
