@@ -18,7 +18,6 @@ from keelwatch.operators.frames import empty_frame
 from keelwatch.operators.history import cycle_ids, sightings
 from keelwatch.operators.ranking import area_under_roc
 from keelwatch.schemas import DOUBLE, FLAG, TEXT, schema_of
-from keelwatch.session import run_together
 from keelwatch.sources.scratch import materialize, write_table
 
 HORIZON_POLLS = 4
@@ -59,13 +58,14 @@ def examples(polls: DataFrame, log: DataFrame, horizon: int = HORIZON_POLLS) ->
     )
 
 
-def train(labelled: DataFrame) -> PipelineModel:
-    """Fit the model to :func:`examples`.
+def train(labelled: DataFrame, model_dir: str) -> PipelineModel:
+    """Fit the model to :func:`examples`, store it in ``model_dir`` and return it as stored.
 
     Equal examples are merged into one with a weight, so the optimiser's passes stay small. One
     featureless example of each outcome keeps the fit defined when history lacks either.
     """
-    neutral = labelled.sparkSession.sql("SELECT explode(array(true, false)) AS changed")
+    spark = labelled.sparkSession
+    neutral = spark.sql("SELECT explode(array(true, false)) AS changed")
     weighted = (
         labelled.unionByName(neutral, allowMissingColumns=True)
         .groupBy(*_FEATURES, F.expr("CAST(changed AS DOUBLE) AS label"))
@@ -76,7 +76,9 @@ def train(labelled: DataFrame) -> PipelineModel:
         weightCol="weight", regParam=0.001, standardization=False, maxIter=20
     )
     fitted = regression.fit(hasher.transform(materialize(weighted, "examples")))
-    return PipelineModel([hasher, fitted])
+    PipelineModel([hasher, fitted]).write().session(spark).save(f"{model_dir}/model")
+    # A freshly fitted model holds the session in its summary, and so may fail to reach the tasks.
+    return load_model(model_dir)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -86,7 +88,7 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def load_model(model_dir: str) -> PipelineModel:
-    """Load the model that :func:`backtest` stored."""
+    """Load the model that :func:`train` stored."""
     return PipelineModel.load(f"{model_dir}/model")
 
 
@@ -102,18 +104,14 @@ def backtest(
     labelled = materialize(examples(polls, log, horizon).where(f"cycle_id <= {cut}"), "labelled")
 
     if len(newest) > 2 * horizon:
-        model = train(labelled.where(f"cycle_id <= {newest[-1]}"))
+        model = train(labelled.where(f"cycle_id <= {newest[-1]}"), model_dir)
     else:
         # No poll has its whole horizon before the cut, so shorter ones have to do.
         known = examples(polls.where(f"cycle_id <= {cut}"), log, horizon)
-        model = train(known.where(f"cycle_id < {cut}"))
+        model = train(known.where(f"cycle_id < {cut}"), model_dir)
 
     scored = score(model, labelled.where(f"cycle_id = {cut}")).select(*_RESULT.names)
     held_out = write_table(scored, f"{model_dir}/held_out")
-    area, _ = run_together(
-        spark,
-        lambda: area_under_roc(held_out, "risk", "changed"),
-        lambda: model.write().session(spark).save(f"{model_dir}/model"),
-    )
+    area = area_under_roc(held_out, "risk", "changed")
     record_quality(spark, model_dir, {"cut_cycle": cut, "area_under_roc": area})
     return held_out

@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from keelwatch.models import departure_delay, reason_suggestion, roll_risk
@@ -16,6 +17,12 @@ from keelwatch.sources.tables import read_table, read_tables
 from tests.helpers import bag, entry, frame, land, run_sql, shipment
 
 
+@pytest.fixture(scope="module", autouse=True)
+def session_that_has_observed(spark):
+    """A formatted export observes its rows, after which the session cannot travel with a model."""
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+
+
 @pytest.fixture
 def tables(samples):
     return str(samples / "sf0.01")
