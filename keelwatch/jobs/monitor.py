@@ -7,7 +7,7 @@ a cycle that stops halfway is never seen and a finished one is never repeated.
 
 import logging
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
 from enum import StrEnum
 from functools import partial
@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from keelwatch.functions.times import time_literal
 from keelwatch.jobs.snapshots import Snapshot, align_changes, replace_snapshot, stored_snapshot
 from keelwatch.jobs.state import LOG, SNAPSHOT, CycleRecord, finished_cycles, record_cycles
-from keelwatch.operators.history import align_history, calendar_of, polls_between
+from keelwatch.operators.history import calendar_of, polls_between
 from keelwatch.plans.findings import (
-    COLUMNS_FOR_LOGGING,
+    align_for_logging,
     change_documents,
     findings,
     last_removals,
@@ -32,6 +32,7 @@ from keelwatch.plans.gates import GatePolicy
 from keelwatch.schemas import POLL, SHIPMENT
 from keelwatch.session import run_together
 from keelwatch.sources.exports import publish
+from keelwatch.sources.scratch import workspace
 from keelwatch.sources.store import Store, Transaction
 
 logger = logging.getLogger(__name__)
@@ -120,8 +121,8 @@ def run_next_polls(
 ) -> list[CycleRecord]:
     """Run the cycles of the next ``limit`` archived polls after the last finished one.
 
-    The state ends up as if each poll had had a run of its own. But the polls are compared in a
-    single pass and committed together, and only the last of them is written as the snapshot.
+    The state ends up as if each poll had had a run of its own. But the polls are compared and
+    committed together, and only the last of them is written as the snapshot.
     """
     with store.transaction() as change:
         last = _last_with_rows(store)
@@ -180,7 +181,7 @@ def _run_batch(
 ) -> list[CycleRecord]:
     """Compare consecutive polls with each other, and the first with the stored snapshot.
 
-    A single poll, as a stream that keeps up brings them, is compared by its digests.
+    A single poll, as a stream that keeps up brings them, is matched with the stored digests.
     """
     spark, ids = backlog.sparkSession, list(poll_times)
     polls = polls_between(backlog, None, ids[-1]).select(*POLL.names)
@@ -188,16 +189,16 @@ def _run_batch(
     if has_snapshot := not previous.isEmpty():
         ids = [ids[0] - 1, *ids]
 
-    if has_snapshot and len(poll_times) == 1:
-        aligned = _changes(stored_snapshot(store), replace_snapshot(change, polls), ids[-1])
-        writes = []
-    else:
-        history = polls.union(previous.withColumn("cycle_id", F.lit(ids[0])))
-        calendar = calendar_of(spark, ids)
-        aligned = align_history(history, ["process_code"], COLUMNS_FOR_LOGGING, calendar)
-        aligned = aligned.where("previous_cycle IS NOT NULL")
-        writes = [partial(change.replace, SNAPSHOT, polls.where(f"cycle_id = {ids[-1]}"))]
-    with _noteworthy(aligned, policy) as found:
+    with ExitStack() as held:
+        if has_snapshot and len(poll_times) == 1:
+            aligned = _changes(stored_snapshot(store), replace_snapshot(change, polls), ids[-1])
+            writes = []
+        else:
+            history = polls.union(previous.withColumn("cycle_id", F.lit(ids[0])))
+            keep = held.enter_context(workspace(spark, "polls"))
+            aligned = align_for_logging(history, calendar_of(spark, ids), keep)
+            writes = [partial(change.replace, SNAPSHOT, polls.where(f"cycle_id = {ids[-1]}"))]
+        found = held.enter_context(_noteworthy(aligned, policy))
         update = partial(_update_log, change, found, movements, policy)
         counts, *_ = run_together(spark, update, *writes)
 

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.jobs.state import LOG, SNAPSHOT, finished_cycles, last_cycle
-from keelwatch.operators.history import align_history, calendar_of, polls_between
+from keelwatch.operators.history import calendar_of, polls_between
 from keelwatch.operators.sieve import Sieve
 from keelwatch.plans.findings import (
-    COLUMNS_FOR_LOGGING,
+    align_for_logging,
     findings,
     last_removals,
     log_entries,
@@ -164,8 +164,7 @@ def _replay(
     """Make ``log`` what the polls ``ids`` call for, and note the late ``cycles`` as replayed."""
     with store.transaction() as change, workspace(store.spark, "replay") as keep:
         polls, calendar = polls_between(polls, ids[0] - 1, ids[-1]), calendar_of(store.spark, ids)
-        aligned = align_history(polls, ["process_code"], COLUMNS_FOR_LOGGING, calendar)
-        found = findings(aligned.where("previous_cycle IS NOT NULL"), policy)
+        found = findings(align_for_logging(polls, calendar, keep), policy)
         found = keep(found.where("change_type IN ('changed', 'removed')").drop("old"))
 
         number = change.notes["replays"] = replay_count(change.notes) + 1

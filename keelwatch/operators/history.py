@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from keelwatch.functions.sql import quoted, struct_of
 from keelwatch.operators.dedup import greatest_per_key
-from keelwatch.operators.diff import compare, unpivot_changes
+from keelwatch.operators.diff import ON_BOTH_SIDES, compare, unpivot_changes
+from keelwatch.operators.digests import DIGEST, key_digests
 from keelwatch.operators.frames import small_frame
 from keelwatch.operators.joins import MAX_BROADCAST_ROWS
 from keelwatch.operators.running import with_running
+from keelwatch.operators.sieve import Sieve
 from keelwatch.schemas import LONG, schema_of
+from keelwatch.sources.scratch import Keep
 
 _CALENDAR = schema_of(cycle_id=LONG, position=LONG, previous_cycle=LONG, next_cycle=LONG)
 
@@ -92,7 +95,11 @@ def sightings(
         rows = greatest.selectExpr("cycle_id", *quoted(keys), f"{struct_of(columns)} AS new")
     else:
         rows = polls.select("cycle_id", *quoted(keys)).distinct().selectExpr("*", "true AS new")
-    dated = rows.join(poll_calendar(polls) if calendar is None else calendar, "cycle_id")
+    return _with_neighbours(rows, keys, poll_calendar(polls) if calendar is None else calendar)
+
+
+def _with_neighbours(rows: DataFrame, keys: Sequence[str], calendar: DataFrame) -> DataFrame:
+    dated = rows.join(calendar, "cycle_id")
     in_order = f"OVER (PARTITION BY {', '.join(quoted(keys))} ORDER BY cycle_id)"
     return dated.selectExpr(
         "*",
@@ -116,16 +123,48 @@ def align_history(
 
     The lowest cycle has a null ``previous_cycle``, and all its keys look added.
     """
-    return (
-        sightings(polls, keys, columns, calendar)
-        .selectExpr("*", "explode(IF(leaves, array(false, true), array(false))) AS _gone")
-        .selectExpr(
-            *quoted(keys),
-            "IF(_gone, next_cycle, cycle_id) AS cycle_id",
-            "IF(_gone, cycle_id, previous_cycle) AS previous_cycle",
-            "IF(_gone, new, old) AS old",
-            "IF(_gone, NULL, new) AS new",
-        )
+    return _with_departures(sightings(polls, keys, columns, calendar), keys)
+
+
+def align_unsettled_history(
+    polls: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    compared: Sequence[str],
+    calendar: DataFrame,
+    keep: Keep,
+) -> DataFrame:
+    """The rows of :func:`align_history` after the lowest cycle, less most unchanged ones.
+
+    The polls are first aligned by a digest of the ``compared`` columns, and then read again for
+    the keys and cycles that it leaves open. So only those rows are shuffled at full width. A key
+    that is added or removed is not fetched: its one struct holds only nulls.
+    """
+    sighted = [*keys, "cycle_id"]
+    digests = key_digests(polls, sighted, compared).withColumn("new", F.struct(DIGEST))
+    aligned = _with_departures(_with_neighbours(digests, keys, calendar), keys)
+    is_open = f"previous_cycle IS NOT NULL AND (old.{DIGEST} = new.{DIGEST}) IS NOT TRUE"
+    presence = {side: F.when(F.col(side).isNotNull(), True) for side in ("old", "new")}
+    unsettled = keep(aligned.where(is_open).withColumns(presence))
+
+    both_cycles = "explode(array(previous_cycle, cycle_id)) AS cycle_id"
+    wanted = keep(unsettled.where(ON_BOTH_SIDES).selectExpr(*quoted(keys), both_cycles))
+    fetched = align_history(Sieve(wanted).candidates(polls), keys, columns, calendar)
+    fields = fetched.schema["new"].dataType
+    nulls = F.struct(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields))
+    blanks = {side: F.when(F.col(side), nulls) for side in presence}
+    one_sided = unsettled.where(f"NOT {ON_BOTH_SIDES}").withColumns(blanks)
+    return fetched.where(ON_BOTH_SIDES).unionByName(one_sided)
+
+
+def _with_departures(seen: DataFrame, keys: Sequence[str]) -> DataFrame:
+    doubled = seen.selectExpr("*", "explode(IF(leaves, array(false, true), array(false))) AS _gone")
+    return doubled.selectExpr(
+        *quoted(keys),
+        "IF(_gone, next_cycle, cycle_id) AS cycle_id",
+        "IF(_gone, cycle_id, previous_cycle) AS previous_cycle",
+        "IF(_gone, new, old) AS old",
+        "IF(_gone, NULL, new) AS new",
     )
 
 

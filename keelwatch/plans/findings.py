@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from keelwatch.functions.sql import exprs
 from keelwatch.operators.diff import compare, with_document
-from keelwatch.operators.history import align_history
+from keelwatch.operators.history import align_history, align_unsettled_history
 from keelwatch.operators.joins import join_on
 from keelwatch.plans.gates import GatePolicy, apply_confirmation_gate, apply_reason_gate
 from keelwatch.schemas import CHANGE_LOG, TRACKED_FIELDS
+from keelwatch.sources.scratch import Keep
 
 # The descriptive columns that a log entry copies from the shipment after its change.
 CONTEXT_COLUMNS = (
@@ -30,6 +31,12 @@ COLUMNS_FOR_LOGGING = ("polled_at", *TRACKED_FIELDS, *CONTEXT_COLUMNS)
 CHANGE_TYPES = ("added", "removed", "changed", "suppressed", "unchanged")
 
 
+def align_for_logging(polls: DataFrame, calendar: DataFrame, keep: Keep) -> DataFrame:
+    """The shipments that each poll adds, removes or may change, the last with their context."""
+    keys = ["process_code"]
+    return align_unsettled_history(polls, keys, COLUMNS_FOR_LOGGING, TRACKED_FIELDS, calendar, keep)
+
+
 def findings(aligned: DataFrame, policy: GatePolicy) -> DataFrame:
     """Compare the tracked fields of aligned shipments and apply the reason gate."""
     return apply_reason_gate(compare(aligned, TRACKED_FIELDS), policy)

@@ -11,16 +11,21 @@ from keelwatch.jobs.replay import LatePoll, late_polls
 from keelwatch.queries.definitions import definition
 from keelwatch.schemas import MOVEMENTS, POLL, SOURCE_SCHEMAS
 from keelwatch.sources.archive import PollArchive
+from keelwatch.sources.file_store import FileStore
 from keelwatch.streaming import monitor
 from tests.helpers import (
+    START,
     assert_same_table,
     bag,
     entry,
     failing_commit,
     frame,
     land,
+    rows_shuffled,
     run_sql,
     shipment,
+    shuffles_of,
+    written_plans,
 )
 from tests.test_monitor import LATER, random_polls, start
 
@@ -142,3 +147,33 @@ def test_the_commands_replay_only_what_follows_an_import(store, tmp_path, capsys
     assert replayed == [3]
     assert [LatePoll(**each) for each in late] == [LatePoll(1, 2, 0), LatePoll(3, 1, 1, True)]
     assert bag(store.read(state.LOG), "process_code") == bag(["stays", "stays"])
+
+
+def test_unchanged_shipments_are_not_shuffled_at_full_width(large, tmp_path):
+    steady = {f"EM{number}": "aaaaa" for number in range(300)}
+    rows = courses(**steady, split="aabcc", purged="ab-bb")
+    feed = Feed(FileStore(large, str(tmp_path / "state")), tmp_path / "data", rows)
+    with written_plans(shuffles_of) as plans:
+        feed.deliver(feed.polls(1, 2, 4, 5))
+        feed.deliver(feed.polls(3))
+        assert feed.replay() == [3]
+    # A key's greatest row travels as ``max`` alone, and its digests as ``min`` and ``max``.
+    picking = [each for shuffles in plans for each in shuffles if "min" not in each[0]]
+    assert 0 < rows_shuffled(picking, "max") < 60
+    logged = bag(feed.store.read(state.LOG), "process_code", "cycle_id", "new_value")
+    assert logged == bag([("split", 3, "b"), ("split", 4, "c")])
+
+
+def test_a_replay_sees_another_of_the_same_repeated_rows_become_the_greatest(store, tmp_path):
+    rows = [
+        shipment(code, cycle_id, vessel=vessel, polled_at=LATER if vessel == greatest else START)
+        for code in ("EM1", None)
+        for cycle_id, greatest in enumerate("aba", start=1)
+        for vessel in "ab"
+    ]
+    feed = Feed(store, tmp_path / "data", rows)
+    feed.deliver(feed.polls(1, 3))
+    feed.deliver(feed.polls(2))
+    assert feed.replay() == [2]
+    expected = [(code, *change) for code in ("EM1", None) for change in [(2, "b"), (3, "a")]]
+    assert bag(store.read(state.LOG), "process_code", "cycle_id", "new_value") == bag(expected)
