@@ -40,7 +40,7 @@ def sailing_overflow_rank(polls: DataFrame, damping: float = 0.85) -> DataFrame:
         .groupBy("node")
         .agg(*exprs("sum(entering) AS moves_in", "sum(leaving) AS moves_out"))
     )
-    scored = moves.join(page_rank(links, damping), "node")
+    scored = moves.join(page_rank(links, damping).hint("merge"), "node")
     return scored.select("node.*", "moves_in", "moves_out", "score")
 
 

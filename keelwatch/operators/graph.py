@@ -123,11 +123,13 @@ def page_rank(
 
     Each step shrinks the summed error by ``damping`` or more, wherever it starts. So the last
     change bounds all that is still to come, and the steps end once that is within ``tolerance``.
+
+    Every table here grows with the graph, so none is broadcast, however well its files compress.
     """
     with workspace(edges.sparkSession, "ranks") as keep:
         # Nodes are numbered so that the many shuffles move numbers, whatever the nodes are.
         nodes = edges.selectExpr("explode(array(src, dst)) AS node").distinct()
-        nodes = keep(nodes.selectExpr("node", "monotonically_increasing_id() AS id"))
+        nodes = keep(nodes.selectExpr("node", "monotonically_increasing_id() AS id")).hint("merge")
         with _in_lanes(_rank_links(edges, nodes, damping), links_per_lane, keep) as links:
             scores = _settle_scores(links, damping**_STEPS_PER_WRITE, tolerance, keep)
         return materialize(nodes.join(scores, "id").drop("id"), "ranks")
@@ -148,15 +150,17 @@ def _settle_scores(links: DataFrame, decay: float, tolerance: float, keep: Keep)
         for _ in range(_STEPS_PER_WRITE):
             stepped = _pass_scores(stepped, links)
         before = state.selectExpr("dst", "start", "score AS last_score", "change AS last_change")
-        state = keep(stepped.join(before, "dst").withColumn("change", F.expr("score - start")))
-        sums = state.where(f"dst != {_RESTART}").selectExpr(
+        stepped = stepped.join(before.hint("merge"), "dst")
+        state = keep(stepped.withColumn("change", F.expr("score - start")))
+        ranked = state.where(f"dst != {_RESTART}")
+        sums = ranked.selectExpr(
             "sum(score) AS total",
             "sum(abs(change)) AS moved",
             "try_divide(sum(change * (change - last_change)), sum(pow(change - last_change, 2))) w",
         )
         total, change, weight = sums.fillna(0).first()
         if change * decay / (1 - decay) <= tolerance * total:
-            return state.select(F.col("dst").alias("id"), (F.col("score") / total).alias("score"))
+            return ranked.select(F.col("dst").alias("id"), (F.col("score") / total).alias("score"))
         last_change, blending = change, blending and change <= math.sqrt(decay) * last_change
         blend = F.col("score") + (weight if blending else 0) * F.expr("last_score - score")
         state = state.withColumn("start", blend)
@@ -165,7 +169,7 @@ def _settle_scores(links: DataFrame, decay: float, tolerance: float, keep: Keep)
 def _rank_links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     """The ``share`` of its score that each numbered node passes to another in one step."""
     outgoing = edges.groupBy("src").agg(F.expr("sum(weight) AS outgoing"))
-    sources = outgoing.join(nodes.toDF("src", "src_id"), "src")
+    sources = outgoing.join(nodes.toDF("src", "src_id"), "src").hint("merge")
     numbered = join_on(join_on(edges, sources, ["src"]), nodes.toDF("dst", "dst_id"), ["dst"])
     followed = numbered.selectExpr("src_id", "dst_id", f"{float(damping)}D * weight / outgoing")
     everyone = nodes.select("id").union(edges.sparkSession.sql(f"SELECT {_RESTART}"))
@@ -180,6 +184,7 @@ def _in_lanes(links: DataFrame, links_per_lane: int, keep: Keep) -> Iterator[Dat
     """
     links = keep(links)
     lanes = links.groupBy("src").agg(F.expr(f"ceil(count(*) / {links_per_lane}) AS lanes"))
+    lanes = lanes.hint("merge")
     dealt = join_on(links, lanes, ["src"]).withColumn("lane", F.expr("pmod(hash(dst), lanes)"))
     dealt = join_on(dealt.drop("lanes"), lanes.toDF("dst", "lanes"), ["dst"], "left")
     tasks = links.count() // (_LANES_PER_TASK * links_per_lane) + 2

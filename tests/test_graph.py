@@ -8,7 +8,7 @@ import pytest
 
 from keelwatch.operators import graph
 from keelwatch.queries.operations import sailing_overflow_rank
-from tests.helpers import bag, frame, land, shipment, written_plans
+from tests.helpers import bag, frame, land, plan_of, shipment, written_plans
 
 EDGES = "src long, dst long"
 
@@ -99,6 +99,16 @@ def test_page_rank_skips_ahead_where_scores_circle_in_a_trap(spark):
     assert sum("InMemoryTableScan" in plan for plan in plans) <= 5
 
 
+def test_page_rank_sends_no_table_through_the_driver(spark, tmp_path):
+    polls = [shipment("EM1", cycle_id, voyage=str(cycle_id)) for cycle_id in range(3)]
+    land(tmp_path, "shipment_snapshots", polls)
+    with written_plans() as plans:
+        ranked = sailing_overflow_rank(spark, str(tmp_path))
+    # The first plan finds the links, with a broadcast calendar of the polls.
+    assert len(plans) > 4
+    assert not any("BroadcastExchange" in plan for plan in [*plans[1:], plan_of(ranked)])
+
+
 def test_page_rank_of_no_edges_is_empty(spark):
     assert graph.page_rank(frame(spark, f"{EDGES}, weight long")).isEmpty()
 
