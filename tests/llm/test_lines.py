@@ -13,7 +13,7 @@ from keelwatch.llm.edit_distance import within_bands, within_edits
 from keelwatch.llm.edit_join import Strings, Tolerance
 from keelwatch.llm.lines import dedup_lines, drop_repeated_lines
 from keelwatch.llm.segment_screen import suspects
-from tests.helpers import bag
+from tests.helpers import bag, plan_of
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, least_connected, prose, record_seats
 
 
@@ -241,5 +241,12 @@ def test_odd_rows(spark):
     assert bag(found, "doc_id", "text", "n_chars") == bag(sized)
 
 
+def test_the_remaining_text_is_built_only_once_to_tell_whether_it_is_blank(spark):
+    docs = documents(spark, [(1, "a line"), (2, " \t\na line\n\x0b\x0c\r"), (3, "a line\n\xa0")])
+    kept = drop_repeated_lines(docs)
+    assert plan_of(kept).count("array_join") == 2
+    assert bag(kept, "doc_id", "text") == bag([(1, "a line"), (3, "\xa0")])
+
+
 def test_an_empty_table(spark):
     assert dedup_lines(documents(spark)).isEmpty()
