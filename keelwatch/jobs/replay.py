@@ -9,7 +9,7 @@ A stray row may undo a purge, so its code alone is followed through the whole ar
 """
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -66,19 +66,28 @@ def replay_count(notes: Notes) -> int:
     return notes.get("replays", 0)
 
 
-def keep_late_rows(change: Transaction, rows: DataFrame, passed_over: Sequence[int] = ()) -> None:
-    """Store rows for a replay, and note the polls that are ``passed_over``, with rows or not.
+def keep_late_rows(
+    change: Transaction, rows: DataFrame, counts: Mapping[int, int], passed_over: bool = False
+) -> None:
+    """Store rows for a replay. ``counts`` has their number by poll, which may be none so far."""
+    kept = change.append(LATE_ROWS, rows) if any(counts.values()) else rows
+    note_late_rows(change, kept, counts, passed_over)
+
+
+def note_late_rows(
+    change: Transaction, kept: DataFrame, counts: Mapping[int, int], passed_over: bool = False
+) -> None:
+    """Report rows that were added to :data:`LATE_ROWS`, and whether their polls are passed over.
 
     Strays of the latest finished poll also join the snapshot, so that the next cycle sees them.
     """
-    kept, last = change.append(LATE_ROWS, rows), last_cycle(change.notes)
-    counts = dict.fromkeys(passed_over, 0) | dict(kept.groupBy("cycle_id").count().collect())
+    last = last_cycle(change.notes)
     if last and last.cycle_id in counts:
         change.append(SNAPSHOT, kept.where(f"cycle_id = {last.cycle_id}"))
     polls = {poll.cycle_id: poll for poll in late_polls(change.notes)}
     for cycle_id, count in counts.items():
         logger.warning("Cycle %d is late; %d more of its rows await a replay", cycle_id, count)
-        poll = polls.get(cycle_id, LatePoll(cycle_id, was_passed_over=cycle_id in passed_over))
+        poll = polls.get(cycle_id, LatePoll(cycle_id, was_passed_over=passed_over))
         polls[cycle_id] = replace(poll, kept_rows=poll.kept_rows + count)
     _note(change.notes, polls.values())
 

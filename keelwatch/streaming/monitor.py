@@ -9,17 +9,26 @@ that poll and the cycles from there on run again. Rows that come too late for th
 stream, and nor need a poll that is held up: they are kept for :mod:`keelwatch.jobs.replay`.
 """
 
+import json
 import logging
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keelwatch.jobs.monitor import catch_up
-from keelwatch.jobs.replay import keep_late_rows, late_polls, replay_count, replay_late_polls
+from keelwatch.jobs.replay import (
+    LATE_ROWS,
+    keep_late_rows,
+    late_polls,
+    note_late_rows,
+    replay_count,
+    replay_late_polls,
+)
 from keelwatch.jobs.state import LOG, SNAPSHOT, last_cycle
-from keelwatch.operators.history import cycle_ids, polls_between
+from keelwatch.operators.history import polls_between
 from keelwatch.plans.gates import GatePolicy
 from keelwatch.schemas import POLL
 from keelwatch.sources.archive import PollArchive
@@ -34,7 +43,8 @@ INBOX = Table("inbox", POLL)
 # How many batches back the state can go. The folders that this takes never count as unused.
 REWIND_BATCHES = 12
 _HELD = "held_for_rewind"
-_IS_COMPLETE = "(coalesce(row_count, 0) >= expected) IS TRUE"
+# Lists the polls of the inbox folder that it lies in, so that a batch is counted only once.
+_TALLY = "_polls.json"
 
 
 def count_polls(polls: DataFrame) -> DataFrame:
@@ -94,34 +104,65 @@ def run_complete_polls(
     notes = store.notes()
     if all(_is_finished(cycle_id, notes) for cycle_id in notes.get("inbox", {}).values()):
         return
-    waiting, last = store.read(INBOX), last_cycle(notes)
-    expected = announced.groupBy("cycle_id").agg(F.expr("max(row_count) AS expected"))
-    progress = expected.join(count_polls(waiting), "cycle_id", "full")
-    unfinished = polls_between(progress, last.cycle_id if last else None, None)
-    unfinished = unfinished.selectExpr("cycle_id", f"{_IS_COMPLETE} AS is_complete")
+    arrived, last = _arrived_rows(store), last_cycle(notes)
+    announced = polls_between(announced, last.cycle_id if last else None, None)
+    expected = dict(announced.groupBy("cycle_id").agg(F.max("row_count")).collect())
+    known = (arrived.keys() | expected.keys()) - {None, *_set_aside(notes)}
+    is_complete = {
+        cycle_id: expected.get(cycle_id) is not None and arrived[cycle_id] >= expected[cycle_id]
+        for cycle_id in sorted(known)
+        if not _is_finished(cycle_id, notes)
+    }
     if patience is not None:
-        _pass_over(store, unfinished.where(~_is_set_aside(notes)), patience)
+        _pass_over(store, is_complete, arrived, patience)
 
-    is_due = ~_is_set_aside(store.notes())
-    short = unfinished.where(is_due).where("NOT is_complete")
-    blocked_at = short.selectExpr("min(cycle_id)").first()[0]
-    through = None if blocked_at is None else blocked_at - 1
-    catch_up(store, waiting.where(is_due), movements, through=through, policy=policy)
+    set_aside = _set_aside(store.notes())
+    short = {cycle_id for cycle_id, complete in is_complete.items() if not complete} - set_aside
+    through = min(short) - 1 if short else None
+    due = store.read(INBOX).where(~F.col("cycle_id").isin(sorted(set_aside)))
+    catch_up(store, due, movements, through=through, policy=policy)
 
 
-def _pass_over(store: FileStore, unfinished: DataFrame, patience: int) -> None:
+def _pass_over(
+    store: FileStore, is_complete: Mapping[int, bool], arrived: Counter[int], patience: int
+) -> None:
     """Set aside the incomplete polls that more than ``patience`` complete ones come after."""
-    ahead = cycle_ids(unfinished.where("is_complete"), patience + 1, newest_first=True)
+    ahead = sorted(filter(is_complete.get, is_complete), reverse=True)
     if len(ahead) <= patience:
         return
-    held_up = unfinished.where(f"NOT is_complete AND cycle_id < {ahead[-1]}")
-    if ids := [row.cycle_id for row in held_up.collect()]:
+    held_up = {
+        cycle_id: arrived[cycle_id]
+        for cycle_id, complete in is_complete.items()
+        if not complete and cycle_id < ahead[patience]
+    }
+    if held_up:
         with store.transaction() as change:
-            keep_late_rows(change, change.read(INBOX).where(F.col("cycle_id").isin(ids)), ids)
+            rows = change.read(INBOX).where(F.col("cycle_id").isin(list(held_up)))
+            keep_late_rows(change, rows, held_up, passed_over=True)
+
+
+def _tally(rows: DataFrame) -> list[dict]:
+    return [poll.asDict() for poll in count_polls(rows).collect()]
+
+
+def _stored_tally(store: FileStore, folder: str) -> list[dict]:
+    """The polls of an inbox folder. One that was stored without a tally is counted."""
+    if store.root.exists(f"{folder}/{_TALLY}"):
+        return json.loads(store.root.read_text(f"{folder}/{_TALLY}"))
+    return _tally(store.scan([folder], POLL))
+
+
+def _arrived_rows(store: FileStore) -> Counter[int]:
+    """How many rows of each poll the inbox holds."""
+    arrived: Counter[int] = Counter()
+    for folder in store.latest().folders[INBOX.name]:
+        for poll in _stored_tally(store, folder):
+            arrived[poll["cycle_id"]] += poll["row_count"]
+    return arrived
 
 
-def _is_set_aside(notes: Notes) -> Column:
-    return F.col("cycle_id").isin([poll.cycle_id for poll in late_polls(notes)])
+def _set_aside(notes: Notes) -> set[int]:
+    return {poll.cycle_id for poll in late_polls(notes)}
 
 
 def _is_finished(cycle_id: int, notes: Notes) -> bool:
@@ -138,18 +179,24 @@ def _receive(store: FileStore, batch: DataFrame, change: FileTransaction) -> Non
     receipts = [store.commit(number) for number in change.notes.get("receipts", [])]
     # Going back to before a replay would undo it.
     receipts = [each for each in receipts if replay_count(each.notes) == replay_count(change.notes)]
-    is_late = _is_set_aside(change.notes)
-    if settled := last_cycle(receipts[-1].notes if receipts else change.notes):
-        is_late |= F.col("cycle_id") <= settled.cycle_id
-
-    landed, in_time = change.replace(INBOX, batch), F.when(~is_late, F.col("cycle_id"))
-    lowest, highest, any_late = landed.agg(F.min(in_time), F.max(in_time), F.max(is_late)).first()
-    if any_late:
-        keep_late_rows(change, landed.where(is_late))
-    if lowest is None:
+    set_aside, settled = _set_aside(change.notes), receipts[-1].notes if receipts else change.notes
+
+    landed = change.replace(INBOX, batch)
+    tally = _tally(landed)
+    counts = {poll["cycle_id"]: poll["row_count"] for poll in tally}
+    ids = sorted(counts.keys() - {None})
+    late = {each: counts[each] for each in ids if each in set_aside or _is_finished(each, settled)}
+    if late and late == counts:
+        change.hand_over(INBOX, LATE_ROWS)
+        note_late_rows(change, landed, late)
+    elif late:
+        keep_late_rows(change, landed.where(F.col("cycle_id").isin(list(late))), late)
+    if not (in_time := [each for each in ids if each not in late]):
         change.discard(INBOX)
         return
-    waiting = {**change.notes.get("inbox", {}), change.folders[INBOX.name][0]: highest}
+    landed_in, lowest = change.folders[INBOX.name][0], in_time[0]
+    store.root.create_text(f"{landed_in}/{_TALLY}", json.dumps(tally))
+    waiting = {**change.notes.get("inbox", {}), landed_in: in_time[-1]}
     if _is_finished(lowest, change.notes):
         logger.warning("Rows of finished cycle %d arrived; running it again", lowest)
         waiting |= _rewind(receipts, change, lowest)

@@ -120,6 +120,43 @@ def test_a_poll_is_passed_over_only_when_patience_runs_out(store, tmp_path):
     assert late_polls(store.notes()) == [LatePoll(2, was_passed_over=True)]
 
 
+def test_a_late_batch_is_written_once_and_a_poll_without_rows_not_at_all(store, tmp_path):
+    feed = Feed(store, tmp_path / "data", courses(EM1="abc"))
+    feed.deliver(feed.polls(1, 3))
+    assert not store.has(replay.LATE_ROWS)
+    rows = [*feed.polls(2), *feed.polls(2), shipment(None, 2, vessel=None)]
+    with written_plans() as plans:
+        feed.deliver(rows)
+    assert len(plans) == 1
+    assert late_polls(store.notes()) == [LatePoll(2, kept_rows=3, was_passed_over=True)]
+    assert bag(store.read(replay.LATE_ROWS)) == bag(frame(store.spark, POLL, rows))
+    (folder,) = store.latest().folders[replay.LATE_ROWS.name]
+    assert f"{store.root.path}/{folder}" not in store.unused_folders()
+
+
+def test_the_announcements_are_read_once_to_pass_over_a_poll(store):
+    def counted(row):
+        reads.add(1)
+        return row
+
+    spark, reads = store.spark, store.spark.sparkContext.accumulator(0)
+    counts = spark.sparkContext.parallelize([(1, 1), (2, 2), (3, None), (4, 1), (None, 1)], 1)
+    announced = spark.createDataFrame(counts.map(counted), "cycle_id long, row_count long")
+    monitor.receive(store, frame(spark, POLL, []), 0)
+    monitor.receive(store, frame(spark, POLL, courses(EM1="abcd")), 1)
+    monitor.run_complete_polls(store, announced, frame(spark, MOVEMENTS), patience=0)
+    assert reads.value == 5
+    assert late_polls(store.notes()) == [LatePoll(2, 1, 0, True), LatePoll(3, 1, 0, True)]
+    assert bag(store.read(state.LOG), "old_value", "new_value") == bag([("a", "d")])
+
+
+def test_a_row_without_a_cycle_is_not_kept_with_a_late_batch(store, tmp_path):
+    feed = Feed(store, tmp_path / "data", courses(EM1="abc"))
+    feed.deliver(feed.polls(1, 3))
+    feed.deliver([*feed.polls(2), shipment("EM2") | {"cycle_id": None}])
+    assert bag(store.read(replay.LATE_ROWS), "cycle_id") == bag([2])
+
+
 def test_a_stray_of_the_latest_poll_joins_the_snapshot_and_undoes_no_replay(store, tmp_path):
     feed = Feed(store, tmp_path / "data", courses(EM1="abcc", EM2="ab-c"))
     feed.deliver(feed.polls(1, 3))
