snapshot_merge: shuffle only the rows that may have changed

Symptom: Every polled row was shuffled twice at full width, to pick each code's greatest row and to compare it with the one before, although most rows repeat their predecessor.
Evidence: On 0.04 GB of polls the query wrote and read 575 MB of shuffle, 550 MB of it in the two merging commits.
Fix: Polls and stored rows are first compared by the library's 64-bit digests; only rows that may differ, and the stored rows of their codes, are fetched through a Bloom filter of at most 32 MB and compared in full.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 610 -> 652 s, shuffle 6.09 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 1.25 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 570 -> 487 MB; at 6 GB of input CPU 2377 -> 2252 s, shuffle 38.71 -> 13.82 GB, spill 1.62 -> 0.00 GB, read 4.39 -> 7.51 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 1040 -> 638 MB; with hot keys, at 1 GB of input CPU 700 -> 723 s, shuffle 6.22 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 1.30 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 570 -> 369 MB.

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from keelwatch.operators.history import cycle_ids, polls_between
 from keelwatch.plans.timeline import LAST_KNOWN, merged_rows
 from keelwatch.sources.file_store import FileStore
+from keelwatch.sources.scratch import workspace
 from keelwatch.sources.store import Table
 
 SHIPMENTS = Table("last_known", LAST_KNOWN, keys=("process_code",))
@@ -13,18 +14,19 @@ SHIPMENTS = Table("last_known", LAST_KNOWN, keys=("process_code",))
 def merge_polls(store: FileStore, polls: DataFrame, polls_per_commit: int = 144) -> None:
     """Upsert the polls after the last merged one, in order. Earlier polls are ignored.
 
-    Each commit merges several polls in one pass and writes only the rows that they change.
+    Each commit merges several polls together and writes only the rows that they change.
     """
     if polls_per_commit < 1:
         raise ValueError("polls_per_commit must be at least 1")
     while True:
-        with store.transaction() as change:
+        with store.transaction() as change, workspace(store.spark, "merge") as keep:
             backlog = polls_between(polls, change.notes.get("merged_through"), None)
             ids = cycle_ids(backlog, polls_per_commit + 1)
             batch = ids[:polls_per_commit]
             if batch:
                 due = polls_between(backlog, None, batch[-1])
-                change.upsert(SHIPMENTS, merged_rows(change.read(SHIPMENTS), due, batch[-1]))
+                changed = merged_rows(change.read(SHIPMENTS), due, batch[-1], keep)
+                change.upsert(SHIPMENTS, changed)
                 change.notes["merged_through"] = batch[-1]
         if batch == ids:
             return

@@ -8,10 +8,13 @@ from keelwatch.functions.sql import exprs, struct_of
 from keelwatch.functions.times import hours_between, is_report_day, report_time_on
 from keelwatch.operators.dedup import greatest_per_key
 from keelwatch.operators.diff import MEMBERSHIP, compare, differs
+from keelwatch.operators.digests import DIGEST, key_digests
 from keelwatch.operators.history import align_history, sightings, steps
 from keelwatch.operators.joins import broadcast_if_small
 from keelwatch.operators.running import with_running
+from keelwatch.operators.sieve import Sieve
 from keelwatch.schemas import FLAG, LONG, SHIPMENT, TRACKED_FIELDS, schema_of
+from keelwatch.sources.scratch import Keep
 
 SHIPMENT_VALUES = tuple(SHIPMENT.names[1:])
 LAST_KNOWN = schema_of(*SHIPMENT, first_cycle=LONG, updated_cycle=LONG, updates=LONG, is_open=FLAG)
@@ -88,34 +91,65 @@ def replay_feed(feed: DataFrame, through: int | None = None) -> DataFrame:
     return latest.where("action != 'delete'").select(*SHIPMENT.names)
 
 
-def merged_rows(known: DataFrame, polls: DataFrame, newest_cycle: int) -> DataFrame:
-    """The rows of the last-known table that merging later ``polls`` inserts or changes."""
-    values = f"{struct_of(SHIPMENT_VALUES)} AS shipment"
-    stored = known.selectExpr(
-        "process_code", values, "first_cycle", "updated_cycle", "updates", "is_open AS was_open"
-    )
-    polled = greatest_per_key(polls, ["process_code", "cycle_id"], SHIPMENT_VALUES)
+def merged_rows(known: DataFrame, polls: DataFrame, newest_cycle: int, keep: Keep) -> DataFrame:
+    """The rows of the last-known table that merging later ``polls`` inserts or changes.
+
+    Most polled rows repeat the one before. Digests tell which, and only the others are fetched and
+    shuffled at full width, with the stored rows of their codes.
+    """
+    sighted = ["process_code", "cycle_id"]
     # The stored row has no cycle_id and so comes first, like a poll before all others.
-    course = stored.unionByName(
-        polled.selectExpr("process_code", "cycle_id", values), allowMissingColumns=True
-    ).selectExpr(
-        "*",
-        f"cycle_id IS NOT NULL AND NOT (shipment <=> lag(shipment) {_BY_CYCLE}) AS written",
-        f"lag(shipment) {_BY_CYCLE} IS NOT NULL AS was_known",
-        f"lead(cycle_id) {_BY_CYCLE} IS NULL AS is_last",
+    known = known.selectExpr("*", "CAST(NULL AS BIGINT) AS cycle_id")
+    known = known.withColumnRenamed("is_open", "was_open")
+    unsettled = keep(_unsettled_rows(known, polls, newest_cycle))
+    sieve, values = Sieve(unsettled, sighted), f"{struct_of(SHIPMENT_VALUES)} AS shipment"
+    stored = sieve.candidates(known).selectExpr(
+        *sighted, values, "first_cycle", "updated_cycle", "updates", "was_open"
     )
-    totals = course.selectExpr(
+    polled = greatest_per_key(sieve.candidates(polls), sighted, SHIPMENT_VALUES)
+    # Each unsettled code ends in a row that has only is_open, and that takes the totals. A code
+    # that merely slipped through the sieve has no such row.
+    endings = unsettled.select("process_code", "is_open").distinct()
+    rows = stored.unionByName(polled.selectExpr(*sighted, values), allowMissingColumns=True)
+    in_order = "OVER (PARTITION BY process_code ORDER BY is_open NULLS FIRST, cycle_id)"
+    course = rows.unionByName(endings, allowMissingColumns=True).selectExpr(
+        "*", f"lag(shipment) {in_order} AS latest"
+    )
+    written = "cycle_id IS NOT NULL AND NOT (shipment <=> latest) AS written"
+    totals = course.selectExpr("*", written).selectExpr(
         "process_code",
-        "shipment.*",
-        f"min(coalesce(first_cycle, cycle_id)) {_BY_CYCLE} AS first_cycle",
-        f"max(IF(written, cycle_id, updated_cycle)) {_BY_CYCLE} AS updated_cycle",
-        f"sum(coalesce(updates, IF(written AND was_known, 1, 0))) {_BY_CYCLE} AS updates",
-        f"cycle_id <=> {newest_cycle:d} AS is_open",
-        f"bool_or(written) {_BY_CYCLE} AS written",
-        f"bool_or(was_open) {_BY_CYCLE} AS was_open",
-        "is_last",
+        "latest.*",
+        f"min(coalesce(first_cycle, cycle_id)) {in_order} AS first_cycle",
+        f"max(IF(written, cycle_id, updated_cycle)) {in_order} AS updated_cycle",
+        f"sum(coalesce(updates, IF(written AND latest IS NOT NULL, 1, 0))) {in_order} AS updates",
+        "is_open",
+        f"bool_or(written) {in_order} AS written",
+        f"bool_or(was_open) {in_order} AS was_open",
+    )
+    changed = totals.where("is_open IS NOT NULL AND (written OR is_open != was_open)")
+    return changed.select(*LAST_KNOWN.names)
+
+
+def _unsettled_rows(known: DataFrame, polls: DataFrame, newest_cycle: int) -> DataFrame:
+    """The code and cycle of each row that a merge needs, and whether the code ``is_open`` after it.
+
+    Those are the polled rows that digests don't prove equal to the one before, and the stored rows
+    of codes that have such a row, leave or return.
+    """
+    stored = key_digests(known, ["process_code", "cycle_id", "was_open"], SHIPMENT_VALUES)
+    polled = key_digests(polls, ["process_code", "cycle_id"], SHIPMENT_VALUES)
+    is_same = f"{DIGEST} = lag({DIGEST}) {_BY_CYCLE}"
+    compared = stored.unionByName(polled, allowMissingColumns=True).selectExpr(
+        "*", f"cycle_id IS NOT NULL AND ({is_same}) IS NOT TRUE AS may_differ"
+    )
+    by_code = "OVER (PARTITION BY process_code)"
+    marked = compared.selectExpr(
+        "*",
+        f"bool_or(cycle_id <=> {newest_cycle:d}) {by_code} AS is_open",
+        f"bool_or(may_differ) {by_code} AS any_may_differ",
     )
-    return totals.where("is_last AND (written OR is_open != was_open)").select(*LAST_KNOWN.names)
+    is_needed = "IF(cycle_id IS NULL, any_may_differ OR is_open != was_open, may_differ)"
+    return marked.where(is_needed).select("process_code", "cycle_id", "is_open")
 
 
 def as_of_reports(polls: DataFrame) -> DataFrame:
