@@ -13,11 +13,13 @@ import json
 import logging
 from collections import Counter
 from collections.abc import Callable, Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keelwatch.functions.sql import exprs
 from keelwatch.jobs.monitor import catch_up
 from keelwatch.jobs.replay import (
     LATE_ROWS,
@@ -104,7 +106,7 @@ def run_complete_polls(
     notes = store.notes()
     if all(_is_finished(cycle_id, notes) for cycle_id in notes.get("inbox", {}).values()):
         return
-    arrived, last = _arrived_rows(store), last_cycle(notes)
+    (arrived, times), last = _inbox_polls(store), last_cycle(notes)
     announced = polls_between(announced, last.cycle_id if last else None, None)
     expected = dict(announced.groupBy("cycle_id").agg(F.max("row_count")).collect())
     known = (arrived.keys() | expected.keys()) - {None, *_set_aside(notes)}
@@ -120,7 +122,8 @@ def run_complete_polls(
     short = {cycle_id for cycle_id, complete in is_complete.items() if not complete} - set_aside
     through = min(short) - 1 if short else None
     due = store.read(INBOX).where(~F.col("cycle_id").isin(sorted(set_aside)))
-    catch_up(store, due, movements, through=through, policy=policy)
+    times = {cycle_id: times.get(cycle_id) for cycle_id in arrived.keys() - {None, *set_aside}}
+    catch_up(store, due, movements, through=through, policy=policy, poll_times=times)
 
 
 def _pass_over(
@@ -142,7 +145,12 @@ def _pass_over(
 
 
 def _tally(rows: DataFrame) -> list[dict]:
-    return [poll.asDict() for poll in count_polls(rows).collect()]
+    """The ``row_count`` and the latest ``polled_at`` of each ``cycle_id``."""
+    totals = exprs("count(*) AS row_count", "max(polled_at) AS polled_at")
+    return [
+        poll.asDict() | {"polled_at": poll.polled_at and poll.polled_at.isoformat()}
+        for poll in rows.groupBy("cycle_id").agg(*totals).collect()
+    ]
 
 
 def _stored_tally(store: FileStore, folder: str) -> list[dict]:
@@ -152,13 +160,18 @@ def _stored_tally(store: FileStore, folder: str) -> list[dict]:
     return _tally(store.scan([folder], POLL))
 
 
-def _arrived_rows(store: FileStore) -> Counter[int]:
-    """How many rows of each poll the inbox holds."""
+def _inbox_polls(store: FileStore) -> tuple[Counter[int], dict[int, datetime]]:
+    """How many rows of each poll the inbox holds, and the latest time that any of them has."""
     arrived: Counter[int] = Counter()
+    times: dict[int, datetime] = {}
     for folder in store.latest().folders[INBOX.name]:
         for poll in _stored_tally(store, folder):
-            arrived[poll["cycle_id"]] += poll["row_count"]
-    return arrived
+            cycle_id = poll["cycle_id"]
+            arrived[cycle_id] += poll["row_count"]
+            if poll["polled_at"]:
+                polled_at = datetime.fromisoformat(poll["polled_at"])
+                times[cycle_id] = max(polled_at, times.get(cycle_id, polled_at))
+    return arrived, times
 
 
 def _set_aside(notes: Notes) -> set[int]:

@@ -10,7 +10,7 @@ from keelwatch import admin
 from keelwatch.jobs import replay, state
 from keelwatch.queries import streams
 from keelwatch.queries.definitions import definition
-from keelwatch.schemas import MOVEMENTS, SOURCE_SCHEMAS
+from keelwatch.schemas import MOVEMENTS, POLL, SOURCE_SCHEMAS
 from keelwatch.sources.dated_table import DatedTable
 from keelwatch.sources.file_store import FileStore
 from keelwatch.sources.tables import stream_table
@@ -179,6 +179,26 @@ def test_a_running_monitor_waits_until_a_poll_is_complete(spark, data, work):
     assert bag(state.read_snapshot(store), "process_code") == bag(["EM2"])
 
 
+def test_the_inbox_is_not_scanned_while_a_poll_is_incomplete(spark, store):
+    announced, movements = frame(spark, ANNOUNCED, [(1, 2), (2, 1)]), frame(spark, MOVEMENTS)
+    monitor.receive(store, frame(spark, POLL, [shipment("EM1", 1), shipment("EM1", 2)]), 0)
+    unreadable = spark.range(1).selectExpr("CAST(raise_error('scanned') AS BIGINT) AS cycle_id")
+    with patch.object(store, "scan", lambda *_: unreadable.selectExpr("*", "NULL AS polled_at")):
+        monitor.run_complete_polls(store, announced, movements)
+    assert state.last_cycle(store.notes()) is None
+
+
+def test_a_poll_adds_up_over_batches_with_nulls_repeats_and_no_tally(spark, store):
+    latest, untimed = shipment(None, polled_at=at(5)), shipment("EM2", polled_at=None)
+    with patch.object(monitor, "_TALLY", "_ignored.json"):
+        monitor.receive(store, frame(spark, POLL, [latest, latest]), 0)
+    monitor.receive(store, frame(spark, POLL, [untimed]), 1)
+    monitor.receive(store, frame(spark, POLL, [shipment("EM1")]), 2)
+    monitor.run_complete_polls(store, frame(spark, ANNOUNCED, [(1, 4)]), frame(spark, MOVEMENTS))
+    assert state.last_cycle(store.notes()) == state.CycleRecord(1, "seeded", at(5).isoformat())
+    assert bag(store.read(state.SNAPSHOT), "process_code") == bag([None, None, "EM1", "EM2"])
+
+
 @pytest.fixture
 def batches_with_a_late_row(data):
     """Four polls of two rows each. One row of the third comes after all of the fourth."""
